@@ -117,11 +117,12 @@ def approx_heavy_visitors(spark: SparkSession, data_dir: str, share: float = 0.0
             F.expr(f"approx_top_k_accumulate(visitor_id, {tracked}) AS sketch"),
             F.count("*").alias("rows"),
         )
+        # Without a key, a task that gets no sketch would try to combine nothing, and fail.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
             F.sum("rows").alias("rows"),
         )
-        .where("rows > 0")
     )
     return (
         merged.selectExpr("rows", f"inline(approx_top_k_estimate(sketch, {listed}))")

@@ -111,7 +111,8 @@ class EvolvingSilver:
         table = empty_frame(spark, _schema(current))
         parts = (
             spark.read.schema(_schema(columns))
-            .parquet(*folders, basePath=self._location.uri)
+            .option("basePath", self._location.uri)
+            .parquet(*folders)
             .withColumns({each.name: _as_current(each, columns) for each in current})
             for columns, folders in self._runs_by_columns().items()
         )

@@ -1,21 +1,26 @@
-"""Strict JSON, on top of Spark's variant type.
-
-A variant tells an absent key from a null value, which ``from_json`` cannot. Its parser ignores
-whatever follows the first value, though. So the text is parsed as the first entry of a list whose
-second entry is a token that no input can guess: the token lands in second place only if the text
-is exactly one value.
+"""Strict JSON: exactly one object, in which the last of a repeated key counts.
 
 Values of the wrong type read as follows. A number or boolean in a text field is its text as
 written. A number or numeric text in an integer field is its whole part. Any other misfit is null.
+
+The rules are applied on top of Spark's variant type, which unlike ``from_json`` tells an absent key
+from a null. Parsing always happens inside a generator, because Catalyst would copy a plain
+projection into every later filter and parse again there.
+
+Spark's parsers ignore whatever follows the first value. So the text is parsed as the first entry
+of a list whose second entry is a token that no input can guess: the token lands in second place
+only if the text is exactly one value.
 """
 
 from __future__ import annotations
 
 import secrets
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 from sessionveil.functions.values import whole_number
 
@@ -25,7 +30,7 @@ NOT_OBJECT = "not_object"
 
 _BYTE_ORDER_MARK = "﻿"
 _WHITE_SPACE = " \t\r\n"
-_END_TOKEN = secrets.token_hex(8)
+_TOKEN = f"end_{secrets.token_hex(8)}"
 _ROOT = "$[0]"
 
 # Group 2 is the next number or boolean that is the value of a key. Group 1 is the text up to it,
@@ -36,42 +41,38 @@ _NEXT_BARE_VALUE = (
 )
 
 
-def _parse(text: Column) -> Column:
-    bare = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.try_parse_json(F.concat(F.lit("["), bare, F.lit(f',"{_END_TOKEN}"]')))
+def _allow_repeated_keys(rows: DataFrame) -> None:
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _quote_bare_values(text: Column) -> Column:
-    return F.regexp_replace(text, _NEXT_BARE_VALUE, '$1"$2"')
+def _parse(text: str, all_text: bool = False) -> Column:
+    """With ``all_text``, numbers and booleans become strings that keep their exact spelling."""
+    bare = F.expr(f"IF(startswith(`{text}`, '{_BYTE_ORDER_MARK}'), substr(`{text}`, 2), `{text}`)")
+    if all_text:
+        bare = F.regexp_replace(bare, _NEXT_BARE_VALUE, '$1"$2"')
+    return F.try_parse_json(F.concat(F.lit("["), bare, F.lit(f',"{_TOKEN}"]')))
 
 
-def _string_at(parsed: Column, path: str) -> Column:
+def _string_at(parsed: Column | str, path: str) -> Column:
     # Only a JSON string converts to binary, whereas anything converts to a Spark string.
     return F.try_variant_get(parsed, path, "binary").cast("string")
 
 
 @dataclass(frozen=True)
 class JsonColumn:
-    """A column of JSON text, parsed once by ``attach`` and then read field by field.
-
-    With ``all_text``, numbers and booleans are parsed as strings that keep their exact spelling.
-    """
+    """A column of JSON text, parsed once by ``attach`` and then read field by field."""
 
     text: str
-    all_text: bool = False
-    parsed: str = "parsed_json"
+    parsed: Column | str = "parsed_json"
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the parsed column. Of a repeated key, the last value counts."""
-        rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-        text = _quote_bare_values(F.col(self.text)) if self.all_text else F.col(self.text)
-        # Catalyst would copy a plain projection into every later filter and parse again there.
-        return rows.withColumn(self.parsed, F.explode(F.array(_parse(text))))
+        _allow_repeated_keys(rows)
+        return rows.withColumn(self.parsed, F.explode(F.array(_parse(self.text))))
 
     def fault(self) -> Column:
         """Why the text is not exactly one JSON object; null if it is."""
         text = F.col(self.text)
-        one_value = F.try_variant_get(self.parsed, "$[1]", "string").eqNullSafe(_END_TOKEN)
+        one_value = F.try_variant_get(self.parsed, "$[1]", "string").eqNullSafe(_TOKEN)
         is_object = F.ltrim(text, F.lit(_BYTE_ORDER_MARK + _WHITE_SPACE)).startswith("{")
         return (
             F.when(text.isNull(), UNREADABLE)
@@ -83,18 +84,18 @@ class JsonColumn:
         """The whole value as ``data_type``, with null for every part that doesn't fit."""
         return F.try_variant_get(self.parsed, _ROOT, data_type)
 
-    def text_struct(self, data_type: str) -> Column:
-        """The whole value as a nested type whose leaves are all strings. Needs ``all_text``."""
-        return self.value(data_type.replace(": string", ": binary")).cast(data_type)
+    def shape(self) -> Column:
+        """A text that is equal for values with the same keys and types."""
+        return F.schema_of_variant(self.value())
 
     def text_at(self, path: str, absent: str | None = None) -> Column:
         """A text field; ``absent`` if its key is missing or its parent is not an object."""
         path = f"{_ROOT}.{path}"
         value = F.try_variant_get(self.parsed, path, "variant")
         # A variant respells numbers, so the rare field that is not a string is parsed again.
-        as_written = _string_at(_parse(_quote_bare_values(F.col(self.text))), path)
+        as_written = _string_at(_parse(self.text, all_text=True), path)
         return F.coalesce(
-            _string_at(F.col(self.parsed), path),
+            _string_at(self.parsed, path),
             F.when(value.isNull(), absent).when(~F.is_variant_null(value), as_written),
         )
 
@@ -107,3 +108,68 @@ class JsonColumn:
             .when(value.isNull(), absent)
             .otherwise(value.try_cast("bigint"))
         )
+
+
+def with_text_object(rows: DataFrame, text: str, schema: str) -> DataFrame:
+    """Add the ``fault`` of the JSON in ``text``, and its ``object`` as a struct of strings.
+
+    For whole nested objects ``from_json`` is three times as fast as a variant. So it goes first,
+    and only the rows in which one of the rules may come into play are parsed again.
+    """
+    _allow_repeated_keys(rows)
+
+    def by_the_rules(parsed: Column) -> Column:
+        document = JsonColumn(text, parsed)
+        value = document.value(schema.replace(": string", ": binary")).cast(schema)
+        return F.struct(document.fault().alias("fault"), value.alias("object"))
+
+    reading = F.coalesce(
+        _if_plain(text, StructType.fromDDL(schema)), _once(_parse(text, all_text=True), by_the_rules)
+    )
+    return rows.select("*", F.inline(F.array(reading)))
+
+
+def _if_plain(text: str, fields: StructType) -> Column:
+    """The reading of an object that fits ``fields`` without any doubt; otherwise null."""
+    entries = ArrayType(StructType([*fields, StructField(_TOKEN, BooleanType())]))
+    framed = F.from_json(
+        F.concat(F.lit(f'{{"{_TOKEN}":['), text, F.lit(f',{{"{_TOKEN}":true}}]}}')),
+        StructType().add(_TOKEN, entries).add("damaged", StringType()),
+        {
+            "allowSingleQuotes": "false",
+            "allowNonNumericNumbers": "false",
+            "columnNameOfCorruptRecord": "damaged",
+        },
+    )
+
+    def if_sound(frame: Column) -> Column:
+        value, end = (F.get(frame[_TOKEN], index) for index in (0, 1))
+        sound = frame["damaged"].isNull() & value.isNotNull() & end[_TOKEN]
+        return F.when(sound, _once(value.dropFields(_TOKEN), if_verbatim))
+
+    def if_verbatim(value: Column) -> Column:
+        leaves = F.concat_ws("\x01", F.lit(""), *_text_leaves(value, fields))
+        # from_json fills a text field with its own spelling of whatever else it finds there: an
+        # object, a list, an overflow, a fraction or minus zero.
+        respelled = leaves.rlike(r'\x01(?:[\[{"]|-?[0-9]++\.)') | F.col(text).contains("-0")
+        reading = F.struct(F.lit(None).cast("string").alias("fault"), value.alias("object"))
+        return F.when(~respelled, reading)
+
+    return _once(framed, if_sound)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _text_leaves(value: Column, data_type: DataType, in_list: bool = False) -> Iterator[Column]:
+    """Every string in a nested value; those in lists come as arrays."""
+    if isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _text_leaves(value[field.name], field.dataType, in_list)
+    elif isinstance(data_type, ArrayType):
+        entries = F.flatten(F.array_compact(value)) if in_list else value
+        yield from _text_leaves(entries, data_type.elementType, True)
+    else:
+        yield value

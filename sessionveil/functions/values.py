@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +14,11 @@ NUMERIC_TEXT = r"\A-?[0-9]{1,15}(\.[0-9]+)?\z"
 EIGHT_DIGIT_DAY = r"\A(?!0000)[0-9]{8}\z"
 
 
+def all_present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the scan."""
+    return reduce(and_, (F.col(name).isNotNull() for name in names))
+
+
 def whole_number(text: Column | str) -> Column:
     """Numeric text as a bigint with its fraction cut off; null for any other text."""
     text = as_column(text)
@@ -31,9 +39,9 @@ def finite(value: Column | str) -> Column:
 
 
 def clip(value: Column | str, lower: float, upper: float) -> Column:
-    """Move a value into ``[lower, upper]``. Unlike with ``least`` and ``greatest``, null stays."""
+    """Move a value into ``[lower, upper]``. Null stays null, which ``least`` alone would lose."""
     value = as_column(value)
-    return F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
+    return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(lower)), F.lit(upper)))
 
 
 def sum_or_zero(value: Column | str) -> Column:

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionveil.functions.strict_json import JsonColumn
+from sessionveil.functions.strict_json import with_text_object
 from sessionveil.operators.sessions import summarise_sessions
 from sessionveil.reporting import log_names
 from sessionveil.schemas import EXPORT_LINE, SESSION
@@ -20,8 +20,6 @@ BLANK = "blank"
 BAD = "bad"
 SESSION_LINE = "session"
 
-_LINE = JsonColumn("line_text", all_text=True)
-
 
 class EmptyExportError(ValueError):
     """The export holds no usable session."""
@@ -32,10 +30,13 @@ def parse_lines(lines: DataFrame, schema: str = EXPORT_LINE) -> DataFrame:
 
     A line is blank, bad (not exactly one JSON object) or a session.
     """
-    blank = F.btrim("line_text", F.lit(" \t\r")) == ""
-    kind = F.when(blank, BLANK).when(_LINE.fault().isNotNull(), BAD).otherwise(SESSION_LINE)
-    return _LINE.attach(lines).select(
-        "line_id", "file_name", kind.alias("kind"), _LINE.text_struct(schema).alias("session")
+    kind = (
+        F.when(F.col("fault").isNull(), SESSION_LINE)
+        .when(F.btrim("line_text", F.lit(" \t\r")) == "", BLANK)
+        .otherwise(BAD)
+    )
+    return with_text_object(lines, "line_text", schema).select(
+        "line_id", "file_name", kind.alias("kind"), F.col("object").alias("session")
     )
 
 

@@ -49,33 +49,44 @@ def variant_type(value: Column) -> Column:
 
 
 def field_profile(files: DataFrame) -> DataFrame:
-    """For every key path and JSON type: in how many documents it occurs, and when."""
-    json_types = F.create_map(*(F.lit(name) for pair in JSON_TYPES.items() for name in pair))
-    # As text, the entries of one document are made distinct by hashing. They can repeat because
-    # a top-level key may itself contain a dot.
-    entries = F.array_distinct(
-        F.transform(
-            document_fields(),
-            lambda field: F.concat_ws(" ", json_types[variant_type(field.value)], field.key_path),
-        )
-    )
-    # Each document also yields one empty entry, which counts the documents in the same pass.
-    seen = checkpoint(
+    """For every key path and JSON type: in how many documents it occurs, and when.
+
+    Documents come in few shapes, so they are counted by shape and only one of each is taken apart.
+    """
+    shapes = checkpoint(
         usable_documents(files)
-        .select("modified_at", F.explode(F.array_append(entries, "")).alias("entry"))
-        .groupBy("entry")
+        .groupBy(DOCUMENT.shape().alias("shape"))
         .agg(
+            F.any_value(DOCUMENT.parsed).alias(DOCUMENT.parsed),
             F.count("*").alias("documents"),
             F.min("modified_at").alias("first_seen"),
             F.max("modified_at").alias("last_seen"),
         )
+        .drop("shape")
     )
-    all_documents = seen.where("entry = ''").agg(F.sum("documents")).first()[0]
-    return seen.where("entry != ''").select(
-        F.expr("substr(entry, instr(entry, ' ') + 1)").alias("key_path"),
-        F.substring_index("entry", " ", 1).alias("json_type"),
-        "documents",
-        (F.col("documents") / F.lit(all_documents).cast("double")).alias("share"),
-        "first_seen",
-        "last_seen",
+    all_documents = shapes.agg(F.sum("documents")).scalar()
+    json_types = F.create_map(*(F.lit(name) for pair in JSON_TYPES.items() for name in pair))
+
+    def typed(field: Column) -> Column:
+        json_type = json_types[variant_type(field.value)]
+        return F.struct(field.key_path.alias("key_path"), json_type.alias("json_type"))
+
+    # A path can occur twice in one document, because a top-level key may itself contain a dot.
+    fields = F.array_distinct(F.transform(document_fields(), typed))
+    return (
+        shapes.select(F.inline(fields), "documents", "first_seen", "last_seen")
+        .groupBy("key_path", "json_type")
+        .agg(
+            F.sum("documents").alias("documents"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+        .select(
+            "key_path",
+            "json_type",
+            "documents",
+            (F.col("documents") / all_documents).alias("share"),
+            "first_seen",
+            "last_seen",
+        )
     )

@@ -8,7 +8,7 @@ per-slice summaries. A sample only decides where to cut; the results are exact f
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -98,21 +98,26 @@ class OrderedGroups:
         )
 
     def previous(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        """Add the value of ``column`` in the row before; null in the first row of a group."""
+        """The distinct rows, each with the value of ``column`` in the row before it, if any.
+
+        Copies are dropped here, after the slices are summarised, which saves that a shuffle.
+        """
         before = F.lag(column).over(self._in_slice())
         if self.slices is None:
-            return rows.withColumn(name, before)
-        last = F.max(F.struct(F.col(self.order).alias("position"), F.col(column).alias("value")))
+            return rows.distinct().withColumn(name, before)
+        carried = self._carry(rows, {"_last": F.max_by(column, self.order)}, F.last).distinct()
         opens_slice = F.row_number().over(self._in_slice()) == 1
-        return self._carry(rows, {"_last": last}, F.max).select(
-            *rows.columns, F.when(opens_slice, F.col("_last.value")).otherwise(before).alias(name)
+        return carried.select(
+            *rows.columns, F.when(opens_slice, F.col("_last")).otherwise(before).alias(name)
         )
 
     def _in_slice(self) -> WindowSpec:
         parts = self.keys if self.slices is None else (*self.keys, "_slice")
         return Window.partitionBy(*parts).orderBy(self.order)
 
-    def _carry(self, rows: DataFrame, summaries: dict[str, Column], combine) -> DataFrame:
+    def _carry(
+        self, rows: DataFrame, summaries: dict[str, Column], combine: Callable[[str], Column]
+    ) -> DataFrame:
         """Add each row's slice, and each summary combined over the earlier slices of its group."""
         renamed = [f"_{key}" for key in self.keys]
         same_group = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys))

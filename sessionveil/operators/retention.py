@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionveil.functions.clock import week_start, weeks_between
-from sessionveil.functions.values import calendar_day
+from sessionveil.functions.values import all_present, calendar_day
 
 
 def cohort_activity(events: DataFrame, weeks: tuple[date, date] | None = None) -> DataFrame:
@@ -23,7 +23,7 @@ def cohort_activity(events: DataFrame, weeks: tuple[date, date] | None = None) -
     # After the distinct, even the busiest visitor has only one row per calendar week.
     cohort = F.min("week").over(Window.partitionBy("visitor_id"))
     return (
-        active.dropna()
+        active.where(all_present("visitor_id", "week"))
         .distinct()
         .withColumn("cohort_week", cohort)
         .select(

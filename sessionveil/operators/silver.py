@@ -24,39 +24,37 @@ def usable_documents(files: DataFrame) -> DataFrame:
     return parse_documents(files).where("reason IS NULL")
 
 
-def geo_columns() -> list[Column]:
-    """Continent and country of a parsed document. Absent reads 'unknown', but null stays null."""
-    return [
-        DOCUMENT.text_at(f"geoNetwork.{name}", UNKNOWN).alias(name)
-        for name in ("continent", "country")
-    ]
+def _device() -> Column:
+    """Early senders wrote the category alone in place of the device object."""
+    return F.coalesce(DOCUMENT.text_at("device.deviceCategory"), DOCUMENT.text_at("device"))
 
 
-def device_columns() -> list[Column]:
-    """Category, browser and system of a parsed document. Absent and null read 'unknown'.
+# An absent date, place or number gets a default, but a null one stays null. The device fields read
+# 'unknown' in both cases.
+_READERS = {
+    "visitor_id": lambda: DOCUMENT.text_at("fullVisitorId"),
+    "date": lambda: DOCUMENT.text_at("date", UNKNOWN),
+    "continent": lambda: DOCUMENT.text_at("geoNetwork.continent", UNKNOWN),
+    "country": lambda: DOCUMENT.text_at("geoNetwork.country", UNKNOWN),
+    "device": lambda: or_unknown(_device()),
+    "browser": lambda: or_unknown(DOCUMENT.text_at("device.browser")),
+    "os": lambda: or_unknown(DOCUMENT.text_at("device.operatingSystem")),
+    "visit_number": lambda: DOCUMENT.integer_at("visitNumber", 0),
+    "num_pageviews": lambda: DOCUMENT.integer_at("summary.num_pageviews", 0),
+    "num_events": lambda: DOCUMENT.integer_at("summary.num_events", 0),
+    "total_time_on_page": lambda: DOCUMENT.integer_at("summary.total_time_on_page", 0),
+}
 
-    Early senders wrote the category alone in place of the device object.
-    """
-    category = F.coalesce(DOCUMENT.text_at("device.deviceCategory"), DOCUMENT.text_at("device"))
-    return [
-        or_unknown(category).alias("device"),
-        or_unknown(DOCUMENT.text_at("device.browser")).alias("browser"),
-        or_unknown(DOCUMENT.text_at("device.operatingSystem")).alias("os"),
-    ]
-
-
-def silver_columns() -> list[Column]:
-    """The ten Silver columns of a parsed document. An absent number is 0; a null stays null."""
-    return [
-        DOCUMENT.text_at("date", UNKNOWN).alias("date"),
-        *geo_columns(),
-        *device_columns(),
-        DOCUMENT.integer_at("visitNumber", 0).alias("visit_number"),
-        *(
-            DOCUMENT.integer_at(f"summary.{name}", 0).alias(name)
-            for name in ("num_pageviews", "num_events", "total_time_on_page")
-        ),
-    ]
+
+def flat_columns(names: Sequence[str] = SILVER_COLUMNS) -> list[Column]:
+    """Silver columns of a parsed document."""
+    return [_READERS[name]().alias(name) for name in names]
+
+
+def flatten_documents(files: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
+    """Replace ``file_text`` with the ``reason`` to skip it, if any, and with flat ``columns``."""
+    described = (column for column in files.columns if column != DOCUMENT.text)
+    return parse_documents(files).select(*described, "reason", *flat_columns(columns))
 
 
 def is_complete() -> Column:
@@ -69,8 +67,9 @@ def silver_from_documents(files: DataFrame, with_visitor: bool = False) -> DataF
 
     Silver holds no ids. Ask for ``visitor_id`` only to feed a visitor-level private release.
     """
-    visitor = [DOCUMENT.text_at("fullVisitorId").alias("visitor_id")] if with_visitor else []
-    return usable_documents(files).select(*visitor, *silver_columns()).where(is_complete())
+    kept = ["visitor_id", *SILVER_COLUMNS] if with_visitor else SILVER_COLUMNS
+    flat = flatten_documents(files, kept)
+    return flat.where(F.col("reason").isNull() & is_complete()).select(*kept)
 
 
 def silver_from_events(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionveil.functions.values import sum_or_zero
+from sessionveil.functions.values import all_present, sum_or_zero
 from sessionveil.operators.comparison import join_private, with_errors
 from sessionveil.operators.silver import silver_from_events
 from sessionveil.plans.releases.sessions import dp_avg_time_by_device, dp_sessions_by_continent
@@ -43,7 +43,7 @@ def dp_sessions_by_country_day(
     """Exact and private session counts for many small groups, where withholding matters most."""
     keys = ["country", "visit_date"]
     silver = silver_from_events(read_table(spark, data_dir, "session_events"), ["visit_date"])
-    sessions = silver.select(*keys).dropna()
+    sessions = silver.where(all_present(*keys))
     exact = sessions.groupBy(*keys).agg(F.count("*").alias("raw_count"))
     joined = join_private(exact, dp_count(sessions, keys, budget=budget), keys)
     return with_errors(joined, "raw_count", "dp_count")
@@ -62,9 +62,8 @@ def dp_epsilon_sweep(
     """
     groups = (
         read_table(spark, data_dir, "session_events")
-        .select("geo.country", "visit_date")
-        .dropna()
-        .groupBy("country", "visit_date")
+        .where(all_present("geo.country", "visit_date"))
+        .groupBy("geo.country", "visit_date")
         .agg(F.count("*").alias("rows"))
     )
 
@@ -92,10 +91,9 @@ def dp_mean_error_trials(
     ``rmse`` is measured against the clipped mean, over the trials that released the country.
     """
     analysis = replace(AVG_TIME_BY_DEVICE, name="avg_time_by_country", key="country")
-    times = read_table(spark, data_dir, "session_events").select(
-        "geo.country", "summary.total_time_on_page"
-    )
-    repeated = with_each(analysis.totals(times.dropna()), trial=range(trials))
+    used = ["geo.country", "summary.total_time_on_page"]
+    times = read_table(spark, data_dir, "session_events").where(all_present(*used)).select(*used)
+    repeated = with_each(analysis.totals(times), trial=range(trials))
     return (
         analysis.release(repeated, budget, Noise(), draw_keys=("trial",))
         .selectExpr(

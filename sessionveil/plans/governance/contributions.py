@@ -10,7 +10,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sessionveil.functions.values import clip, sum_or_zero
+from sessionveil.functions.values import all_present, clip, sum_or_zero
 from sessionveil.operators.silver import silver_from_events
 from sessionveil.privacy import DEFAULT_BUDGET, PrivateAggregation, Unit, bound_contributions
 from sessionveil.privacy.analyses import TIME_BOUNDS
@@ -51,8 +51,9 @@ def dp_clip_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _visitor_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    visits = read_table(spark, data_dir, "session_events").select("visitor_id", "visit_date")
-    return visits.dropna().groupBy("visitor_id", "visit_date").agg(F.count("*").alias("rows"))
+    pair = ["visitor_id", "visit_date"]
+    visits = read_table(spark, data_dir, "session_events").where(all_present(*pair))
+    return visits.groupBy(*pair).agg(F.count("*").alias("rows"))
 
 
 def dp_contribution_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,8 @@ _FARTHEST_SECOND = 9 * 10**12
 
 
 def scan_bronze_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event file with its document as compact JSON, or null if it is corrupt."""
-    document = F.when(F.col("reason").isNull(), F.to_json(DOCUMENT.value()))
+    """Every event file with its document as it was written, or null if it is corrupt."""
+    document = F.when(F.col("reason").isNull(), F.col("file_text"))
     files = parse_documents(read_bronze_table(spark, data_dir))
     return files.select("file_path", "modified_at", document.alias("document"))
 

@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionveil.functions.clock import utc_day
-from sessionveil.operators.silver import (
-    device_columns,
-    geo_columns,
-    parse_documents,
-    silver_columns,
-    silver_from_documents,
-    silver_from_events,
-    usable_documents,
-)
+from sessionveil.operators.silver import flatten_documents, silver_from_documents, silver_from_events
 from sessionveil.runs import RUN_ID_FORMAT, checked_run_id, run_folder_name
+from sessionveil.schemas import SILVER_COLUMNS
 from sessionveil.sinks.evolving_silver import EvolvingSilver
 from sessionveil.sinks.session_table import SessionTable
 from sessionveil.sinks.silver import SNAPSHOTS, write_silver
@@ -24,21 +19,24 @@ from sessionveil.sources.tables import read_table
 from sessionveil.storage import output_folder
 
 
+def _usable_files_as(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    flat = flatten_documents(read_bronze_table(spark, data_dir), columns)
+    return flat.where("reason IS NULL").select("file_path", *columns)
+
+
 def normalize_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's device, browser and system, whether it holds an object or a plain word."""
-    documents = usable_documents(read_bronze_table(spark, data_dir))
-    return documents.select("file_path", *device_columns())
+    return _usable_files_as(spark, data_dir, ["device", "browser", "os"])
 
 
 def normalize_geo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's continent and country: 'unknown' if absent, but null if null."""
-    return usable_documents(read_bronze_table(spark, data_dir)).select("file_path", *geo_columns())
+    return _usable_files_as(spark, data_dir, ["continent", "country"])
 
 
 def flatten_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document as the ten Silver columns, before incomplete rows are dropped."""
-    documents = usable_documents(read_bronze_table(spark, data_dir))
-    return documents.select("file_path", *silver_columns())
+    return _usable_files_as(spark, data_dir, SILVER_COLUMNS)
 
 
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +63,7 @@ def write_silver_parquet(
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each day's Bronze files: rejected, dropped for a null, or kept in Silver."""
-    flat = parse_documents(read_bronze_table(spark, data_dir)).select(
-        utc_day("modified_at").alias("landed_day"), "reason", *silver_columns()
-    )
+    flat = flatten_documents(read_bronze_table(spark, data_dir), ["date", "continent"])
     outcome = F.expr(
         """CASE WHEN reason IS NOT NULL THEN 'rejected'
                 WHEN date IS NULL THEN 'null_date'
@@ -80,7 +76,7 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return (
         flat.withColumn("outcome", outcome)
-        .groupBy("landed_day")
+        .groupBy(utc_day("modified_at").alias("landed_day"))
         .agg(
             F.count("*").alias("files"),
             files_with("rejected"),

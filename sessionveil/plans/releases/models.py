@@ -14,7 +14,7 @@ from sessionveil.functions.dimensions import (
     public_device,
 )
 from sessionveil.functions.hits import list_length
-from sessionveil.functions.values import clip
+from sessionveil.functions.values import all_present, clip
 from sessionveil.privacy import PURE_BUDGET
 from sessionveil.privacy.analyses import TIME_BOUNDS
 from sessionveil.privacy.histograms import dp_synthetic_rows
@@ -47,14 +47,12 @@ def dp_session_clusters(
 ) -> DataFrame:
     """Typical kinds of session, as private centres on a 0 to 1 scale of engagement, and sizes."""
     scales = {
-        "pageviews": ("num_pageviews", FULL_PAGEVIEWS),
-        "events": ("num_events", FULL_EVENTS),
-        "time_on_page": ("total_time_on_page", FULL_TIME),
+        "pageviews": ("summary.num_pageviews", FULL_PAGEVIEWS),
+        "events": ("summary.num_events", FULL_EVENTS),
+        "time_on_page": ("summary.total_time_on_page", FULL_TIME),
     }
-    summaries = read_table(spark, data_dir, "session_events").select(
-        *(f"summary.{field}" for field, _ in scales.values())
-    )
-    points = summaries.dropna().select(
+    events = read_table(spark, data_dir, "session_events")
+    points = events.where(all_present(*(field for field, _ in scales.values()))).select(
         *((clip(field, 0, full) / full).alias(axis) for axis, (field, full) in scales.items())
     )
     # Counts lie exactly on this grid; only time is rounded.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sessionveil.functions import hits
 from sessionveil.functions.clock import CALENDAR_START, CALENDAR_WEEKS
 from sessionveil.functions.dimensions import PUBLIC_DEVICES, public_device
-from sessionveil.functions.values import clip
+from sessionveil.functions.values import all_present, clip
 from sessionveil.operators.retention import cohort_activity
 from sessionveil.operators.silver import silver_from_events
 from sessionveil.privacy import DEFAULT_BUDGET, PURE_BUDGET, Budget, Noise, Unit, dp_count, dp_mean
@@ -35,7 +35,7 @@ def dp_visitor_avg_time_by_device(
     """Mean clipped session time per device, from one random session on one device per visitor."""
     noise, time = Noise(), "total_time_on_page"
     silver = silver_from_events(read_table(spark, data_dir, "session_events"), ["visitor_id"])
-    timed = silver.select("visitor_id", "device", time).dropna()
+    timed = silver.where(all_present("visitor_id", time))
     picked = pick_one_value(timed, ["visitor_id", "device"], time, noise.seed("session"))
     means = dp_mean(
         picked, ["device"], time, TIME_BOUNDS, budget=budget, unit=Unit("visitor_id"), noise=noise
@@ -67,13 +67,14 @@ def dp_pageview_histogram(
     max_pageviews: int = 20,
 ) -> DataFrame:
     """The distribution of page views per device, with every visitor weighing the same."""
-    sessions = read_table(spark, data_dir, "session_events").select(
+    events = read_table(spark, data_dir, "session_events")
+    sessions = events.where(all_present("visitor_id", "summary.num_pageviews")).select(
         "visitor_id",
         public_device().alias("device"),
         clip("summary.num_pageviews", 0, max_pageviews).cast("int").alias("pageviews"),
     )
     domains = {"device": PUBLIC_DEVICES, "pageviews": range(max_pageviews + 1)}
-    histogram = dp_unit_weighted_histogram(sessions.dropna(), "visitor_id", domains, epsilon)
+    histogram = dp_unit_weighted_histogram(sessions, "visitor_id", domains, epsilon)
     return histogram.withColumnRenamed("dp_weight", "dp_visitors")
 
 

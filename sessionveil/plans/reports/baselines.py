@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionveil.operators.silver import silver_from_events
@@ -34,8 +34,10 @@ def avg_pages_by_browser(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """All baselines, and distinct visitors, for every subset of continent, device and browser.
 
-    ``grouped_by`` names the subset, and the other dimensions hold '(all)'. Rows are reduced to
-    one per visitor and combination before the cube multiplies them by eight.
+    ``grouped_by`` names the subset, and the other dimensions hold '(all)'.
+
+    The cube multiplies its input by eight, so that input is shrunk first. Most visitors are seen
+    in one combination only and can simply be added up; only the others keep their id.
     """
     silver = silver_from_events(read_table(spark, data_dir, "session_events"), ["visitor_id"])
     per_visitor = silver.groupBy(*CUBE_DIMENSIONS, "visitor_id").agg(
@@ -45,9 +47,12 @@ def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("sum(double(total_time_on_page)) AS time"),
         F.expr("count(total_time_on_page) AS with_time"),
     )
-    cube = per_visitor.cube(*CUBE_DIMENSIONS).agg(
+    combinations = F.count("visitor_id").over(Window.partitionBy("visitor_id"))
+    cube = per_visitor.withColumn("combinations", combinations).cube(*CUBE_DIMENSIONS).agg(
         F.sum("sessions").alias("sessions"),
-        F.count_distinct("visitor_id").alias("visitors"),
+        F.expr(
+            "count_if(combinations = 1) + count(DISTINCT IF(combinations > 1, visitor_id, NULL))"
+        ).alias("visitors"),
         F.expr("try_divide(sum(pages), sum(with_pages)) AS avg_pages"),
         F.expr("try_divide(sum(time), sum(with_time)) AS avg_time"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionveil.functions.dimensions import or_unknown
-from sessionveil.functions.values import sum_or_zero, whole_number
+from sessionveil.functions.values import all_present, sum_or_zero, whole_number
 from sessionveil.operators.ordered import first_per_group
 from sessionveil.operators.purchases import frequent_pairs, purchased_units
 from sessionveil.sources.tables import read_table
@@ -35,8 +35,8 @@ def revenue_by_category_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_by_country(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The most purchased products of each country, with their share of its units."""
     events = read_table(spark, data_dir, "session_events")
-    units = purchased_units(events, "geo.country", "purchase.sku", "visitor_id").dropna(
-        subset=["country", "sku"]
+    units = purchased_units(events, "geo.country", "purchase.sku", "visitor_id").where(
+        all_present("country", "sku")
     )
     products = units.groupBy("country", "sku").agg(
         F.count("*").alias("units"), F.count_distinct("visitor_id").alias("buyers")
@@ -58,7 +58,7 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: in
     """
     entries = (
         read_table(spark, data_dir, "session_events")
-        .dropna(subset=["visitor_id", "visit_id"])
+        .where(all_present("visitor_id", "visit_id"))
         .select(
             F.struct("visitor_id", "visit_id").alias("basket"),
             F.explode("purchases.sku").alias("item"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionveil.functions.clock import DAY_SECONDS, HOUR_SECONDS, utc_day
-from sessionveil.functions.values import finite, whole_number
+from sessionveil.functions.values import all_present, finite, whole_number
 from sessionveil.operators.ordered import OrderedGroups
 from sessionveil.operators.quantiles import exact_percentiles
 from sessionveil.sources.tables import read_table
@@ -54,11 +54,11 @@ def visit_number_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = (
         read_table(spark, data_dir, "session_events")
         .select("message_id", "visitor_id", "visit_number")
-        .dropna()
+        .where(all_present("visitor_id", "visit_number"))
     )
     histories = OrderedGroups.fit(deliveries, ["visitor_id"], "message_id")
     return (
-        histories.previous(deliveries.distinct(), "visit_number", "previous_number")
+        histories.previous(deliveries, "visit_number", "previous_number")
         .fillna(0, ["previous_number"])
         .where("visit_number != previous_number + 1")
         .selectExpr(

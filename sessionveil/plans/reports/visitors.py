@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionveil.functions.clock import MICROS, utc_day
 from sessionveil.functions.hits import list_length
-from sessionveil.functions.values import sum_or_zero
+from sessionveil.functions.values import all_present, sum_or_zero
 from sessionveil.operators.ordered import OrderedGroups
 from sessionveil.operators.retention import cohort_activity
 from sessionveil.sources.tables import read_table, with_each
@@ -31,7 +31,7 @@ def visitor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         list_length(F.array_compact("purchases")).alias("purchases"),
     )
     histories = OrderedGroups.fit(deliveries, ["visitor_id"], "micros")
-    messages = histories.previous(deliveries.distinct(), "micros", "micros_before")
+    messages = histories.previous(deliveries, "micros", "micros_before")
 
     # One row per country and device is little even for the busiest visitor.
     combinations = (
@@ -82,12 +82,14 @@ def approx_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     The rows are read once into daily theta sketches, and weeks are unions of those. A theta
     sketch depends only on the set of ids, not on their order or their repeats.
     """
-    visits = read_table(spark, data_dir, "session_events").select(
-        utc_day("enqueued_at").alias("day"), "geo.continent", "visitor_id"
+    visits = (
+        read_table(spark, data_dir, "session_events")
+        .where(all_present("visitor_id", "geo.continent"))
+        .select(utc_day("enqueued_at").alias("day"), "geo.continent", "visitor_id")
     )
     # Sketches skip empty strings, but '' is an id like any other.
     sketch = F.theta_sketch_agg(F.xxhash64("visitor_id"), DISTINCT_SKETCH_BITS)
-    daily = visits.dropna().groupBy("day", "continent").agg(sketch.alias("sketch"))
+    daily = visits.groupBy("day", "continent").agg(sketch.alias("sketch"))
     own_day = F.when(F.col("days_later") == 0, F.theta_sketch_estimate("sketch"))
     week = F.theta_union_agg("sketch", DISTINCT_SKETCH_BITS)
     return (
@@ -108,7 +110,7 @@ def approx_heavy_visitors(spark: SparkSession, data_dir: str, share: float = 0.0
     than a quarter of ``share``, so cutting at three quarters reports every visitor at or above
     ``share`` and none below half of it.
     """
-    visits = read_table(spark, data_dir, "session_events").select("visitor_id").dropna()
+    visits = read_table(spark, data_dir, "session_events").where("visitor_id IS NOT NULL")
     tracked, listed = round(12 / share), round(2 / share)
     merged = (
         visits.withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)

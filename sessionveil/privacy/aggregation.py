@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionveil.functions.values import clip
+from sessionveil.functions.values import all_present, clip
 from sessionveil.privacy.bounding import Unit, limit_groups
 from sessionveil.privacy.budget import DEFAULT_BUDGET, Budget
 from sessionveil.privacy.noise import Noise
@@ -53,12 +53,12 @@ class PrivateAggregation:
         return sorted({total for metric in self.metrics for total in _TOTALS_OF[metric]})
 
     def contributions(self, rows: DataFrame) -> DataFrame:
-        """The unit, keys and clipped value of the rows in which none of them is null or NaN."""
-        unit = [self.unit.column] if self.unit else []
+        """The unit, keys and clipped value of the rows that have them all. NaN is no value."""
+        owners = [self.unit.column, *self.keys] if self.unit else self.keys
         if not self.value:
-            return rows.select(*unit, *self.keys).dropna()
-        present = rows.select(*unit, *self.keys, self.value).dropna()
-        return present.withColumn(self.value, clip(self.value, *self.bounds))
+            return rows.where(all_present(*owners)).select(*owners)
+        present = rows.where(all_present(*owners, self.value) & ~F.isnan(self.value))
+        return present.select(*owners, clip(self.value, *self.bounds).alias(self.value))
 
     def totals(self, rows: DataFrame, seed: int = 0) -> DataFrame:
         """Each group's exact ``units`` and ``rows``, and the ``total`` and ``squares`` of values.

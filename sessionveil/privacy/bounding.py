@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionveil.functions.values import all_present
 from sessionveil.operators.ordered import first_per_group
 
 
@@ -52,7 +53,7 @@ def bound_contributions(
     """
     owners = [unit.column, *keys]
     order = [_lot(seed, "row", [*owners, row_id]), row_id]
-    few = first_per_group(rows.dropna(subset=owners), owners, order, unit.max_rows, "_place")
+    few = first_per_group(rows.where(all_present(*owners)), owners, order, unit.max_rows, "_place")
     return limit_groups(few.drop("_place"), unit, keys, seed)
 
 

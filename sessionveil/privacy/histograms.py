@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionveil.functions.values import clip
+from sessionveil.functions.values import all_present, clip
 from sessionveil.privacy.aggregation import PrivateAggregation, dp_count
 from sessionveil.privacy.budget import Budget
 from sessionveil.privacy.noise import Noise
@@ -125,8 +125,8 @@ def dp_mean_with_found_bound(
     amount = F.col("_amount")
     power = F.when(amount <= 1, 0).otherwise(F.length(F.bin(amount - 1)))
     magnitudes = (
-        rows.select(key, clip(value, 0, 2**max_power).alias("_amount"))
-        .dropna()
+        rows.where(all_present(key, value))
+        .select(key, clip(value, 0, 2**max_power).alias("_amount"))
         .groupBy(key, power.alias("_power"))
         .agg(F.count("*").alias("rows"), F.sum(amount.cast("double")).alias("total"))
     )

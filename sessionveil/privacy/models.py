@@ -71,10 +71,12 @@ def dp_kmeans(
     ``resolution`` names the coordinates, and the number of grid steps along each. ``cluster_no``
     runs from 1 in ascending order of the coordinates. A fifth of epsilon goes to the sizes.
     """
+    if k < 2:
+        raise ValueError("clustering needs at least two centres")
     noise = noise or Noise()
     axes = list(resolution)
     snapped = points.select(
-        *(F.round(F.col(axis) * steps).cast("int").alias(axis) for axis, steps in resolution.items())
+        *(F.rint(F.col(axis) * steps).cast("int").alias(axis) for axis, steps in resolution.items())
     )
     counts = dense_counts(snapped, {axis: range(steps + 1) for axis, steps in resolution.items()})
     noisy = with_whole_noise(counts, axes, 0.8 * epsilon, noise.child("grid"))
@@ -83,13 +85,11 @@ def dp_kmeans(
     grid_points = cells[:, :-1] / list(resolution.values())
     centres = sorted(weighted_kmeans(grid_points, cells[:, -1], k, noise.seed("starts")).tolist())
 
-    distances = F.array(
-        *(
-            F.expr(" + ".join(f"pow(`{axis}` - {at!r}D, 2)" for axis, at in zip(axes, centre)))
-            for centre in centres
-        )
-    )
-    nearest = F.array_position(distances, F.array_min(distances)).cast("int")
+    def ranked(number: int, centre: Sequence[float]) -> Column:
+        squares = " + ".join(f"pow(`{axis}` - {at!r}D, 2)" for axis, at in zip(axes, centre))
+        return F.expr(f"struct({squares} AS distance, {number} AS cluster_no)")
+
+    nearest = F.least(*(ranked(number, centre) for number, centre in enumerate(centres, start=1)))
     listed = small_table(
         points.sparkSession,
         "cluster_no int, " + ", ".join(f"`{axis}` double" for axis in axes),
@@ -97,7 +97,7 @@ def dp_kmeans(
         **dict(zip(axes, zip(*centres))),
     )
     return dp_count(
-        points.select(nearest.alias("cluster_no")),
+        points.select(nearest["cluster_no"].alias("cluster_no")),
         ["cluster_no"],
         budget=Budget(0.2 * epsilon),
         public_groups=listed,

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionveil.functions.values import all_present
 from sessionveil.privacy.budget import DEFAULT_BUDGET, Budget
 from sessionveil.privacy.noise import Noise
 
@@ -56,5 +57,5 @@ def select_groups(
     noise: Noise | None = None,
 ) -> DataFrame:
     """The non-null keys that may be published, each row being one unit."""
-    sizes = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("units"))
+    sizes = rows.where(all_present(*keys)).groupBy(*keys).agg(F.count("*").alias("units"))
     return sizes.where(GroupSelection(budget).keeps("units", keys, noise or Noise())).select(*keys)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionveil.functions.values import all_present
 from sessionveil.privacy.bounding import Unit, limit_groups
 from sessionveil.privacy.budget import DEFAULT_BUDGET, Budget
 from sessionveil.privacy.noise import Noise, gaussian_sigma, normal_tail_inverse
@@ -46,7 +47,7 @@ def dp_set_union(
     noise = noise or Noise()
     half_delta = budget.delta / 2
     sigma = gaussian_sigma(Budget(budget.epsilon + math.log1p(-half_delta), half_delta))
-    held = checkpoint(rows.select(unit, item).dropna().distinct())
+    held = checkpoint(rows.where(all_present(unit, item)).select(unit, item).distinct())
 
     released = None
     for number, share in enumerate(shares):

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionveil.operators.fields import document_fields, variant_type
-from sessionveil.operators.silver import is_complete, silver_columns, usable_documents
+from sessionveil.operators.silver import flat_columns, is_complete, usable_documents
 from sessionveil.runs import run_folder_name
 from sessionveil.schemas import SILVER, SILVER_COLUMNS
 from sessionveil.storage import Location, empty_frame, scratch_folder
@@ -88,7 +88,7 @@ class EvolvingSilver:
             with scratch_folder(folder.spark) as staging:
                 rows = staging.write(
                     usable_documents(files).select(
-                        *silver_columns(), self._new_fields().alias("fields")
+                        *flat_columns(), self._new_fields().alias("fields")
                     )
                 ).where(is_complete())
                 columns = self._widened(rows)

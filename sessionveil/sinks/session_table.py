@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionveil.functions.clock import utc_day
+from sessionveil.functions.values import all_present
 from sessionveil.operators.silver import silver_from_events
 from sessionveil.schemas import SILVER, SILVER_COLUMNS
 from sessionveil.sinks.versioned import VersionedTable
@@ -47,7 +48,7 @@ class SessionTable:
         """
         messages = (
             silver_from_events(events, keep=(*_SESSION, *_RECENCY))
-            .dropna(subset=list(_SESSION))
+            .where(all_present(*_SESSION))
             .distinct()
         )
         if self._table.next_version():

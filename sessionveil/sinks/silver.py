@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionveil.operators.silver import is_complete, parse_documents, silver_columns
+from sessionveil.operators.silver import flatten_documents, is_complete
 from sessionveil.reporting import log_names
 from sessionveil.runs import run_folder_name
 from sessionveil.schemas import SILVER, SILVER_COLUMNS
@@ -45,8 +45,8 @@ def write_silver(
     kept = usable & is_complete()
     with scratch_folder(spark) as staging:
         flat = staging.write(
-            parse_documents(files).select(
-                "reason", F.when(~usable, F.col("file_path")).alias("file_path"), *silver_columns()
+            flatten_documents(files).select(
+                "reason", F.when(~usable, F.col("file_path")).alias("file_path"), *SILVER_COLUMNS
             )
         )
         counts = flat.agg(F.count("reason"), F.count_if(usable), F.count_if(kept)).first()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionveil.functions.clock import DAY_SECONDS, HOUR_SECONDS, MICROS
-from sessionveil.functions.values import sum_or_zero, whole_number
+from sessionveil.functions.values import all_present, sum_or_zero, whole_number
 from sessionveil.operators.ordered import first_per_group
 from sessionveil.schemas import TABLES
 from sessionveil.sinks.versioned import VersionedTable
@@ -87,7 +87,8 @@ class ContributionGate:
         def append(batch: DataFrame, batch_id: int) -> None:
             self._admitted.commit(batch_id, self._admit(batch))
 
-        arrivals = sessions.select("arrival_seq", "visitor_id", "visit_date").dropna()
+        day = ["visitor_id", "visit_date"]
+        arrivals = sessions.where(all_present(*day)).select("arrival_seq", *day)
         return start(arrivals.writeStream.foreachBatch(append), self._location, every)
 
     def read(self) -> DataFrame:

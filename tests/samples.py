@@ -29,6 +29,10 @@ DAMAGED_JSON = [
     '{"date":"a"} ok',
     '{"date":"a"}]',
     '{"date":"a"},"end"]',
+    '{}]}',
+    '{}],"more":[{}',
+    '{"ignored":[NaN]}',
+    '{"ignored":{"deep":"\\x"}}',
     '{"visitNumber":NaN}',
     '{"visitNumber":-Infinity}',
     '{"visitNumber":01}',
@@ -84,6 +88,10 @@ ODD_OBJECTS = [
     '{"visitNumber":1e2,"summary":{"num_pageviews":"1e2","total_time_on_page":12990000.5}}',
     '{"visitNumber":{},"summary":{"num_events":1234567890123456,"num_pageviews":""}}',
     '{"a.b":1,"a":{"b":2,"c":{"deep":true}},"":null,"with space":{"":[]}}',
+    '{"a":1,"b":2}',
+    '{"a: BIGINT, b":2}',
+    '{"a`: BIGINT, `b":2}',
+    '{"date":1e400,"damaged":"no","visitId":"\\u0001{"}',
     '{"hits":[null,1,"x",[],{"type":"PAGE","time":2.9,"product":5},{"time":"7"}]}',
     '{"hits":[{"type":["PAGE"],"time":{},"product":[null,3,{"productAction":"purchase"}]}]}',
     '{"hits":[{"time":1e3,"product":[{"productAction":"purchase","productPrice":12990000.50}]}]}',

@@ -1,6 +1,5 @@
 """Reading, checking and maintaining Bronze. All damaged documents here are made up."""
 
-import json
 import logging
 import os
 from collections import Counter, defaultdict
@@ -34,12 +33,10 @@ def test_rejects_and_usable_files_partition_bronze(spark, any_tables, output):
 
 def test_scanned_documents_keep_their_content(spark, filled):
     scanned = keyed(rows(bronze.scan_bronze_documents(spark, filled.path).drop("modified_at")))
-    files = plain.event_files(filled)
-    assert len(scanned) == len(files)
-    for file, _, reason in files:
-        document = scanned[file["file_path"]]
-        expected = None if reason else json.loads(file["file_text"].removeprefix("﻿"))
-        assert (document and json.loads(document)) == expected
+    assert scanned == {
+        file["file_path"]: None if reason else file["file_text"]
+        for file, _, reason in plain.event_files(filled)
+    }
 
 
 @pytest.mark.parametrize(

@@ -14,6 +14,7 @@ from sessionveil.operators.resampling import CITY_SHARE
 from sessionveil.plans.ingest.feed import run_feed
 from sessionveil.plans.layers.gold import run_bronze_to_gold
 from sessionveil.privacy import DEFAULT_BUDGET, Budget
+from sessionveil.runs import new_run_id, run_folder_name
 from sessionveil.session import create_session
 from sessionveil.sinks.messages import FORMATS
 from sessionveil.sources.bronze import LAYOUTS, stream_bronze
@@ -27,11 +28,11 @@ def _session() -> SparkSession:
 
 
 def _feed(options: argparse.Namespace) -> None:
-    spark = _session()
+    spark, run = _session(), run_folder_name(new_run_id())
     run_feed(
         read_export_files(spark, options.export),
-        Location(spark, options.messages),
-        output_folder(spark, options.refused, "refused"),
+        Location(spark, options.messages) / run,
+        output_folder(spark, options.refused, "refused") / run,
         file_format=options.format,
         draws=options.draws,
         city_share=options.city_share,
@@ -99,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
 
     feed = command("feed", _feed, "resample a session export and publish it as JSON messages")
     feed.add_argument("--export", required=True, metavar="URI", help="JSON Lines file or folder")
-    feed.add_argument("--messages", required=True, metavar="URI", help="folder to replace")
+    feed.add_argument("--messages", required=True, metavar="URI", help="gets one folder per run")
     feed.add_argument("--refused", metavar="URI", help="where to list the refused files")
     feed.add_argument("--format", choices=FORMATS, default="text")
     feed.add_argument("--draws", type=int, help="default: one per session")

@@ -28,7 +28,7 @@ UNREADABLE = "unreadable"
 NOT_JSON = "not_json"
 NOT_OBJECT = "not_object"
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _WHITE_SPACE = " \t\r\n"
 _TOKEN = f"end_{secrets.token_hex(8)}"
 _ROOT = "$[0]"
@@ -123,9 +123,8 @@ def with_text_object(rows: DataFrame, text: str, schema: str) -> DataFrame:
         value = document.value(schema.replace(": string", ": binary")).cast(schema)
         return F.struct(document.fault().alias("fault"), value.alias("object"))
 
-    reading = F.coalesce(
-        _if_plain(text, StructType.fromDDL(schema)), _once(_parse(text, all_text=True), by_the_rules)
-    )
+    plain = _if_plain(text, StructType.fromDDL(schema))
+    reading = F.coalesce(plain, _once(_parse(text, all_text=True), by_the_rules))
     return rows.select("*", F.inline(F.array(reading)))
 
 

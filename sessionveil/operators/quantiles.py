@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionveil.operators.ordered import OrderedGroups
@@ -21,13 +21,12 @@ def exact_percentiles(
     known = frequencies.where(F.col(value).isNotNull()).select(key, value, count)
     totals = known.groupBy(key).agg(F.sum(count).alias("_total"))
     ranked = OrderedGroups.fit(known, [key], value).running_sum(known, _rank=count)
+
+    def least_reaching(percent: int) -> Column:
+        return F.min(F.when(F.col("_rank") * 100 >= F.col("_total") * percent, F.col(value)))
+
     return (
         ranked.join(totals, key)
         .groupBy(key)
-        .agg(
-            *(
-                F.min(F.when(F.expr(f"_rank * 100 >= _total * {percent}"), F.col(value))).alias(name)
-                for name, percent in percentiles.items()
-            )
-        )
+        .agg(*(least_reaching(percent).alias(name) for name, percent in percentiles.items()))
     )

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionveil.functions.dimensions import names_a_city
@@ -59,7 +59,7 @@ def draw_by_city(
     groups = OrderedGroups.fit(flagged, ["_has_city"], row_id, total=strata.total)
     indexed = groups.row_number(flagged, "_index")
 
-    def random_bits(purpose: str):
+    def random_bits(purpose: str) -> Column:
         return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose} {seed}"), "id"), 1)
 
     has_city = random_bits("stratum") / 2.0**63 < city_share

@@ -8,8 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionveil.functions.clock import utc_day
-from sessionveil.operators.silver import flatten_documents, silver_from_documents, silver_from_events
-from sessionveil.runs import RUN_ID_FORMAT, checked_run_id, run_folder_name
+from sessionveil.operators.silver import (
+    flatten_documents,
+    silver_from_documents,
+    silver_from_events,
+)
+from sessionveil.runs import checked_run_id, run_folder_name, run_id_at, run_second
 from sessionveil.schemas import SILVER_COLUMNS
 from sessionveil.sinks.evolving_silver import EvolvingSilver
 from sessionveil.sinks.session_table import SessionTable
@@ -100,12 +104,21 @@ def silver_schema_evolution(
 ) -> DataFrame:
     """Load Bronze month by month into a Silver that widens, and read all runs as one table.
 
-    Each run is named after its month, and a month that is stored already is not loaded again.
+    A run is named after the second of its newest file, and a later call goes on from there.
     """
     table = EvolvingSilver(output_folder(spark, output_dir, "layers") / "evolving_silver")
-    month = F.trunc(utc_day("modified_at"), "month")
-    listing = read_table(spark, data_dir, "bronze_files").where(is_event_file())
+    second = F.unix_seconds("modified_at")
+    done = table.run_ids()
+    pending = second > run_second(done[-1]) if done else F.lit(True)
+    months = (
+        read_table(spark, data_dir, "bronze_files")
+        .where(is_event_file() & pending)
+        .groupBy(F.trunc(utc_day("modified_at"), "month"))
+        .agg(F.min(second), F.max(second))
+    )
     files = read_bronze_table(spark, data_dir)
-    for (first_day,) in sorted(listing.select(month).distinct().collect()):
-        table.append(files.where(month == first_day), first_day.strftime(RUN_ID_FORMAT))
+    for _, first, last in sorted(months.collect()):
+        start, end = (F.timestamp_seconds(F.lit(at)) for at in (first, last + 1))
+        in_month = (F.col("modified_at") >= start) & (F.col("modified_at") < end)
+        table.append(files.where(in_month), run_id_at(last))
     return table.read()

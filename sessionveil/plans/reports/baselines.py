@@ -48,13 +48,16 @@ def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count(total_time_on_page) AS with_time"),
     )
     combinations = F.count("visitor_id").over(Window.partitionBy("visitor_id"))
-    cube = per_visitor.withColumn("combinations", combinations).cube(*CUBE_DIMENSIONS).agg(
-        F.sum("sessions").alias("sessions"),
-        F.expr(
-            "count_if(combinations = 1) + count(DISTINCT IF(combinations > 1, visitor_id, NULL))"
-        ).alias("visitors"),
-        F.expr("try_divide(sum(pages), sum(with_pages)) AS avg_pages"),
-        F.expr("try_divide(sum(time), sum(with_time)) AS avg_time"),
+    visitors = "count_if(combinations = 1) + count(DISTINCT IF(combinations > 1, visitor_id, NULL))"
+    cube = (
+        per_visitor.withColumn("combinations", combinations)
+        .cube(*CUBE_DIMENSIONS)
+        .agg(
+            F.sum("sessions").alias("sessions"),
+            F.expr(visitors).alias("visitors"),
+            F.try_divide(F.sum("pages"), F.sum("with_pages")).alias("avg_pages"),
+            F.try_divide(F.sum("time"), F.sum("with_time")).alias("avg_time"),
+        )
     )
     # Silver has no null in these dimensions, so a null always marks one that is rolled up.
     names = ", ".join(f"nvl2({name}, '{name}', NULL)" for name in CUBE_DIMENSIONS)

@@ -103,9 +103,7 @@ class PrivateAggregation:
         def noisy(name: str, exact: Column, per_row: float) -> Column:
             return noise.laplace(name, self.keys, exact, rows_per_unit * per_row, epsilon, groups)
 
-        draws = {
-            f"_noisy_{name}": noisy(name, *self._centred(name)) for name in self._drawn
-        }
+        draws = {f"_noisy_{name}": noisy(name, *self._centred(name)) for name in self._drawn}
         released = F.lit(True)
         if not public:
             selection = GroupSelection(Budget(epsilon, self.budget.delta), groups)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -39,9 +39,6 @@ class Analysis:
     def metric(self) -> str:
         return "mean" if self.value else "count"
 
-    def aggregation(self, budget: Budget) -> PrivateAggregation:
-        return PrivateAggregation(["group_key"], [self.metric], self.value, self.bounds, None, budget)
-
     def totals(self, silver: DataFrame) -> DataFrame:
         """The exact sums behind both results. They add up across batches of Silver.
 
@@ -66,7 +63,9 @@ class Analysis:
         rows = F.col("rows")
         exact = F.try_divide("unclipped_total", rows) if self.value else rows.cast("double")
         own = totals.where(F.col("analysis") == self.name).withColumn("units", rows)
-        aggregation = replace(self.aggregation(budget), keys=["group_key", *draw_keys])
+        aggregation = PrivateAggregation(
+            ["group_key", *draw_keys], [self.metric], self.value, self.bounds, budget=budget
+        )
         return aggregation.release(own, noise.child(self.name)).select(
             *totals.columns, exact.alias("raw_value"), F.col(f"dp_{self.metric}").alias("dp_value")
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +23,9 @@ def dense_counts(rows: DataFrame, domains: Domains) -> DataFrame:
     return grid.join(rows.groupBy(*domains).count(), list(domains), "left").fillna(0, ["count"])
 
 
-def with_whole_noise(counts: DataFrame, keys: Sequence[str], epsilon: float, noise: Noise):
+def with_whole_noise(
+    counts: DataFrame, keys: Sequence[str], epsilon: float, noise: Noise
+) -> DataFrame:
     """Add ``dp_count``, a whole number that is never negative, to the output of ``dense_counts``.
 
     Whole-number noise leaves nearly all empty cells at 0, which suits sparse tables.
@@ -49,9 +52,7 @@ def dp_unit_weighted_histogram(
         .groupBy(*keys)
         .agg(F.sum("weight").alias("weight"))
     )
-    cells = 1
-    for values in domains.values():
-        cells *= len(values)
+    cells = math.prod(map(len, domains.values()))
     exact = F.coalesce("weight", F.lit(0.0))
     noisy = (noise or Noise()).laplace("weight", keys, exact, 1, epsilon, cells)
     return grid.join(weights, keys, "left").select(*keys, noisy.alias("dp_weight"))

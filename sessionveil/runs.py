@@ -2,27 +2,42 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+import time
+from datetime import datetime, timezone
 
-RUN_ID_FORMAT = "%Y%m%d%H%M%S"
+from sessionveil.storage import Location
+
+_FORMAT = "%Y%m%d%H%M%S"
+_PREFIX = "run_id="
+
+
+def run_id_at(epoch_second: int) -> str:
+    return datetime.fromtimestamp(epoch_second, timezone.utc).strftime(_FORMAT)
+
+
+def run_second(run_id: str) -> int:
+    return int(datetime.strptime(run_id, _FORMAT).replace(tzinfo=timezone.utc).timestamp())
 
 
 def new_run_id(after: str | None = None) -> str:
     """The id for a run that starts now; later than ``after`` even within the same second."""
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    if after:
-        now = max(now, datetime.strptime(after, RUN_ID_FORMAT) + timedelta(seconds=1))
-    return now.strftime(RUN_ID_FORMAT)
+    now = int(time.time())
+    return run_id_at(max(now, run_second(after) + 1) if after else now)
 
 
 def checked_run_id(run_id: str | None) -> str:
     """The given id, or a new one. Ids become folder names, so nothing else is let through."""
     if run_id is None:
         return new_run_id()
-    if datetime.strptime(run_id, RUN_ID_FORMAT).strftime(RUN_ID_FORMAT) != run_id:
+    if run_id_at(run_second(run_id)) != run_id:
         raise ValueError(f"a run id looks like 20240131235959, not {run_id!r}")
     return run_id
 
 
 def run_folder_name(run_id: str) -> str:
-    return f"run_id={run_id}"
+    return _PREFIX + run_id
+
+
+def stored_run_ids(folder: Location) -> list[str]:
+    """The runs that have a folder in ``folder``, oldest first."""
+    return [name.removeprefix(_PREFIX) for name in folder.names(_PREFIX)]

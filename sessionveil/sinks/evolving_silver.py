@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sessionveil.operators.fields import document_fields, variant_type
 from sessionveil.operators.silver import flat_columns, is_complete, usable_documents
-from sessionveil.runs import run_folder_name
+from sessionveil.runs import run_folder_name, stored_run_ids
 from sessionveil.schemas import SILVER, SILVER_COLUMNS
 from sessionveil.storage import Location, empty_frame, scratch_folder
 
@@ -97,6 +97,9 @@ class EvolvingSilver:
 
         return self._location.publish_once(run_folder_name(run_id), write)
 
+    def run_ids(self) -> list[str]:
+        return stored_run_ids(self._location)
+
     def added_columns(self) -> list[AddedColumn]:
         """Every column that any run has added, with its widest type."""
         widest: dict[str, AddedColumn] = {}
@@ -120,9 +123,10 @@ class EvolvingSilver:
 
     def _runs_by_columns(self) -> dict[tuple[AddedColumn, ...], list[str]]:
         runs = defaultdict(list)
-        for name in self._location.names(run_folder_name("")):
-            recorded = json.loads((self._location / name / _SCHEMA_FILE).read_text())
-            runs[tuple(AddedColumn(**each) for each in recorded)].append(f"{self._location}/{name}")
+        for run_id in self.run_ids():
+            folder = self._location / run_folder_name(run_id)
+            recorded = json.loads((folder / _SCHEMA_FILE).read_text())
+            runs[tuple(AddedColumn(**each) for each in recorded)].append(folder.uri)
         return runs
 
     def _new_fields(self) -> Column:

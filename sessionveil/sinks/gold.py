@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from sessionveil.privacy.analyses import ANALYSES, Analysis
 from sessionveil.privacy.budget import Budget
-from sessionveil.runs import run_folder_name
+from sessionveil.runs import run_folder_name, stored_run_ids
 from sessionveil.storage import Location, checkpoint, empty_frame, scratch_folder
 
 BUDGET_FILE = "budget.json"
@@ -59,8 +59,7 @@ class GoldStore:
         self._include_exact = include_exact
 
     def run_ids(self) -> list[str]:
-        prefix = run_folder_name("")
-        return [name.removeprefix(prefix) for name in self._results.names(prefix)]
+        return stored_run_ids(self._results)
 
     def has_run(self, run_id: str) -> bool:
         return (self._results / run_folder_name(run_id)).exists()

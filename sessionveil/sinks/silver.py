@@ -53,8 +53,8 @@ def write_silver(
         skipped, bronze_rows, silver_rows = counts
         log.info("run %s: %d skipped files, %d Bronze rows, %d Silver rows", run_id, *counts)
 
-        if skipped:
-            report = silver / SKIPPED / run if silver_rows else output_folder(spark, None, SKIPPED)
+        report = silver / SKIPPED / run if silver_rows else output_folder(spark, None, SKIPPED)
+        if skipped or report.exists():
             listed = report.write(flat.where(~usable).select("file_path", "reason"))
             log_names(log, f"skipped files, all listed in {report}", listed.select("file_path"))
         if silver_rows:

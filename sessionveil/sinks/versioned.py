@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from sessionveil.storage import Location, empty_frame, replacing, scratch_folder
+from sessionveil.storage import Location, replacing, scratch_folder
+
+
+class _State(NamedTuple):
+    """The last snapshot and the changes after it."""
+
+    folders: list[Location]
+    next_version: int
+    is_merged: bool
 
 
 class VersionedTable:
@@ -34,28 +43,27 @@ class VersionedTable:
         self._schema = schema
         self._merge = merge
         self._snapshot_every = snapshot_every
+        self._seen_snapshot = 0
 
     def next_version(self) -> int:
-        return self._live_folders()[1]
+        return self._state().next_version
 
     def read(self) -> DataFrame:
         """The table as of its last complete commit."""
-        folders, _ = self._live_folders()
-        rows = self._load(folders)
-        only_snapshot = len(folders) == 1 and folders[0].uri.startswith(self._snapshots.uri)
-        return rows if only_snapshot else self._merge(rows)
+        state = self._state()
+        return self._load(state) if state.is_merged else self._merge(self._load(state))
 
     def commit(self, version: int, changes: DataFrame) -> bool:
         """Store ``changes``, which are merged among themselves. False if the version exists."""
-        folders, expected = self._live_folders()
-        if version < expected:
+        state = self._state()
+        if version < state.next_version:
             return False
-        if version > expected:
-            raise ValueError(f"{self._changes} needs version {expected} next, not {version}")
+        if version > state.next_version:
+            raise ValueError(f"{self._changes} needs version {state.next_version}, not {version}")
         if version % self._snapshot_every:
             (self._changes / _name(version)).write(changes)
         else:
-            table = self._merge(self._load(folders).unionByName(changes)) if folders else changes
+            table = self._merge(self._load(state).unionByName(changes)) if version else changes
             (self._snapshots / _name(version)).write(table)
         return True
 
@@ -80,27 +88,32 @@ class VersionedTable:
 
     def snapshot(self) -> None:
         """Store the current table as a whole, unless that is done already."""
-        latest = self.next_version() - 1
-        target = self._snapshots / _name(max(latest, 0))
-        if latest >= 0 and not target.is_complete():
-            target.write(self.read())
-
-    def _live_folders(self) -> tuple[list[Location], int]:
-        """The last snapshot with the changes after it, and the number of the next version."""
-        folders, version = [], 0
-        for name in reversed(self._snapshots.names()):
-            if (self._snapshots / name).is_complete():
-                folders, version = [self._snapshots / name], int(name) + 1
-                break
-        while (change := self._changes / _name(version)).is_complete():
-            folders.append(change)
-            version += 1
-        return folders, version
-
-    def _load(self, folders: list[Location]) -> DataFrame:
-        if not folders:
-            return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(folder.uri for folder in folders))
+        state = self._state()
+        if not state.is_merged:
+            (self._snapshots / _name(state.next_version - 1)).write(self._merge(self._load(state)))
+
+    def _state(self) -> _State:
+        """Look ahead from the last snapshot seen, so that a long stream never lists its past."""
+        version = self._seen_snapshot
+        if not (version and self._has_snapshot(version)):
+            listed = map(int, reversed(self._snapshots.names()))
+            version = next(filter(self._has_snapshot, listed), 0)
+        state = _State([], version, is_merged=True)
+        while True:
+            version = state.next_version
+            if self._has_snapshot(version):
+                self._seen_snapshot = version
+                state = _State([self._snapshots / _name(version)], version + 1, is_merged=True)
+            elif (change := self._changes / _name(version)).is_complete():
+                state = _State([*state.folders, change], version + 1, is_merged=False)
+            else:
+                return state
+
+    def _has_snapshot(self, version: int) -> bool:
+        return (self._snapshots / _name(version)).is_complete()
+
+    def _load(self, state: _State) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*map(str, state.folders))
 
 
 def _name(version: int) -> str:

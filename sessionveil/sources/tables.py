@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from sessionveil.schemas import TABLES
 
+BATCH_BYTES = 256 * 2**30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -21,14 +23,20 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", "36500d")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream of its files. Each micro-batch takes all files that are new.
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, *, any_order: bool = False
+) -> DataFrame:
+    """A table as a stream of its files.
 
-    No batch boundary therefore cuts through a backlog, and the rows of a table that is appended
-    to in order also arrive in order.
+    Each micro-batch takes all files that are new, so the rows of a table that is appended to in
+    order also arrive in order. For a job that takes its rows in ``any_order``, a large backlog is
+    cut into several batches instead, and a failure then loses less work.
     """
+    reader = file_stream(spark).schema(TABLES[name])
+    if any_order:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     # As a pattern, the name matches both a single file and a folder of files.
-    return file_stream(spark).schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def spread(scan: DataFrame, column: str) -> DataFrame:

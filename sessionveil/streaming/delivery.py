@@ -84,12 +84,16 @@ class BurstTable:
         return join_across_days(self._parts.read(), self._pause)
 
 
+def _arriving_sends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "send_log", any_order=True)
+
+
 def delivery_metrics_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The feed's throughput and send latency for every ten seconds."""
     table = metrics_table(output_folder(spark, output_dir, "delivery") / "metrics")
-    table.start(delivery_metrics(stream_table(spark, data_dir, "send_log"))).awaitTermination()
+    table.start(delivery_metrics(_arriving_sends(spark, data_dir))).awaitTermination()
     return table.read()
 
 
@@ -98,7 +102,7 @@ def delivery_total_stream(
 ) -> DataFrame:
     """The running total of successful sends, as one row; 0 before the first batch."""
     table = total_table(output_folder(spark, output_dir, "delivery") / "total")
-    table.start(delivery_total(stream_table(spark, data_dir, "send_log"))).awaitTermination()
+    table.start(delivery_total(_arriving_sends(spark, data_dir))).awaitTermination()
     return table.read().agg(F.expr("coalesce(max(total_sent), 0) AS total_sent"))
 
 
@@ -107,5 +111,5 @@ def delivery_bursts_stream(
 ) -> DataFrame:
     """Each producer's bursts, which reveal its pauses and failing stretches."""
     table = BurstTable(output_folder(spark, output_dir, "delivery") / "bursts")
-    table.start(stream_table(spark, data_dir, "send_log")).awaitTermination()
+    table.start(_arriving_sends(spark, data_dir)).awaitTermination()
     return table.read()

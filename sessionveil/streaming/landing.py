@@ -30,7 +30,8 @@ def bronze_landing_stream(
 ) -> DataFrame:
     """Land the broker's messages under ``bronze/``, and read them back as Silver would."""
     bronze = output_folder(spark, output_dir, "landing") / "bronze"
-    start_landing(stream_table(spark, data_dir, "session_events"), bronze).awaitTermination()
+    events = stream_table(spark, data_dir, "session_events", any_order=True)
+    start_landing(events, bronze).awaitTermination()
     return read_bronze(spark, bronze.uri, "packed").select(
         F.regexp_extract("file_path", r"(-?\d+)\.json$", 1).cast("bigint").alias("message_id"),
         utc_day("modified_at").alias("landed_day"),

@@ -164,5 +164,6 @@ def hourly_traffic_stream(
 ) -> DataFrame:
     """Keep a stored table of hourly traffic per continent up to date, and return it."""
     table = hourly_table(output_folder(spark, output_dir, "traffic") / "hourly")
-    table.start(hourly_traffic(stream_table(spark, data_dir, "session_events"))).awaitTermination()
+    events = stream_table(spark, data_dir, "session_events", any_order=True)
+    table.start(hourly_traffic(events)).awaitTermination()
     return table.read()

@@ -21,10 +21,9 @@ def parse(text):
     """The document and None, or None and the reason for rejecting the text."""
     if text is None:
         return None, "unreadable"
+    bare = text.removeprefix("\ufeff")
     try:
-        value = json.loads(
-            text.removeprefix("﻿"), parse_int=Number, parse_float=Number, parse_constant=_refuse
-        )
+        value = json.loads(bare, parse_int=Number, parse_float=Number, parse_constant=_refuse)
     except ValueError:
         return None, "not_json"
     return (value, None) if isinstance(value, dict) else (None, "not_object")

@@ -15,11 +15,14 @@ COUNTRIES = [
     {"country": "Emptia", "continent": "Oceania"},
 ]
 
-NUMBERS_AS_TEXT = ["0", "7", "1500", "12.99", "-3.7", "-0.5", "007", "999999999999999", "3000000000"]
+NUMBERS_AS_TEXT = ["0", "7", "1500", "12.99", "-3.7", "-0.5", "007", "9" * 15, "3000000000"]
 NOT_NUMBERS = [None, "", "n/a", "12,99", "1e3", " 5", "5\n", "5.", ".5", "+5", "1" * 16, "٣"]
 DATES = ["20240205", "20240206", "20240211", "20240212", "20240229", "20240331", "19700101"]
 NOT_DATES = [None, "", "2024-02-05", "20230229", "20241301", "2024020", "20240205\n", "00000101"]
-SKUS = ["A", "B", "C", "D", "a", "", "é", "￮", "😀", None]
+CITIES = [None, "", " ", "(not set)", "not available in demo dataset", "Lyon"]
+EPSILONS = ["5", "5", "0.001", "40", "101", "0", "-1"]
+DELTAS = ["1e-6", "1e-6", "0", "1e-5", "1", "-1e-6"]
+SKUS = ["A", "B", "C", "D", "a", "", "é", "\uffee", "😀", None]
 
 # Texts that are not exactly one JSON object.
 DAMAGED_JSON = [
@@ -43,8 +46,8 @@ DAMAGED_JSON = [
     "{'date':'a'}",
     '{"date":"a\tb"}',
     "{1:2}",
-    "﻿﻿{}",
-    " ﻿{}",
+    "\ufeff\ufeff{}",
+    " \ufeff{}",
     "\xa0{}",
     "plain text",
     "[{}]",
@@ -58,7 +61,7 @@ DAMAGED_JSON = [
 ODD_OBJECTS = [
     "{}",
     " \t{ }\r",
-    '﻿{"date":"20240101"}',
+    '\ufeff{"date":"20240101"}',
     '{"date":"a","date":"b"}',
     '{"date":"a","date":null}',
     '{"Date":"a","GEONETWORK":{"continent":null}}',
@@ -162,7 +165,7 @@ class _Dice(random.Random):
         geo = {
             "country": self.choice([None, "", "unknown", "Arland", "Arland", "Cézar", "Cézar"]),
             "continent": self.choice([None, "", "unknown", "Europe", "Europe", "Asia", "asia"]),
-            "city": self.choice([None, "", " ", "(not set)", "not available in demo dataset", "Ly"]),
+            "city": self.choice(CITIES),
             "region": self.choice([None, 'the "north" \\ 😀']),
         }
         device = {
@@ -287,8 +290,8 @@ def awkward_tables(seed=1):
             "account": dice.choice(["big", "big", "big", "Big", "small", ""]),
             "run_id": str(dice.randrange(25)),
             "analysis": dice.choice(["counts", "means"]),
-            "epsilon": dice.maybe(Decimal(dice.choice(["5", "5", "0.001", "40", "101", "0", "-1"]))),
-            "delta": dice.maybe(Decimal(dice.choice(["1e-6", "1e-6", "0", "1e-5", "1", "-1e-6"]))),
+            "epsilon": dice.maybe(Decimal(dice.choice(EPSILONS))),
+            "delta": dice.maybe(Decimal(dice.choice(DELTAS))),
         }
         for n in range(400)
     ]

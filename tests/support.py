@@ -76,7 +76,8 @@ def keyed(records, width=1):
 def _sort_key(row):
     exact = [value for value in row if not isinstance(value, float)]
     rough = [f"{value:.6e}" for value in row if isinstance(value, float)]
-    return repr([value.timestamp() if hasattr(value, "tzinfo") else value for value in exact]), rough
+    zoneless = [value.timestamp() if hasattr(value, "tzinfo") else value for value in exact]
+    return repr(zoneless), rough
 
 
 def _equal(one, other):

@@ -90,7 +90,10 @@ def test_schema_drift_lists_every_key_and_type(spark, any_tables):
                 fields += [(f"{parent}.{key}", inner) for key, inner in value.items()]
         for field in {(path, plain.json_type(value)) for path, value in fields}:
             seen[field].append(file["modified_at"])
-    expected = [(*field, len(at), len(at) / len(usable), min(at), max(at)) for field, at in seen.items()]
+    expected = [
+        (*field, len(times), len(times) / len(usable), min(times), max(times))
+        for field, times in seen.items()
+    ]
     assert_same_rows(rows(bronze.bronze_schema_drift(spark, any_tables.path)), expected)
 
 
@@ -128,11 +131,11 @@ def test_compaction_replaces_only_the_days_it_is_given(spark, tmp_path, output):
     before = file_contents(monday_folder)
     assert len(list(monday_folder.glob("*.parquet"))) == 1
 
-    again = Tables(tmp_path / "again").add(bronze_files=[bronze_file("t", "﻿new\n", 86_400)])
+    again = Tables(tmp_path / "again").add(bronze_files=[bronze_file("t", "\ufeffnew\n", 86_400)])
     assert bronze.bronze_compaction(spark, again.path, str(output)).count() == 51
     assert file_contents(monday_folder) == before
     archive = read_bronze(spark, str(output / "archive"), "packed").select("file_path", "file_text")
-    assert keyed(rows(archive))["events/t"] == "﻿new\n"
+    assert keyed(rows(archive))["events/t"] == "\ufeffnew\n"
 
 
 def test_a_store_of_single_files_is_read_at_any_depth(spark, tmp_path):

@@ -14,18 +14,19 @@ def bronze(spark, tmp_path):
     export = tmp_path / "export"
     export.mkdir()
     sessions = [
-        {"fullVisitorId": "007", "date": "20240101", "geoNetwork": {"continent": "Asia", "city": city}}
+        {"date": "20240101", "geoNetwork": {"continent": "Asia", "city": city}}
         for city in ("Lyon", "(not set)")
     ]
     (export / "sound.jsonl").write_text("\r\n\r\n".join(map(json.dumps, sessions)))
     (export / "cut off.jsonl").write_text('{"geoNetwork":{"continent":"Lost"}}\n{"date":')
     store = tmp_path / "bronze"
-    main(["feed", f"--export={export}", f"--messages={store}/events/feed", "--draws=200"])
+    main(["feed", f"--export={export}", f"--messages={store}/events", "--draws=200"])
     return store
 
 
-def layers(bronze, output):
-    return [f"--bronze={bronze}", f"--silver={output}/silver", f"--gold={output}/gold", "--layout=lines"]
+def layers(bronze, output, layout="lines"):
+    outputs = [f"--{layer}={output}/{layer}" for layer in ("silver", "gold")]
+    return [f"--bronze={bronze}", f"--layout={layout}", *outputs]
 
 
 def continents(output):
@@ -35,18 +36,19 @@ def continents(output):
 
 def test_feed_then_run(bronze, output):
     main(["run", *layers(bronze, output)])
-    assert [(each["continent"], each["raw_count"]) for each in continents(output)] == [("Asia", 200)]
+    assert {each["continent"]: each["raw_count"] for each in continents(output)} == {"Asia": 200}
 
 
 def test_feed_then_refresh_privately(bronze, output):
-    main(["refresh", *layers(bronze, output), f"--state={output}/state", "--once", "--private-only"])
+    options = [f"--state={output}/state", "--once", "--private-only"]
+    main(["refresh", *layers(bronze, output), *options])
     assert continents(output) == [{"continent": "Asia", "dp_count": pytest.approx(200, abs=12)}]
 
 
 def test_refresh_reads_a_store_of_single_files(spark, tmp_path, output):
     (tmp_path / "events" / "2024").mkdir(parents=True)
     (tmp_path / "events" / "2024" / "a").write_text('{\n"geoNetwork": {"continent": "Asia"}\n}')
-    main(["refresh", *layers(tmp_path, output)[:3], f"--state={output}/state", "--once"])
+    main(["refresh", *layers(tmp_path, output, "files"), f"--state={output}/state", "--once"])
     assert continents(output)[0]["raw_count"] == 1
 
 

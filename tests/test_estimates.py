@@ -52,9 +52,10 @@ def traffic(request):
 def test_active_visitors_are_within_five_percent(spark, traffic):
     exact = traffic.rows(
         """WITH used AS (
-               SELECT DISTINCT enqueued_at::DATE AS day, geo.continent, visitor_id FROM session_events
-               WHERE visitor_id IS NOT NULL AND geo.continent IS NOT NULL)
-           SELECT days.day, continent, count(*) FILTER (used.day = days.day), count(DISTINCT visitor_id)
+               SELECT DISTINCT enqueued_at::DATE AS day, geo.continent, visitor_id
+               FROM session_events WHERE visitor_id IS NOT NULL AND geo.continent IS NOT NULL)
+           SELECT days.day, continent,
+                  count(*) FILTER (used.day = days.day), count(DISTINCT visitor_id)
            FROM (SELECT DISTINCT day, continent FROM used) days JOIN used USING (continent)
            WHERE days.day - used.day BETWEEN 0 AND 6 GROUP BY 1, 2"""
     )
@@ -63,8 +64,8 @@ def test_active_visitors_are_within_five_percent(spark, traffic):
 
 
 def test_heavy_visitors_are_all_found_and_light_ones_never(spark, traffic):
-    sizes = "SELECT visitor_id, count(*) FROM session_events WHERE visitor_id IS NOT NULL GROUP BY 1"
-    sizes = keyed(traffic.rows(sizes))
+    sizes = keyed(traffic.rows("SELECT visitor_id, count(*) FROM session_events GROUP BY 1"))
+    sizes.pop(None, None)
     margin = 0.0005 * sum(sizes.values())
     reported = keyed(rows(visitors.approx_heavy_visitors(spark, traffic.path)))
     assert {visitor for visitor, size in sizes.items() if size >= 2 * margin} <= set(reported)
@@ -76,7 +77,8 @@ def test_latency_percentiles_are_within_half_a_percent_in_rank(spark, any_tables
     days = keyed(
         any_tables.rows(
             """SELECT sent_at::DATE, list(latency_ms ORDER BY latency_ms)
-               FROM (SELECT DISTINCT * FROM send_log) WHERE ok AND isfinite(latency_ms) GROUP BY 1"""
+               FROM (SELECT DISTINCT * FROM send_log)
+               WHERE ok AND isfinite(latency_ms) GROUP BY 1"""
         )
     )
     result = keyed(rows(delivery.approx_latency_percentiles(spark, any_tables.path)))

@@ -25,9 +25,8 @@ def test_file_check_counts_every_line(spark, any_tables):
         bad = [line_id for line_id, line in lines.items() if line == "bad"]
         cities = [plain.has_city(line) for line in lines.values() if isinstance(line, dict)]
         verdict = "bad_line" if bad else ("empty", "one_stratum", "ok")[len(set(cities))]
-        blank = list(lines.values()).count("blank")
-        first_bad = min(bad, default=None)
-        expected.append((name, blank, len(bad), first_bad, sum(cities), cities.count(False), verdict))
+        unusable = list(lines.values()).count("blank"), len(bad), min(bad, default=None)
+        expected.append((name, *unusable, cities.count(True), cities.count(False), verdict))
     assert_same_rows(rows(exports.export_file_check(spark, any_tables.path)), expected)
 
 
@@ -41,7 +40,8 @@ def test_scan_loads_the_sessions_of_sound_files(spark, filled, output):
         expected.append((line_id, *ids, *described, *counts))
     assert_same_rows(rows(exports.scan_sessions_jsonl(spark, filled.path, str(output))), expected)
 
-    damaged = {name for name, lines in plain.export_files(filled).items() if "bad" in lines.values()}
+    files = plain.export_files(filled)
+    damaged = {name for name in files if "bad" in files[name].values()}
     assert set(keyed(rows(spark.read.parquet(str(output / "refused"))))) == damaged
 
 

@@ -62,7 +62,10 @@ def test_the_main_job_writes_what_it_returns(spark, filled, output, caplog):
     assert f"{len(silver_rows)} Silver rows" in caplog.text
     for _, _, exact, private, error, percent in result:
         assert error == (None if private is None else private - exact)
-        assert percent == (pytest.approx(100 * error / exact, abs=0.0051) if error and exact else None)
+        if error is None or not exact:
+            assert percent is None
+        else:
+            assert percent == pytest.approx(100 * error / exact, abs=0.0051)
 
     (snapshot,) = (output / "silver" / "sessions").iterdir()
     run_id = re.fullmatch(r"run_id=(\d{14})", snapshot.name)[1]

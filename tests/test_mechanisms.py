@@ -67,9 +67,8 @@ def test_a_count_gets_half_the_budget_or_all_with_public_groups(spark):
 
 def test_noise_grows_with_what_a_unit_may_contribute(spark):
     unit, listed = Unit("id", max_groups=3, max_rows=2), spark.range(GROUPS).toDF("key")
-    sums = dp_sum(
-        groups_of(spark, 1), ["key"], "value", (-500, 200), unit=unit, public_groups=listed, noise=NOISE
-    )
+    sessions, bounds = groups_of(spark, 1), (-500, 200)
+    sums = dp_sum(sessions, ["key"], "value", bounds, unit=unit, public_groups=listed, noise=NOISE)
     assert_laplace([total - 200 for total in column(sums, "dp_sum")], 3 * 2 * 500 / 5)
 
 
@@ -117,7 +116,8 @@ def test_whole_and_gaussian_noise_have_their_distributions(spark):
 
 
 @pytest.mark.parametrize(
-    "epsilon, delta, groups", [(5, 1e-6, 1), (2.5, 1e-6, 3), (0.05, 1e-6, 1), (1, 0.3, 1), (40, 1e-9, 1)]
+    "epsilon, delta, groups",
+    [(5, 1e-6, 1), (2.5, 1e-6, 3), (0.05, 1e-6, 1), (1, 0.3, 1), (40, 1e-9, 1)],
 )
 def test_release_probabilities_follow_the_optimal_recurrence(spark, epsilon, delta, groups):
     # In doubles the recurrence would reach 1 a step early for a large epsilon.
@@ -184,11 +184,12 @@ def test_bounding_favours_no_group_and_no_row(spark):
     sessions = spark.range(6 * 6_000).selectExpr(
         "id", "id DIV 6 AS visitor", "id % 6 AS slot", "IF(id % 6 < 4, 0, id % 6) AS key"
     )
-    kept = bound_contributions(sessions, Unit("visitor", 2, 2), ["key"], "id")
+    unit = Unit("visitor", max_groups=2, max_rows=2)
+    kept = bound_contributions(sessions, unit, ["key"], "id")
     for slot, count in rows(kept.groupBy("slot").count()):
         assert count / 6_000 == pytest.approx(1 / 3 if slot < 4 else 2 / 3, abs=0.025)
 
-    others = bound_contributions(sessions.where("visitor > 99"), Unit("visitor", 2, 2), ["key"], "id")
+    others = bound_contributions(sessions.where("visitor > 99"), unit, ["key"], "id")
     assert sorted(rows(others)) == sorted(rows(kept.where("visitor > 99")))
 
 
@@ -238,7 +239,8 @@ def test_the_counter_tree_adds_up_and_a_row_touches_one_node_per_span(spark):
     groups, tree = spark.range(1), CounterTree(400, epsilon=1e9)
 
     def nodes(amounts):
-        frame = spark.createDataFrame(zip([0] * 400, steps, amounts), "id long, step long, rows long")
+        records = zip([0] * 400, steps, amounts)
+        frame = spark.createDataFrame(records, "id long, step long, rows long")
         return tree.draw_nodes(frame, groups, steps, NOISE)
 
     totals = tree.totals(nodes(counts), steps).orderBy("step")
@@ -256,6 +258,7 @@ def test_counter_nodes_share_the_budget_among_the_spans(spark):
 @pytest.mark.parametrize("real_epsilon, caught", [(5, False), (1_000, True)])
 def test_the_audit_catches_a_release_with_too_little_noise(spark, real_epsilon, caught):
     totals = SESSIONS_BY_CONTINENT.totals(spark.range(100).selectExpr("'Europe' AS continent"))
-    attacks = attack_counts(SESSIONS_BY_CONTINENT, totals, Budget(real_epsilon, 1e-6), 20_000, NOISE)
+    spent = Budget(real_epsilon, 1e-6)
+    attacks = attack_counts(SESSIONS_BY_CONTINENT, totals, spent, 20_000, NOISE)
     bound = attacks.agg(F.max(epsilon_lower_bound(20_000, 1e-6))).first()[0]
     assert bound > 2 and (bound > 5) == caught

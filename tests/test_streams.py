@@ -77,10 +77,10 @@ def test_windows_are_emitted_while_the_stream_runs(spark, tables, output):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_rows(
-        rows(table.read()),
-        [(MONDAY, 3, 0.3, 20.0, 10.0, 30.0), (MONDAY + timedelta(seconds=20), 1, 0.1, 5.0, 5.0, 5.0)],
-    )
+    assert keyed(rows(table.read())) == {
+        MONDAY: (3, 0.3, 20.0, 10.0, 30.0),
+        MONDAY + timedelta(seconds=20): (1, 0.1, 5.0, 5.0, 5.0),
+    }
 
 
 def test_a_late_send_merges_two_bursts_across_midnight(spark, tables, output):
@@ -172,7 +172,8 @@ def test_daily_counts_are_accurate(spark, any_tables):
         """SELECT enqueued_at::DATE, geo.continent, count(DISTINCT message_id) FROM session_events
            WHERE visit_date IS NOT NULL AND geo.continent IS NOT NULL GROUP BY ALL"""
     )
-    exact, released = keyed(exact, 2), keyed(rows(dp_daily_release_stream(spark, any_tables.path)), 2)
+    exact = keyed(exact, 2)
+    released = keyed(rows(dp_daily_release_stream(spark, any_tables.path)), 2)
     assert {key for key, count in exact.items() if count >= 20} <= set(released)
     for key, count in released.items():
         assert exact[key] > 1 and count == pytest.approx(exact[key], abs=12)
@@ -212,7 +213,9 @@ def assert_running_totals(totals, tables):
     continents = {row["continent"] for row in tables.records("geo_countries")}
     hours = [MONDAY + timedelta(hours=hour) for hour in range(1, 1_345)]
     assert set(totals) == {(hour, continent) for hour in hours for continent in continents}
-    arrivals = tables.rows("SELECT DISTINCT enqueued_at, geo.continent, message_id FROM session_events")
+    arrivals = tables.rows(
+        "SELECT DISTINCT enqueued_at, geo.continent, message_id FROM session_events"
+    )
     for continent in continents:
         pending = sorted((at for at, place, _ in arrivals if place == continent), reverse=True)
         everything = len(pending)

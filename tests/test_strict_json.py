@@ -27,7 +27,7 @@ SHAPE = EXPORT_SHAPE | {
 }
 MISFITS = (
     r"""null true false 0 -0 -7 2.50 -0.0 1e3 1E+2 12990000.5 0.00000001 "" "12.9" "-3" "x" "{}"
-    "[" "a\"b" "\\" "é😀" ":1.5" {} [] [1] [null] [[]] {"a":1,"a":2} {"type":1}"""
+    "[" "a\"b" "\\" "é😀" "\u007b" ":1.5" {} [] [1] [null] [[]] {"a":1,"a":2} {"type":1}"""
 ).split()
 
 
@@ -46,16 +46,15 @@ def write_json(dice, shape):
 
 def damage(dice, text):
     at = dice.randint(0, len(text))
-    return text[:at] + dice.choice(["", "", *'{}[]",:\\ ']) + text[at + dice.choice([0, 1, 9_999]) :]
+    inserted, removed = dice.choice(["", "", *'{}[]",:\\ ']), dice.choice([0, 1, len(text)])
+    return text[:at] + inserted + text[at + removed :]
 
 
 @pytest.fixture(scope="module")
 def texts():
     dice = random.Random(0)
     written = (write_json(dice, SHAPE) for _ in range(6_000))
-    texts = [damage(dice, text) if dice.random() < 0.25 else text for text in written]
-    # Half of a surrogate pair is no character, so Spark and Python may differ on it.
-    return [text for text in texts if text.count("\\ud83d") == text.count("\\ude00") == text.count("\\ud83d\\ude00")]
+    return [damage(dice, text) if dice.random() < 0.25 else text for text in written]
 
 
 def as_declared(value, shape):
@@ -63,7 +62,8 @@ def as_declared(value, shape):
         fields = {key: as_declared(plain.at(value, key), shape[key]) for key in shape}
         return fields if isinstance(value, dict) else None
     if isinstance(shape, list):
-        return [as_declared(entry, shape[0]) for entry in value] if isinstance(value, list) else None
+        entries = [as_declared(entry, shape[0]) for entry in plain.entries(value)]
+        return entries if isinstance(value, list) else None
     return plain.text(value)
 
 

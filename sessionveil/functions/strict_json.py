@@ -102,11 +102,11 @@ class JsonColumn:
     def integer_at(self, path: str, absent: int | None = None) -> Column:
         """An integer field; ``absent`` if its key is missing or its parent is not an object."""
         value = F.try_variant_get(self.parsed, f"{_ROOT}.{path}", "variant")
-        kind = F.schema_of_variant(value)
+        is_text = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
         return (
-            F.when(kind.isin("STRING", "BOOLEAN"), whole_number(value.try_cast("string")))
+            F.when(value.isNotNull() & ~is_text, value.try_cast("bigint"))
             .when(value.isNull(), absent)
-            .otherwise(value.try_cast("bigint"))
+            .otherwise(whole_number(value.try_cast("string")))
         )
 
 

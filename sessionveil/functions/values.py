@@ -44,6 +44,12 @@ def clip(value: Column | str, lower: float, upper: float) -> Column:
     return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(lower)), F.lit(upper)))
 
 
+def binary_magnitude(number: Column | str) -> Column:
+    """The least k >= 0 with ``number <= 2^k``, exactly; a logarithm can be off at the powers."""
+    number = as_column(number)
+    return F.when(number <= 1, 0).otherwise(F.length(F.bin(number - 1)))
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """The aggregate sum, which is 0 rather than null without any value."""
     return F.coalesce(F.sum(value), F.lit(0))

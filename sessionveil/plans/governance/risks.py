@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionveil.functions.clock import interval_number, utc_day
+from sessionveil.functions.values import binary_magnitude
 from sessionveil.operators.ordered import first_per_group
 from sessionveil.operators.silver import silver_from_events
 from sessionveil.privacy import DEFAULT_BUDGET, Budget, Noise
@@ -83,6 +84,28 @@ def gold_differencing_exposure(
     )
 
 
+def visitor_privacy_loss(
+    spark: SparkSession, data_dir: str, budget: Budget = DEFAULT_BUDGET
+) -> DataFrame:
+    """How much weaker Gold's per-session guarantee is for visitors who come often.
+
+    The guarantee for k sessions together has k times the epsilon. Visitors are grouped by the next
+    power of two of their sessions; ``worst_epsilon`` is for one run and its two analyses.
+    """
+    silver = silver_from_events(read_table(spark, data_dir, "session_events"), ["visitor_id"])
+    per_visitor = silver.where("visitor_id IS NOT NULL").groupBy("visitor_id").count()
+    per_session = float(budget.epsilon * len(ANALYSES))
+    return (
+        per_visitor.groupBy(F.pow(2, binary_magnitude("count")).cast("bigint").alias("up_to"))
+        .agg(
+            F.count("*").alias("visitors"),
+            F.sum("count").alias("sessions"),
+            (F.max("count") * per_session).alias("worst_epsilon"),
+        )
+        .selectExpr("*", "sessions / sum(sessions) OVER () AS session_share")
+    )
+
+
 def dp_guarantee_audit(
     spark: SparkSession, data_dir: str, budget: Budget = DEFAULT_BUDGET, trials: int = 5_000
 ) -> DataFrame:

@@ -86,6 +86,26 @@ def bronze_compaction(
     )
 
 
+def bronze_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contents that landed more than once, which Silver and Gold count once per copy.
+
+    Files are compared by checksum, so their text is never shuffled. ``first_path`` is the copy
+    that landed first.
+    """
+    files = read_table(spark, data_dir, "bronze_files").where(is_event_file())
+    return (
+        files.where("file_text IS NOT NULL")
+        .groupBy(F.sha2("file_text", 256).alias("content_sha256"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min(F.struct("modified_at", "file_path")).file_path.alias("first_path"),
+            F.min("modified_at").alias("first_seen"),
+            F.max("modified_at").alias("last_seen"),
+        )
+        .where("copies > 1")
+    )
+
+
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys and JSON types occur in Bronze and when, to see drift before it breaks Silver."""
     return field_profile(read_bronze_table(spark, data_dir))

@@ -31,8 +31,8 @@ MINUTE = 60_000
 TRAINING_ENDS = datetime(2024, 3, 18, tzinfo=timezone.utc)
 PURCHASE_FEATURES = (
     Feature("pageviews", "summary.num_pageviews", (1, 2, 3, 4, 6, 8, 12, 18, 27)),
-    Feature("events", "summary.num_events", (1, 2, 4, 8)),
-    Feature("time", "summary.total_time_on_page", (1, 100_000, 1_000_000)),
+    Feature("hits", "summary.num_hits", (2, 3, 4, 6, 8, 12, 18, 27, 40)),
+    Feature("stayed", "summary.total_time_on_page"),
     Feature("on_desktop", "int(device.device_category = 'desktop')"),
     Feature("returning", "visit_number", (2,)),
 )

@@ -71,6 +71,23 @@ def dp_time_stats_by_country(
     return statistics.apply(times)
 
 
+def dp_device_summary_with_margins(
+    spark: SparkSession, data_dir: str, budget: Budget = DEFAULT_BUDGET, confidence: float = 0.95
+) -> DataFrame:
+    """Timed sessions and their mean time per device, each with the margin of its noise.
+
+    Readers learn how far to trust a value without being shown the exact one. The count is the one
+    that the mean needs anyway, so this costs no more than the mean alone.
+    """
+    silver = silver_from_events(read_table(spark, data_dir, "session_events"))
+    summary = PrivateAggregation(
+        ["device"], ["count", "mean"], "total_time_on_page", TIME_BOUNDS, budget=budget
+    )
+    return summary.with_margins(summary.apply(silver), confidence).selectExpr(
+        "device", "dp_count", "count_margin", "dp_mean AS dp_avg_time", "mean_margin"
+    )
+
+
 def _times_by_public_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "session_events").select(
         public_device().alias("device"), F.col("summary.total_time_on_page").alias("time")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -96,9 +97,7 @@ class PrivateAggregation:
         The exact columns are still there; drop them before publishing. With ``public``, ``totals``
         must have a row for every group of a list that doesn't depend on the data.
         """
-        groups = self.unit.max_groups if self.unit else 1
-        rows_per_unit = groups * (self.unit.max_rows if self.unit else 1)
-        epsilon = self.budget.epsilon / (len(self._drawn) + (not public))
+        groups, rows_per_unit, epsilon = self._calibration(public)
 
         def noisy(name: str, exact: Column, per_row: float) -> Column:
             return noise.laplace(name, self.keys, exact, rows_per_unit * per_row, epsilon, groups)
@@ -137,6 +136,30 @@ class PrivateAggregation:
         listed = public_groups.join(totals, keys, "left").fillna(0, totals.columns[len(keys) :])
         return self.release(listed, noise, public=True).select(*public_groups.columns, *metrics)
 
+    def with_margins(
+        self, released: DataFrame, confidence: float = 0.95, *, public: bool = False
+    ) -> DataFrame:
+        """Add ``count_margin``, and ``mean_margin`` if there is a mean, to a released count.
+
+        With that confidence, the noise is no larger. The margins use only released values, so they
+        cost no budget. They don't cover what bounding and clipping have changed.
+        """
+        _, rows_per_unit, epsilon = self._calibration(public)
+        scale = rows_per_unit / epsilon
+        margins = {"count_margin": F.lit(scale * -math.log(1 - confidence))}
+        if "mean" in self.metrics:
+            # The mean errs by the sum's noise, and by the count's noise times its distance from
+            # the middle, which is at most the radius. Each of the two gets half the risk.
+            width = self.bounds[1] - self.bounds[0]
+            spread = width * scale * -math.log((1 - confidence) / 2)
+            margins["mean_margin"] = spread / F.greatest("dp_count", F.lit(1))
+        return released.withColumns(margins)
+
+    def _calibration(self, public: bool) -> tuple[int, int, float]:
+        """The most groups and rows that one unit counts in, and the epsilon of each mechanism."""
+        groups, rows = (self.unit.max_groups, self.unit.max_rows) if self.unit else (1, 1)
+        return groups, groups * rows, self.budget.epsilon / (len(self._drawn) + (not public))
+
     def _centred(self, name: str) -> tuple[Column, float]:
         """A total shifted so that one row changes it least, and the most that one row can."""
         rows = F.col("rows")

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionveil.functions.values import all_present, clip
+from sessionveil.functions.values import all_present, binary_magnitude, clip
 from sessionveil.privacy.aggregation import PrivateAggregation, dp_count
 from sessionveil.privacy.budget import Budget
 from sessionveil.privacy.noise import Noise
@@ -123,13 +123,11 @@ def dp_mean_with_found_bound(
     needs no second pass over the rows.
     """
     noise = noise or Noise()
-    amount = F.col("_amount")
-    power = F.when(amount <= 1, 0).otherwise(F.length(F.bin(amount - 1)))
     magnitudes = (
         rows.where(all_present(key, value))
         .select(key, clip(value, 0, 2**max_power).alias("_amount"))
-        .groupBy(key, power.alias("_power"))
-        .agg(F.count("*").alias("rows"), F.sum(amount.cast("double")).alias("total"))
+        .groupBy(key, binary_magnitude("_amount").alias("_power"))
+        .agg(F.count("*").alias("rows"), F.sum(F.col("_amount").cast("double")).alias("total"))
     )
     grid = public_grid(rows.sparkSession, **{key: groups, "_power": range(max_power + 1)})
     histogram = PrivateAggregation([key, "_power"], budget=Budget(bound_epsilon)).release(

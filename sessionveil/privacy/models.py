@@ -22,10 +22,10 @@ from sessionveil.sources.tables import small_table
 
 
 def _cells_as_arrays(cells: DataFrame) -> np.ndarray:
-    """A histogram as a matrix, in a fixed row order."""
+    """A histogram as a matrix, with its rows in the order of its first columns."""
     table = cells.toArrow()
     matrix = np.column_stack([column.to_numpy() for column in table.columns]).astype(float)
-    return matrix[np.lexsort(matrix.T)]
+    return matrix[np.lexsort(matrix.T[::-1])]
 
 
 def weighted_kmeans(

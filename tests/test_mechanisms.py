@@ -89,6 +89,18 @@ def test_the_totals_behind_a_variance_get_independent_noise(spark):
     assert abs(correlation(counts, means)) < 0.03 and abs(correlation(means, variances)) < 0.03
 
 
+@pytest.mark.parametrize("value", [0, 300])
+def test_margins_cover_the_noise(spark, value):
+    summary = PrivateAggregation(["key"], ["count", "mean"], "value", (0, 600))
+    sessions = groups_of(spark, 30).withColumn("value", F.lit(value))
+    covered = summary.with_margins(summary.apply(sessions, noise=NOISE), 0.9).selectExpr(
+        "avg(int(abs(dp_count - 30) <= count_margin))",
+        f"avg(int(abs(dp_mean - {value}) <= mean_margin))",
+    )
+    counts, means = covered.first()
+    assert counts == pytest.approx(0.9, abs=0.01) and 0.9 <= means < 1
+
+
 def test_a_release_is_stable_but_every_release_is_new(spark):
     sessions = groups_of(spark, 15, groups=50)
     release = dp_count(sessions, ["key"])

@@ -25,6 +25,21 @@ def utc_day(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(interval_number(timestamp, DAY_SECONDS).cast("int"))
 
 
+def midnight_second(day: date) -> int:
+    """The epoch second at which a UTC day begins."""
+    return (day - date(1970, 1, 1)).days * DAY_SECONDS
+
+
+def within_seconds(timestamp: str, start: int, end: int) -> Column:
+    """From the epoch second ``start`` up to ``end``, in a form that Parquet can skip files by."""
+    lower, upper = (F.timestamp_seconds(F.lit(second)) for second in (start, end))
+    return (F.col(timestamp) >= lower) & (F.col(timestamp) < upper)
+
+
+def on_utc_day(timestamp: str, day: date) -> Column:
+    return within_seconds(timestamp, midnight_second(day), midnight_second(day) + DAY_SECONDS)
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday of a date's week."""
     return F.trunc(day, "week")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionveil.functions.clock import utc_day
+from sessionveil.functions.clock import on_utc_day, utc_day
 from sessionveil.operators.fields import field_profile
 from sessionveil.operators.silver import DOCUMENT, parse_documents, usable_documents
 from sessionveil.sources.bronze import EVENTS_FOLDER, is_event_file, read_bronze_table
@@ -65,14 +66,17 @@ def scan_modified_since(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_compaction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, redo: date | None = None
 ) -> DataFrame:
     """Pack all event files, corrupt ones included, into a few large files per day.
 
     The archive is a Bronze store in the ``packed`` layout. Only the days in the input are
-    replaced. Returns the size and checksum of every file, read back from the archive.
+    replaced, or only the day to ``redo``. Returns the size and checksum of every file, read back
+    from the archive.
     """
     files = read_table(spark, data_dir, "bronze_files").where(is_event_file())
+    if redo:
+        files = files.where(on_utc_day("modified_at", redo))
     archive = output_folder(spark, output_dir, "compaction") / "archive" / EVENTS_FOLDER
     packed = archive.write_partitions(
         files.withColumn("landed_day", utc_day("modified_at")), "landed_day"

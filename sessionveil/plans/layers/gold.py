@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -92,10 +93,11 @@ def export_to_gold_run(
         log.info("%d sessions accepted from the export", accepted)
         numbered = assign_visit_numbers(sessions, "line_id", total=accepted)
         messages = to_bronze_files(numbered, "line_id", F.current_timestamp())
-        (output / "bronze" / EVENTS_FOLDER / "export").write(messages)
+        (output / "bronze" / EVENTS_FOLDER / "export").save(messages)
 
     files = spread(read_bronze(spark, f"{output}/bronze", "packed"), "file_path")
     gold = run_bronze_to_gold(spark, files, f"{output}/silver", f"{output}/gold", run_id=run_id)
+    log.info("%d Gold rows", gold.count())
     return gold.select("analysis", "group_key", "raw_value", "dp_value")
 
 
@@ -130,12 +132,12 @@ def write_gold_json(
 
 
 def gold_history_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, redo: date | None = None
 ) -> DataFrame:
     """The exact Gold values as they stood at the end of every past day, one folder per day.
 
     The rows are read once into daily totals. Each running total is then repeated for the days
-    until its group next changes.
+    until its group next changes. With ``redo``, only that day's folder is written.
     """
     silver = silver_from_events(read_table(spark, data_dir, "session_events"), ["enqueued_at"])
     groups = (
@@ -180,5 +182,7 @@ def gold_history_backfill(
             "raw_value",
         )
     )
+    if redo:
+        history = history.where(F.col("as_of_day") == redo)
     folder = output_folder(spark, output_dir, "layers") / "gold_history"
     return folder.write_partitions(history, "as_of_day")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionveil.functions.clock import utc_day
+from sessionveil.functions.clock import utc_day, within_seconds
 from sessionveil.operators.silver import (
     flatten_documents,
     silver_from_documents,
@@ -118,7 +118,5 @@ def silver_schema_evolution(
     )
     files = read_bronze_table(spark, data_dir)
     for _, first, last in sorted(months.collect()):
-        start, end = (F.timestamp_seconds(F.lit(at)) for at in (first, last + 1))
-        in_month = (F.col("modified_at") >= start) & (F.col("modified_at") < end)
-        table.append(files.where(in_month), run_id_at(last))
+        table.append(files.where(within_seconds("modified_at", first, last + 1)), run_id_at(last))
     return table.read()

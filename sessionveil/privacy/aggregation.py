@@ -22,6 +22,7 @@ _TOTALS_OF = {
     "mean": ("rows", "total"),
     "variance": ("rows", "total", "squares"),
 }
+_WORKING_COLUMNS = {"units", "rows", "total", "squares", "released"}
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,8 @@ class PrivateAggregation:
             raise ValueError(f"{self.metrics} need a value column")
         if self.value and not (self.bounds and self.bounds[0] < self.bounds[1]):
             raise ValueError("a value needs bounds with lower < upper")
+        if taken := {*self.keys, self.unit and self.unit.column} & _WORKING_COLUMNS:
+            raise ValueError(f"rename {sorted(taken)}: the aggregation adds such columns itself")
 
     @property
     def _drawn(self) -> list[str]:

@@ -23,6 +23,10 @@ from sessionveil.privacy.budget import Budget
 # The grid is about this many times finer than the sensitivity.
 GRID_STEPS = 2**14
 
+# By default JSON drops microseconds, and keys that differ only there would share a draw.
+_WHOLE_TIMESTAMPS = """map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX',
+                           'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"""
+
 
 def _uniform_sql(start: int) -> str:
     """A uniform in (0, 1] from 120 bits of the digest, so that its logarithm has a long tail."""
@@ -84,7 +88,8 @@ class Noise:
 
     def _draw(self, label: str, keys: Sequence[str], formula: str) -> Column:
         fields = ", ".join("`" + key.replace("`", "``") + "`" for key in keys)
-        digest = f"sha2(concat('{self.child(label)._secret}', to_json(struct({fields}))), 256)"
+        key = f"to_json(struct({fields}), {_WHOLE_TIMESTAMPS})"
+        digest = f"sha2(concat('{self.child(label)._secret}', {key}), 256)"
         # The one-element array gives the digest a name, so that it is computed once.
         return F.expr(f"transform(array({digest}), digest -> {formula})[0]")
 

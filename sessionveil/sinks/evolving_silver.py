@@ -92,7 +92,7 @@ class EvolvingSilver:
                     )
                 ).where(is_complete())
                 columns = self._widened(rows)
-                folder.write(rows.select(*SILVER_COLUMNS, *_typed_fields(columns)))
+                folder.save(rows.select(*SILVER_COLUMNS, *_typed_fields(columns)))
             (folder / _SCHEMA_FILE).write_text(json.dumps([asdict(each) for each in columns]))
 
         return self._location.publish_once(run_folder_name(run_id), write)

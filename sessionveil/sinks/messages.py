@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sessionveil.operators.sessions import message_fields, message_text
 from sessionveil.sources.bronze import EVENTS_FOLDER
-from sessionveil.storage import Location, replacing
+from sessionveil.storage import Location
 
 FORMATS = ("parquet", "text")
 
@@ -34,7 +34,7 @@ def write_messages(messages: DataFrame, topic: Location, file_format: str = "par
     if file_format not in FORMATS:
         raise ValueError(f"the format must be one of {FORMATS}, not {file_format!r}")
     content = messages.select("value") if file_format == "text" else messages
-    replacing(content).format(file_format).save(topic.uri)
+    topic.save(content, format=file_format)
 
 
 def to_bronze_files(sessions: DataFrame, message_id: str, landed_at: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionveil.functions.clock import utc_day
+from sessionveil.functions.clock import utc_day, within_seconds
 from sessionveil.functions.values import all_present
 from sessionveil.operators.silver import silver_from_events
 from sessionveil.schemas import SILVER, SILVER_COLUMNS
@@ -52,12 +52,7 @@ class SessionTable:
             .distinct()
         )
         if self._table.next_version():
-            # The time range lets Parquet skip the commits of all other days.
-            micros = F.unix_micros("enqueued_at")
-            ends = events.agg(F.min(micros), F.max(micros)).first()
-            period = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends)
-            known = self._table.logged_changes().where(F.col("enqueued_at").between(*period))
-            messages = messages.join(known, "message_id", "left_anti")
+            messages = messages.join(self._merged_around(events), "message_id", "left_anti")
         news = messages.withColumns(
             {"versions": F.lit(1).cast("bigint"), "day": utc_day("enqueued_at")}
         )
@@ -65,5 +60,11 @@ class SessionTable:
         self._table.snapshot()
         return days
 
+    def _merged_around(self, events: DataFrame) -> DataFrame:
+        """The merged messages of the same period; the files of all other days are skipped."""
+        second = F.unix_seconds("enqueued_at")
+        first, last = (end or 0 for end in events.agg(F.min(second), F.max(second)).first())
+        return self._table.logged_changes().where(within_seconds("enqueued_at", first, last + 1))
+
     def read(self) -> DataFrame:
         return self._table.read().drop("enqueued_at")

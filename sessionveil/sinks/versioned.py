@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from sessionveil.storage import Location, replacing, scratch_folder
+from sessionveil.storage import Location, scratch_folder
 
 
 class _State(NamedTuple):
@@ -61,10 +61,10 @@ class VersionedTable:
         if version > state.next_version:
             raise ValueError(f"{self._changes} needs version {state.next_version}, not {version}")
         if version % self._snapshot_every:
-            (self._changes / _name(version)).write(changes)
+            (self._changes / _name(version)).save(changes)
         else:
             table = self._merge(self._load(state).unionByName(changes)) if version else changes
-            (self._snapshots / _name(version)).write(table)
+            (self._snapshots / _name(version)).save(table)
         return True
 
     def commit_each(self, changes: DataFrame, column: str) -> int:
@@ -75,7 +75,7 @@ class VersionedTable:
         """
         first = self.next_version()
         with scratch_folder(self._spark, inside=self._changes) as staging:
-            replacing(changes.hint("rebalance", column)).partitionBy(column).parquet(staging.uri)
+            staging.save(changes.hint("rebalance", column), partitionBy=column)
             names = staging.names(f"{column}=")
             for version, name in enumerate(names, start=first):
                 (staging / name).mark_complete()
@@ -90,7 +90,7 @@ class VersionedTable:
         """Store the current table as a whole, unless that is done already."""
         state = self._state()
         if not state.is_merged:
-            (self._snapshots / _name(state.next_version - 1)).write(self._merge(self._load(state)))
+            (self._snapshots / _name(state.next_version - 1)).save(self._merge(self._load(state)))
 
     def _state(self) -> _State:
         """Look ahead from the last snapshot seen, so that a long stream never lists its past."""

@@ -11,10 +11,14 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sessionveil.session import defaults
+
 SUCCESS = "_SUCCESS"
+# Spark's default timestamp type carries no statistics, so no filter on time could skip a file.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class Location:
@@ -96,9 +100,15 @@ class Location:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.uri, recursiveFileLookup=recursive)
 
+    def save(self, rows: DataFrame, **options: str) -> None:
+        """Replace this folder with ``rows`` and mark it complete. Options are those of a writer."""
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        with defaults(rows.sparkSession, PARQUET_SETTINGS):
+            writer.save(self.uri, mode="overwrite", **{"format": "parquet", **options})
+
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace this folder with ``rows`` as Parquet, and return the written table."""
-        replacing(rows).parquet(self.uri)
+        self.save(rows)
         return self.spark.read.schema(rows.schema).parquet(self.uri)
 
     def write_partitions(self, rows: DataFrame, column: str) -> DataFrame:
@@ -106,8 +116,8 @@ class Location:
 
         Small partitions become one file each, and a huge one is shared among several tasks.
         """
-        writer = replacing(rows.hint("rebalance", column)).partitionBy(column)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.uri)
+        gathered = rows.hint("rebalance", column)
+        self.save(gathered, partitionBy=column, partitionOverwriteMode="dynamic")
         return self.read(rows.schema).select(*rows.columns)
 
     def publish_once(self, name: str, write: Callable[[Location], object]) -> bool:
@@ -125,13 +135,6 @@ class Location:
         return True
 
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its folder and marks it complete."""
-    return rows.write.mode("overwrite").option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"
-    )
-
-
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).parquet()
 

@@ -9,13 +9,19 @@ or replay can publish a second draw. The exact counts stay under ``state``.
 from __future__ import annotations
 
 import json
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sessionveil.functions.clock import CALENDAR_START, CALENDAR_WEEKS, HOUR_SECONDS, utc_day
+from sessionveil.functions.clock import (
+    CALENDAR_START,
+    CALENDAR_WEEKS,
+    HOUR_SECONDS,
+    midnight_second,
+    utc_day,
+)
 from sessionveil.privacy import DEFAULT_BUDGET, PURE_BUDGET, Budget, Noise, PrivateAggregation
 from sessionveil.privacy.continual import CounterTree
 from sessionveil.sources.tables import read_table, stream_table
@@ -38,7 +44,7 @@ class ReleaseSeries:
 
     def publish(self, through: str, rows: DataFrame, record: dict) -> None:
         def write(folder: Location) -> None:
-            (folder / "values").write(rows)
+            (folder / "values").save(rows)
             (folder / "budget.json").write_text(json.dumps(record) + "\n")
 
         self._gold.publish_once(_THROUGH + through, write)
@@ -125,7 +131,7 @@ class RunningTotals:
             state, "continent string, step bigint, rows bigint", ["continent", "step"]
         )
         self._continents = continents.select("continent").distinct()
-        self._begins = int(datetime.combine(first_day, time(), timezone.utc).timestamp())
+        self._begins = midnight_second(first_day)
         self._tree = CounterTree(hours, epsilon)
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:

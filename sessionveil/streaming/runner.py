@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sessionveil.operators.ordered import latest_per_key
+from sessionveil.session import defaults
 from sessionveil.sinks.versioned import VersionedTable
-from sessionveil.storage import Location
+from sessionveil.storage import PARQUET_SETTINGS, Location
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 STREAM_SETTINGS = {
@@ -24,27 +24,16 @@ STREAM_SETTINGS = {
 }
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings that the user has left open. A stream copies them as it starts."""
-    wanted = dict(STREAM_SETTINGS)
-    if spark.sparkContext.master.startswith("local"):
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def start(writer: DataStreamWriter, location: Location, every: str | None) -> StreamingQuery:
     """Start a stream whose progress and state are kept in ``checkpoint/`` under ``location``."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", (location / "checkpoint").uri).trigger(**trigger)
-    with _stream_defaults(location.spark):
+    context, settings = location.spark.sparkContext, STREAM_SETTINGS | PARQUET_SETTINGS
+    if context.master.startswith("local"):
+        # Each partition is a state store of its own, and 200 are too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    # A stream copies the session's settings as it starts.
+    with defaults(location.spark, settings):
         return writer.start()
 
 

@@ -46,7 +46,7 @@ def start_deduplication(
             F.min_by(F.struct(*events.columns), "message_id").alias("first"),
             (F.count("message_id") == F.max("rows_so_far")).alias("is_new"),
         )
-        folder.write(sessions.where("is_new").select("first.*"))
+        folder.save(sessions.where("is_new").select("first.*"))
 
     writer = with_key_totals(keyed, session).writeStream.outputMode("update").foreachBatch(append)
     return start(writer, location, every)

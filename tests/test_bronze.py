@@ -132,7 +132,9 @@ def test_compaction_replaces_only_the_days_it_is_given(spark, tmp_path, output):
     assert len(list(monday_folder.glob("*.parquet"))) == 1
 
     again = Tables(tmp_path / "again").add(bronze_files=[bronze_file("t", "\ufeffnew\n", 86_400)])
-    assert bronze.bronze_compaction(spark, again.path, str(output)).count() == 51
+    again.add(bronze_files=[bronze_file("not redone", "{}", 86_399)])
+    tuesday = MONDAY.date() + timedelta(days=1)
+    assert bronze.bronze_compaction(spark, again.path, str(output), redo=tuesday).count() == 51
     assert file_contents(monday_folder) == before
     archive = read_bronze(spark, str(output / "archive"), "packed").select("file_path", "file_text")
     assert keyed(rows(archive))["events/t"] == "\ufeffnew\n"

@@ -18,7 +18,7 @@ from sessionveil.sources.bronze import read_bronze_table
 from sessionveil.storage import Location
 from tests import plain_python as plain
 from tests.gold_checks import COUNTS, MEANS, assert_gold, assert_private_values
-from tests.samples import bronze_file, event
+from tests.samples import MONDAY, bronze_file, event
 from tests.support import Tables, assert_same_rows, assert_same_table, file_contents, keyed, rows
 
 RUN, LATER_RUN = "20240401000000", "20240402000000"
@@ -174,7 +174,7 @@ def test_backfill_keeps_one_folder_per_day_and_leaves_other_days(spark, tmp_path
     tuesday = output / "gold_history" / "as_of_day=2024-02-06"
     before = file_contents(tuesday)
 
-    monday = Tables(tmp_path / "monday").add(session_events=[event(1), event(3), event(4)])
-    history = gold.gold_history_backfill(spark, monday.path, str(output))
+    both.add(session_events=[event(3), event(4)])
+    history = gold.gold_history_backfill(spark, both.path, str(output), redo=MONDAY.date())
     assert sorted(rows(history.select("sessions"))) == [(2,), (2,), (3,), (3,)]
     assert file_contents(tuesday) == before

@@ -114,6 +114,12 @@ def test_composite_keys_never_share_a_draw(spark):
     assert len(set(rows(frame.select(NOISE.uniform("draw", ["x", "y"]))))) == len(keys)
 
 
+@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
+def test_keys_a_microsecond_apart_never_share_a_draw(spark, kind):
+    moments = spark.range(3).select(F.timestamp_micros("id").cast(kind).alias("at"))
+    assert len(set(rows(moments.select(NOISE.uniform("draw", ["at"]))))) == 3
+
+
 def test_whole_and_gaussian_noise_have_their_distributions(spark):
     draws = spark.range(100_000).select(
         NOISE.geometric("whole", ["id"], 2.0).alias("whole"),
@@ -161,6 +167,7 @@ def test_selection_counts_units_and_not_rows(spark):
         lambda: Budget(1, 1),
         lambda: Unit("visitor", max_groups=0),
         lambda: GroupSelection(Budget(1)),
+        lambda: PrivateAggregation(["total"]),
         lambda: PrivateAggregation(["key"], ["median"]),
         lambda: PrivateAggregation(["key"], ["mean"]),
         lambda: PrivateAggregation(["key"], ["mean"], "value"),

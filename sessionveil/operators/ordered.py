@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-SLICE_ROWS = 100_000
+from sessionveil.storage import checkpoint
+
+SLICE_ROWS = 25_000
 # Slices grow with the data beyond this number, which bounds both tables that are broadcast.
 MAX_SLICES = 2_048
 SAMPLES_PER_SLICE = 32
@@ -25,18 +27,23 @@ SAMPLES_PER_SLICE = 32
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Groups of rows with equal ``keys``, nulls included, each sorted by the column ``order``."""
+    """Groups of rows with equal ``keys``, nulls included, each sorted by the ``order`` columns.
+
+    Nulls sort first. ``cuts`` lists for each hot group the positions at which a new slice begins,
+    at most ``most_cuts`` of them. Rows that tie in ``order`` always share a slice.
+    """
 
     keys: Sequence[str]
-    order: str
-    slices: DataFrame | None = None
+    order: Sequence[str]
+    cuts: DataFrame | None = None
+    most_cuts: int = 0
 
     @classmethod
     def fit(
         cls,
         rows: DataFrame,
         keys: Sequence[str],
-        order: str,
+        order: Sequence[str],
         *,
         total: int | None = None,
         slice_rows: int = SLICE_ROWS,
@@ -53,32 +60,24 @@ class OrderedGroups:
             return cls(keys, order)
 
         samples = wanted * SAMPLES_PER_SLICE
-        in_group = Window.partitionBy(*keys).orderBy(order)
-        slices = (
-            rows.select(*keys, order)
-            .where(F.col(order).isNotNull())
+        cuts = checkpoint(
+            rows.select(*keys, _position(order).alias("_cut"))
+            .where("_cut IS NOT NULL")
             .sample(min(1.0, samples / total), seed=0)
             .repartition(1)
             .limit(2 * samples)
-            .withColumn("_slice", F.row_number().over(in_group))
-            .where(F.col("_slice") % SAMPLES_PER_SLICE == 1)
-            .select(
-                *(F.col(key).alias(f"_{key}") for key in keys),
-                "_slice",
-                F.when(F.col("_slice") > 1, F.col(order)).alias("_from"),
-                F.lead(order).over(in_group).alias("_until"),
-            )
-            .where("_from IS NOT NULL OR _until IS NOT NULL")
+            .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
+            .where(F.col("_rank") % SAMPLES_PER_SLICE == 0)
+            .groupBy(*(F.col(key).alias(f"_{key}") for key in keys))
+            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
         )
-        fixed = slices.toArrow()
-        if not fixed.num_rows:
-            return cls(keys, order)
-        return cls(keys, order, rows.sparkSession.createDataFrame(fixed, slices.schema))
+        most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
+        return cls(keys, order, cuts, most_cuts) if most_cuts else cls(keys, order)
 
     def row_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the row's position in its group, from 1, as a bigint."""
         position = F.row_number().over(self._in_slice()).cast("bigint")
-        if self.slices is None:
+        if self.cuts is None:
             return rows.withColumn(name, position)
         carried = self._carry(rows, {"_before": F.count("*")}, F.sum)
         return carried.select(
@@ -89,7 +88,7 @@ class OrderedGroups:
         """Add sums of non-null amounts over the group's rows up to and including each row."""
         so_far = self._in_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         sums = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
-        if self.slices is None:
+        if self.cuts is None:
             return rows.withColumns(sums)
         totals = {f"_{name}": F.sum(amount) for name, amount in amounts.items()}
         return self._carry(rows, totals, F.sum).select(
@@ -103,52 +102,63 @@ class OrderedGroups:
         Copies are dropped here, after the slices are summarised, which saves that a shuffle.
         """
         before = F.lag(column).over(self._in_slice())
-        if self.slices is None:
+        if self.cuts is None:
             return rows.distinct().withColumn(name, before)
-        carried = self._carry(rows, {"_last": F.max_by(column, self.order)}, F.last).distinct()
+        last = F.max_by(column, _position(self.order))
+        carried = self._carry(rows, {"_last": last}, F.last).distinct()
         opens_slice = F.row_number().over(self._in_slice()) == 1
         return carried.select(
             *rows.columns, F.when(opens_slice, F.col("_last")).otherwise(before).alias(name)
         )
 
     def _in_slice(self) -> WindowSpec:
-        parts = self.keys if self.slices is None else (*self.keys, "_slice")
-        return Window.partitionBy(*parts).orderBy(self.order)
+        parts = self.keys if self.cuts is None else (*self.keys, "_slice")
+        return Window.partitionBy(*parts).orderBy(*self.order)
+
+    def _same_group(self) -> Column:
+        return reduce(and_, (F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys))
+
+    def _with_slice(self, rows: DataFrame, join_type: str) -> DataFrame:
+        """Add ``_slice``: how many cuts a hot group's row has passed, found by binary search."""
+        position = _position(self.order)
+        strides = [2**bit for bit in reversed(range(self.most_cuts.bit_length()))]
+
+        def advance(passed: Column, stride: Column) -> Column:
+            further = passed + stride
+            return F.when(F.get("_cuts", further - 1) <= position, further).otherwise(passed)
+
+        found = F.when(F.col("_cuts").isNotNull(), F.aggregate(F.lit(strides), F.lit(0), advance))
+        joined = rows.join(F.broadcast(self.cuts), self._same_group(), join_type)
+        return joined.select(*rows.columns, found.alias("_slice"))
 
     def _carry(
         self, rows: DataFrame, summaries: dict[str, Column], combine: Callable[[str], Column]
     ) -> DataFrame:
         """Add each row's slice, and each summary combined over the earlier slices of its group."""
-        renamed = [f"_{key}" for key in self.keys]
-        same_group = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys))
-        position = F.col(self.order)
-        inside = (F.col("_from").isNull() | (position >= F.col("_from"))) & F.coalesce(
-            position < F.col("_until"), F.lit(True)
-        )
-        sliced = rows.join(F.broadcast(self.slices), same_group & inside, "left")
-
-        earlier = (
-            Window.partitionBy(*renamed)
-            .orderBy("_slice")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
+        group = Window.partitionBy(*self.keys)
+        earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            sliced.where(F.col("_slice").isNotNull())
-            .groupBy(*renamed, "_slice")
+            self._with_slice(rows, "inner")
+            .groupBy(*self.keys, "_slice")
             .agg(*(summary.alias(name) for name, summary in summaries.items()))
             .select(
-                *renamed,
+                *(F.col(key).alias(f"_{key}") for key in self.keys),
                 F.col("_slice").alias("_into"),
                 *(combine(name).over(earlier).alias(name) for name in summaries),
             )
         )
+        same_slice = self._same_group() & (F.col("_slice") == F.col("_into"))
         return (
-            sliced.select(*rows.columns, "_slice")
-            .join(F.broadcast(carried), same_group & (F.col("_slice") == F.col("_into")), "left")
+            self._with_slice(rows, "left")
+            .join(F.broadcast(carried), same_slice, "left")
             .select(*rows.columns, "_slice", *summaries)
         )
 
 
+def _position(order: Sequence[str]) -> Column:
+    return F.struct(*order) if len(order) > 1 else F.col(order[0])
+
+
 def first_per_group(
     rows: DataFrame,
     keys: Sequence[str],

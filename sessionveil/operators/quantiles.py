@@ -19,14 +19,17 @@ def exact_percentiles(
     says how often that value occurs. Null values are ignored.
     """
     known = frequencies.where(F.col(value).isNotNull()).select(key, value, count)
-    totals = known.groupBy(key).agg(F.sum(count).alias("_total"))
-    ranked = OrderedGroups.fit(known, [key], value).running_sum(known, _rank=count)
+    # A group's total is a row without a value. It sorts first, so a running sum hands it to every
+    # other row, and no join on a hot key is needed.
+    totals = known.groupBy(key).agg(F.sum(count).alias("_rows"))
+    rows = known.unionByName(totals, allowMissingColumns=True).fillna(0, [count, "_rows"])
+    groups = OrderedGroups.fit(known, [key], [value])
 
     def least_reaching(percent: int) -> Column:
         return F.min(F.when(F.col("_rank") * 100 >= F.col("_total") * percent, F.col(value)))
 
     return (
-        ranked.join(totals, key)
+        groups.running_sum(rows, _rank=count, _total="_rows")
         .groupBy(key)
         .agg(*(least_reaching(percent).alias(name) for name, percent in percentiles.items()))
     )

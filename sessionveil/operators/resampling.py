@@ -56,7 +56,7 @@ def draw_by_city(
     a task is retried.
     """
     flagged = sessions.withColumn("_has_city", names_a_city())
-    groups = OrderedGroups.fit(flagged, ["_has_city"], row_id, total=strata.total)
+    groups = OrderedGroups.fit(flagged, ["_has_city"], [row_id], total=strata.total)
     indexed = groups.row_number(flagged, "_index")
 
     def random_bits(purpose: str) -> Column:

@@ -43,7 +43,7 @@ def assign_visit_numbers(sessions: DataFrame, arrival: str, total: int | None =
 
     All null ids share one counter. Pass the row count as ``total`` if it is known.
     """
-    visitors = OrderedGroups.fit(sessions, ["visitor_id"], arrival, total=total)
+    visitors = OrderedGroups.fit(sessions, ["visitor_id"], [arrival], total=total)
     return visitors.row_number(sessions, "visit_number")
 
 

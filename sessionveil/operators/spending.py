@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionveil.functions.clock import utc_day
+from sessionveil.functions.values import sum_or_zero
 from sessionveil.operators.ordered import OrderedGroups, first_per_group
 from sessionveil.storage import checkpoint
 
@@ -19,6 +20,10 @@ DELTA_SUM = "decimal(24,12)"
 # Requests that agree in these columns ask for the same release.
 RELEASE = ("account", "run_id", "analysis")
 
+# Beyond this many rows, balances and grants are joined by a shuffle instead of a broadcast.
+MAX_BROADCAST_ROWS = 500_000
+
+_TURN = ("requested_at", "request_id")
 _VALID = "coalesce(epsilon > 0 AND delta >= 0 AND delta < 1, false)"
 
 
@@ -36,7 +41,7 @@ class Allowance:
 
 def first_charges(requests: DataFrame) -> DataFrame:
     """The earliest valid request for each release. Later ones are replays and cost nothing."""
-    earliest = F.min(F.struct("requested_at", "request_id", "epsilon", "delta"))
+    earliest = F.min(F.struct(*_TURN, "epsilon", "delta"))
     return (
         requests.where(_VALID)
         .groupBy(*RELEASE)
@@ -74,12 +79,11 @@ def decide_requests(
     A request is ``invalid``, a ``replay`` of a granted release, ``granted`` if the account can
     still afford it, or else ``refused``.
     """
-    queued = requests.withColumn("turn", F.struct("requested_at", "request_id"))
+    queued = requests.withColumn("turn", F.struct(*_TURN))
     grants = _find_grants(queued, allowance, lookahead)
     decided = queued.join(grants, list(RELEASE), "left").selectExpr(
-        "request_id",
         "account",
-        "turn",
+        *_TURN,
         "IF(turn = granted_turn, epsilon, 0) AS epsilon",
         "IF(turn = granted_turn, delta, 0) AS delta",
         f"""CASE WHEN NOT {_VALID} THEN 'invalid'
@@ -87,7 +91,7 @@ def decide_requests(
                  WHEN turn = granted_turn THEN 'granted'
                  ELSE 'refused' END AS decision""",
     )
-    accounts = OrderedGroups.fit(queued, ["account"], "turn")
+    accounts = OrderedGroups.fit(requests, ["account"], _TURN)
     return accounts.running_sum(decided, epsilon_total="epsilon", delta_total="delta").select(
         "request_id",
         "account",
@@ -117,25 +121,33 @@ def _find_grants(queued: DataFrame, allowance: Allowance, lookahead: int) -> Dat
         )
         .where(affordable)
     )
-    passes = []
+    passes, all_grants = [], 0
     while True:
         accounts = checkpoint(_decide_next(waiting, allowance, lookahead))
+        has_more = F.col("decided") == lookahead
+        busy, grants = accounts.agg(F.count_if(has_more), sum_or_zero(F.size("granted"))).first()
         granted = accounts.select("account", F.inline("granted")).select(
             "account", "release.*", F.col("turn").alias("granted_turn")
         )
         passes.append(granted)
-        unfinished = accounts.where(F.col("decided") == lookahead).drop("granted", "decided")
-        if unfinished.isEmpty():
-            return reduce(DataFrame.union, passes)
+        all_grants += grants
+        if not busy:
+            return _broadcast_if_few(reduce(DataFrame.union, passes), all_grants)
+        balances = accounts.where(has_more).drop("granted", "decided")
         waiting = checkpoint(
             waiting.drop("spent_epsilon", "spent_delta")
-            .join(unfinished, "account")
+            .join(_broadcast_if_few(balances, busy), "account")
             .where(f"turn > last_turn AND {affordable}")
             .drop("last_turn")
-            .join(granted, list(RELEASE), "left_anti")
+            .join(_broadcast_if_few(granted, grants), list(RELEASE), "left_anti")
         )
 
 
+def _broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Spark cannot tell the size of a checkpoint, and would shuffle all requests by a hot key."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+
+
 def _decide_next(waiting: DataFrame, allowance: Allowance, lookahead: int) -> DataFrame:
     """Fold over the front of each account's queue, giving its new balance and its grants."""
     request = F.struct("turn", F.struct("run_id", "analysis").alias("release"), "epsilon", "delta")
@@ -150,7 +162,7 @@ def _decide_next(waiting: DataFrame, allowance: Allowance, lookahead: int) -> Da
                    concat(book.granted, array(next)) AS granted),
             book))"""
     return (
-        first_per_group(waiting, ["account"], ["turn"], lookahead)
+        first_per_group(waiting, ["account"], [f"turn.{part}" for part in _TURN], lookahead)
         .groupBy("account", "spent_epsilon", "spent_delta")
         .agg(F.sort_array(F.collect_list(request)).alias("queue"))
         .withColumn("book", F.expr(fold))

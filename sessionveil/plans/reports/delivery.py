@@ -56,7 +56,7 @@ def visit_number_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("message_id", "visitor_id", "visit_number")
         .where(all_present("visitor_id", "visit_number"))
     )
-    histories = OrderedGroups.fit(deliveries, ["visitor_id"], "message_id")
+    histories = OrderedGroups.fit(deliveries, ["visitor_id"], ["message_id"])
     return (
         histories.previous(deliveries, "visit_number", "previous_number")
         .fillna(0, ["previous_number"])

@@ -30,7 +30,7 @@ def visitor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("summary.total_time_on_page").alias("time"),
         list_length(F.array_compact("purchases")).alias("purchases"),
     )
-    histories = OrderedGroups.fit(deliveries, ["visitor_id"], "micros")
+    histories = OrderedGroups.fit(deliveries, ["visitor_id"], ["micros", "message_id"])
     messages = histories.previous(deliveries, "micros", "micros_before")
 
     # One row per country and device is little even for the busiest visitor.

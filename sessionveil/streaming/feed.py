@@ -21,7 +21,7 @@ def _count_back(batch: DataFrame) -> DataFrame:
     """
     rows = batch.withColumn("newest_first", F.bitwise_not("arrival_seq"))
     steps = F.coalesce(F.col("rows_so_far") + 1, F.lit(-1))
-    visitors = OrderedGroups.fit(rows, ["visitor_id"], "newest_first")
+    visitors = OrderedGroups.fit(rows, ["visitor_id"], ["newest_first"])
     return visitors.running_sum(rows, visit_number=steps).where("rows_so_far IS NULL")
 
 

@@ -1,6 +1,7 @@
 """Operators that split hot groups give the same answer as the plain calculation."""
 
 import random
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import accumulate, combinations
@@ -8,6 +9,7 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
+from sessionveil.operators import spending
 from sessionveil.operators.ordered import MAX_SLICES, OrderedGroups
 from sessionveil.operators.purchases import frequent_pairs
 from sessionveil.operators.quantiles import exact_percentiles
@@ -36,8 +38,8 @@ def skewed(spark):
 
 @pytest.fixture(scope="module", params=[10**6, 200], ids=["whole", "sliced"])
 def ordered(skewed, request):
-    groups = OrderedGroups.fit(skewed[0], ["key"], "at", slice_rows=request.param)
-    assert (groups.slices is not None) == (request.param == 200)
+    groups = OrderedGroups.fit(skewed[0], ["key"], ["at"], slice_rows=request.param)
+    assert (groups.cuts is not None) == (request.param == 200)
     return groups
 
 
@@ -68,16 +70,27 @@ def test_previous_values_even_across_empty_slices(skewed, ordered):
 
 def test_only_hot_keys_are_sliced_and_slices_are_even(skewed):
     frame, groups = skewed
-    slices = rows(OrderedGroups.fit(frame, ["key"], "at", slice_rows=200).slices)
-    assert {key for key, *_ in slices} == {"hot", None}
-    for key, _, start, end in slices:
-        inside = [at for at, _ in groups[key][1:] if (start or -(2**63)) <= at < (end or 2**63)]
-        assert len(inside) < 500
+    cuts = keyed(rows(OrderedGroups.fit(frame, ["key"], ["at"], slice_rows=200).cuts))
+    assert set(cuts) == {"hot", None}
+    for key, positions in cuts.items():
+        sizes = Counter(bisect_right(positions, at) for at, _ in groups[key] if at is not None)
+        assert max(sizes.values()) < 500
 
 
-def test_the_broadcast_slice_table_stays_bounded(spark):
-    frame = spark.range(400_000).withColumn("key", F.lit(1))
-    assert OrderedGroups.fit(frame, ["key"], "id", slice_rows=1).slices.count() <= 2 * MAX_SLICES
+def test_a_second_order_column_lets_ties_be_cut(spark):
+    frame = spark.range(3_000).selectExpr("'hot' AS key", "int(id < 10) AS tied", "id")
+    groups = OrderedGroups.fit(frame, ["key"], ["tied", "id"], slice_rows=300)
+    assert groups.most_cuts > 5
+    in_order = [*range(10, 3_000), *range(10)]
+    before = groups.previous(frame.union(frame), "id", "before").select("id", "before")
+    assert keyed(rows(before)) == dict(zip(in_order, [None, *in_order]))
+
+
+def test_the_number_of_cuts_stays_bounded(spark):
+    frame = spark.range(200_000).withColumn("key", F.col("id") >= 0)
+    groups = OrderedGroups.fit(frame, ["key"], ["id"], slice_rows=1)
+    assert MAX_SLICES / 2 < groups.most_cuts <= 2 * MAX_SLICES
+    assert groups.row_number(frame, "n").where("n != id + 1").isEmpty()
 
 
 def test_exact_percentiles_of_a_group_too_large_for_one_slice(spark):
@@ -140,11 +153,15 @@ def test_the_gate_decides_as_if_one_by_one(spark, any_tables):
     assert keyed(rows(decided)) == expected
 
 
-def test_a_short_lookahead_only_takes_more_passes(spark, awkward):
+@pytest.mark.parametrize("lookahead, broadcast_rows", [(4, 1_000), (30, 0)])
+def test_more_passes_give_the_same_decisions(
+    spark, awkward, monkeypatch, lookahead, broadcast_rows
+):
+    monkeypatch.setattr(spending, "MAX_BROADCAST_ROWS", broadcast_rows)
     allowance = Allowance(Decimal("60.001"), Decimal("0.00002"))
     requests = read_table(spark, awkward.path, "release_requests")
     expected = decide_one_by_one(awkward.records("release_requests"), allowance)
-    assert keyed(rows(decide_requests(requests, allowance, lookahead=4))) == expected
+    assert keyed(rows(decide_requests(requests, allowance, lookahead))) == expected
 
 
 def test_the_ledger_is_the_same_however_requests_are_loaded(spark, awkward, tables, output):

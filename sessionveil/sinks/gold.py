@@ -20,6 +20,7 @@ from sessionveil.storage import Location, checkpoint, empty_frame, scratch_folde
 
 BUDGET_FILE = "budget.json"
 SPENDING = "run_id string, analysis string, epsilon double, delta double"
+_MARKERS = {True: "_HOLDS_EXACT_VALUES", False: "_PRIVATE_VALUES_ONLY"}
 
 
 def write_json_array(records: DataFrame, key: str, target: Location) -> None:
@@ -52,11 +53,18 @@ def _fields(analysis: Analysis, include_exact: bool) -> dict[str, tuple[str, str
 
 
 class GoldStore:
-    """With ``include_exact``, runs show exact values and all keys, and must not be shared."""
+    """With ``include_exact``, runs show exact values and all keys, and must not be shared.
+
+    A store keeps the kind of its first run, so exact values cannot slip into one that is shared.
+    """
 
     def __init__(self, spark: SparkSession, location: str, *, include_exact: bool):
-        self._results = Location(spark, location) / "dp_results"
+        store = Location(spark, location)
+        self._results = store / "dp_results"
         self._include_exact = include_exact
+        self._marker = store / _MARKERS[include_exact]
+        if (other := store / _MARKERS[not include_exact]).exists():
+            raise ValueError(f"exact and shareable runs need separate stores, but {other} exists")
 
     def run_ids(self) -> list[str]:
         return stored_run_ids(self._results)
@@ -95,6 +103,8 @@ class GoldStore:
         return spark.read.schema(SPENDING).json(records)
 
     def _write(self, folder: Location, run_id: str, results: DataFrame, budget: Budget) -> None:
+        if not self._marker.exists():
+            self._marker.write_text("")
         spent = {"epsilon": budget.epsilon, "delta": budget.delta}
         (folder / BUDGET_FILE).write_text(
             "".join(

@@ -145,6 +145,17 @@ def test_private_gold_is_drawn_once_per_run_and_shows_nothing_else(spark, tables
     )
 
 
+@pytest.mark.parametrize("include_exact", [True, False])
+def test_exact_and_shareable_runs_never_mix(spark, tables, output, include_exact):
+    files = read_bronze_table(spark, tables.add(bronze_files=[bronze_file("a", "{}")]).path)
+    layers = str(output / "silver"), str(output / "gold")
+    gold.run_bronze_to_gold(spark, files, *layers, include_exact=include_exact)
+    written = file_contents(output)
+    with pytest.raises(ValueError, match="separate stores"):
+        gold.run_bronze_to_gold(spark, files, *layers, include_exact=not include_exact)
+    assert file_contents(output) == written
+
+
 def test_a_baseline_survives_the_json_round_trip(spark, any_tables):
     expected = any_tables.query(sql_definitions()["avg_pages_by_browser"])
     assert_same_table(gold.write_gold_json(spark, any_tables.path), expected)

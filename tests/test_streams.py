@@ -163,7 +163,7 @@ def test_gold_stops_when_its_budget_is_spent_but_silver_goes_on(spark, tables, o
     for name in "ab":
         tables.add(bronze_files=[bronze_file(name, "{}")])
         refresh.start(stream_table(spark, tables.path, "bronze_files"), None).awaitTermination()
-    assert len(gold.names()) == len((gold / "dp_results").names()) == 1
+    assert len((gold / "dp_results").names()) == 1
     assert read_silver(silver, INCREMENTS).count() == 2
 
 

@@ -1,8 +1,16 @@
 """Column expressions. All of them run in the JVM and ignore the session's time zone."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
+
+
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add an expensive column that later filters read instead of computing it again.
+
+    Catalyst copies a plain projection into every filter above it, but never a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -4,8 +4,7 @@ Values of the wrong type read as follows. A number or boolean in a text field is
 written. A number or numeric text in an integer field is its whole part. Any other misfit is null.
 
 The rules are applied on top of Spark's variant type, which unlike ``from_json`` tells an absent key
-from a null. Parsing always happens inside a generator, because Catalyst would copy a plain
-projection into every later filter and parse again there.
+from a null.
 
 Spark's parsers ignore whatever follows the first value. So the text is parsed as the first entry
 of a list whose second entry is a token that no input can guess: the token lands in second place
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
+from sessionveil.functions import with_computed_once
 from sessionveil.functions.values import whole_number
 
 UNREADABLE = "unreadable"
@@ -67,7 +67,7 @@ class JsonColumn:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         _allow_repeated_keys(rows)
-        return rows.withColumn(self.parsed, F.explode(F.array(_parse(self.text))))
+        return with_computed_once(rows, self.parsed, _parse(self.text))
 
     def fault(self) -> Column:
         """Why the text is not exactly one JSON object; null if it is."""
@@ -125,7 +125,7 @@ def with_text_object(rows: DataFrame, text: str, schema: str) -> DataFrame:
 
     plain = _if_plain(text, StructType.fromDDL(schema))
     reading = F.coalesce(plain, _once(_parse(text, all_text=True), by_the_rules))
-    return rows.select("*", F.inline(F.array(reading)))
+    return with_computed_once(rows, "reading", reading).select(*rows.columns, "reading.*")
 
 
 def _if_plain(text: str, fields: StructType) -> Column:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionveil.functions import with_computed_once
 from sessionveil.functions.clock import week_start, weeks_between
 from sessionveil.functions.values import all_present, calendar_day
 
@@ -17,7 +18,8 @@ def cohort_activity(events: DataFrame, weeks: tuple[date, date] | None = None) -
     A visitor's cohort is their first active week. If the Mondays of a first and a last week are
     given, days outside them are ignored, also for finding the cohort.
     """
-    active = events.select("visitor_id", week_start(calendar_day("visit_date")).alias("week"))
+    dated = with_computed_once(events, "week", week_start(calendar_day("visit_date")))
+    active = dated.select("visitor_id", "week")
     if weeks:
         active = active.where(F.col("week").between(*weeks))
     # After the distinct, even the busiest visitor has only one row per calendar week.

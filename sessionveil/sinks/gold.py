@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from sessionveil.privacy.analyses import ANALYSES, Analysis
 from sessionveil.privacy.budget import Budget
 from sessionveil.runs import run_folder_name, stored_run_ids
-from sessionveil.storage import Location, checkpoint, empty_frame, scratch_folder
+from sessionveil.storage import Location, empty_frame, scratch_folder
 
 BUDGET_FILE = "budget.json"
 SPENDING = "run_id string, analysis string, epsilon double, delta double"
@@ -114,10 +114,11 @@ class GoldStore:
         )
         if not self._include_exact:
             results = results.where("dp_value IS NOT NULL")
-        drawn = checkpoint(results)
-        for analysis in ANALYSES:
-            fields = _fields(analysis, self._include_exact)
-            records = drawn.where(F.col("analysis") == analysis.name).selectExpr(
-                *(f"CAST({column} AS {kind}) AS {name}" for column, (name, kind) in fields.items())
-            )
-            write_json_array(records, analysis.key, folder / f"{analysis.name}.json")
+        with scratch_folder(folder.spark) as staging:
+            drawn = staging.write(results)
+            for analysis in ANALYSES:
+                fields = _fields(analysis, self._include_exact).items()
+                records = drawn.where(F.col("analysis") == analysis.name).selectExpr(
+                    *(f"CAST({column} AS {kind}) AS {name}" for column, (name, kind) in fields)
+                )
+                write_json_array(records, analysis.key, folder / f"{analysis.name}.json")

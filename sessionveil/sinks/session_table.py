@@ -34,7 +34,8 @@ def _latest_version(rows: DataFrame) -> DataFrame:
 class SessionTable:
     """Each session's latest message, and in ``versions`` how many messages it has had.
 
-    Unlike a Silver snapshot this table holds visitor ids, so guard it like Bronze.
+    A daily merge writes only that day's messages, and the whole table is rewritten only every few
+    weeks. Unlike a Silver snapshot this table holds visitor ids, so guard it like Bronze.
     """
 
     def __init__(self, location: Location):
@@ -56,9 +57,7 @@ class SessionTable:
         news = messages.withColumns(
             {"versions": F.lit(1).cast("bigint"), "day": utc_day("enqueued_at")}
         )
-        days = self._table.commit_each(news, "day")
-        self._table.snapshot()
-        return days
+        return self._table.commit_each(news, "day")
 
     def _merged_around(self, events: DataFrame) -> DataFrame:
         """The merged messages of the same period; the files of all other days are skipped."""

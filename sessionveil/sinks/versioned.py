@@ -71,7 +71,8 @@ class VersionedTable:
         """Make one commit per value of ``column``, in the order of their text. Returns how many.
 
         The rows of all commits are written by one job, and then put in place one after another.
-        They stay under ``changes/``, where ``logged_changes`` finds them.
+        They stay under ``changes/``, where ``logged_changes`` finds them, and a snapshot follows
+        if enough of them have piled up.
         """
         first = self.next_version()
         with scratch_folder(self._spark, inside=self._changes) as staging:
@@ -80,18 +81,15 @@ class VersionedTable:
             for version, name in enumerate(names, start=first):
                 (staging / name).mark_complete()
                 (staging / name).move_to(self._changes / _name(version))
+        state = self._state()
+        if len(state.folders) > self._snapshot_every:
+            (self._snapshots / _name(state.next_version - 1)).save(self._merge(self._load(state)))
         return len(names)
 
     def logged_changes(self) -> DataFrame:
         """The rows of all commits that ``commit_each`` made, unmerged."""
         return self._changes.read(self._schema, recursive=True)
 
-    def snapshot(self) -> None:
-        """Store the current table as a whole, unless that is done already."""
-        state = self._state()
-        if not state.is_merged:
-            (self._snapshots / _name(state.next_version - 1)).save(self._merge(self._load(state)))
-
     def _state(self) -> _State:
         """Look ahead from the last snapshot seen, so that a long stream never lists its past."""
         version = self._seen_snapshot

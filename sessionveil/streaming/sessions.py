@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sessionveil.functions import with_computed_once
 from sessionveil.functions.clock import DAY_SECONDS, HOUR_SECONDS, MICROS
 from sessionveil.functions.values import all_present, sum_or_zero, whole_number
 from sessionveil.operators.ordered import first_per_group
@@ -133,7 +134,7 @@ def hourly_traffic(events: DataFrame, late_after_seconds: int = DAY_SECONDS) ->
     started = F.col("started")
     delay = F.unix_micros("enqueued_at") - started * MICROS
     messages = (
-        events.withColumn("started", whole_number("visit_start_time"))
+        with_computed_once(events, "started", whole_number("visit_start_time"))
         .where(started.between(*PLAUSIBLE_START) & F.col("geo.continent").isNotNull())
         .select(
             "message_id",

@@ -32,6 +32,7 @@ def fields_read(plan):
     [
         ("sessions_by_continent", "visit_date continent"),
         ("dp_avg_time_by_device", "visit_date continent device_category total_time_on_page"),
+        ("weekly_retention", "visitor_id visit_date"),
         ("number_visits", "arrival_seq visitor_id"),
         ("count_hits_by_type", "arrival_seq hit_type"),
         ("sum_hit_time", "arrival_seq hit_time"),

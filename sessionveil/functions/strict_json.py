@@ -45,17 +45,23 @@ def _allow_repeated_keys(rows: DataFrame) -> None:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _parse(text: str, all_text: bool = False) -> Column:
+def _parse_sql(text: str, all_text: bool = False) -> str:
     """With ``all_text``, numbers and booleans become strings that keep their exact spelling."""
-    bare = F.expr(f"IF(startswith(`{text}`, '{_BYTE_ORDER_MARK}'), substr(`{text}`, 2), `{text}`)")
+    bare = f"IF(startswith(`{text}`, '{_BYTE_ORDER_MARK}'), substr(`{text}`, 2), `{text}`)"
     if all_text:
-        bare = F.regexp_replace(bare, _NEXT_BARE_VALUE, '$1"$2"')
-    return F.try_parse_json(F.concat(F.lit("["), bare, F.lit(f',"{_TOKEN}"]')))
+        bare = f"""regexp_replace({bare}, r'{_NEXT_BARE_VALUE}', '$1"$2"')"""
+    return f"""try_parse_json(concat('[', {bare}, ',"{_TOKEN}"]'))"""
 
 
-def _string_at(parsed: Column | str, path: str) -> Column:
-    # Only a JSON string converts to binary, whereas anything converts to a Spark string.
-    return F.try_variant_get(parsed, path, "binary").cast("string")
+def _field_sql(parsed: str, path: str, data_type: str = "variant") -> str:
+    return f"try_variant_get({parsed}, '{_ROOT}.{path}', '{data_type}')"
+
+
+def _fault(text: str, parsed: Column | str) -> Column:
+    text = F.col(text)
+    one_value = F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_TOKEN)
+    is_object = F.ltrim(text, F.lit(_BYTE_ORDER_MARK + _WHITE_SPACE)).startswith("{")
+    return F.when(text.isNull(), UNREADABLE).when(~one_value, NOT_JSON).when(~is_object, NOT_OBJECT)
 
 
 @dataclass(frozen=True)
@@ -63,22 +69,15 @@ class JsonColumn:
     """A column of JSON text, parsed once by ``attach`` and then read field by field."""
 
     text: str
-    parsed: Column | str = "parsed_json"
+    parsed: str = "parsed_json"
 
     def attach(self, rows: DataFrame) -> DataFrame:
         _allow_repeated_keys(rows)
-        return with_computed_once(rows, self.parsed, _parse(self.text))
+        return with_computed_once(rows, self.parsed, F.expr(_parse_sql(self.text)))
 
     def fault(self) -> Column:
         """Why the text is not exactly one JSON object; null if it is."""
-        text = F.col(self.text)
-        one_value = F.try_variant_get(self.parsed, "$[1]", "string").eqNullSafe(_TOKEN)
-        is_object = F.ltrim(text, F.lit(_BYTE_ORDER_MARK + _WHITE_SPACE)).startswith("{")
-        return (
-            F.when(text.isNull(), UNREADABLE)
-            .when(~one_value, NOT_JSON)
-            .when(~is_object, NOT_OBJECT)
-        )
+        return _fault(self.text, self.parsed)
 
     def value(self, data_type: str = "variant") -> Column:
         """The whole value as ``data_type``, with null for every part that doesn't fit."""
@@ -90,23 +89,23 @@ class JsonColumn:
 
     def text_at(self, path: str, absent: str | None = None) -> Column:
         """A text field; ``absent`` if its key is missing or its parent is not an object."""
-        path = f"{_ROOT}.{path}"
-        value = F.try_variant_get(self.parsed, path, "variant")
-        # A variant respells numbers, so the rare field that is not a string is parsed again.
-        as_written = _string_at(_parse(self.text, all_text=True), path)
-        return F.coalesce(
-            _string_at(self.parsed, path),
-            F.when(value.isNull(), absent).when(~F.is_variant_null(value), as_written),
-        )
+        # Only a JSON string converts to binary, whereas anything converts to a Spark string. And a
+        # variant respells numbers, so the rare field that is not a string is parsed again.
+        value = _field_sql(self.parsed, path)
+        text = f"""string(coalesce(
+            {_field_sql(self.parsed, path, "binary")},
+            IF({value} IS NULL OR is_variant_null({value}), NULL,
+               {_field_sql(_parse_sql(self.text, all_text=True), path, "binary")})))"""
+        return F.coalesce(F.expr(text), F.when(F.expr(f"{value} IS NULL"), absent))
 
     def integer_at(self, path: str, absent: int | None = None) -> Column:
         """An integer field; ``absent`` if its key is missing or its parent is not an object."""
-        value = F.try_variant_get(self.parsed, f"{_ROOT}.{path}", "variant")
-        is_text = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+        value = _field_sql(self.parsed, path)
+        no_text = f"{value} IS NOT NULL AND schema_of_variant({value}) NOT IN ('STRING', 'BOOLEAN')"
         return (
-            F.when(value.isNotNull() & ~is_text, value.try_cast("bigint"))
-            .when(value.isNull(), absent)
-            .otherwise(whole_number(value.try_cast("string")))
+            F.when(F.expr(no_text), F.expr(f"try_cast({value} AS bigint)"))
+            .when(F.expr(f"{value} IS NULL"), absent)
+            .otherwise(whole_number(F.expr(f"try_cast({value} AS string)")))
         )
 
 
@@ -119,12 +118,11 @@ def with_text_object(rows: DataFrame, text: str, schema: str) -> DataFrame:
     _allow_repeated_keys(rows)
 
     def by_the_rules(parsed: Column) -> Column:
-        document = JsonColumn(text, parsed)
-        value = document.value(schema.replace(": string", ": binary")).cast(schema)
-        return F.struct(document.fault().alias("fault"), value.alias("object"))
+        strings = F.try_variant_get(parsed, _ROOT, schema.replace(": string", ": binary"))
+        return F.struct(_fault(text, parsed).alias("fault"), strings.cast(schema).alias("object"))
 
     plain = _if_plain(text, StructType.fromDDL(schema))
-    reading = F.coalesce(plain, _once(_parse(text, all_text=True), by_the_rules))
+    reading = F.coalesce(plain, _once(F.expr(_parse_sql(text, all_text=True)), by_the_rules))
     return with_computed_once(rows, "reading", reading).select(*rows.columns, "reading.*")
 
 

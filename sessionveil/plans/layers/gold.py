@@ -87,15 +87,16 @@ def export_to_gold_run(
     Every accepted session counts once. The row count of each layer is logged.
     """
     output = output_folder(spark, output_dir, "layers")
+    bronze = output / "export_bronze"
     with scratch_folder(spark) as staging:
         sessions = accept_summaries(read_export_table(spark, data_dir), staging, output / "refused")
         accepted = sessions.count()
         log.info("%d sessions accepted from the export", accepted)
         numbered = assign_visit_numbers(sessions, "line_id", total=accepted)
         messages = to_bronze_files(numbered, "line_id", F.current_timestamp())
-        (output / "bronze" / EVENTS_FOLDER / "export").save(messages)
+        (bronze / EVENTS_FOLDER).save(messages)
 
-    files = spread(read_bronze(spark, f"{output}/bronze", "packed"), "file_path")
+    files = spread(read_bronze(spark, bronze.uri, "packed"), "file_path")
     gold = run_bronze_to_gold(spark, files, f"{output}/silver", f"{output}/gold", run_id=run_id)
     log.info("%d Gold rows", gold.count())
     return gold.select("analysis", "group_key", "raw_value", "dp_value")

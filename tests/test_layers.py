@@ -110,7 +110,7 @@ def test_the_whole_chain_counts_each_accepted_session_once(spark, filled, output
     messages = [plain.parse(json.dumps(plain.message(session, 1)))[0] for session in sessions]
     result = rows(gold.export_to_gold_run(spark, filled.path, str(output), RUN))
     assert_gold(result, plain.silver_rows(messages))
-    assert spark.read.parquet(str(output / "bronze" / "events" / "export")).count() == len(messages)
+    assert spark.read.parquet(str(output / "export_bronze" / "events")).count() == len(messages)
     assert (output / "silver" / "sessions" / f"run_id={RUN}").is_dir()
     assert gold_file(output / "gold", RUN, MEANS)
 

@@ -14,7 +14,8 @@ only if the text is exactly one value.
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -53,10 +54,20 @@ def _parse_sql(text: str, all_text: bool = False) -> str:
     return f"""try_parse_json(concat('[', {bare}, ',"{_TOKEN}"]'))"""
 
 
-def _field_sql(parsed: str, path: str, data_type: str = "variant") -> str:
+def _field_sql(parsed: str, path: str, data_type: str) -> str:
     return f"try_variant_get({parsed}, '{_ROOT}.{path}', '{data_type}')"
 
 
+def _struct_of(leaves: Mapping[str, str]) -> str:
+    """The nested struct type that has the given type at each dotted path."""
+    children = defaultdict(dict)
+    for path, data_type in leaves.items():
+        key, _, rest = path.partition(".")
+        children[key][rest] = data_type
+    fields = (f"{key}: {below.get('') or _struct_of(below)}" for key, below in children.items())
+    return f"struct<{', '.join(fields)}>"
+
+
 def _fault(text: str, parsed: Column | str) -> Column:
     text = F.col(text)
     one_value = F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_TOKEN)
@@ -66,14 +77,30 @@ def _fault(text: str, parsed: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class JsonColumn:
-    """A column of JSON text, parsed once by ``attach`` and then read field by field."""
+    """A column of JSON text, parsed once by ``attach`` and then read field by field.
+
+    The fields are named in advance in ``texts`` and ``integers``, because fetching them together
+    in one walk over the value is faster than looking each of them up.
+    """
 
     text: str
+    texts: Sequence[str] = ()
+    integers: Sequence[str] = ()
     parsed: str = "parsed_json"
 
     def attach(self, rows: DataFrame) -> DataFrame:
         _allow_repeated_keys(rows)
-        return with_computed_once(rows, self.parsed, F.expr(_parse_sql(self.text)))
+        rows = with_computed_once(rows, self.parsed, F.expr(_parse_sql(self.text)))
+        # Only a JSON string converts to binary, whereas anything converts to a Spark string.
+        leaves = dict.fromkeys(self.texts, "binary") | dict.fromkeys(self.integers, "variant")
+        if leaves:
+            rows = with_computed_once(rows, "fetched_json", self.value(_struct_of(leaves)))
+        if self.texts:
+            # A variant respells numbers, so the rare row that lacks a string is parsed again.
+            lacks_string = F.expr(" OR ".join(f"fetched_json.{at} IS NULL" for at in self.texts))
+            again = F.when(lacks_string, F.expr(_parse_sql(self.text, all_text=True)))
+            rows = with_computed_once(rows, "written_json", again)
+        return rows
 
     def fault(self) -> Column:
         """Why the text is not exactly one JSON object; null if it is."""
@@ -87,25 +114,24 @@ class JsonColumn:
         """A text that is equal for values with the same keys and types."""
         return F.schema_of_variant(self.value())
 
-    def text_at(self, path: str, absent: str | None = None) -> Column:
-        """A text field; ``absent`` if its key is missing or its parent is not an object."""
-        # Only a JSON string converts to binary, whereas anything converts to a Spark string. And a
-        # variant respells numbers, so the rare field that is not a string is parsed again.
-        value = _field_sql(self.parsed, path)
-        text = f"""string(coalesce(
-            {_field_sql(self.parsed, path, "binary")},
-            IF({value} IS NULL OR is_variant_null({value}), NULL,
-               {_field_sql(_parse_sql(self.text, all_text=True), path, "binary")})))"""
-        return F.coalesce(F.expr(text), F.when(F.expr(f"{value} IS NULL"), absent))
+    def text_at(self, path: str, absent: str | None = None, instead: str | None = None) -> Column:
+        """One of the ``texts``, or failing that the text at ``instead``.
+
+        Gives ``absent`` if the key is missing or its parent is not an object.
+        """
+        written = [_field_sql("written_json", at, "binary") for at in (path, instead) if at]
+        text = F.expr(f"string(coalesce(fetched_json.{path}, {', '.join(written)}))")
+        is_absent = F.expr(f"{_field_sql('written_json', path, 'variant')} IS NULL")
+        return text if absent is None else F.coalesce(text, F.when(is_absent, absent))
 
     def integer_at(self, path: str, absent: int | None = None) -> Column:
-        """An integer field; ``absent`` if its key is missing or its parent is not an object."""
-        value = _field_sql(self.parsed, path)
-        no_text = f"{value} IS NOT NULL AND schema_of_variant({value}) NOT IN ('STRING', 'BOOLEAN')"
+        """One of the ``integers``; ``absent`` if the key is missing or its parent is no object."""
+        value = F.col(f"fetched_json.{path}")
+        is_text = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
         return (
-            F.when(F.expr(no_text), F.expr(f"try_cast({value} AS bigint)"))
-            .when(F.expr(f"{value} IS NULL"), absent)
-            .otherwise(whole_number(F.expr(f"try_cast({value} AS string)")))
+            F.when(value.isNull(), absent)
+            .when(is_text, whole_number(value.try_cast("string")))
+            .otherwise(value.try_cast("bigint"))
         )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,23 @@ from sessionveil.schemas import SILVER_COLUMNS
 
 DOCUMENT = JsonColumn("file_text")
 
+# Where each flat column is found in a document.
+_TEXTS = {
+    "visitor_id": "fullVisitorId",
+    "date": "date",
+    "continent": "geoNetwork.continent",
+    "country": "geoNetwork.country",
+    "device": "device.deviceCategory",
+    "browser": "device.browser",
+    "os": "device.operatingSystem",
+}
+_INTEGERS = {
+    "visit_number": "visitNumber",
+    "num_pageviews": "summary.num_pageviews",
+    "num_events": "summary.num_events",
+    "total_time_on_page": "summary.total_time_on_page",
+}
+
 
 def parse_documents(files: DataFrame) -> DataFrame:
     """Parse each file and add ``reason``: why it must be skipped, or null if it is usable."""
@@ -24,37 +42,38 @@ def usable_documents(files: DataFrame) -> DataFrame:
     return parse_documents(files).where("reason IS NULL")
 
 
-def _device() -> Column:
-    """Early senders wrote the category alone in place of the device object."""
-    return F.coalesce(DOCUMENT.text_at("device.deviceCategory"), DOCUMENT.text_at("device"))
-
-
-# An absent date, place or number gets a default, but a null one stays null. The device fields read
-# 'unknown' in both cases.
-_READERS = {
-    "visitor_id": lambda: DOCUMENT.text_at("fullVisitorId"),
-    "date": lambda: DOCUMENT.text_at("date", UNKNOWN),
-    "continent": lambda: DOCUMENT.text_at("geoNetwork.continent", UNKNOWN),
-    "country": lambda: DOCUMENT.text_at("geoNetwork.country", UNKNOWN),
-    "device": lambda: or_unknown(_device()),
-    "browser": lambda: or_unknown(DOCUMENT.text_at("device.browser")),
-    "os": lambda: or_unknown(DOCUMENT.text_at("device.operatingSystem")),
-    "visit_number": lambda: DOCUMENT.integer_at("visitNumber", 0),
-    "num_pageviews": lambda: DOCUMENT.integer_at("summary.num_pageviews", 0),
-    "num_events": lambda: DOCUMENT.integer_at("summary.num_events", 0),
-    "total_time_on_page": lambda: DOCUMENT.integer_at("summary.total_time_on_page", 0),
-}
+def _flat_value(document: JsonColumn, column: str) -> Column:
+    """An absent date, place or number gets a default, but a null one stays null.
 
+    The device fields read 'unknown' in both cases.
+    """
+    if column in _INTEGERS:
+        return document.integer_at(_INTEGERS[column], absent=0)
+    if column in ("date", "continent", "country"):
+        return document.text_at(_TEXTS[column], absent=UNKNOWN)
+    # Early senders wrote the category alone in place of the device object.
+    text = document.text_at(_TEXTS[column], instead="device" if column == "device" else None)
+    return text if column == "visitor_id" else or_unknown(text)
 
-def flat_columns(names: Sequence[str] = SILVER_COLUMNS) -> list[Column]:
-    """Silver columns of a parsed document."""
-    return [_READERS[name]().alias(name) for name in names]
 
+def flatten_documents(
+    files: DataFrame, columns: Sequence[str] = SILVER_COLUMNS, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """Replace ``file_text`` with the ``reason`` to skip it, if any, and with flat ``columns``.
 
-def flatten_documents(files: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
-    """Replace ``file_text`` with the ``reason`` to skip it, if any, and with flat ``columns``."""
-    described = (column for column in files.columns if column != DOCUMENT.text)
-    return parse_documents(files).select(*described, "reason", *flat_columns(columns))
+    The ``extra`` columns may read ``DOCUMENT`` too, without another parse.
+    """
+    document = replace(
+        DOCUMENT,
+        texts=[_TEXTS[column] for column in columns if column in _TEXTS],
+        integers=[_INTEGERS[column] for column in columns if column in _INTEGERS],
+    )
+    return document.attach(files).select(
+        *(column for column in files.columns if column != document.text),
+        document.fault().alias("reason"),
+        *(_flat_value(document, column).alias(column) for column in columns),
+        *extra,
+    )
 
 
 def is_complete() -> Column:

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionveil.functions.clock import on_utc_day, utc_day
+from sessionveil.functions.strict_json import JsonColumn
 from sessionveil.operators.fields import field_profile
-from sessionveil.operators.silver import DOCUMENT, parse_documents, usable_documents
+from sessionveil.operators.silver import parse_documents, usable_documents
 from sessionveil.sources.bronze import EVENTS_FOLDER, is_event_file, read_bronze_table
 from sessionveil.sources.tables import read_table
 from sessionveil.storage import output_folder
@@ -58,8 +59,10 @@ def scan_modified_since(spark: SparkSession, data_dir: str) -> DataFrame:
     A missing or damaged checkpoint counts as 0. The number of new files is logged.
     """
     files = read_table(spark, data_dir, "bronze_files")
-    stored = usable_documents(files.where(F.col("file_path") == CHECKPOINT_FILE))
-    cutoff = stored.agg(F.max(DOCUMENT.integer_at("last_run_ts"))).first()[0] or 0
+    record = JsonColumn("file_text", integers=["last_run_ts"])
+    stored = record.attach(files.where(F.col("file_path") == CHECKPOINT_FILE))
+    last_run = F.when(record.fault().isNull(), record.integer_at("last_run_ts"))
+    cutoff = stored.agg(F.max(last_run)).first()[0] or 0
     new_files = modified_since(files, cutoff)
     log.info("%d event files are newer than %d", new_files.count(), cutoff)
     return new_files

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionveil.operators.fields import document_fields, variant_type
-from sessionveil.operators.silver import flat_columns, is_complete, usable_documents
+from sessionveil.operators.silver import flatten_documents, is_complete
 from sessionveil.runs import run_folder_name, stored_run_ids
 from sessionveil.schemas import SILVER, SILVER_COLUMNS
 from sessionveil.storage import Location, empty_frame, scratch_folder
@@ -86,11 +86,9 @@ class EvolvingSilver:
 
         def write(folder: Location) -> None:
             with scratch_folder(folder.spark) as staging:
-                rows = staging.write(
-                    usable_documents(files).select(
-                        *flat_columns(), self._new_fields().alias("fields")
-                    )
-                ).where(is_complete())
+                flat = flatten_documents(files, extra=[self._new_fields().alias("fields")])
+                usable = flat.where("reason IS NULL").select(*SILVER_COLUMNS, "fields")
+                rows = staging.write(usable).where(is_complete())
                 columns = self._widened(rows)
                 folder.save(rows.select(*SILVER_COLUMNS, *_typed_fields(columns)))
             (folder / _SCHEMA_FILE).write_text(json.dumps([asdict(each) for each in columns]))

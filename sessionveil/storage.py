@@ -6,11 +6,11 @@ never loses them.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -76,8 +76,11 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create or replace a small control file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         with closing(self._files.create(self._path, True)) as target:
-            target.write(text.encode())
+            target.write(content)
 
     def join_files(self, parts: Sequence[Location], head: str, tail: str, trim: int) -> None:
         """Stream ``parts`` into this file between ``head`` and ``tail``.
@@ -140,13 +143,17 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then uses its own working folder, which Spark
+    removes when the session ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="sessionveil-")
+        folder = f"file://{SparkFiles.getRootDirectory()}/shared"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

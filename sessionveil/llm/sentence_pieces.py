@@ -23,7 +23,7 @@ from sessionveil.llm.batches import map_values, offsets_of, totals
 from sessionveil.llm.frames import utf8, with_fields
 from sessionveil.llm.pretokens import CachedEncoder, share_model, use_threads
 
-MARKER = "▁"
+MARKER = "\u2581"
 # Values of the piece type and the model type in SentencePiece's model schema.
 _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED = 1, 2, 3, 4
 _UNIGRAM, _BPE = 1, 2

@@ -1,0 +1,75 @@
+"""Rewrite JSON text that is too large in some respect for Spark's parser into text that it takes.
+
+The parser refuses more than 1,000 levels of nesting, numbers of more than 1,000 digits and keys of
+more than 50,000 characters. The rewritten text is valid exactly if the original is, and differs
+only in those places. All of it is SQL, so that the rare row that needs it brings no Python along.
+"""
+
+from __future__ import annotations
+
+# A text shorter than this reaches none of the limits.
+SAFE_BYTES = 900
+_MAX_DEPTH = 500
+_MAX_KEY = 20_000
+_LONG_KEY_NAME = '"(long key)"'
+
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+
+# Group 2 is the next long number or key. Group 1 is the text up to it, taken string by string.
+_NEXT_LONG_NUMBER = (
+    rf'\G((?:{STRING}|[^"0-9-]++|[-0-9][-+.0-9eE]{{0,{SAFE_BYTES}}}+(?![-+.0-9eE]))*+)'
+    rf"({NUMBER})(?![-+.0-9eE]|\s*+:)"
+)
+_NEXT_LONG_KEY = (
+    rf'\G((?:[^"]++|"(?:[^"\\]|\\.){{0,{_MAX_KEY}}}+"|{STRING}(?!\s*+:))*+)({STRING})(?=\s*+:)'
+)
+# The text up to and including the next bracket outside a string, or else all that is left.
+_UP_TO_BRACKET = rf'(?s)(?:[^"\[\]{{}}]++|{STRING})*+(?:[\[\]{{}}]|.*+)'
+
+
+def within_limits_sql(text: str) -> str:
+    """The SQL expression ``text`` with long numbers quoted, long keys renamed, deep values emptied.
+
+    A long key is kept as an additional value, so that the parser still checks it.
+    """
+    quoted = f"""regexp_replace({text}, r'{_NEXT_LONG_NUMBER}', '$1"$2"')"""
+    renamed = f"$1{_LONG_KEY_NAME}:$2,{_LONG_KEY_NAME}"
+    return _shallow_sql(f"regexp_replace({quoted}, r'{_NEXT_LONG_KEY}', '{renamed}')", text)
+
+
+def _let(name: str, value: str, body: str) -> str:
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _shallow_sql(text: str, original: str) -> str:
+    """The top levels of a text, or null if any lower layer of as many levels is not valid."""
+    checked = "IF(layer = 0, cut.top, IF(try_parse_json(cut.top) IS NULL, NULL, s.top))"
+    step = _let("cut", _cut_sql("s.deep"), f"struct({checked} AS top, cut.deep AS deep)")
+    return f"""aggregate(
+        sequence(0, int(regexp_count({original}, r'[\\[{{]') DIV {_MAX_DEPTH - 1})),
+        struct(string(NULL) AS top, {text} AS deep),
+        (s, layer) -> IF(layer > 0 AND (s.top IS NULL OR s.deep = '[]'), s, {step})).top"""
+
+
+def _cut_sql(text: str) -> str:
+    """``top``, the text with its values below ``_MAX_DEPTH`` emptied, and ``deep``, their list.
+
+    If piece ``n`` ends in the ``k``-th opening bracket, the depth after it is ``2k - n``.
+    """
+
+    def crossing(brackets: str, depth: int) -> str:
+        ending = f"filter(sequence(1, size(pieces)), n -> right(pieces[n - 1], 1) IN ({brackets}))"
+        return f"filter({ending}, (n, k) -> 2 * (k + 1) - n = {depth})"
+
+    def joined(after: str, through: str, separator: str) -> str:
+        bracket = "IF(a = 0, '', right(pieces[a - 1], 1))"
+        between = f"concat({bracket}, array_join(slice(pieces, a + 1, b - a), ''))"
+        return f"array_join(zip_with({after}, {through}, (a, b) -> {between}), '{separator}')"
+
+    opens, closes = crossing("'[', '{'", _MAX_DEPTH + 1), crossing("']', '}'", -_MAX_DEPTH)
+    top = joined("array_prepend(edges.closes, 0)", "array_append(edges.opens, size(pieces))", "")
+    deep = f"concat('[', {joined('edges.opens', 'edges.closes', ',')}, ']')"
+    cut = f"IF(size(edges.opens) = size(edges.closes), struct({top} AS top, {deep} AS deep), NULL)"
+    edges = _let("edges", f"struct({opens} AS opens, {closes} AS closes)", cut)
+    return _let("pieces", f"regexp_extract_all({text}, r'{_UP_TO_BRACKET}', 0)", edges)

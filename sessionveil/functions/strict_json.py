@@ -8,7 +8,8 @@ from a null.
 
 Spark's parsers ignore whatever follows the first value. So the text is parsed as the first entry
 of a list whose second entry is a token that no input can guess: the token lands in second place
-only if the text is exactly one value.
+only if the text is exactly one value. A long text that the parser refuses gets a second try, with
+whatever exceeds the parser's limits rewritten.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 from sessionveil.functions import with_computed_once
+from sessionveil.functions.large_json import NUMBER, SAFE_BYTES, STRING, within_limits_sql
 from sessionveil.functions.values import whole_number
 
 UNREADABLE = "unreadable"
@@ -37,8 +39,7 @@ _ROOT = "$[0]"
 # Group 2 is the next number or boolean that is the value of a key. Group 1 is the text up to it,
 # consumed one whole string at a time so that nothing inside a string can match.
 _NEXT_BARE_VALUE = (
-    r'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?![ \t\r\n]*+[-0-9tf]))*+:[ \t\r\n]*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false)"
+    rf'\G((?:[^":]++|{STRING}|:(?![ \t\r\n]*+[-0-9tf]))*+:[ \t\r\n]*+)({NUMBER}|true|false)'
 )
 
 
@@ -51,7 +52,11 @@ def _parse_sql(text: str, all_text: bool = False) -> str:
     bare = f"IF(startswith(`{text}`, '{_BYTE_ORDER_MARK}'), substr(`{text}`, 2), `{text}`)"
     if all_text:
         bare = f"""regexp_replace({bare}, r'{_NEXT_BARE_VALUE}', '$1"$2"')"""
-    return f"""try_parse_json(concat('[', {bare}, ',"{_TOKEN}"]'))"""
+    direct, rewritten = (
+        f"""try_parse_json(concat('[', {form}, ',"{_TOKEN}"]'))"""
+        for form in (bare, within_limits_sql(bare))
+    )
+    return f"coalesce({direct}, IF(octet_length(`{text}`) > {SAFE_BYTES}, {rewritten}, NULL))"
 
 
 def _field_sql(parsed: str, path: str, data_type: str) -> str:
@@ -110,6 +115,10 @@ class JsonColumn:
         """The whole value as ``data_type``, with null for every part that doesn't fit."""
         return F.try_variant_get(self.parsed, _ROOT, data_type)
 
+    def value_at(self, path: str) -> Column:
+        """The variant at a dotted path; null if the key is missing or its parent is no object."""
+        return F.expr(_field_sql(self.parsed, path, "variant"))
+
     def shape(self) -> Column:
         """A text that is equal for values with the same keys and types."""
         return F.schema_of_variant(self.value())

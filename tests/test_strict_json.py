@@ -83,3 +83,24 @@ def test_export_lines(spark, texts):
         (kind, session), (document, reason) = parsed[number], plain.parse(text)
         assert (kind == "session") == (reason is None), text
         assert reason or session == as_declared(document, EXPORT_SHAPE), text
+
+
+def nested(depth, core="1"):
+    return '[{"a":' * (depth // 2) + core + "}]" * (depth // 2)
+
+
+def test_documents_beyond_the_parsers_limits(spark):
+    digits, key = "7" * 1_100, "k" * 60_000
+    valid = [nested(1_100), nested(5_000, '"]}\\""'), f"[{nested(1_200)},[],{nested(600)}]"]
+    valid += [digits, f"[-{digits}.5e3]", f'{{"{key}":{{"{key}":["{key}"]}}}}']
+    invalid = [nested(1_100, "1,"), nested(5_000, "NaN"), nested(1_100)[:-1], nested(1_100, '"')]
+    invalid += [nested(3_000).replace("}]}", "]}}", 1), f"0{digits}", f"{{{digits}:1}}"]
+    invalid += [f'{{"{key}\\x":1}}', f"{digits}}} {{"]
+    texts = [f'{{"more":{value},"date":"a","visitNumber":2}}' for value in (*valid, *invalid)]
+    texts.append(f'{{"date":{digits},"visitNumber":2.{digits}}}')
+
+    files = spark.createDataFrame(enumerate(texts), "id int, file_text string")
+    flat = keyed(rows(flatten_documents(files).select("id", "reason", "date", "visit_number")))
+    assert [flat[n] for n in range(len(valid))] == [(None, "a", 2)] * len(valid)
+    assert {flat[len(valid) + n][0] for n in range(len(invalid))} == {"not_json"}
+    assert flat[len(texts) - 1] == (None, digits, 2)

@@ -11,7 +11,8 @@ Every reader gives one row per document with ``file_path`` (relative to the stor
     Parquet files that hold the three columns. Use this at scale, where listing one file per
     session would cost more than reading it.
 
-Spark doesn't see empty files, or files whose names start with ``_`` or ``.``.
+In the ``files`` layout every file gets its row, with a null text if it cannot be read. Streams and
+the other layouts don't see empty files, or names that start with ``_`` or ``.``.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from sessionveil.schemas import TABLES
+from sessionveil.sources.listing import list_files
 from sessionveil.sources.tables import file_stream, read_table, spread
 from sessionveil.storage import Location, empty_frame
 
@@ -46,7 +48,17 @@ def read_bronze(spark: SparkSession, location: str, layout: str = "files") -> Da
         if not store.exists():
             raise FileNotFoundError(f"there is no Bronze store at {store}")
         return empty_frame(spark, TABLES["bronze_files"])
-    return _load(spark.read, store, layout)
+    documents = _load(spark.read, store, layout)
+    if layout != "files":
+        return documents
+    # Spark's reader passes over some files in silence, so an own listing says which there are.
+    listed = list_files(store / EVENTS_FOLDER).withColumn(
+        "file_path", F.concat(F.lit(f"{EVENTS_FOLDER}/"), "path")
+    )
+    hidden_text = F.try_validate_utf8(F.col("hidden_content").cast("string"))
+    return listed.join(documents.drop("modified_at"), "file_path", "left").select(
+        "file_path", "modified_at", F.coalesce("file_text", hidden_text).alias("file_text")
+    )
 
 
 def stream_bronze(spark: SparkSession, location: str, layout: str = "files") -> DataFrame:
@@ -63,7 +75,7 @@ def _load(reader: DataFrameReader | DataStreamReader, store: Location, layout: s
         return reader.schema(TABLES["bronze_files"]).parquet(events)
 
     if layout == "files":
-        # A file that cannot be fetched is named in the executor's log, and the scan goes on.
+        # A file that cannot be fetched doesn't stop the scan.
         reader = reader.options(ignoreCorruptFiles="true", ignoreMissingFiles="true")
         files = reader.format("binaryFile").schema(_BINARY_FILE).load(events)
         path, modified_at = F.col("path"), F.col("modificationTime")

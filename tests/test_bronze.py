@@ -9,7 +9,9 @@ import pytest
 
 from sessionveil.plans.ingest import bronze
 from sessionveil.plans.layers import silver
+from sessionveil.sinks.silver import write_silver
 from sessionveil.sources.bronze import read_bronze
+from sessionveil.storage import Location
 from tests import plain_python as plain
 from tests.samples import MONDAY, bronze_file
 from tests.support import Tables, assert_same_rows, file_contents, keyed, rows
@@ -164,6 +166,22 @@ def test_a_store_of_single_files_is_read_at_any_depth(spark, tmp_path):
     ]
 
 
+def test_every_file_of_a_real_store_is_accounted_for(spark, tmp_path):
+    events = tmp_path / "bronze" / "events"
+    contents = {"plain": "{}", "_named": "{}", ".folder/in": "{}", "empty": "", "torn": "{}"}
+    for name, text in contents.items():
+        (events / name).parent.mkdir(parents=True, exist_ok=True)
+        (events / name).write_text(text)
+    # A made-up checksum that doesn't match makes its file unreadable.
+    (events / ".torn.crc").write_bytes(b"crc\0\0\0\2\0\1\2\3\4")
+
+    silver = Location(spark, tmp_path / "silver")
+    run = write_silver(read_bronze(spark, str(events.parent)), silver, "20240401000000")
+    assert (run.skipped_files, run.bronze_rows, run.rows.count()) == (2, 3, 3)
+    skipped = spark.read.parquet(f"{silver}/skipped").select("file_path", "reason")
+    assert keyed(rows(skipped)) == {"events/empty": "not_json", "events/torn": "unreadable"}
+
+
 def test_a_store_of_json_lines_gives_one_document_per_line(spark, tmp_path):
     events = tmp_path / "a store+" / "events"
     events.mkdir(parents=True)

@@ -39,6 +39,28 @@ def document_fields() -> Column:
     return F.flatten(F.transform(F.map_entries(DOCUMENT.value(_OBJECT)), with_children))
 
 
+def leaf_fields(depth: int) -> Column:
+    """A parsed document's innermost fields, as ``key_path`` and variant ``value``.
+
+    Objects that have keys are entered, down to ``depth`` levels. A path joins the keys with dots;
+    a dot or backslash within a key gets a backslash, so no two fields share a path.
+    """
+
+    def leaves(parent: Column, prefix: Column, levels: int) -> Column:
+        def expanded(entry: Column) -> Column:
+            key_path = F.concat(prefix, F.regexp_replace(entry.key, r"[.\\]", r"\\$0"))
+            itself = F.array(_field(key_path, entry.value))
+            if levels == 1:
+                return itself
+            children = entry.value.try_cast(_OBJECT)
+            below = leaves(children, F.concat(key_path, F.lit(".")), levels - 1)
+            return F.when(F.size(children) > 0, below).otherwise(itself)
+
+        return F.flatten(F.transform(F.map_entries(parent), expanded))
+
+    return leaves(DOCUMENT.value(_OBJECT), F.lit(""), depth)
+
+
 def _field(key_path: Column, value: Column) -> Column:
     return F.struct(key_path.alias("key_path"), value.alias("value"))
 

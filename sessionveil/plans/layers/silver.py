@@ -18,7 +18,7 @@ from sessionveil.schemas import SILVER_COLUMNS
 from sessionveil.sinks.evolving_silver import EvolvingSilver
 from sessionveil.sinks.session_table import SessionTable
 from sessionveil.sinks.silver import SNAPSHOTS, write_silver
-from sessionveil.sources.bronze import is_event_file, read_bronze_table
+from sessionveil.sources.bronze import read_bronze_table
 from sessionveil.sources.tables import read_table
 from sessionveil.storage import output_folder
 
@@ -104,19 +104,15 @@ def silver_schema_evolution(
 ) -> DataFrame:
     """Load Bronze month by month into a Silver that widens, and read all runs as one table.
 
-    A run is named after the second of its newest file, and a later call goes on from there.
+    A later call loads every file that no run has taken, whatever its time. A run is named after
+    the second of its newest file, or else the second after the run before it.
     """
     table = EvolvingSilver(output_folder(spark, output_dir, "layers") / "evolving_silver")
     second = F.unix_seconds("modified_at")
-    done = table.run_ids()
-    pending = second > run_second(done[-1]) if done else F.lit(True)
-    months = (
-        read_table(spark, data_dir, "bronze_files")
-        .where(is_event_file() & pending)
-        .groupBy(F.trunc(utc_day("modified_at"), "month"))
-        .agg(F.min(second), F.max(second))
-    )
-    files = read_bronze_table(spark, data_dir)
+    files = table.not_loaded(read_bronze_table(spark, data_dir))
+    month = F.trunc(utc_day("modified_at"), "month")
+    months = files.groupBy(month).agg(F.min(second), F.max(second))
     for _, first, last in sorted(months.collect()):
-        table.append(files.where(within_seconds("modified_at", first, last + 1)), run_id_at(last))
+        begins = max([last, *(run_second(run_id) + 1 for run_id in table.run_ids()[-1:])])
+        table.append(files.where(within_seconds("modified_at", first, last + 1)), run_id_at(begins))
     return table.read()

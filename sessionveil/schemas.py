@@ -61,6 +61,10 @@ TABLES = {
         f" geo {GEO}, device {DEVICE}, summary {SUMMARY}, purchases {PURCHASES}"
     ),
     "bronze_files": "file_path string, modified_at timestamp, file_text string",
+    "bronze_writes": (
+        "write_id bigint, arrived_at timestamp, file_path string, modified_at timestamp,"
+        " file_text string"
+    ),
     "send_log": (
         "message_id bigint, producer string, sent_at timestamp, latency_ms double, ok boolean"
     ),

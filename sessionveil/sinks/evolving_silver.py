@@ -5,54 +5,52 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionveil.operators.fields import document_fields, variant_type
+from sessionveil.operators.fields import leaf_fields, variant_type
 from sessionveil.operators.silver import flatten_documents, is_complete
 from sessionveil.runs import run_folder_name, stored_run_ids
 from sessionveil.schemas import SILVER, SILVER_COLUMNS
 from sessionveil.storage import Location, empty_frame, scratch_folder
 
-# Fields that Silver already has as columns, or leaves out on purpose.
+# Fields that Silver already has as columns, or leaves out on purpose, with all that they hold.
 KNOWN_FIELDS = (
     "fullVisitorId",
     "visitId",
     "visitNumber",
     "visitStartTime",
     "date",
-    "geoNetwork",
     "geoNetwork.country",
     "geoNetwork.continent",
     "geoNetwork.city",
     "geoNetwork.region",
-    "device",
     "device.browser",
     "device.operatingSystem",
     "device.deviceCategory",
-    "summary",
     "summary.num_hits",
     "summary.num_pageviews",
     "summary.num_events",
     "summary.total_time_on_page",
     "purchases",
 )
+# Known too, but new keys inside them are welcome.
+KNOWN_OBJECTS = ("geoNetwork", "device", "summary")
 
-# The column type for each type of scalar. Lists stay out of Silver, and objects are entered.
-_COLUMN_TYPES = {
-    "BOOLEAN": "boolean",
-    "BIGINT": "bigint",
-    "DECIMAL": "double",
-    "DOUBLE": "double",
-    "STRING": "string",
-}
-_OVERFLOW = "other_fields"
-_OVERFLOW_TYPE = "array<struct<key_path: string, value: string>>"
+# Objects are entered to this depth. What lies deeper is kept as JSON text, as lists are.
+MAX_DEPTH = 6
+# So many keys mean that senders put data into key names. The load then fails rather than guess.
+MAX_COLUMNS = 5_000
+
+FRACTION = "decimal(38,18)"
+_FITS_FRACTION = r"^-?\d{1,20}(\.\d{1,18})?$"
 _SCHEMA_FILE = "_columns.json"
+_LOADED_FILES = "_loaded/files"
 
 
 @dataclass(frozen=True)
@@ -63,23 +61,35 @@ class AddedColumn:
 
 
 def wider_type(one: str, other: str) -> str:
+    """A type that holds every value of both without changing it."""
     if one == other:
         return one
-    return "double" if {one, other} == {"bigint", "double"} else "string"
+    return FRACTION if {one, other} == {"bigint", FRACTION} else "string"
 
 
 class EvolvingSilver:
-    """Runs with the ten Silver columns, and one more for each new scalar field.
+    """Runs with the ten Silver columns, and one more for each new field that has a value.
 
     Columns are only ever added or widened, and no run is rewritten: each records its own columns,
-    and ``read`` casts them to the newest. Fields beyond ``max_added`` columns are kept as text in
-    ``other_fields``. A new field may be personal data; name it in ``exclude`` to keep it out.
+    and ``read`` casts them to the newest. Each also records the paths of the files it took, so a
+    file is loaded once however late it comes. A new field may be personal data; name its key path
+    in ``exclude`` to keep it out, with everything below it.
     """
 
-    def __init__(self, location: Location, exclude: Sequence[str] = (), max_added: int = 100):
+    def __init__(self, location: Location, exclude: Sequence[str] = ()):
+        if any(path.count(".") >= MAX_DEPTH for path in exclude):
+            raise ValueError(f"only fields in the top {MAX_DEPTH} levels can be excluded")
         self._location = location
         self._left_out = [*KNOWN_FIELDS, *exclude]
-        self._max_added = max_added
+
+    def not_loaded(self, files: DataFrame) -> DataFrame:
+        """Those of the files that no run has taken yet."""
+        runs = map(run_folder_name, self.run_ids())
+        lists = [f"{self._location}/{run}/{_LOADED_FILES}" for run in runs]
+        if not lists:
+            return files
+        loaded = self._location.spark.read.schema("file_path string").parquet(*lists)
+        return files.join(loaded, "file_path", "left_anti")
 
     def append(self, files: DataFrame, run_id: str) -> bool:
         """Add the files as a run, unless that run exists. True if it is new."""
@@ -87,10 +97,11 @@ class EvolvingSilver:
         def write(folder: Location) -> None:
             with scratch_folder(folder.spark) as staging:
                 flat = flatten_documents(files, extra=[self._new_fields().alias("fields")])
-                usable = flat.where("reason IS NULL").select(*SILVER_COLUMNS, "fields")
-                rows = staging.write(usable).where(is_complete())
+                staged = staging.write(flat)
+                rows = staged.where(F.col("reason").isNull() & is_complete())
                 columns = self._widened(rows)
-                folder.save(rows.select(*SILVER_COLUMNS, *_typed_fields(columns)))
+                folder.save(_with_typed_fields(rows, columns))
+                (folder / _LOADED_FILES).save(staged.select("file_path"))
             (folder / _SCHEMA_FILE).write_text(json.dumps([asdict(each) for each in columns]))
 
         return self._location.publish_once(run_folder_name(run_id), write)
@@ -114,7 +125,7 @@ class EvolvingSilver:
             spark.read.schema(_schema(columns))
             .option("basePath", self._location.uri)
             .parquet(*folders)
-            .withColumns({each.name: _as_current(each, columns) for each in current})
+            .selectExpr(*SILVER_COLUMNS, *_as_current(current, columns), "run_id")
             for columns, folders in self._runs_by_columns().items()
         )
         return reduce(DataFrame.unionByName, parts, table)
@@ -128,31 +139,36 @@ class EvolvingSilver:
         return runs
 
     def _new_fields(self) -> Column:
+        left_out = rf"^({'|'.join(map(re.escape, self._left_out))})(\.|\z)"
+
+        def is_new(field: Column) -> Column:
+            known = field.key_path.isin(*KNOWN_OBJECTS) | field.key_path.rlike(left_out)
+            return ~known & ~F.is_variant_null(field.value)
+
         def described(field: Column) -> Column:
+            kind, text = variant_type(field.value), field.value.try_cast("string")
+            data_type = (
+                F.when(kind.isin("BOOLEAN", "BIGINT", "DOUBLE"), F.lower(kind))
+                .when((kind == "DECIMAL") & text.rlike(_FITS_FRACTION), FRACTION)
+                .otherwise("string")
+            )
             return F.struct(
-                field.key_path.alias("key_path"),
-                field.value.try_cast("string").alias("value"),
-                variant_type(field.value).alias("kind"),
+                field.key_path.alias("key_path"), text.alias("text"), data_type.alias("data_type")
             )
 
-        new = F.filter(document_fields(), lambda field: ~field.key_path.isin(self._left_out))
-        return F.filter(F.transform(new, described), lambda field: field.kind.isin(*_COLUMN_TYPES))
+        return F.transform(F.filter(leaf_fields(MAX_DEPTH), is_new), described)
 
     def _widened(self, rows: DataFrame) -> list[AddedColumn]:
-        """The table's columns, widened and extended by the most frequent fields of ``rows``."""
+        """The table's columns, widened and extended by the fields of ``rows``."""
         columns = {column.key_path: column for column in self.added_columns()}
-        found = (
-            rows.select(F.inline("fields"))
-            .groupBy("key_path")
-            .agg(F.collect_set("kind").alias("kinds"), F.count("*").alias("rows"))
-            .orderBy(F.col("key_path").isin(list(columns)).desc(), F.desc("rows"), "key_path")
-            .take(self._max_added + len(columns))
-        )
-        for key_path, kinds, _ in found:
-            if key_path in columns or len(columns) < self._max_added:
-                data_type = reduce(wider_type, (_COLUMN_TYPES[kind] for kind in kinds))
-                name = _free_name(key_path, [column.name for column in columns.values()])
-                _include(columns, AddedColumn(key_path, name, data_type))
+        found = rows.select(F.inline("fields")).groupBy("key_path").agg(F.collect_set("data_type"))
+        taken = {*SILVER_COLUMNS, "run_id", *(column.name for column in columns.values())}
+        for key_path, data_types in found.orderBy("key_path").take(MAX_COLUMNS + 1):
+            name = columns[key_path].name if key_path in columns else _free_name(key_path, taken)
+            taken.add(name)
+            _include(columns, AddedColumn(key_path, name, reduce(wider_type, data_types)))
+        if len(columns) > MAX_COLUMNS:
+            raise ValueError(f"over {MAX_COLUMNS} new keys; exclude the object that holds them")
         return list(columns.values())
 
 
@@ -161,31 +177,35 @@ def _include(columns: dict[str, AddedColumn], new: AddedColumn) -> None:
     columns[new.key_path] = replace(old, data_type=wider_type(old.data_type, new.data_type))
 
 
-def _free_name(key_path: str, taken: Sequence[str]) -> str:
+def _free_name(key_path: str, taken: Collection[str]) -> str:
     name = re.sub(r"[^a-z0-9]+", "_", key_path.lower()).strip("_")[:64] or "field"
-    while name in (*SILVER_COLUMNS, _OVERFLOW, "run_id", *taken):
-        name += "_"
-    return name
-
+    options = chain([name], (f"{name}_{number}" for number in count(2)))
+    return next(option for option in options if option not in taken)
 
-def _typed_fields(columns: Sequence[AddedColumn]) -> list[Column]:
-    def typed(column: AddedColumn) -> Column:
-        matches = F.filter("fields", lambda field: field.key_path == column.key_path)
-        return F.try_element_at(matches, F.lit(-1)).value.cast(column.data_type).alias(column.name)
 
-    promoted = [column.key_path for column in columns]
-    others = F.transform(
-        F.filter("fields", lambda field: ~field.key_path.isin(promoted)),
-        lambda field: field.dropFields("kind"),
+def _with_typed_fields(rows: DataFrame, columns: Sequence[AddedColumn]) -> DataFrame:
+    """Paths are looked up by their hex digits, which need no quoting whatever a key holds."""
+    texts = F.map_from_arrays(F.transform("fields.key_path", F.hex), "fields.text")
+    keys = (each.key_path.encode().hex().upper() for each in columns)
+    typed = (
+        f"CAST(texts['{key}'] AS {each.data_type}) AS `{each.name}`"
+        for key, each in zip(keys, columns)
     )
-    return [*map(typed, columns), others.alias(_OVERFLOW)]
+    return rows.withColumn("texts", texts).selectExpr(*SILVER_COLUMNS, *typed)
+
+
+def _as_current(current: Sequence[AddedColumn], stored: Sequence[AddedColumn]) -> list[str]:
+    stored_types = {column.name: column.data_type for column in stored}
 
+    def cast(column: AddedColumn) -> str:
+        stored_type = stored_types.get(column.name)
+        value = f"CAST({f'`{column.name}`' if stored_type else 'NULL'} AS {column.data_type})"
+        is_padded = (stored_type, column.data_type) == (FRACTION, "string")
+        return rf"regexp_replace({value}, r'\.?0+$', '')" if is_padded else value
 
-def _as_current(column: AddedColumn, stored: Sequence[AddedColumn]) -> Column:
-    present = any(each.name == column.name for each in stored)
-    return (F.col(column.name) if present else F.lit(None)).cast(column.data_type)
+    return [f"{cast(column)} AS `{column.name}`" for column in current]
 
 
 def _schema(columns: Sequence[AddedColumn]) -> str:
     added = "".join(f"`{column.name}` {column.data_type}, " for column in columns)
-    return f"{SILVER}, {added}{_OVERFLOW} {_OVERFLOW_TYPE}, run_id string"
+    return f"{SILVER}, {added}run_id string"

@@ -310,6 +310,10 @@ def awkward_tables(seed=1):
         "release_requests": requests,
         "geo_countries": COUNTRIES,
         "bronze_files": [*files, bronze_file("trigger/checkpoint.json", cutoff)],
+        "bronze_writes": [
+            file | {"write_id": number, "arrived_at": file["modified_at"]}
+            for number, file in enumerate(files)
+        ],
         "export_lines": export(
             plain=[*lines, "", lines[0]],
             odd=[" \t\r", *ODD_OBJECTS],

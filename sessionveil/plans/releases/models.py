@@ -55,7 +55,7 @@ def dp_session_clusters(
     points = events.where(all_present(*(field for field, _ in scales.values()))).select(
         *((clip(field, 0, full) / full).alias(axis) for axis, (field, full) in scales.items())
     )
-    # Counts lie exactly on this grid; only time is rounded.
+    # The grid for the starting centres. Counts lie exactly on it.
     resolution = {"pageviews": FULL_PAGEVIEWS, "events": FULL_EVENTS, "time_on_page": 24}
     centres = dp_kmeans(points, resolution, clusters, epsilon)
     return centres.withColumnRenamed("dp_count", "dp_sessions")

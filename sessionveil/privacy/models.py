@@ -2,7 +2,7 @@
 
 Spark reduces the rows to a noisy histogram over a public grid. The model is then fitted to that
 histogram, whose size is fixed by the grid, so any number of iterations costs neither budget nor
-another pass over the data.
+another pass over the data. Cluster centres are then refined on the exact points.
 """
 
 from __future__ import annotations
@@ -18,7 +18,13 @@ from sessionveil.privacy.aggregation import dp_count
 from sessionveil.privacy.budget import Budget
 from sessionveil.privacy.histograms import dense_counts, with_whole_noise
 from sessionveil.privacy.noise import Noise
-from sessionveil.sources.tables import small_table
+from sessionveil.sources.tables import public_grid, small_table
+
+# A noisy mean replaces a centre once its cluster's size is this many times the noise's scale.
+_MEAN_FROM_NOISE_SCALES = 100
+# A centre with fewer points than the first is moved beside one with more than the second.
+_IDLE_BELOW = 40
+_SPLIT_ABOVE = 20_000
 
 
 def _cells_as_arrays(cells: DataFrame) -> np.ndarray:
@@ -59,47 +65,102 @@ def weighted_kmeans(
     return min(starts, key=lambda centres: weights @ distances(centres).min(axis=1))
 
 
+def _nearest(axes: Sequence[str], centres: np.ndarray) -> Column:
+    """The number, from 1, of the centre that is nearest to a row; of equals, the first."""
+
+    def ranked(number: int, centre: Sequence[float]) -> Column:
+        squares = " + ".join(f"pow(`{axis}` - {at!r}D, 2)" for axis, at in zip(axes, centre))
+        return F.expr(f"struct({squares} AS distance, {number} AS cluster_no)")
+
+    nearest = F.least(*(ranked(*each) for each in enumerate(centres.tolist(), start=1)))
+    return nearest["cluster_no"].alias("cluster_no")
+
+
+def _lloyd_step(
+    points: DataFrame, centres: np.ndarray, epsilon: float, noise: Noise
+) -> tuple[np.ndarray, np.ndarray]:
+    """The noisy mean of the points nearest to each centre, and their noisy number.
+
+    Sums are taken around the middle of the cube. A mean that would be mostly noise isn't taken.
+    """
+    axes = points.columns
+    sums = {"size": F.count("*"), **{f"sum_{axis}": F.sum(F.col(axis) - 0.5) for axis in axes}}
+    exact = points.groupBy(_nearest(axes, centres)).agg(*(sums[name].alias(name) for name in sums))
+    every = public_grid(points.sparkSession, cluster_no=range(1, len(centres) + 1))
+    sensitivity = 1 + len(axes) / 2
+
+    def noisy(name: str) -> Column:
+        value = F.coalesce(name, F.lit(0))
+        drawn = noise.laplace(name, ["cluster_no"], value, sensitivity, epsilon, len(sums))
+        return drawn.alias(name)
+
+    drawn = every.join(exact, "cluster_no", "left").select("cluster_no", *map(noisy, sums))
+    cells = _cells_as_arrays(drawn)
+    sizes = cells[:, 1:2]
+    means = np.clip(cells[:, 2:] / np.maximum(sizes, 1) + 0.5, 0, 1)
+    return np.where(sizes > _MEAN_FROM_NOISE_SCALES * sensitivity / epsilon, means, centres), sizes
+
+
+def _with_idle_moved(centres: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Move each centre with next to no points beside a large one, which the next step splits.
+
+    That separates huge clusters that lie in one cell of the grid.
+    """
+    centres, sizes = centres.copy(), sizes.ravel().copy()
+    for idle in np.flatnonzero((sizes < _IDLE_BELOW) & (sizes.max() > _SPLIT_ABOVE)):
+        largest = sizes.argmax()
+        centres[idle] = centres[largest] + np.where(centres[largest] < 0.5, 1e-6, -1e-6)
+        sizes[largest] /= 2
+    return centres
+
+
 def dp_kmeans(
     points: DataFrame,
     resolution: Mapping[str, int],
     k: int,
     epsilon: float,
     noise: Noise | None = None,
+    steps: int = 3,
 ) -> DataFrame:
     """``k`` private centres of points in the unit cube, with the ``dp_count`` nearest to each.
 
-    ``resolution`` names the coordinates, and the number of grid steps along each. ``cluster_no``
-    runs from 1 in ascending order of the coordinates. A fifth of epsilon goes to the sizes.
+    ``resolution`` names the coordinates, and the number of grid steps along each. The grid only
+    gives the starting centres, for 60% of epsilon. Then ``steps`` of Lloyd's method on the exact
+    points share 25%, and the rest goes to the sizes. ``cluster_no`` runs from 1 in ascending order
+    of the coordinates.
     """
     if k < 2:
         raise ValueError("clustering needs at least two centres")
     noise = noise or Noise()
     axes = list(resolution)
+    points = points.select(*axes)
     snapped = points.select(
-        *(F.rint(F.col(axis) * steps).cast("int").alias(axis) for axis, steps in resolution.items())
+        *(F.rint(F.col(axis) * cells).cast("int").alias(axis) for axis, cells in resolution.items())
     )
-    counts = dense_counts(snapped, {axis: range(steps + 1) for axis, steps in resolution.items()})
-    noisy = with_whole_noise(counts, axes, 0.8 * epsilon, noise.child("grid"))
+    counts = dense_counts(snapped, {axis: range(cells + 1) for axis, cells in resolution.items()})
+    noisy = with_whole_noise(counts, axes, 0.6 * epsilon, noise.child("grid"))
     # A count of 1 in a sparse grid is more often noise than data.
     cells = _cells_as_arrays(noisy.where("dp_count > 1").select(*axes, "dp_count"))
     grid_points = cells[:, :-1] / list(resolution.values())
-    centres = sorted(weighted_kmeans(grid_points, cells[:, -1], k, noise.seed("starts")).tolist())
+    centres = weighted_kmeans(grid_points, cells[:, -1], k, noise.seed("starts"))
 
-    def ranked(number: int, centre: Sequence[float]) -> Column:
-        squares = " + ".join(f"pow(`{axis}` - {at!r}D, 2)" for axis, at in zip(axes, centre))
-        return F.expr(f"struct({squares} AS distance, {number} AS cluster_no)")
+    for step in range(1, steps + 1):
+        draws = noise.child(f"step {step}")
+        centres, sizes = _lloyd_step(points, centres, 0.25 * epsilon / steps, draws)
+        if step < steps:
+            centres = _with_idle_moved(centres, sizes)
+    centres = np.array(sorted(centres.tolist()))
 
-    nearest = F.least(*(ranked(number, centre) for number, centre in enumerate(centres, start=1)))
     listed = small_table(
         points.sparkSession,
         "cluster_no int, " + ", ".join(f"`{axis}` double" for axis in axes),
         cluster_no=range(1, k + 1),
-        **dict(zip(axes, zip(*centres))),
+        **dict(zip(axes, centres.T)),
     )
     return dp_count(
-        points.select(nearest["cluster_no"].alias("cluster_no")),
+        points.select(_nearest(axes, centres)),
         ["cluster_no"],
-        budget=Budget(0.2 * epsilon),
+        budget=Budget(0.15 * epsilon),
         public_groups=listed,
         noise=noise.child("sizes"),
     )

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from sessionveil.plans.releases import models
 from sessionveil.plans.reports import delivery, quality, visitors
@@ -150,6 +151,22 @@ def test_planted_clusters_are_recovered(spark):
     assert [x for _, x, _ in clusters] == pytest.approx([0.03, 0.43, 0.83], abs=0.01)
 
 
+@pytest.mark.parametrize(
+    "places",
+    [
+        [(0.0, 0.0, 0.02), (0.5, 0.0, 0.02), (0.0, 0.5, 0.02), (1.0, 1.0, 0.02)],
+        [(0.0, 0.0, 0.022), (0.0, 0.0, 0.061), (0.0, 0.5, 0.02), (1.0, 1.0, 0.02)],
+    ],
+)
+def test_tight_clusters_off_the_grid_are_found_exactly(spark, places):
+    axes = {"x": 20, "y": 10, "z": 24}
+    columns = (F.lit(list(at))[F.col("id") % 4].alias(axis) for axis, at in zip(axes, zip(*places)))
+    clusters = rows(dp_kmeans(spark.range(400_000).select(*columns), axes, 4, 5.0))
+    centres = np.array([row[1:4] for row in clusters])
+    assert 100_000 * squared_distances(np.array(places), centres).min(axis=1).sum() < 1
+    assert [row[4] for row in clusters] == pytest.approx([100_000] * 4, abs=100)
+
+
 def area_under_curve(scores, labels):
     scores, labels = np.array(scores), np.array(labels)
     others = np.sort(scores[~labels])

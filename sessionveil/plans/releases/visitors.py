@@ -16,7 +16,7 @@ from sessionveil.operators.silver import silver_from_events
 from sessionveil.privacy import DEFAULT_BUDGET, PURE_BUDGET, Budget, Noise, Unit, dp_count, dp_mean
 from sessionveil.privacy.analyses import TIME_BOUNDS
 from sessionveil.privacy.bounding import pick_one_value
-from sessionveil.privacy.histograms import dp_percentiles, dp_unit_weighted_histogram
+from sessionveil.privacy.histograms import dp_count_percentiles, dp_unit_weighted_histogram
 from sessionveil.sources.tables import public_grid, read_table, small_table
 
 
@@ -78,13 +78,11 @@ def dp_pageview_histogram(
     return histogram.withColumnRenamed("dp_weight", "dp_visitors")
 
 
-def dp_contribution_limits(
-    spark: SparkSession, data_dir: str, epsilon: float = 1.0, largest: int = 100
-) -> DataFrame:
+def dp_contribution_limits(spark: SparkSession, data_dir: str, epsilon: float = 1.0) -> DataFrame:
     """The limits on days, and on sessions per day, that leave most visitors untouched.
 
     Limits that are read off exact histograms leak through every release that uses them; these are
-    private themselves. ``dp_limit`` covers that ``percentile`` of visitors, up to ``largest``.
+    private themselves. ``dp_limit`` covers that ``percentile`` of visitors, however large it is.
     """
     day, measures = ["visitor_id", "visit_date"], ("max_groups", "max_rows")
     amounts = (
@@ -98,10 +96,8 @@ def dp_contribution_limits(
     )
     # A visitor is one row in the histogram of each measure, so the two share epsilon.
     each = epsilon / len(measures)
-    limits = dp_percentiles(
-        amounts, "parameter", measures, "amount", (1, largest), (80, 90, 95), each, bins=largest - 1
-    )
-    return limits.select("parameter", "percentile", F.col("dp_value").cast("int").alias("dp_limit"))
+    limits = dp_count_percentiles(amounts, "parameter", measures, "amount", (80, 90, 95), each)
+    return limits.withColumnRenamed("dp_value", "dp_limit")
 
 
 def dp_purchase_funnel(

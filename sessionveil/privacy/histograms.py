@@ -16,6 +16,9 @@ from sessionveil.sources.tables import public_grid, with_each
 
 Domains = Mapping[str, Sequence]
 
+_SINGLE_VALUES = 32
+_BIN_GROWTH = 1.1
+
 
 def dense_counts(rows: DataFrame, domains: Domains) -> DataFrame:
     """The exact ``count`` of rows in every cell of the domain, empty cells included."""
@@ -104,6 +107,38 @@ def dp_percentiles(
     )
 
 
+def dp_count_percentiles(
+    rows: DataFrame,
+    key: str,
+    groups: Sequence,
+    value: str,
+    percentiles: Sequence[int],
+    epsilon: float,
+    noise: Noise | None = None,
+) -> DataFrame:
+    """``dp_value`` for each public group and ``percentile`` of positive whole numbers of any size.
+
+    Bins hold single values up to 32, and then grow by a tenth; a result is its bin's upper edge.
+    Nearly all of the wide bins are empty, so those that noise alone could explain count as empty.
+    """
+    wide = math.ceil(math.log(2**63 / _SINGLE_VALUES, _BIN_GROWTH))
+    steps = F.ceil(F.log(_BIN_GROWTH, F.col(value) / _SINGLE_VALUES))
+    number = F.when(F.col(value) <= _SINGLE_VALUES, F.col(value)).otherwise(_SINGLE_VALUES + steps)
+    domains = {key: groups, "_bin": range(1, _SINGLE_VALUES + wide + 1)}
+    counts = dense_counts(rows.select(key, number.alias("_bin")), domains)
+
+    is_wide = F.col("_bin") > _SINGLE_VALUES
+    noisy = F.col("count") + (noise or Noise()).geometric("cells", list(domains), 1 / epsilon)
+    is_noise = is_wide & (noisy < math.log(1_000 * wide) / epsilon)
+    histogram = counts.withColumn("dp_count", F.when(is_noise, 0).otherwise(noisy))
+    grown = _SINGLE_VALUES * F.pow(F.lit(_BIN_GROWTH), F.col("_bin") - _SINGLE_VALUES)
+    edge = F.when(is_wide, F.floor(grown)).otherwise(F.col("_bin"))
+    reached = F.coalesce(_first_reaching("_edge", F.col("percentile") / 100), F.lit(1))
+    cumulative = _with_cumulative(histogram.withColumn("_edge", edge), key, "_bin")
+    asked = with_each(cumulative, percentile=percentiles)
+    return asked.groupBy(key, "percentile").agg(reached.alias("dp_value"))
+
+
 def dp_mean_with_found_bound(
     rows: DataFrame,
     key: str,

@@ -15,6 +15,7 @@ import secrets
 from collections.abc import Sequence
 from statistics import NormalDist
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,8 +41,8 @@ _FIRST, _SECOND = _uniform_sql(1), _uniform_sql(31)
 class Noise:
     """A source of independent draws, one for each label and group.
 
-    Use a new source for every release: equal noise on changed data cancels by subtraction. The
-    secret shows in query plans and event logs, which are therefore as sensitive as the input.
+    Use a new source for every release: equal noise on changed data cancels by subtraction. No query
+    plan or event log shows the secret, provided that a column with noise is given a name.
     Passing a known ``secret`` makes results repeatable, and not private.
     """
 
@@ -89,9 +90,18 @@ class Noise:
     def _draw(self, label: str, keys: Sequence[str], formula: str) -> Column:
         fields = ", ".join("`" + key.replace("`", "``") + "`" for key in keys)
         key = f"to_json(struct({fields}), {_WHOLE_TIMESTAMPS})"
-        digest = f"sha2(concat('{self.child(label)._secret}', {key}), 256)"
+        digest = f"sha2(concat(secret, binary({key})), 256)"
         # The one-element array gives the digest a name, so that it is computed once.
-        return F.expr(f"transform(array({digest}), digest -> {formula})[0]")
+        draw = F.expr(f"secret -> transform(array({digest}), digest -> {formula})[0]")
+        return F.call_function("transform", _unprinted(self.child(label)._secret), draw)[0]
+
+
+def _unprinted(secret: str) -> Column:
+    """The secret as bytes within a constant array, which plans print by address only."""
+    gateway = SparkContext._gateway
+    holder = gateway.new_array(gateway.jvm.byte, 1, 0)
+    holder[0] = secret.encode()
+    return Column(gateway.jvm.functions.lit(holder))
 
 
 def normal_tail(z: float) -> float:

@@ -3,65 +3,76 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionveil.functions.values import all_present
-from sessionveil.privacy.bounding import Unit, limit_groups
 from sessionveil.privacy.budget import DEFAULT_BUDGET, Budget
 from sessionveil.privacy.noise import Noise, gaussian_sigma, normal_tail_inverse
 from sessionveil.storage import checkpoint
 
 
-def release_threshold(sigma: float, delta: float, max_items: int) -> float:
-    """The noisy weight that any of one unit's own items exceeds with probability below delta."""
+def release_threshold(sigma: float, delta: float, max_items: int = 2**63) -> float:
+    """The noisy weight that any of one unit's own items exceeds with probability below delta.
+
+    The risk is greatest for the smallest or the largest set. The default is more than any count.
+    """
     return max(
         1 / math.sqrt(items) + sigma * normal_tail_inverse(delta / items)
-        for items in range(1, max_items + 1)
+        for items in (1, max_items)
     )
 
 
+def release_probability(weight: Column, budget: Budget) -> Column:
+    """The chance that ``weight`` plus truncated Laplace noise passes the noise's upper end.
+
+    Up to one half it is p(w) = delta (e^(eps w) - 1) / (e^eps - 1), and it is symmetric beyond.
+    Adding a weight a <= 1 gives p(w + a) <= e^(eps a) p(w) + p(a), and p(a) <= delta a because p
+    is convex there; the same holds for 1 - p. So a weight of 1 costs (eps, delta) in total, among
+    however many items it is shared.
+    """
+    if not budget.delta:
+        raise ValueError("choosing items privately needs delta > 0")
+    epsilon = min(budget.epsilon, 100.0)
+    base = budget.delta / math.expm1(epsilon)
+    middle = math.log1p(0.5 / base) / epsilon
+    tail = base * F.expm1(epsilon * F.greatest(middle - F.abs(weight - middle), F.lit(0.0)))
+    return F.when(weight <= middle, tail).otherwise(1 - tail)
+
+
 def dp_set_union(
     rows: DataFrame,
     unit: str,
     item: str,
     budget: Budget = DEFAULT_BUDGET,
     *,
-    shares: Sequence[float] = (0.1, 0.9),
-    max_items: int = 100,
+    first_share: float = 0.3,
     noise: Noise | None = None,
 ) -> DataFrame:
-    """The items whose noisy weight passes a threshold, found in one pass per budget share.
-
-    A unit with t items gives each the weight 1 / sqrt(t) (Gopi et al., ICML 2020). A cheap first
-    pass finds the popular items, so that units then spend their weight on the rest (Swanberg,
-    Desfontaines and Haney, PoPETs 2023). ``max_items`` is the contribution bound: a larger set
-    votes with a uniform sample, which on average gives each item more than 1 / t.
+    """The items that enough units hold, found in two passes. A unit's set may be of any size.
 
-    Half of delta pays for the Gaussian noise, and half for the items of a single unit.
+    In the first, a unit with t items gives each the weight 1 / sqrt(t), and Gaussian noise decides
+    (Gopi et al., ICML 2020). That finds the popular items, and those held only in large sets.
+    Units then spend a weight of 1 / t on the rest (Swanberg, Desfontaines and Haney, PoPETs 2023),
+    which ``release_probability`` turns into the rare items.
     """
-    if not math.isclose(sum(shares), 1):
-        raise ValueError("the shares must add up to 1")
     noise = noise or Noise()
-    half_delta = budget.delta / 2
-    sigma = gaussian_sigma(Budget(budget.epsilon + math.log1p(-half_delta), half_delta))
     held = checkpoint(rows.where(all_present(unit, item)).select(unit, item).distinct())
 
-    released = None
-    for number, share in enumerate(shares):
-        draws = noise.child(f"pass {number}")
-        pass_sigma = sigma / math.sqrt(share)
-        threshold = release_threshold(pass_sigma, half_delta * share, max_items)
-        open_items = held if released is None else held.join(released, item, "left_anti")
-        found = (
-            limit_groups(open_items, Unit(unit, max_items), [item], draws.seed("sample"))
-            .withColumn("_weight", 1 / F.sqrt(F.count("*").over(Window.partitionBy(unit))))
-            .groupBy(item)
-            .agg(F.sum("_weight").alias("_weight"))
-            .where(F.col("_weight") + draws.gaussian("weight", [item]) * pass_sigma > threshold)
-            .select(item)
-        )
-        released = checkpoint(found) if released is None else released.union(found)
-    return released
+    def weighed(open_items: DataFrame, power: float) -> DataFrame:
+        sizes = open_items.groupBy(unit).agg(F.count("*").alias("_items"))
+        weight = F.sum(F.pow("_items", -power)).alias("_weight")
+        return open_items.join(sizes, unit).groupBy(item).agg(weight)
+
+    # Half of the first pass's delta pays for its noise, and half for the items of a single unit.
+    first = budget.part(first_share)
+    half_delta = first.delta / 2
+    sigma = gaussian_sigma(Budget(first.epsilon + math.log1p(-half_delta), half_delta))
+    noisy = F.col("_weight") + noise.gaussian("popular", [item]) * sigma
+    popular = weighed(held, 0.5).where(noisy > release_threshold(sigma, half_delta))
+    popular = checkpoint(popular.select(item))
+
+    chance = release_probability(F.col("_weight"), budget.part(1 - first_share))
+    rest = weighed(held.join(popular, item, "left_anti"), 1.0)
+    return popular.union(rest.where(noise.uniform("rare", [item]) <= chance).select(item))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from decimal import Decimal
 from statistics import correlation, fmean, pstdev
@@ -31,7 +32,7 @@ from sessionveil.privacy.continual import CounterTree
 from sessionveil.privacy.histograms import dp_synthetic_rows, dp_unit_weighted_histogram
 from sessionveil.privacy.noise import gaussian_sigma, normal_tail
 from sessionveil.privacy.selection import GroupSelection
-from sessionveil.privacy.set_union import dp_set_union, release_threshold
+from sessionveil.privacy.set_union import dp_set_union, release_probability, release_threshold
 from tests.support import keyed, rows
 
 # A made-up secret, for repeatable draws.
@@ -133,6 +134,15 @@ def test_whole_and_gaussian_noise_have_their_distributions(spark):
     assert fmean(z > 2 for z in normal) == pytest.approx(normal_tail(2), rel=0.08)
 
 
+def test_no_plan_shows_a_secret(spark, capsys):
+    released = dp_count(groups_of(spark, 20, groups=3), ["key"], noise=NOISE)
+    assert len(released.collect()) == 3
+    released.explain("extended")
+    released.explain("codegen")
+    shown = capsys.readouterr().out + released._jdf.queryExecution().executedPlan().treeString()
+    assert "sha2(" in shown and not re.search("[0-9a-f]{32}", shown)
+
+
 @pytest.mark.parametrize(
     "epsilon, delta, groups",
     [(5, 1e-6, 1), (2.5, 1e-6, 3), (0.05, 1e-6, 1), (1, 0.3, 1), (40, 1e-9, 1)],
@@ -245,6 +255,28 @@ def test_no_set_size_lifts_a_lone_unit_over_the_threshold():
     assert max(risks) == pytest.approx(1e-7)
 
 
+def test_any_added_weight_costs_only_its_share_of_the_budget(spark):
+    weights = spark.range(9_000).select(release_probability(F.col("id") / 1_000, DEFAULT_BUDGET))
+    chance = np.array([value for (value,) in rows(weights)])
+    assert chance[0] == 0 and chance[1_000] == pytest.approx(1e-6) and chance[7_500] == 1
+    for added in (1, 30, 500, 1_000):
+        growth, delta = math.exp(5 * added / 1_000), 1e-6 * added / 1_000 + 1e-12
+        assert (chance[added:] <= growth * chance[:-added] + delta).all()
+        assert (1 - chance[:-added] <= growth * (1 - chance[added:]) + delta).all()
+
+
+def test_set_union_takes_sets_of_any_size(spark):
+    # Forty crawlers together can't lift an item, whereas twelve visitors with one item each do.
+    shared = spark.range(10_000 * 40).selectExpr("id DIV 10000 AS visitor", "id % 10000 AS item")
+    rare = spark.range(12).selectExpr("-1 - id AS visitor", "-1 AS item")
+    found = dp_set_union(shared.union(rare), "visitor", "item", noise=NOISE)
+    assert column(found, "item") == [-1]
+
+    threshold = release_threshold(3.0, 1e-7)
+    risks = [2.0**n * normal_tail((threshold - 2 ** (-n / 2)) / 3.0) for n in range(64)]
+    assert max(risks) == pytest.approx(1e-7)
+
+
 def test_set_union_finds_items_held_only_in_large_sets(spark):
     shared = spark.range(300 * 900).selectExpr("id DIV 300 AS visitor", "id % 300 AS item")
     crawler = spark.range(1_000, 51_000).selectExpr("-1 AS visitor", "id AS item")

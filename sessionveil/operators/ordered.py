@@ -20,8 +20,10 @@ from pyspark.sql.window import WindowSpec
 from sessionveil.storage import checkpoint
 
 SLICE_ROWS = 25_000
-# Slices grow with the data beyond this number, which bounds both tables that are broadcast.
+# Slices grow with the data once there are this many, or on a large cluster four for each core. The
+# limits bound both tables that are broadcast.
 MAX_SLICES = 2_048
+MAX_CLUSTER_SLICES = 65_536
 SAMPLES_PER_SLICE = 32
 
 
@@ -55,7 +57,8 @@ class OrderedGroups:
         as ``total`` if it is known.
         """
         total = rows.count() if total is None else total
-        wanted = min(MAX_SLICES, total // slice_rows)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        wanted = min(max(MAX_SLICES, 4 * cores), MAX_CLUSTER_SLICES, total // slice_rows)
         if wanted < 2:
             return cls(keys, order)
 

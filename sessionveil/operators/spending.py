@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import reduce
+from functools import partial, reduce
+from itertools import cycle
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,9 +105,11 @@ def decide_requests(
 def _find_grants(queued: DataFrame, allowance: Allowance, lookahead: int) -> DataFrame:
     """The ``granted_turn`` of every release that is granted.
 
-    Each decision depends on the ones before it, but no task may walk through a whole account. A
-    pass therefore decides only the next ``lookahead`` requests of each account, and then discards
-    in bulk what can no longer be granted. Since a budget only shrinks, that is soon everything.
+    Each decision depends on the ones before it, but no task may walk through a whole account. So
+    two kinds of pass take turns. One decides the next ``lookahead`` requests of each account one
+    by one, which finishes most accounts. The other grants in bulk up to each account's next
+    refusal. After each, what can no longer be granted is discarded. Only refusals that come
+    between grants cost further passes, and since a budget only shrinks they are few.
     """
     affordable = allowance.covers("spent_epsilon + epsilon", "spent_delta + delta")
     waiting = (
@@ -122,18 +125,14 @@ def _find_grants(queued: DataFrame, allowance: Allowance, lookahead: int) -> Dat
         .where(affordable)
     )
     passes, all_grants = [], 0
-    while True:
-        accounts = checkpoint(_decide_next(waiting, allowance, lookahead))
-        has_more = F.col("decided") == lookahead
-        busy, grants = accounts.agg(F.count_if(has_more), sum_or_zero(F.size("granted"))).first()
-        granted = accounts.select("account", F.inline("granted")).select(
-            "account", "release.*", F.col("turn").alias("granted_turn")
-        )
+    for decide in cycle((partial(_decide_next, lookahead=lookahead), _grant_until_refusal)):
+        granted, accounts = decide(waiting, allowance)
+        busy, grants = accounts.agg(F.count_if("has_more"), sum_or_zero("grants")).first()
         passes.append(granted)
         all_grants += grants
         if not busy:
             return _broadcast_if_few(reduce(DataFrame.union, passes), all_grants)
-        balances = accounts.where(has_more).drop("granted", "decided")
+        balances = accounts.where("has_more").drop("has_more", "grants")
         waiting = checkpoint(
             waiting.drop("spent_epsilon", "spent_delta")
             .join(_broadcast_if_few(balances, busy), "account")
@@ -148,8 +147,37 @@ def _broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
-def _decide_next(waiting: DataFrame, allowance: Allowance, lookahead: int) -> DataFrame:
-    """Fold over the front of each account's queue, giving its new balance and its grants."""
+def _grant_until_refusal(waiting: DataFrame, allowance: Allowance) -> tuple[DataFrame, DataFrame]:
+    """The grants before each account's next refusal, and its balance then.
+
+    Until that refusal, the first request for a release is granted and the others are replays.
+    """
+    firsts = checkpoint(
+        waiting.groupBy(*RELEASE, "spent_epsilon", "spent_delta")
+        .agg(F.min(F.struct("turn", "epsilon", "delta")).alias("first"))
+        .select(*RELEASE, "spent_epsilon", "spent_delta", "first.*")
+    )
+    summed = OrderedGroups.fit(firsts, ["account"], ["turn"]).running_sum(
+        firsts, more_epsilon="epsilon", more_delta="delta"
+    )
+    fits = allowance.covers("spent_epsilon + more_epsilon", "spent_delta + more_delta")
+    judged = checkpoint(summed.withColumn("fits", F.expr(fits)))
+    epsilon, delta = (F.expr(f"spent_{it} + IF(fits, more_{it}, 0)") for it in ("epsilon", "delta"))
+    accounts = judged.groupBy("account").agg(
+        F.max(epsilon).cast(EPSILON_SUM).alias("spent_epsilon"),
+        F.max(delta).cast(DELTA_SUM).alias("spent_delta"),
+        F.expr("min(IF(fits, NULL, turn)) AS last_turn"),
+        F.expr("NOT bool_and(fits) AS has_more"),
+        F.expr("count_if(fits) AS grants"),
+    )
+    granted = judged.where("fits").select(*RELEASE, F.col("turn").alias("granted_turn"))
+    return granted, checkpoint(accounts)
+
+
+def _decide_next(
+    waiting: DataFrame, allowance: Allowance, lookahead: int
+) -> tuple[DataFrame, DataFrame]:
+    """Fold over the front of each account's queue, giving its grants and its new balance."""
     request = F.struct("turn", F.struct("run_id", "analysis").alias("release"), "epsilon", "delta")
     fits = allowance.covers("book.epsilon + next.epsilon", "book.delta + next.delta")
     fold = f"""aggregate(
@@ -161,7 +189,7 @@ def _decide_next(waiting: DataFrame, allowance: Allowance, lookahead: int) -> Da
                    CAST(book.delta + next.delta AS {DELTA_SUM}) AS delta,
                    concat(book.granted, array(next)) AS granted),
             book))"""
-    return (
+    accounts = checkpoint(
         first_per_group(waiting, ["account"], [f"turn.{part}" for part in _TURN], lookahead)
         .groupBy("account", "spent_epsilon", "spent_delta")
         .agg(F.sort_array(F.collect_list(request)).alias("queue"))
@@ -171,7 +199,12 @@ def _decide_next(waiting: DataFrame, allowance: Allowance, lookahead: int) -> Da
             "book.epsilon AS spent_epsilon",
             "book.delta AS spent_delta",
             "book.granted",
-            "size(queue) AS decided",
+            "size(book.granted) AS grants",
+            f"size(queue) = {lookahead} AS has_more",
             "element_at(queue, -1).turn AS last_turn",
         )
     )
+    granted = accounts.select("account", F.inline("granted")).select(
+        "account", "release.*", F.col("turn").alias("granted_turn")
+    )
+    return granted, accounts.drop("granted")

@@ -5,6 +5,7 @@ from bisect import bisect_right
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import accumulate, combinations
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -164,6 +165,26 @@ def test_more_passes_give_the_same_decisions(
     assert keyed(rows(decide_requests(requests, allowance, lookahead))) == expected
 
 
+@pytest.mark.parametrize("replays, epsilon", [(1, "0.001"), (1_000, "0.001"), (1, "0.003")])
+def test_passes_do_not_grow_with_the_requests(spark, monkeypatch, replays, epsilon):
+    requests = spark.range(100_000).selectExpr(
+        "id AS request_id",
+        "timestamp_seconds(id) AS requested_at",
+        "'one' AS account",
+        f"string(id DIV {replays}) AS run_id",
+        "'counts' AS analysis",
+        f"CAST({epsilon} AS decimal(9,3)) AS epsilon",
+        "CAST(0 AS decimal(13,12)) AS delta",
+    )
+    kinds = ("_decide_next", "_grant_until_refusal")
+    passes = {name: Mock(wraps=getattr(spending, name)) for name in kinds}
+    for name, counted in passes.items():
+        monkeypatch.setattr(spending, name, counted)
+    expected = decide_one_by_one(requests.toArrow().to_pylist(), Allowance())
+    assert keyed(rows(decide_requests(requests))) == expected
+    assert sum(counted.call_count for counted in passes.values()) <= 3
+
+
 def test_the_ledger_is_the_same_however_requests_are_loaded(spark, awkward, tables, output):
     requests = awkward.records("release_requests")
     expected = rows(privacy_budget_ledger(spark, awkward.path))

@@ -3,7 +3,8 @@
 A period is released when a message of a later period arrives, so the time of each release is taken
 to be public. Every release is a folder ``through=<last period>/`` in Gold that appears all at once
 together with its budget record. Gold itself thus says how far publication has come, and no restart
-or replay can publish a second draw. The exact counts stay under ``state``.
+or replay can publish a second draw. The exact counts stay under ``state``. Message ids and counters
+leave the stream's state a day after their period was released.
 """
 
 from __future__ import annotations
@@ -29,6 +30,20 @@ from sessionveil.storage import Location, empty_frame, output_folder
 from sessionveil.streaming.runner import LiveTable
 
 _THROUGH = "through="
+# At least as long as any period, so that nothing is forgotten before it is released.
+_REMEMBERED_FOR = "1 day"
+
+
+def _counts_per_period(events: DataFrame, period: str) -> DataFrame:
+    """Distinct messages per continent and UTC period, named by the moment it ``begins``."""
+    return (
+        events.select("message_id", "enqueued_at", "geo.continent")
+        .withWatermark("enqueued_at", _REMEMBERED_FOR)
+        .dropDuplicates(["message_id", "enqueued_at"])
+        .groupBy(F.window("enqueued_at", period), "continent")
+        .agg(F.count("*").alias("rows"))
+        .select(F.col("window.start").alias("begins"), "continent", "rows")
+    )
 
 
 class ReleaseSeries:
@@ -71,12 +86,9 @@ class DailyRelease:
         self._budget = budget
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
-        counts = (
-            events.where("visit_date IS NOT NULL AND geo.continent IS NOT NULL")
-            .select("message_id", utc_day("enqueued_at").alias("release_day"), "geo.continent")
-            .dropDuplicates(["message_id"])
-            .groupBy(*self._keys)
-            .agg(F.count("*").alias("rows"))
+        usable = events.where("visit_date IS NOT NULL AND geo.continent IS NOT NULL")
+        counts = _counts_per_period(usable, "1 day").select(
+            utc_day("begins").alias("release_day"), "continent", "rows"
         )
         return self._counts.start(counts, every, lambda: self._release(open_days=1))
 
@@ -128,22 +140,14 @@ class RunningTotals:
             gold, "hour_end timestamp, continent string, step int, dp_node double, dp_total double"
         )
         self._counts = LiveTable(
-            state, "continent string, step bigint, rows bigint", ["continent", "step"]
+            state, "begins timestamp, continent string, rows bigint", ["begins", "continent"]
         )
         self._continents = continents.select("continent").distinct()
         self._begins = midnight_second(first_day)
         self._tree = CounterTree(hours, epsilon)
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
-        hour = F.floor((F.unix_seconds("enqueued_at") - self._begins) / HOUR_SECONDS) + 1
-        # Everything past the calendar shares one step, which only tells that the calendar is over.
-        step = F.least(F.greatest(hour, F.lit(1)), F.lit(self._tree.horizon + 1))
-        counts = (
-            events.select("message_id", "geo.continent", step.alias("step"))
-            .dropDuplicates(["message_id"])
-            .groupBy("continent", "step")
-            .agg(F.count("*").alias("rows"))
-        )
+        counts = _counts_per_period(events, "1 hour")
         return self._counts.start(counts, every, self._release_finished_hours)
 
     def close(self) -> None:
@@ -153,15 +157,22 @@ class RunningTotals:
     def read(self) -> DataFrame:
         return self._series.read().select("hour_end", "continent", "dp_total")
 
+    def _steps(self) -> DataFrame:
+        hour = F.floor((F.unix_seconds("begins") - self._begins) / HOUR_SECONDS) + 1
+        # Everything past the calendar shares one step, which only tells that the calendar is over.
+        step = F.least(F.greatest(hour, F.lit(1)), F.lit(self._tree.horizon + 1))
+        by_step = self._counts.read().groupBy("continent", step.alias("step"))
+        return by_step.agg(F.sum("rows").alias("rows"))
+
     def _release_finished_hours(self) -> None:
-        current = self._counts.read().agg(F.max("step")).first()[0]
+        current = self._steps().agg(F.max("step")).first()[0]
         self._release((current or 1) - 1)
 
     def _release(self, last: int) -> None:
         steps = range(int(self._series.last() or 0) + 1, last + 1)
         if not steps:
             return
-        new_nodes = self._tree.draw_nodes(self._counts.read(), self._continents, steps, Noise())
+        new_nodes = self._tree.draw_nodes(self._steps(), self._continents, steps, Noise())
         nodes = new_nodes.unionByName(self._series.read().select(*new_nodes.columns))
         hour_end = F.timestamp_seconds(F.col("step").cast("bigint") * HOUR_SECONDS + self._begins)
         self._series.publish(

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from sessionveil.catalog import named_queries, sql_definitions
 from sessionveil.plans.layers.gold import run_bronze_to_gold
+from sessionveil.session import defaults
 from sessionveil.sinks.gold import GoldStore
 from sessionveil.sinks.silver import INCREMENTS, read_silver
 from sessionveil.sources.tables import stream_table
@@ -17,6 +18,7 @@ from sessionveil.streaming import delivery
 from sessionveil.streaming.landing import bronze_landing_stream
 from sessionveil.streaming.refresh import GoldRefresh, gold_refresh_stream
 from sessionveil.streaming.releases import dp_daily_release_stream, dp_running_total_stream
+from sessionveil.streaming.runner import STREAM_SETTINGS
 from tests import plain_python as plain
 from tests.gold_checks import COUNTS, assert_gold
 from tests.samples import COUNTRIES, MONDAY, as_message, bronze_file, event, send
@@ -209,6 +211,19 @@ def test_a_day_is_released_when_it_is_over_and_never_again(spark, tables, output
     assert release(ended=True, into=fresh) == both
 
 
+@pytest.mark.parametrize("stream", [dp_daily_release_stream, dp_running_total_stream])
+def test_released_periods_leave_the_state(spark, tables, output, stream):
+    tables.add(geo_countries=COUNTRIES)
+    for day in (0, 4):
+        tables.add(session_events=[event(100 * day + n, day * DAY) for n in range(30)])
+        stream(spark, tables.path, str(output), ended=False)
+    (checkpoint,) = output.rglob("checkpoint")
+    state = spark.read.format("statestore")
+    with defaults(spark, STREAM_SETTINGS):
+        sizes = [state.load(str(checkpoint), operatorId=number).count() for number in (0, 1)]
+    assert sorted(sizes) == [1, 30]
+
+
 def assert_running_totals(totals, tables):
     continents = {row["continent"] for row in tables.records("geo_countries")}
     hours = [MONDAY + timedelta(hours=hour) for hour in range(1, 1_345)]

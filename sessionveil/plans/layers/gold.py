@@ -51,12 +51,15 @@ def run_bronze_to_gold(
     no Silver row. Returns Gold as it was written.
 
     By default Gold sets exact values beside the private ones, to show their error, and must stay
-    internal. Without ``include_exact`` it is safe to share, and a finished run is never redrawn.
+    internal. Without ``include_exact`` it is safe to share, and repeating a finished run changes
+    neither layer.
     """
     if not (bronze and silver and gold):
         raise ValueError("the Bronze, Silver and Gold locations are all required")
     run_id = checked_run_id(run_id)
     store = GoldStore(spark, gold, include_exact=include_exact)
+    if not include_exact and store.has_run(run_id):
+        return store.read(run_id)
     files = bronze if isinstance(bronze, DataFrame) else read_bronze(spark, bronze, layout)
 
     run = write_silver(files, Location(spark, silver), run_id)

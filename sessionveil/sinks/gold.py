@@ -79,8 +79,10 @@ class GoldStore:
         )
 
     def overwrite(self, run_id: str, results: DataFrame, budget: Budget) -> None:
-        """Write a run, replacing its earlier files. A second draw spends the budget again."""
-        self._write(self._results / run_folder_name(run_id), run_id, results, budget)
+        """Write a run, replacing an earlier one whole. A second draw spends the budget again."""
+        self._results.republish(
+            run_folder_name(run_id), lambda folder: self._write(folder, run_id, results, budget)
+        )
 
     def read(self, run_id: str) -> DataFrame:
         """A run's results as they were written, with ``analysis`` and ``group_key``."""

@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sessionveil.operators.silver import flatten_documents, is_complete
 from sessionveil.reporting import log_names
 from sessionveil.runs import run_folder_name
 from sessionveil.schemas import SILVER, SILVER_COLUMNS
+from sessionveil.session import defaults
 from sessionveil.storage import Location, empty_frame, output_folder, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -21,6 +22,9 @@ SNAPSHOTS = "sessions"
 INCREMENTS = "increments"
 SKIPPED = "skipped"
 
+# With a file open for each of its two folders, a task need not sort its rows.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 @dataclass(frozen=True)
 class SilverRun:
@@ -36,32 +40,52 @@ def write_silver(
 ) -> SilverRun:
     """Replace ``<folder>/run_id=<id>/`` with the Silver rows of ``files``; other runs stay.
 
-    The files are parsed once. Those that are skipped are logged and listed, with the reason, in
-    ``skipped/run_id=<id>/``. Without any Silver row nothing is written to Silver, and that list
-    goes to the shared folder.
+    The files are parsed once and the rows written once, to a hidden folder that is then renamed.
+    Skipped files are logged and listed, with the reason, in ``skipped/run_id=<id>/``. Without any
+    Silver row nothing is left in Silver, and that list goes to the shared folder.
     """
     spark, run = silver.spark, run_folder_name(run_id)
     usable = F.col("reason").isNull()
-    kept = usable & is_complete()
-    with scratch_folder(spark) as staging:
-        flat = staging.write(
-            flatten_documents(files).select(
-                "reason", F.when(~usable, F.col("file_path")).alias("file_path"), *SILVER_COLUMNS
-            )
+    counts = Observation()
+    # A skipped file's path and reason travel in the first two columns, to a folder of their own.
+    flat = (
+        flatten_documents(files)
+        .observe(
+            counts,
+            F.count("reason").alias("skipped"),
+            F.count_if(usable).alias("bronze"),
+            F.count_if(usable & is_complete()).alias("silver"),
+        )
+        .where(~usable | is_complete())
+        .withColumn("usable", usable)
+        .withColumns(
+            {
+                "date": F.when(usable, F.col("date")).otherwise(F.col("file_path")),
+                "continent": F.coalesce("reason", "continent"),
+            }
         )
-        counts = flat.agg(F.count("reason"), F.count_if(usable), F.count_if(kept)).first()
-        skipped, bronze_rows, silver_rows = counts
-        log.info("run %s: %d skipped files, %d Bronze rows, %d Silver rows", run_id, *counts)
+    )
+    with scratch_folder(spark, inside=silver) as staging:
+        with defaults(spark, _UNSORTED_WRITE):
+            staging.save(flat.select(*SILVER_COLUMNS, "usable"), partitionBy="usable")
+        found = [counts.get[name] for name in ("skipped", "bronze", "silver")]
+        skipped, bronze_rows, silver_rows = found
+        log.info("run %s: %d skipped files, %d Bronze rows, %d Silver rows", run_id, *found)
 
         report = silver / SKIPPED / run if silver_rows else output_folder(spark, None, SKIPPED)
         if skipped or report.exists():
-            listed = report.write(flat.where(~usable).select("file_path", "reason"))
+            names = (staging / "usable=false").read(SILVER).select("date", "continent")
+            listed = report.write(names.toDF("file_path", "reason"))
             log_names(log, f"skipped files, all listed in {report}", listed.select("file_path"))
-        if silver_rows:
-            rows = (silver / folder / run).write(flat.where(kept).select(*SILVER_COLUMNS))
+        if not silver_rows:
+            return SilverRun(run_id, skipped, bronze_rows, 0, empty_frame(spark, SILVER))
+        written, target = staging / "usable=true", silver / folder / run
+        if target.exists():
+            target.save(written.read(SILVER))
         else:
-            rows = empty_frame(spark, SILVER)
-    return SilverRun(run_id, skipped, bronze_rows, silver_rows, rows)
+            written.mark_complete()
+            written.move_to(target)
+    return SilverRun(run_id, skipped, bronze_rows, silver_rows, target.read(SILVER))
 
 
 def read_silver(silver: Location, folder: str = SNAPSHOTS) -> DataFrame:

@@ -137,6 +137,18 @@ class Location:
         pending.move_to(target)
         return True
 
+    def republish(self, name: str, write: Callable[[Location], object]) -> None:
+        """Create or replace the child folder ``name``, once ``write`` has filled its successor.
+
+        An earlier folder is not removed but kept beside it, hidden, as ``.replaced-<name>-...``.
+        """
+        target = self / name
+        with scratch_folder(self.spark, inside=self) as pending:
+            write(pending)
+            if target.exists():
+                target.move_to(self / f".replaced-{name}-{uuid.uuid4().hex}")
+            pending.move_to(target)
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).parquet()
@@ -174,11 +186,19 @@ def output_folder(spark: SparkSession, uri: str | None, purpose: str) -> Locatio
 def scratch_folder(spark: SparkSession, inside: Location | None = None) -> Iterator[Location]:
     """A new folder that is removed when the block ends.
 
-    It lies in the shared folder or, hidden, ``inside`` the one that its content will move to.
+    It lies in the shared folder or, hidden, ``inside`` the one that its content will move to. If
+    that one has to be made for it and nothing moves there, it is removed again too.
     """
     name = f"scratch-{uuid.uuid4().hex}"
     folder = inside / f".{name}" if inside else Location(spark, shared_folder(spark)) / name
+    files, made, parent = folder._files, [], folder._path.getParent()
+    while inside and not files.exists(parent):
+        made.append(parent)
+        parent = parent.getParent()
     try:
         yield folder
     finally:
-        folder._files.delete(folder._path, True)
+        files.delete(folder._path, True)
+        for parent in made:
+            if files.exists(parent) and not files.listStatus(parent):
+                files.delete(parent, False)

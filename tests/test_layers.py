@@ -115,6 +115,36 @@ def test_the_whole_chain_counts_each_accepted_session_once(spark, filled, output
     assert gold_file(output / "gold", RUN, MEANS)
 
 
+def test_a_repeated_private_run_changes_neither_layer(spark, awkward, output):
+    files = read_bronze_table(spark, awkward.path)
+    layers = f"{output}/silver", f"{output}/gold"
+    first = rows(gold.run_bronze_to_gold(spark, files, *layers, run_id=RUN, include_exact=False))
+    before = file_contents(output)
+    fewer = files.limit(50)
+    again = gold.run_bronze_to_gold(spark, fewer, *layers, run_id=RUN, include_exact=False)
+    assert_same_rows(rows(again), first)
+    assert file_contents(output) == before
+
+
+def test_a_failed_overwrite_leaves_the_old_gold_whole(spark, awkward, output, monkeypatch):
+    gold.bronze_to_gold_run(spark, awkward.path, str(output), RUN)
+    before = file_contents(output / "gold")
+
+    def fail_on_the_second_file(records, key, target):
+        if key == "device":
+            raise OSError("made-up failure")
+        write_json_array(records, key, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("sessionveil.sinks.gold.write_json_array", fail_on_the_second_file)
+        gold.bronze_to_gold_run(spark, awkward.path, str(output), RUN)
+    assert file_contents(output / "gold") == before
+
+    old = gold_file(output / "gold", RUN, MEANS)
+    gold.bronze_to_gold_run(spark, awkward.path, str(output), RUN)
+    assert gold_file(output / "gold", RUN, MEANS) != old
+
+
 def test_private_gold_is_accurate(spark, any_tables):
     result = rows(gold.private_gold_release(spark, any_tables.path))
     assert all(row[2] is not None and row[3:] == (5.0, 1e-6) for row in result)

@@ -11,7 +11,7 @@ from sessionveil.functions.values import round_half_even
 
 
 def join_private(exact: DataFrame, private: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every exact row with its private twin, which is null where the group was withheld."""
+    """Every exact row with its twin in a stored release, null where the group was withheld."""
     return exact.join(private, list(keys), "left")
 
 

@@ -9,11 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionveil.functions.values import all_present, sum_or_zero
-from sessionveil.operators.comparison import join_private, with_errors
+from sessionveil.operators.comparison import with_errors
 from sessionveil.operators.silver import silver_from_events
-from sessionveil.plans.releases.sessions import dp_avg_time_by_device, dp_sessions_by_continent
-from sessionveil.plans.reports.baselines import avg_time_by_device, sessions_by_continent
-from sessionveil.privacy import DEFAULT_BUDGET, Budget, Noise, dp_count
+from sessionveil.privacy import DEFAULT_BUDGET, Budget, Noise, PrivateAggregation
 from sessionveil.privacy.analyses import AVG_TIME_BY_DEVICE
 from sessionveil.privacy.selection import GroupSelection
 from sessionveil.sources.tables import read_table, with_each
@@ -23,30 +21,35 @@ def join_exact_with_dp(
     spark: SparkSession, data_dir: str, budget: Budget = DEFAULT_BUDGET
 ) -> DataFrame:
     """Exact and private sessions per continent, with the error. Withheld ones keep their row."""
-    private = dp_sessions_by_continent(spark, data_dir, budget)
-    joined = join_private(sessions_by_continent(spark, data_dir), private, ["continent"])
-    return with_errors(joined, "raw_count", "dp_count")
+    silver = silver_from_events(read_table(spark, data_dir, "session_events"))
+    return _compared_counts(silver, ["continent"], budget)
+
+
+def _compared_counts(rows: DataFrame, keys: Sequence[str], budget: Budget) -> DataFrame:
+    """Both counts come from one aggregate, so there is nothing to scan twice or to join."""
+    counting = PrivateAggregation(keys, budget=budget)
+    both = counting.release(counting.totals(rows), Noise())
+    counts = both.select(*keys, F.col("rows").alias("raw_count"), "dp_count")
+    return with_errors(counts, "raw_count", "dp_count")
 
 
 def dp_error_metrics(
     spark: SparkSession, data_dir: str, budget: Budget = DEFAULT_BUDGET
 ) -> DataFrame:
     """The error of the private mean time per device, which includes the bias from clipping."""
-    private = dp_avg_time_by_device(spark, data_dir, budget)
-    joined = join_private(avg_time_by_device(spark, data_dir), private, ["device"])
-    return with_errors(joined, "raw_avg_time", "dp_avg_time")
+    silver = silver_from_events(read_table(spark, data_dir, "session_events"))
+    both = AVG_TIME_BY_DEVICE.release(AVG_TIME_BY_DEVICE.totals(silver), budget, Noise())
+    means = both.select("group_key", "raw_value", "dp_value")
+    named = means.toDF("device", "raw_avg_time", "dp_avg_time")
+    return with_errors(named, "raw_avg_time", "dp_avg_time")
 
 
 def dp_sessions_by_country_day(
     spark: SparkSession, data_dir: str, budget: Budget = DEFAULT_BUDGET
 ) -> DataFrame:
     """Exact and private session counts for many small groups, where withholding matters most."""
-    keys = ["country", "visit_date"]
     silver = silver_from_events(read_table(spark, data_dir, "session_events"), ["visit_date"])
-    sessions = silver.where(all_present(*keys))
-    exact = sessions.groupBy(*keys).agg(F.count("*").alias("raw_count"))
-    joined = join_private(exact, dp_count(sessions, keys, budget=budget), keys)
-    return with_errors(joined, "raw_count", "dp_count")
+    return _compared_counts(silver, ["country", "visit_date"], budget)
 
 
 def dp_epsilon_sweep(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sessionveil.operators.exports import accept_summaries
 from sessionveil.operators.resampling import CITY_SHARE, count_strata, draw_by_city
@@ -29,8 +30,9 @@ def run_feed(
 ) -> None:
     """Resample an export by city and publish one numbered, summarised message per draw.
 
-    Sessions are summarised as they are parsed, so no shuffle ever carries their hits. Fails if the
-    export has no accepted session with a city, or none without one.
+    Sessions are summarised as they are parsed, and drawn and numbered by their ids alone, so a
+    summary is shuffled only once. Fails if the export has no accepted session with a city, or none
+    without one.
     """
     with scratch_folder(topic.spark) as scratch:
         sessions = accept_summaries(lines, scratch / "parsed", refused_report)
@@ -38,10 +40,12 @@ def run_feed(
         log.info("%d sessions with a city, %d without", strata.with_city, strata.without_city)
 
         draws = strata.total if draws is None else draws
-        drawn = (scratch / "drawn").write(
-            draw_by_city(sessions, "line_id", strata, draws=draws, city_share=city_share, seed=seed)
+        ids = sessions.select("line_id", "visitor_id", F.struct("geo.city").alias("geo"))
+        picks = draw_by_city(ids, "line_id", strata, draws=draws, city_share=city_share, seed=seed)
+        drawn = (scratch / "drawn").write(picks.drop("geo"))
+        numbered = assign_visit_numbers(drawn, "draw_no", total=draws).join(
+            sessions.drop("visitor_id"), "line_id"
         )
-        numbered = assign_visit_numbers(drawn, "draw_no", total=draws)
         write_messages(to_messages(numbered, ["draw_no", "line_id"]), topic, file_format)
 
 

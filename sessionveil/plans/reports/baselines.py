@@ -48,13 +48,15 @@ def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count(total_time_on_page) AS with_time"),
     )
     combinations = F.count("visitor_id").over(Window.partitionBy("visitor_id"))
-    visitors = "count_if(combinations = 1) + count(DISTINCT IF(combinations > 1, visitor_id, NULL))"
+    sums = ("sessions", "pages", "with_pages", "time", "with_time")
     cube = (
         per_visitor.withColumn("combinations", combinations)
+        .groupBy(*CUBE_DIMENSIONS, F.expr("IF(combinations > 1, visitor_id, NULL) AS roaming"))
+        .agg(F.expr("count_if(combinations = 1) AS settled"), *(F.sum(n).alias(n) for n in sums))
         .cube(*CUBE_DIMENSIONS)
         .agg(
             F.sum("sessions").alias("sessions"),
-            F.expr(visitors).alias("visitors"),
+            F.expr("sum(settled) + count(DISTINCT roaming) AS visitors"),
             F.try_divide(F.sum("pages"), F.sum("with_pages")).alias("avg_pages"),
             F.try_divide(F.sum("time"), F.sum("with_time")).alias("avg_time"),
         )

@@ -78,13 +78,24 @@ def test_group_limits_apply_before_the_shuffle(plan_of, name, limits):
         ("dp_time_stats_by_country", 1),
         ("purchase_funnel_by_device", 1),
         ("delivery_reconciliation", 1),
+        ("join_exact_with_dp", 1),
+        ("dp_error_metrics", 1),
+        ("dp_sessions_by_country_day", 1),
     ],
 )
 def test_no_shuffle_is_wasted(plan_of, name, shuffles):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(name), re.MULTILINE)) == shuffles
 
 
+@pytest.mark.parametrize(
+    "name", ["join_exact_with_dp", "dp_error_metrics", "dp_sessions_by_country_day", "traffic_cube"]
+)
+def test_the_table_is_scanned_once(plan_of, name):
+    assert plan_of(name).count("ReadSchema") == 1
+
+
 def test_a_filter_does_not_parse_its_json_again(spark, awkward, plan_of):
     lines = parse_lines(read_table(spark, awkward.path, "export_lines")).where("kind = 'bad'")
     assert plan_of(lines).count("from_json(") == 1
-    assert plan_of("skip_corrupt_documents").count("parseJson(") == 1
+    first_parse = "coalesce(static_invoke(VariantExpressionEvalUtils.parseJson("
+    assert plan_of("skip_corrupt_documents").count(first_parse) == 1

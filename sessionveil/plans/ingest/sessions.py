@@ -15,7 +15,7 @@ from sessionveil.operators.sessions import (
     assign_visit_numbers,
     summarise_sessions,
 )
-from sessionveil.sources.tables import read_table
+from sessionveil.sources.tables import read_table, small_table
 
 
 def project_session_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +31,10 @@ def has_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sizes of the two strata that the feed draws from."""
-    sessions = read_table(spark, data_dir, "raw_sessions")
-    return sessions.groupBy(names_a_city().alias("has_city")).agg(F.count("*").alias("sessions"))
+    """The sizes of the two strata that the feed draws from. Fails if either is empty."""
+    strata = count_strata(read_table(spark, data_dir, "raw_sessions"))
+    sizes = {"has_city": [True, False], "sessions": [strata.with_city, strata.without_city]}
+    return small_table(spark, "has_city boolean, sessions bigint", **sizes)
 
 
 def resample_by_city(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

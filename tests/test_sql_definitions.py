@@ -3,6 +3,7 @@
 import pytest
 
 from sessionveil.catalog import named_queries, sql_definitions
+from sessionveil.operators.resampling import EmptyStratumError
 from tests.support import assert_same_table
 
 QUERIES = named_queries()
@@ -10,5 +11,9 @@ DEFINITIONS = sql_definitions()
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_sql(spark, any_tables, name):
+def test_query_matches_its_sql(spark, any_tables, empty, name):
+    if name == "split_by_city" and any_tables is empty:
+        with pytest.raises(EmptyStratumError):
+            QUERIES[name](spark, empty.path)
+        return
     assert_same_table(QUERIES[name](spark, any_tables.path), any_tables.query(DEFINITIONS[name]))

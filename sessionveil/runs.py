@@ -41,3 +41,17 @@ def run_folder_name(run_id: str) -> str:
 def stored_run_ids(folder: Location) -> list[str]:
     """The runs that have a folder in ``folder``, oldest first."""
     return [name.removeprefix(_PREFIX) for name in folder.names(_PREFIX)]
+
+
+def batch_run_id(state: Location, batch_id: int) -> str:
+    """A batch's run id, fixed on its first attempt so that a replay finds its own output."""
+    runs = state / "runs"
+
+    def stored(batch: int) -> str:
+        return (runs / str(batch) / "run_id").read_text()
+
+    def choose(folder: Location) -> None:
+        (folder / "run_id").write_text(new_run_id(stored(batch_id - 1) if batch_id else None))
+
+    runs.publish_once(str(batch_id), choose)
+    return stored(batch_id)

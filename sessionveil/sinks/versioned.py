@@ -53,6 +53,11 @@ class VersionedTable:
         state = self._state()
         return self._load(state) if state.is_merged else self._merge(self._load(state))
 
+    def read_commit(self, version: int) -> DataFrame:
+        """What a commit stored: its own rows, or the whole table if it was a snapshot."""
+        folder = self._snapshots if self._has_snapshot(version) else self._changes
+        return (folder / _name(version)).read(self._schema)
+
     def commit(self, version: int, changes: DataFrame) -> bool:
         """Store ``changes``, which are merged among themselves. False if the version exists."""
         state = self._state()

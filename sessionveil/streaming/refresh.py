@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sessionveil.privacy import DEFAULT_BUDGET, Budget
 from sessionveil.privacy.analyses import RESULTS, TOTALS, add_totals, gold_results, gold_totals
-from sessionveil.runs import new_run_id, run_folder_name
+from sessionveil.runs import batch_run_id, run_folder_name
 from sessionveil.sinks.gold import GoldStore
 from sessionveil.sinks.silver import INCREMENTS, write_silver
 from sessionveil.sinks.versioned import VersionedTable
@@ -57,7 +57,7 @@ class GoldRefresh:
 
     def refresh(self, files: DataFrame, batch_id: int) -> None:
         """Take in one batch. If it is replayed, only the steps that didn't finish are redone."""
-        run_id = self._run_id(batch_id)
+        run_id = batch_run_id(self._state, batch_id)
         if self._totals.next_version() <= batch_id:
             run = write_silver(spread(files, "file_path"), self._silver, run_id, INCREMENTS)
             self._totals.commit(batch_id, gold_totals(run.rows))
@@ -75,19 +75,6 @@ class GoldRefresh:
         runs = self._gold.run_ids()
         return self._gold.read(runs[-1]) if runs else None
 
-    def _run_id(self, batch_id: int) -> str:
-        """The batch's run id, fixed on its first attempt so that a replay finds its own output."""
-        runs = self._state / "runs"
-
-        def stored(batch: int) -> str:
-            return (runs / str(batch) / "run_id").read_text()
-
-        def choose(folder: Location) -> None:
-            (folder / "run_id").write_text(new_run_id(stored(batch_id - 1) if batch_id else None))
-
-        runs.publish_once(str(batch_id), choose)
-        return stored(batch_id)
-
 
 def gold_refresh_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -53,7 +53,8 @@ def remove_aligned_blocks(
         profiles = stored(_profiles(texts_of(docs)), folder)
         pairs = stored(_overlapping_pairs(profiles, rare_documents), folder)
         earlier = profiles.drop("chars").toDF(*_EARLIER, "earlier_hashes")
-        both = join_spread(pairs, earlier, _EARLIER, DOCUMENT).join(profiles.hint("merge"), DOCUMENT)
+        with_earlier = join_spread(pairs, earlier, _EARLIER, DOCUMENT)
+        both = with_earlier.join(profiles.hint("merge"), DOCUMENT)
         aligned = map_batches(both, partial(_align, min_chars=min_block_chars), _ALIGNED)
         removals = checkpoint(
             aligned.groupBy(*DOCUMENT).agg(

@@ -67,7 +67,8 @@ def spanning_links(
     unsettled = with_group_totals(
         labelled, ["group"], ["doc_id"], "strays > 0", strays=(F.sum, stray_weight)
     )
-    unsettled = stored(unsettled.withColumn("strays", F.ceil(F.col("strays") / cell_weight)), folder)
+    stray_blocks = F.ceil(F.col("strays") / cell_weight)
+    unsettled = stored(unsettled.withColumn("strays", stray_blocks), folder)
     if unsettled.isEmpty():
         return links.drop("group")
 
@@ -139,9 +140,8 @@ def connected_components(links: DataFrame, folder: Location) -> DataFrame:
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    ends = ("doc_id", "root")
-    pairs = (F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in (ends, ends[::-1]))
-    return links.select(F.inline(F.array(*pairs)))
+    both = "array(struct(doc_id AS node, root AS other), struct(root AS node, doc_id AS other))"
+    return links.select(F.inline(F.expr(both)))
 
 
 def _only_stars(links: DataFrame) -> bool:

@@ -22,10 +22,11 @@ def _digest(level: str, content: Column) -> Column:
 
 
 def merkle_tree(text: Column | str) -> Column:
-    """``struct<root, sections: array<struct<hash, first, paragraphs: array<struct<hash, chars>>>>``.
+    """A text's ``root`` hash and ``sections``. Null is the empty text.
 
-    ``first`` numbers a section's first paragraph from 0, and ``chars`` counts a paragraph's code
-    points with its line end. Roots are equal exactly if the texts are; null is the empty text.
+    A section has its ``hash``, the number of its ``first`` paragraph (from 0) and ``paragraphs``.
+    A paragraph has its ``hash`` and ``chars``, its code points with the line end. Roots are equal
+    exactly if the texts are.
     """
 
     def leaf(paragraph: Column) -> Column:

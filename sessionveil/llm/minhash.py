@@ -104,7 +104,7 @@ def group_near_duplicates(
         distinct = signatures.join(firsts.hint("merge"), DOCUMENT).dropDuplicates(DOCUMENT)
         distinct = stored(distinct.drop("digest"), folder)
 
-        banded = distinct.select(F.explode("bands").alias("group"), "doc_id", F.lit(1).alias("weight"))
+        banded = distinct.selectExpr("explode(bands) AS group", "doc_id", "1 AS weight")
         sketches = distinct.select("doc_id", F.col("sketch").alias("payload"))
         alike = partial(_sketches_alike, similarity=similarity)
         likely = spanning_links(banded, sketches, alike, cell_documents, folder)

@@ -83,13 +83,14 @@ def write_archives(
         return F.substr("payload", start + 1, F.lit(chunk_bytes))
 
     starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(chunk_bytes))
+    parts = F.when(is_revisit, F.array(F.lit(b""))).otherwise(F.transform(starts, chunk))
     chunks = grouped.select(
         "page_id",
         "url",
         F.when(is_revisit, F.col("last")).alias("original"),
         size.alias("size"),
         F.unhex(F.sha1("payload")).alias("digest"),
-        F.when(is_revisit, F.array(F.lit(b""))).otherwise(F.transform(starts, chunk)).alias("parts"),
+        parts.alias("parts"),
     ).select("page_id", "url", "original", "size", "digest", F.posexplode("parts"))
 
     moment = (date or datetime.now(timezone.utc)).astimezone(timezone.utc)

@@ -54,7 +54,7 @@ def test_odd_turns(spark):
 
 def test_a_huge_conversation_is_cut_into_parts_that_lose_no_turn(spark):
     turns = spark.range(60_000).selectExpr(
-        "1L AS conv_id", "id AS turn", "concat('p', id % 2) AS who", "string(id) AS text", "0 AS part"
+        "1L AS conv_id", "id AS turn", "'p' || id % 2 AS who", "string(id) AS text", "0 AS part"
     )
     found = rotate_perspectives(turns, speaker="who", max_turns=100).orderBy("part").collect()
     assert len(found) == 1_200 and {row.n_turns for row in found} == {100}

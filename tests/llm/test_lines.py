@@ -58,6 +58,7 @@ def test_odd_rows(spark):
     long = _text(*(f"line {number}" for number in range(60_000)))
     rows = [*enumerate(ODD_TEXTS), (None, _text(1)), (50, _text(1, 2)), (50, _text(1, 3))]
     later = [(51, _text(1, 4)), (51, _text(1, 4)), (61, f"new\n{long}")]
-    found = remove_aligned_blocks(frame(spark, [*rows, (60, long), *later])).select("doc_id", "text")
+    found = remove_aligned_blocks(frame(spark, [*rows, (60, long), *later]))
+    found = found.select("doc_id", "text")
     expected = [*rows, (60, long), (51, _text(4)), (51, _text(4)), (61, "new")]
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)

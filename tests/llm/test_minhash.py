@@ -63,7 +63,8 @@ def test_null_and_repeated_ids(spark):
     rows = [(None, text), (5, text), (5, text), (6, text), (6, sentence(2, 50)), (7, None)]
     found = group_near_duplicates(frame(spark, rows)).select("doc_id", "component_id", "kept")
     expected = [(None, None, True), (5, 5, True), (5, 5, True), (6, 5, False), (6, 6, True)]
-    assert sorted(map(tuple, found.collect()), key=repr) == sorted([*expected, (7, 7, True)], key=repr)
+    expected.append((7, 7, True))
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
 
 
 @pytest.mark.parametrize("shared", [850, 950])

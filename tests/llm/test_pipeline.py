@@ -74,7 +74,8 @@ def test_every_stage_takes_effect_and_a_run_resumes(spark, tmp_path, output):
     tables = [spark.read.parquet(str(path)) for path in sorted(output.iterdir())]
     assert all(table.columns == corpus_pipeline.COLUMNS for table in tables[:-1])
     clean = {None, 0, 2, 4, 6, 7}
-    assert [set(by_id(table)) for table in tables[:-1]] == [clean | {3, 5}, clean | {5}, clean, clean]
+    kept = [set(by_id(table)) for table in tables[:-1]]
+    assert kept == [clean | {3, 5}, clean | {5}, clean, clean]
     left = by_id(tables[-2])
     assert [left[n].text.strip() for n in (2, 4, 7)] == [sentence(11, 30), body, sentence(13, 90)]
     assert all(row.n_chars == len(row.text) for row in left.values())

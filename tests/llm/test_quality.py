@@ -12,7 +12,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, frame, prose, sentence, words_of
 def _repeated_positions(words, width):
     windows = [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
     counts = Counter(windows)
-    return {start + i for start, each in enumerate(windows) if counts[each] > 1 for i in range(width)}
+    return {at + i for at, each in enumerate(windows) if counts[each] > 1 for i in range(width)}
 
 
 @settings(deadline=None)

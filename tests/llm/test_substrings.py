@@ -34,17 +34,20 @@ def test_overlapping_passages_match_brute_force(spark):
 
     texts = [f"{excerpt()}\n{sentence(seed, seed % 40)}\t{excerpt()}" for seed in range(1, 50)]
     twice = f"{sentence(-1, 35)} between {sentence(-1, 35)}"
-    _check(spark, [*ODD_TEXTS, *texts, twice, "a b c " * 13, "x y " * 18, sentence(99, 400_000)], 35)
+    periodic = ["a b c " * 13, "x y " * 18]
+    _check(spark, [*ODD_TEXTS, *texts, twice, *periodic, sentence(99, 400_000)], 35)
 
 
 @pytest.mark.parametrize("window", [1, 12])
 def test_a_tiny_vocabulary_matches_brute_force(spark, window):
-    _check(spark, [" ".join(prose(seed, seed, vocabulary=2)) + f" u{seed}" for seed in range(70)], window)
+    texts = [" ".join(prose(seed, seed, vocabulary=2)) + f" u{seed}" for seed in range(70)]
+    _check(spark, texts, window)
 
 
 def test_a_phrase_in_very_many_contexts_matches_brute_force(spark):
     phrase = sentence(0, 30)
-    texts = [f"{sentence(n, 25)} {phrase} {sentence(-(n // 2 if n < 100 else n), 25)}" for n in range(1, 900)]
+    endings = (sentence(5_000 + (n // 2 if n < 100 else n), 25) for n in range(900))
+    texts = [f"{sentence(n, 25)} {phrase} {ending}" for n, ending in enumerate(endings, start=1)]
     _check(spark, texts, 35)
 
 

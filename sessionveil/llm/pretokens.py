@@ -1,7 +1,8 @@
 """Encode text one pre-token at a time, so that each distinct pre-token is encoded only once.
 
 Tokenizers merge only within the pieces that their pre-tokenizer cuts. Here a pre-token is a word
-with the white space before it: a cut that is cheap to find, and that these tokenizers make too.
+with the white space before it, or the stop after one: cuts that are cheap to find, and that these
+tokenizers make too.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import os
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -18,10 +20,10 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from sessionveil.llm.batches import as_bytes, binary_array, buffers, offsets_of
+from sessionveil.llm.batches import as_bytes, binary_array, buffers
 from sessionveil.llm.words import is_space
 
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 1_300_000
 MAX_CACHED_BYTES = 64
 MAX_MODEL_BYTES = 256 * 2**20
 _ENCODE_AT_ONCE = 4_096
@@ -29,8 +31,8 @@ _ENCODE_AT_ONCE = 4_096
 # The last byte but one of every non-ASCII white space character and of SentencePiece's marker.
 _MAY_BE_SPACE = np.isin(np.arange(256), [0xC2, 0x9A, 0x80, 0x81, 0x96])
 # Endings, gaps and beginnings at which a tokenizer might look across white space.
-_PROBE_WORDS = ("a", "Of", "it's", "'s", "1", "42", ".", "),", "é", "́x", "ΟΣ", "日本")
-_PROBE_GAPS = (" ", "  ", "\n", " \n", "\n\n ", "\t", "\r\n", "  ")
+_PROBE_WORDS = ("a", "Of", "it's", "'s", "1", "42", ".", "),", "é", "\u0301x", "ΟΣ", "日本")
+_PROBE_GAPS = (".", ", ", " ", "  ", "\n", " \n", "\n\n ", "\t", "\r\n", " \u00a0")
 
 Encode = Callable[[list[str]], Iterable[Sequence[int]]]
 
@@ -55,6 +57,17 @@ def use_threads(threads: int | None = None) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = str(threads > 1).lower()
 
 
+def is_space_or_stop(data: np.ndarray) -> np.ndarray:
+    """White space, and a full stop or comma after a Latin letter."""
+    marked = is_space(data)
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    before = data[stops - 1]
+    plain = (before | 0x20) - np.uint8(ord("a")) < 26
+    accented = (data[stops.clip(2) - 2] == 0xC3) & (before & 0xDF != 0x97)
+    marked[stops[plain | accented]] = True
+    return marked
+
+
 class PreTokens:
     """Some texts, cut before the bytes that ``separates`` marks, or left whole without it.
 
@@ -80,7 +93,10 @@ class PreTokens:
 
 
 class CachedEncoder:
-    """Encodes pre-tokens through a cache of bounded size, which starts afresh when it is full."""
+    """Encodes pre-tokens through a cache of bounded size.
+
+    A full cache drops its newer half, since frequent pre-tokens are the ones that are met early.
+    """
 
     def __init__(self, encode: Encode, separates: Callable[[np.ndarray], np.ndarray] | None):
         self._encode = encode
@@ -92,7 +108,7 @@ class CachedEncoder:
         found = list(map(self._cache.get, pieces))
         missed = [place for place, ids in enumerate(found) if ids is None]
         if len(self._cache) + len(missed) > CACHE_ENTRIES:
-            self._cache.clear()
+            self._cache = dict(islice(self._cache.items(), CACHE_ENTRIES // 2))
         for start in range(0, len(missed), _ENCODE_AT_ONCE):
             places = missed[start : start + _ENCODE_AT_ONCE]
             encoded = self._encode([pieces[place].decode(errors="replace") for place in places])
@@ -117,7 +133,7 @@ class CachedEncoder:
 def json_encoder(model: bytes) -> CachedEncoder:
     """This process's encoder for a ``tokenizers`` file, without truncation, padding or specials.
 
-    A tokenizer that turns out to look across white space is given whole texts.
+    It gets the finest cuts that change none of its ids for a set of probes, or else whole texts.
     """
     use_threads()
     tokenizer = Tokenizer.from_buffer(model)
@@ -127,15 +143,13 @@ def json_encoder(model: bytes) -> CachedEncoder:
     def encode(texts: list[str]) -> list[list[int]]:
         return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    added = tokenizer.get_added_tokens_decoder().values()
-    spanning = any(token.rstrip or len(token.content.split()) != 1 for token in added)
-    by_word = CachedEncoder(encode, is_space)
-    return by_word if not spanning and _agrees(by_word, encode) else CachedEncoder(encode, None)
-
-
-def _agrees(encoder: CachedEncoder, encode: Encode) -> bool:
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     probes = [a + gap + b for a in _PROBE_WORDS for gap in _PROBE_GAPS for b in _PROBE_WORDS]
-    ids, offsets = encoder.encode(pa.array(probes))
-    expected = list(encode(probes))
-    same_cuts = np.array_equal(offsets, offsets_of(np.array([len(each) for each in expected])))
-    return same_cuts and ids.tolist() == [token for each in expected for token in each]
+    probes += [f"a {token} a" for token in added]
+    expected = encode(probes)
+    for separates in (is_space_or_stop, is_space):
+        encoder = CachedEncoder(encode, separates)
+        ids, offsets = encoder.encode(pa.array(probes))
+        if [each.tolist() for each in np.split(ids, offsets[1:-1])] == expected:
+            return encoder
+    return CachedEncoder(encode, None)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,12 +13,13 @@ from sessionveil.functions.clock import DAY_SECONDS, HOUR_SECONDS, MICROS
 from sessionveil.functions.values import all_present, sum_or_zero, whole_number
 from sessionveil.operators.ordered import first_per_group
 from sessionveil.schemas import TABLES
-from sessionveil.sinks.versioned import VersionedTable
-from sessionveil.sources.tables import stream_table
-from sessionveil.storage import Location, output_folder
+from sessionveil.sources.tables import file_stream, stream_table
+from sessionveil.storage import Location, output_folder, scratch_folder
 from sessionveil.streaming.runner import LiveTable, batch_folder, skip_batch, start, with_key_totals
 
 ADMITTED = "arrival_seq bigint, visitor_id string, visit_date string, group_no int, row_no int"
+_CANDIDATES = "arrival_seq bigint, visitor_id string, visit_date string, opened bigint, row_no int"
+_DAY = ["visitor_id", "visit_date"]
 HOURLY_TRAFFIC = (
     "hour_start timestamp, continent string, sessions bigint, late_sessions bigint,"
     " pageviews bigint, total_time bigint"
@@ -74,46 +77,82 @@ def dedupe_sessions_stream(
 class ContributionGate:
     """Admit each visitor's first days, and their first sessions on each, for good.
 
-    The table of admitted rows is also the record of used allowances, so the two cannot disagree.
-    It holds at most ``max_groups * max_rows`` rows per visitor.
+    Two streams keep the used allowances as keyed state, so a batch reads nothing of the past but
+    its own keys. The first passes each day's first rows on to ``candidates/``. The second, fed by
+    those few rows, knows when each of a visitor's days began, and appends to ``admitted/``.
     """
 
     def __init__(self, location: Location, max_groups: int = 3, max_rows: int = 2):
         self._location = location
-        self._admitted = VersionedTable(location, ADMITTED)
+        self._candidates = location / "candidates"
+        self._admitted = location / "admitted"
         self._max_groups = max_groups
         self._max_rows = max_rows
 
-    def start(self, sessions: DataFrame, every: str | None = None) -> StreamingQuery:
-        def append(batch: DataFrame, batch_id: int) -> None:
-            self._admitted.commit(batch_id, self._admit(batch))
+    def start(self, sessions: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        """Start both streams. Without ``every``, the first has drained when this returns."""
+        arrivals = sessions.where(all_present(*_DAY)).select("arrival_seq", *_DAY)
+        days = arrivals.groupBy(*_DAY).agg(
+            F.count("*").alias("rows_so_far"), F.min("arrival_seq").alias("opened")
+        )
+        self._candidates.mark_complete()
+        limiting = self._start(arrivals, days, self._first_rows, "candidates", every)
+        if not every:
+            limiting.awaitTermination()
 
-        day = ["visitor_id", "visit_date"]
-        arrivals = sessions.where(all_present(*day)).select("arrival_seq", *day)
-        return start(arrivals.writeStream.foreachBatch(append), self._location, every)
+        reader = file_stream(self._location.spark).schema(_CANDIDATES)
+        candidates = reader.parquet(self._candidates.uri, recursiveFileLookup=True)
+        first_days = F.slice(F.sort_array(F.collect_set("opened")), 1, self._max_groups)
+        visitors = candidates.groupBy("visitor_id").agg(first_days.alias("first_days"))
+        return [limiting, self._start(candidates, visitors, _first_days, "admitted", every)]
 
     def read(self) -> DataFrame:
-        return self._admitted.read()
-
-    def _admit(self, batch: DataFrame) -> DataFrame:
-        """Rank the batch behind its visitors' admitted rows, which keep their places."""
-        earlier = self.read().join(batch.select("visitor_id").distinct(), "visitor_id", "left_semi")
-        queue = batch.unionByName(earlier, allowMissingColumns=True).selectExpr(
-            *batch.columns,
-            "struct(group_no IS NULL AS is_new, group_no, row_no, arrival_seq) AS turn",
+        return self._admitted.read(ADMITTED, recursive=True)
+
+    def _start(
+        self,
+        rows: DataFrame,
+        totals: DataFrame,
+        choose: Callable[[DataFrame], DataFrame],
+        name: str,
+        every: str | None,
+    ) -> StreamingQuery:
+        """Append what ``choose`` keeps of each batch's rows, given the totals of their keys."""
+        table = self._location / name
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            def write(folder: Location) -> None:
+                with scratch_folder(table.spark) as staging:
+                    folder.save(choose(staging.write(batch)))
+
+            if not table.publish_once(f"batch_id={batch_id}", write):
+                skip_batch(batch)
+
+        both = rows.unionByName(totals, allowMissingColumns=True)
+        progress = self._location / "progress" / name
+        return start(both.writeStream.outputMode("update").foreachBatch(append), progress, every)
+
+    def _first_rows(self, batch: DataFrame) -> DataFrame:
+        days = batch.groupBy(*_DAY).agg(
+            (F.max("rows_so_far") - F.count("arrival_seq")).alias("before"),
+            F.max("opened").alias("opened"),
         )
-        day = ["visitor_id", "visit_date"]
-        group_no = F.dense_rank().over(Window.partitionBy("visitor_id").orderBy("opened"))
+        arrivals = batch.where("arrival_seq IS NOT NULL").select("arrival_seq", *_DAY)
         return (
-            first_per_group(queue, day, ["turn"], self._max_rows, "row_no")
-            .withColumn("opened", F.min("turn").over(Window.partitionBy(*day)))
-            .withColumn("group_no", group_no)
-            .where(F.col("group_no") <= self._max_groups)
-            .where("turn.is_new")
-            .select(*batch.columns, "group_no", "row_no")
+            first_per_group(arrivals, _DAY, ["arrival_seq"], self._max_rows)
+            .join(days, _DAY)
+            .where(F.col("before") + F.col("position") <= self._max_rows)
+            .selectExpr("arrival_seq", *_DAY, "opened", "int(before + position) AS row_no")
         )
 
 
+def _first_days(batch: DataFrame) -> DataFrame:
+    is_total = F.col("arrival_seq").isNull()
+    days = batch.where(is_total).selectExpr("visitor_id", "posexplode(first_days) AS (n, opened)")
+    admitted = batch.where(~is_total).join(days, ["visitor_id", "opened"])
+    return admitted.selectExpr("arrival_seq", *_DAY, "n + 1 AS group_no", "row_no")
+
+
 def bound_contributions_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -121,8 +160,9 @@ def bound_contributions_stream(
 
     Later private releases can use them without another look at history.
     """
-    gate = ContributionGate(output_folder(spark, output_dir, "sessions") / "admitted")
-    gate.start(stream_table(spark, data_dir, "raw_sessions")).awaitTermination()
+    gate = ContributionGate(output_folder(spark, output_dir, "sessions") / "contributions")
+    for stream in gate.start(stream_table(spark, data_dir, "raw_sessions")):
+        stream.awaitTermination()
     return gate.read()
 
 

@@ -19,6 +19,7 @@ from sessionveil.streaming.landing import bronze_landing_stream
 from sessionveil.streaming.refresh import GoldRefresh, gold_refresh_stream
 from sessionveil.streaming.releases import dp_daily_release_stream, dp_running_total_stream
 from sessionveil.streaming.runner import STREAM_SETTINGS
+from sessionveil.streaming.sessions import ContributionGate
 from tests import plain_python as plain
 from tests.gold_checks import COUNTS, assert_gold
 from tests.samples import COUNTRIES, MONDAY, as_message, bronze_file, event, send
@@ -38,10 +39,10 @@ def in_batches(records, order=None, batches=3):
 
 def forget_last_commit(output):
     """Make it look as if the stream died after its last batch's output, but before its commit."""
-    (commits,) = output.rglob("checkpoint/commits")
-    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-    for path in (commits / str(last), commits / f".{last}.crc"):
-        path.unlink(missing_ok=True)
+    for commits in list(output.rglob("checkpoint/commits")):
+        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+        for path in (commits / str(last), commits / f".{last}.crc"):
+            path.unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize(
@@ -67,6 +68,24 @@ def test_restarts_and_a_replay_give_the_batch_answer(
             forget_last_commit(output)
 
 
+def test_the_contribution_gate_reads_no_history(spark, tables, output):
+    gate = ContributionGate(Location(spark, output))
+    for day in range(4):
+        visitors = ["loyal"] * 3 + [f"{day}-{n}" for n in range(7)]
+        sessions = [
+            {"arrival_seq": 10 * day + n, "visitor_id": visitor, "visit_date": str(day)}
+            for n, visitor in enumerate(visitors)
+        ]
+        tables.add(raw_sessions=sessions)
+        for stream in gate.start(stream_table(spark, tables.path, "raw_sessions")):
+            stream.awaitTermination()
+        added = rows(gate.read().where(f"arrival_seq >= {10 * day} AND visitor_id = 'loyal'"))
+        assert sorted(row[3:] for row in added) == [(day + 1, 1), (day + 1, 2)][: 2 * (day < 3)]
+        # Whatever earlier batches wrote is of no use to later ones.
+        for earlier in (output / "admitted").rglob("*.parquet"):
+            earlier.unlink()
+
+
 def test_windows_are_emitted_while_the_stream_runs(spark, tables, output):
     tables.add(send_log=[send(1, 1, 10.0), send(2, 9, 30.0), send(3, 9, 99.0, ok=False)])
     table = delivery.metrics_table(Location(spark, output))

@@ -62,8 +62,8 @@ def map_values(
     """A column function that applies ``work`` to its input bite by bite."""
     ship_package(spark)
 
-    def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(bite) for bite in bites(values)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (work(bite) for values in batches for bite in bites(values))
 
     # The mark keeps Spark from evaluating the function a second time for a filter on its result.
     return F.arrow_udf(apply, schema).asNondeterministic()

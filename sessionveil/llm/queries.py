@@ -14,7 +14,7 @@ from sessionveil.llm.minhash import Similarity, group_near_duplicates
 from sessionveil.llm.packing import pack_examples
 from sessionveil.llm.pretokens import model_path
 from sessionveil.llm.quality import judge_repetition
-from sessionveil.llm.sentence_pieces import decode_pieces, encode_pieces
+from sessionveil.llm.sentence_pieces import encode_pieces
 from sessionveil.llm.substrings import remove_repeated_passages
 from sessionveil.llm.token_counts import count_tokens
 from sessionveil.llm.warc import page_records, read_chunks, write_archives
@@ -81,11 +81,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, their parity, and whether they decode to the text."""
-    model = model_path(PIECE_MODEL)
     docs = read_corpus(spark, folder).select("doc_id", "text")
-    decoded = decode_pieces(encode_pieces(docs, model), model)
-    round_trip = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip")
-    return decoded.select("doc_id", "n_tokens", "ids", "parity", round_trip)
+    return encode_pieces(docs, model_path(PIECE_MODEL), round_trip=True).drop("text")
 
 
 REPEATED_PASSAGE_REMOVAL_SQL = r"""

@@ -165,7 +165,7 @@ class _Codec:
         apart = self.model.encodes_words_apart()
         return CachedEncoder(checked, (lambda data: data == 0x20) if apart else None)
 
-    def encode(self, texts: pa.Array) -> pa.StructArray:
+    def encode(self, texts: pa.Array, round_trip: bool = False) -> pa.StructArray:
         texts = texts.cast(pa.binary())
         ids, offsets = self._encoder.encode(pc.binary_join_element_wise(b" ", texts, b""))
         parity = totals(ids == _DISAGREEMENT, offsets) == 0
@@ -176,8 +176,10 @@ class _Codec:
                 each[place] = np.array(self.original.encode(text), np.uint32)
             ids, offsets = np.concatenate(each), offsets_of(np.array(list(map(len, each))))
         listed = pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32))
-        columns = [listed, np.diff(offsets), parity]
-        return pa.StructArray.from_arrays(columns, ["ids", "n_tokens", "parity"])
+        columns = {"ids": listed, "n_tokens": np.diff(offsets), "parity": parity}
+        if round_trip:
+            columns["round_trip"] = pc.equal(self.decode(listed).cast(pa.binary()), texts)
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
     @cached_property
     def _decoder(self) -> tuple[Tokenizer, np.ndarray, np.ndarray]:
@@ -205,7 +207,9 @@ def _codec(content: bytes, threads: int) -> _Codec:
     return _Codec(content)
 
 
-def encode_pieces(docs: DataFrame, model: str, *, threads: int = 2) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: str, *, threads: int = 2, round_trip: bool = False
+) -> DataFrame:
     """Add ``ids``, ``n_tokens`` and ``parity`` to every row, without a shuffle.
 
     ``model`` is the path of a unigram or BPE ``.model`` file. Each worker encodes the pre-tokens
@@ -213,13 +217,16 @@ def encode_pieces(docs: DataFrame, model: str, *, threads: int = 2) -> DataFrame
     ``sentencepiece`` library. ``parity`` says that all of a text's pre-tokens agreed. Where not,
     that library encodes the text, so ``ids`` are always its own, with no begin or end token.
 
+    With ``round_trip``, the same worker decodes the ids again, and a column of that name says
+    whether that gave the text back. Unlike ``decode_pieces``, this needs no second worker.
+
     Null and empty texts have no ids. Row ids play no part, and repeated rows get the same result.
     """
     content = share_model(docs.sparkSession, model)
     encode = map_values(
         docs.sparkSession,
-        lambda texts: _codec(content.value, threads).encode(texts),
-        "ids array<int>, n_tokens bigint, parity boolean",
+        lambda texts: _codec(content.value, threads).encode(texts, round_trip),
+        "ids array<int>, n_tokens bigint, parity boolean" + ", round_trip boolean" * round_trip,
     )
     return with_fields(docs, encode(utf8("text")))
 

@@ -35,11 +35,13 @@ def _unigram_model(byte_fallback):
 
 def test_ids_equal_the_library_and_decode_as_it_does(spark):
     texts = [*ODD_TEXTS, sentence(1, 100_000)]
-    found = by_id(decode_pieces(encode_pieces(frame(spark, texts), PIECE_MODEL), PIECE_MODEL))
+    encoded = encode_pieces(frame(spark, texts), PIECE_MODEL, round_trip=True)
+    found = by_id(decode_pieces(encoded, PIECE_MODEL))
     for number, text in enumerate(texts):
         row, ids = found[number], LIBRARY.encode(text or "")
         assert (row.ids, row.n_tokens) == (ids, len(ids))
         assert row.decoded == LIBRARY.decode(ids) == (text or "").replace("\u2581", " ")
+        assert row.round_trip == (row.decoded == (text or ""))
         assert row.parity or "   " in text
 
 

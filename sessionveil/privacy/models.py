@@ -20,8 +20,8 @@ from sessionveil.privacy.histograms import dense_counts, with_whole_noise
 from sessionveil.privacy.noise import Noise
 from sessionveil.sources.tables import public_grid, small_table
 
-# A noisy mean replaces a centre once its cluster's size is this many times the noise's scale.
-_MEAN_FROM_NOISE_SCALES = 100
+# A centre moves along an axis only by more than this many times the scale of its mean's noise.
+_LEAST_MOVE = 6
 # A centre with fewer points than the first is moved beside one with more than the second.
 _IDLE_BELOW = 40
 _SPLIT_ABOVE = 20_000
@@ -81,7 +81,7 @@ def _lloyd_step(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The noisy mean of the points nearest to each centre, and their noisy number.
 
-    Sums are taken around the middle of the cube. A mean that would be mostly noise isn't taken.
+    Sums are taken around the middle of the cube. A move that noise could explain isn't made.
     """
     axes = points.columns
     sums = {"size": F.count("*"), **{f"sum_{axis}": F.sum(F.col(axis) - 0.5) for axis in axes}}
@@ -98,7 +98,8 @@ def _lloyd_step(
     cells = _cells_as_arrays(drawn)
     sizes = cells[:, 1:2]
     means = np.clip(cells[:, 2:] / np.maximum(sizes, 1) + 0.5, 0, 1)
-    return np.where(sizes > _MEAN_FROM_NOISE_SCALES * sensitivity / epsilon, means, centres), sizes
+    is_real = np.abs(means - centres) * sizes > _LEAST_MOVE * sensitivity / epsilon
+    return np.where(is_real, means, centres), sizes
 
 
 def _with_idle_moved(centres: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -74,7 +74,7 @@ def rotated_conversations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's group of near copies at a similarity of 0.85, and whether it is the first."""
+    """Every document's group of near copies at a similarity of 0.85, and whether it is kept."""
     docs = read_corpus(spark, folder).select("doc_id", "text")
     return group_near_duplicates(docs, Similarity(0.85)).drop("text")
 
@@ -105,7 +105,8 @@ WITH texts AS (
     FROM counted
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM texts LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """

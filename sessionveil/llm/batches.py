@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 from typing import TypeVar
 
@@ -23,6 +26,23 @@ BITE_BYTES = 2 * 2**20
 
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
+_WORKER_CACHES = []
+
+
+def worker_cache(build: Callable) -> Callable:
+    """Keep a function's last result in a worker for as long as it serves the same operator call."""
+    _WORKER_CACHES.append(lru_cache(maxsize=1)(build))
+    return _WORKER_CACHES[-1]
+
+
+@lru_cache(maxsize=1)
+def _begin_call(call: str) -> None:
+    """Spark reuses its workers, so one that turns to another call first frees what it still has."""
+    for cache in _WORKER_CACHES:
+        cache.cache_clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors once, so that it need not be installed there."""
@@ -53,7 +73,13 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    call = uuid.uuid4().hex
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        _begin_call(call)
+        return work(batches)
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_values(
@@ -61,8 +87,10 @@ def map_values(
 ) -> Callable[[Column], Column]:
     """A column function that applies ``work`` to its input bite by bite."""
     ship_package(spark)
+    call = uuid.uuid4().hex
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _begin_call(call)
         return (work(bite) for values in batches for bite in bites(values))
 
     # The mark keeps Spark from evaluating the function a second time for a filter on its result.

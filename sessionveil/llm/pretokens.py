@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Callable, Iterable, Sequence
-from functools import lru_cache
 from itertools import islice
 from pathlib import Path
 
@@ -20,7 +19,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from sessionveil.llm.batches import as_bytes, binary_array, buffers
+from sessionveil.llm.batches import as_bytes, binary_array, buffers, worker_cache
 from sessionveil.llm.words import is_space
 
 CACHE_ENTRIES = 1_300_000
@@ -129,7 +128,7 @@ class CachedEncoder:
         return data.view(np.uint32), offsets[cut.bounds] // 4
 
 
-@lru_cache(maxsize=1)
+@worker_cache
 def json_encoder(model: bytes) -> CachedEncoder:
     """This process's encoder for a ``tokenizers`` file, without truncation, padding or specials.
 

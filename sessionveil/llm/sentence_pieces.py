@@ -9,7 +9,7 @@ from __future__ import annotations
 import struct
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
-from sessionveil.llm.batches import map_values, offsets_of, totals
+from sessionveil.llm.batches import map_values, offsets_of, totals, worker_cache
 from sessionveil.llm.frames import utf8, with_fields
 from sessionveil.llm.pretokens import CachedEncoder, share_model, use_threads
 
@@ -201,7 +201,7 @@ class _Codec:
         return pa.array(texts, pa.string(), mask=~valid)
 
 
-@lru_cache(maxsize=1)
+@worker_cache
 def _codec(content: bytes, threads: int) -> _Codec:
     use_threads(threads)
     return _Codec(content)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sessionveil.llm import pretokens
-from sessionveil.llm.batches import hashes_of
+from sessionveil.llm.batches import _begin_call, hashes_of
 from sessionveil.llm.packing import SequenceLimits, dot_product_bins, pack_examples
 from sessionveil.llm.token_counts import LengthTable, count_tokens, frequent_lengths
 from tests.llm.corpora import BYTE_TOKENIZER, ODD_TEXTS, WORD_TOKENIZER, by_id, frame, sentence
@@ -39,6 +39,15 @@ def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts():
     assert pretokens.json_encoder(json.dumps(definition).encode()).separates is None
 
 
+def test_a_worker_keeps_its_encoder_until_it_serves_another_call():
+    def encoder_for(call):
+        _begin_call(call)
+        return pretokens.json_encoder(model)
+
+    model = LIBRARY[WORD_TOKENIZER].to_str().encode()
+    assert encoder_for("one") is encoder_for("one") is not encoder_for("another")
+
+
 def test_the_cache_stays_bounded(monkeypatch):
     monkeypatch.setattr(pretokens, "CACHE_ENTRIES", 10)
     encoder = pretokens.CachedEncoder(lambda texts: [[len(text)] for text in texts], None)

@@ -42,6 +42,8 @@ def _begin_call(call: str) -> None:
         cache.cache_clear()
     gc.collect()
     pa.default_memory_pool().release_unused()
+    # This trims the C heap, which keeps what NumPy and the tokenizers have freed.
+    pa.system_memory_pool().release_unused()
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -22,8 +22,10 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def _after_cuts(docs: DataFrame, was_cut: str) -> DataFrame:
     """The documents with their new lengths, less those that a cut has left without a word."""
-    left = docs.where(~F.expr(was_cut) | F.col("text").rlike(r"\S"))
-    length = F.when(F.expr(was_cut), F.length("text")).otherwise(F.col("n_chars"))
+    # Spark moves no filter below a generator, so the texts are not cut a second time to test them.
+    cut = docs.select(F.inline(F.array(F.struct(*COLUMNS, F.expr(was_cut).alias("was_cut")))))
+    left = cut.where(~F.col("was_cut") | F.col("text").rlike(r"\S"))
+    length = F.when(F.col("was_cut"), F.length("text")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", length).select(COLUMNS)
 
 

@@ -62,7 +62,10 @@ def _refresh(options: argparse.Namespace) -> None:
         max_runs=options.max_runs,
     )
     files = stream_bronze(spark, options.bronze, options.layout)
-    refresh.start(files, None if options.once else options.every).awaitTermination()
+    if options.once:
+        refresh.drain(files)
+    else:
+        refresh.start(files, options.every).awaitTermination()
 
 
 def _query(options: argparse.Namespace) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sessionveil.privacy import DEFAULT_BUDGET, Budget
 from sessionveil.privacy.analyses import RESULTS, TOTALS, add_totals, gold_results, gold_totals
-from sessionveil.runs import batch_run_id, run_folder_name
+from sessionveil.runs import batch_run_id, stored_run_ids
 from sessionveil.sinks.gold import GoldStore
 from sessionveil.sinks.silver import INCREMENTS, write_silver
 from sessionveil.sinks.versioned import VersionedTable
@@ -55,15 +55,31 @@ class GoldRefresh:
         writer = files.where(is_event_file()).writeStream.foreachBatch(self.refresh)
         return start(writer, self._state, every)
 
+    def drain(self, files: DataFrame) -> None:
+        """Take in a backlog batch by batch, and spend the budget on one Gold run at the end.
+
+        A failure loses one batch at most. Gold is up to date only once it has the run of the
+        newest Silver increment, so a run that is still owed is published by the next drain,
+        whether or not more files have arrived.
+        """
+        writer = files.where(is_event_file()).writeStream.foreachBatch(self._take_in)
+        start(writer, self._state, every=None).awaitTermination()
+        self._publish()
+
     def refresh(self, files: DataFrame, batch_id: int) -> None:
         """Take in one batch. If it is replayed, only the steps that didn't finish are redone."""
+        self._take_in(files, batch_id)
+        self._publish()
+
+    def _take_in(self, files: DataFrame, batch_id: int) -> None:
         run_id = batch_run_id(self._state, batch_id)
         if self._totals.next_version() <= batch_id:
             run = write_silver(spread(files, "file_path"), self._silver, run_id, INCREMENTS)
             self._totals.commit(batch_id, gold_totals(run.rows))
 
-        has_news = (self._silver / INCREMENTS / run_folder_name(run_id)).exists()
-        if not has_news or self._gold.has_run(run_id):
+    def _publish(self) -> None:
+        run_id = max(stored_run_ids(self._silver / INCREMENTS), default=None)
+        if run_id is None or self._gold.has_run(run_id):
             return
         if self._max_runs is not None and len(self._gold.run_ids()) >= self._max_runs:
             log.warning("the budget of %d runs is spent, so Gold stays as it is", self._max_runs)
@@ -79,9 +95,14 @@ class GoldRefresh:
 def gold_refresh_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Drain the arriving Bronze files into ``silver/`` and ``gold/``, and return the last Gold."""
+    """Drain the arriving Bronze files into ``silver/`` and ``gold/``, and return the last Gold.
+
+    A large backlog takes several refreshes, each with its own Gold run. ``GoldRefresh.drain``
+    spends the budget only once instead.
+    """
     output = output_folder(spark, output_dir, "layers") / "refresh"
     refresh = GoldRefresh(output / "silver", output / "gold", output / "state")
-    refresh.start(stream_table(spark, data_dir, "bronze_files"), every=None).awaitTermination()
+    files = stream_table(spark, data_dir, "bronze_files", any_order=True)
+    refresh.start(files, every=None).awaitTermination()
     gold = refresh.latest() or empty_frame(spark, RESULTS)
     return gold.select("analysis", "group_key", "raw_value", "dp_value")

@@ -178,6 +178,38 @@ def test_a_failed_refresh_is_retried_without_counting_twice(spark, tables, outpu
     assert gold[COUNTS, "unknown"][0] == 2
 
 
+def test_a_backlog_is_refreshed_in_bounded_batches(spark, tables, output, monkeypatch):
+    monkeypatch.setattr("sessionveil.sources.tables.BATCH_BYTES", 1)
+    for name in "ab":
+        tables.add(bronze_files=[bronze_file(name, "{}")])
+    gold = keyed(rows(gold_refresh_stream(spark, tables.path, str(output))), 2)
+    assert gold[COUNTS, "unknown"][0] == 2
+    runs = GoldStore(spark, str(output / "refresh" / "gold"), include_exact=True).run_ids()
+    assert len(runs) == 2
+
+
+def test_a_drain_spends_once_and_makes_up_for_a_failure(spark, tables, output, monkeypatch):
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr("sessionveil.sources.tables.BATCH_BYTES", 1)
+    for name in "abc":
+        tables.add(bronze_files=[bronze_file(name, "{}")])
+    silver, gold, state = (Location(spark, output / name) for name in ("silver", "gold", "state"))
+    refresh = GoldRefresh(silver, gold, state)
+    files = stream_table(spark, tables.path, "bronze_files", any_order=True)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(GoldStore, "publish", fail)
+        refresh.drain(files)
+    refresh.drain(files)
+
+    counts = refresh.latest().where(f"analysis = '{COUNTS}'")
+    assert rows(counts.select("group_key", "raw_value")) == [("unknown", 3)]
+    increments = sorted(rows(read_silver(silver, INCREMENTS).select("run_id").distinct()))
+    assert len(increments) == 3
+    assert GoldStore(spark, gold.uri, include_exact=True).run_ids() == list(increments[-1])
+
+
 def test_gold_stops_when_its_budget_is_spent_but_silver_goes_on(spark, tables, output):
     silver, gold, state = (Location(spark, output / name) for name in ("silver", "gold", "state"))
     refresh = GoldRefresh(silver, gold, state, include_exact=False, max_runs=1)

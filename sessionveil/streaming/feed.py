@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,14 +14,14 @@ from sessionveil.storage import Location, output_folder, scratch_folder
 from sessionveil.streaming.runner import batch_folder, skip_batch, start, with_key_totals
 
 
-def _count_back(batch: DataFrame) -> DataFrame:
+def _count_back(batch: DataFrame, total: int) -> DataFrame:
     """Number a batch's sessions by counting down from each visitor's total so far.
 
     The total's row has no arrival, so it sorts first and opens the running sum.
     """
     rows = batch.withColumn("newest_first", F.bitwise_not("arrival_seq"))
     steps = F.coalesce(F.col("rows_so_far") + 1, F.lit(-1))
-    visitors = OrderedGroups.fit(rows, ["visitor_id"], ["newest_first"])
+    visitors = OrderedGroups.fit(rows, ["visitor_id"], ["newest_first"], total=total)
     return visitors.running_sum(rows, visit_number=steps).where("rows_so_far IS NULL")
 
 
@@ -36,7 +36,9 @@ def start_feed(
             skip_batch(batch)
             return
         with scratch_folder(location.spark) as staging:
-            numbered = _count_back(staging.write(batch))
+            size = Observation()
+            staged = staging.write(batch.observe(size, F.count("*").alias("rows")))
+            numbered = _count_back(staged, size.get["rows"])
             write_messages(to_messages(numbered, ["arrival_seq"]), topic, file_format)
 
     summarised = with_key_totals(summarise_sessions(sessions, ["arrival_seq"]), ["visitor_id"])

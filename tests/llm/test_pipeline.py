@@ -86,5 +86,13 @@ def test_every_stage_takes_effect_and_a_run_resumes(spark, tmp_path, output):
     assert file_contents(output) == before
 
 
+@pytest.mark.parametrize("stage", ["line_dedup", "substring_dedup"])
+def test_a_stage_cuts_each_text_once(spark, tmp_path, stage):
+    folder = _store(spark, [sentence(1, 50)] * 2, tmp_path)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    left = dict(corpus_pipeline.STAGES)[stage](spark, docs, folder)
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("array_join(") == 1
+
+
 def test_an_empty_corpus_packs_to_nothing(spark, tmp_path):
     assert corpus_pipeline.run(spark, _store(spark, [], tmp_path)).count() == 0

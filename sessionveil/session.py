@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Checkpoints hold session-level rows, so they should not outlive their DataFrames.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has more generated classes than the 100 that Spark keeps, and a stream repeats them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every stream and micro-batch gets its own class loader, and compiles them again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

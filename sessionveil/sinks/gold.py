@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,12 +29,20 @@ def write_json_array(records: DataFrame, key: str, target: Location) -> None:
     Executors sort and encode the records; their parts are then joined byte by byte, so no process
     holds the table. Missing values are written as null.
     """
-    record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    lines = records.orderBy(key).select(F.concat(F.lit("  "), record, F.lit(",")))
+    lines = records.orderBy(key).select(_json_line("*"))
     with scratch_folder(records.sparkSession) as parts:
         lines.write.text(parts.uri, compression="none")
-        files = [parts / name for name in parts.names("part-")]
-        target.join_files(files, head="[\n", tail="\n]\n", trim=len(",\n"))
+        _join_lines(parts, target)
+
+
+def _json_line(*fields: Column | str) -> Column:
+    record = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return F.concat(F.lit("  "), record, F.lit(","))
+
+
+def _join_lines(parts: Location, target: Location) -> None:
+    files = [parts / name for name in parts.names("part-")]
+    target.join_files(files, head="[\n", tail="\n]\n", trim=len(",\n"))
 
 
 def read_json_array(source: Location, schema: StructType | str) -> DataFrame:
@@ -116,11 +124,16 @@ class GoldStore:
         )
         if not self._include_exact:
             results = results.where("dp_value IS NOT NULL")
-        with scratch_folder(folder.spark) as staging:
-            drawn = staging.write(results)
+        # One job writes all analyses, so each value is drawn once and none needs to be staged.
+        line = F.coalesce(*map(self._line, ANALYSES))
+        lines = results.orderBy("analysis", "group_key").select("analysis", line)
+        with scratch_folder(folder.spark) as parts:
+            lines.write.partitionBy("analysis").text(parts.uri, compression="none")
             for analysis in ANALYSES:
-                fields = _fields(analysis, self._include_exact).items()
-                records = drawn.where(F.col("analysis") == analysis.name).selectExpr(
-                    *(f"CAST({column} AS {kind}) AS {name}" for column, (name, kind) in fields)
-                )
-                write_json_array(records, analysis.key, folder / f"{analysis.name}.json")
+                _join_lines(parts / f"analysis={analysis.name}", folder / f"{analysis.name}.json")
+
+    def _line(self, analysis: Analysis) -> Column:
+        """A result as a line of its analysis's file; null for the results of other analyses."""
+        fields = _fields(analysis, self._include_exact).items()
+        record = (F.col(column).cast(kind).alias(name) for column, (name, kind) in fields)
+        return F.when(F.col("analysis") == analysis.name, _json_line(*record))

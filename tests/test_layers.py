@@ -11,7 +11,9 @@ from sessionveil.catalog import sql_definitions
 from sessionveil.operators.comparison import join_private, with_errors
 from sessionveil.operators.silver import silver_from_documents
 from sessionveil.plans.layers import gold, silver
+from sessionveil.privacy import DEFAULT_BUDGET
 from sessionveil.schemas import SILVER_COLUMNS
+from sessionveil.session import defaults
 from sessionveil.sinks.gold import GoldStore, write_json_array
 from sessionveil.sinks.silver import read_silver
 from sessionveil.sources.bronze import read_bronze_table
@@ -130,13 +132,15 @@ def test_a_failed_overwrite_leaves_the_old_gold_whole(spark, awkward, output, mo
     gold.bronze_to_gold_run(spark, awkward.path, str(output), RUN)
     before = file_contents(output / "gold")
 
-    def fail_on_the_second_file(records, key, target):
-        if key == "device":
+    join_files = Location.join_files
+
+    def fail_on_the_second_file(target, *args, **options):
+        if MEANS in target.uri:
             raise OSError("made-up failure")
-        write_json_array(records, key, target)
+        join_files(target, *args, **options)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr("sessionveil.sinks.gold.write_json_array", fail_on_the_second_file)
+        patch.setattr(Location, "join_files", fail_on_the_second_file)
         gold.bronze_to_gold_run(spark, awkward.path, str(output), RUN)
     assert file_contents(output / "gold") == before
 
@@ -145,6 +149,21 @@ def test_a_failed_overwrite_leaves_the_old_gold_whole(spark, awkward, output, mo
     assert gold_file(output / "gold", RUN, MEANS) != old
 
 
+@pytest.mark.parametrize("analyses", [(COUNTS, MEANS), (MEANS,), ()])
+def test_gold_files_stay_in_key_order_across_tasks(spark, output, analyses):
+    results = spark.range(3_000, numPartitions=5).select(
+        F.explode(F.lit(list(analyses)).cast("array<string>")).alias("analysis"),
+        F.expr("string(id * 7919 % 3000) AS group_key"),
+        F.expr("double(id) AS dp_value"),
+    )
+    with defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        GoldStore(spark, str(output), include_exact=False).publish(RUN, results, DEFAULT_BUDGET)
+
+    for analysis, key in ((COUNTS, "continent"), (MEANS, "device")):
+        expected = sorted(map(str, range(3_000))) if analysis in analyses else []
+        assert [record[key] for record in gold_file(output, RUN, analysis)] == expected
+
+
 def test_private_gold_is_accurate(spark, any_tables):
     result = rows(gold.private_gold_release(spark, any_tables.path))
     assert all(row[2] is not None and row[3:] == (5.0, 1e-6) for row in result)

@@ -31,15 +31,11 @@ _ARROW_ALIGNED = pa.schema(
 )
 
 
-def remove_aligned_blocks(
-    docs: DataFrame, *, rare_documents: int = 64, min_block_chars: int = 50
-) -> DataFrame:
+def remove_aligned_blocks(docs: DataFrame, *, min_block_chars: int = 50) -> DataFrame:
     """Cut from ``text`` the blocks of lines that align with a document of smaller id.
 
-    Each shared line points to the first document that has it, so the pairs to align are linear in
-    the lines however many documents share one. A pair overlaps if a line that at most
-    ``rare_documents`` have points to it. Commoner lines, as in a large group of copies, count if
-    two point to it or they make half of the text; one line of boilerplate is no overlap.
+    Each shared line pairs its document with the first one that has it, however many do, so the
+    pairs to align are linear in the lines.
 
     Pairs are aligned by patience diff on 128-bit line hashes, always as they are in the input.
     Aligned blocks with ``min_block_chars`` or more, blank lines not counted, leave the later
@@ -51,7 +47,7 @@ def remove_aligned_blocks(
     """
     with scratch_folder(docs.sparkSession) as folder:
         profiles = stored(_profiles(texts_of(docs)), folder)
-        pairs = stored(_overlapping_pairs(profiles, rare_documents), folder)
+        pairs = stored(_overlapping_pairs(profiles), folder)
         earlier = profiles.drop("chars").toDF(*_EARLIER, "earlier_hashes")
         with_earlier = join_spread(pairs, earlier, _EARLIER, DOCUMENT)
         both = with_earlier.join(profiles.hint("merge"), DOCUMENT)
@@ -89,14 +85,12 @@ def _profiles(texts: DataFrame) -> DataFrame:
     ).dropDuplicates(DOCUMENT)
 
 
-def _overlapping_pairs(profiles: DataFrame, rare_documents: int) -> DataFrame:
-    text_chars = F.aggregate("chars", F.lit(0), lambda total, chars: total + chars)
+def _overlapping_pairs(profiles: DataFrame) -> DataFrame:
     lines = (
-        profiles.withColumn("text_chars", text_chars)
-        .select(*DOCUMENT, "text_chars", F.inline(F.arrays_zip("hashes", "chars")))
+        profiles.select(*DOCUMENT, F.inline(F.arrays_zip("hashes", "chars")))
         .where("chars > 0")
-        .groupBy(*DOCUMENT, "text_chars", F.col("hashes").alias("line"))
-        .agg(F.sum("chars").alias("chars"))
+        .select(*DOCUMENT, F.col("hashes").alias("line"))
+        .distinct()
     )
     shared = with_group_totals(
         lines,
@@ -106,17 +100,10 @@ def _overlapping_pairs(profiles: DataFrame, rare_documents: int) -> DataFrame:
         holders=(F.sum, F.lit(1)),
         first=(F.min, F.struct(*DOCUMENT)),
     )
-    overlap = (
-        (F.min("holders") <= rare_documents)
-        | (F.count("*") > 1)
-        | (2 * F.sum("chars") >= F.max("text_chars"))
-    )
     return (
         shared.where("first.doc_id < doc_id")
-        .groupBy(*DOCUMENT, *(F.col("first")[key].alias(to) for key, to in zip(DOCUMENT, _EARLIER)))
-        .agg(overlap.alias("overlap"))
-        .where("overlap")
-        .drop("overlap")
+        .select(*DOCUMENT, *(F.col("first")[key].alias(to) for key, to in zip(DOCUMENT, _EARLIER)))
+        .distinct()
     )
 
 

@@ -46,14 +46,34 @@ def test_common_blocks_leave_the_later_document(spark):
     assert (found[1].n_lines, found[1].removed_lines) == (7, [1, 2, 3, 4])
 
 
-def test_large_groups_of_copies_go_but_a_lone_common_line_stays(spark):
+def test_large_groups_of_copies_go_and_so_does_a_lone_common_line(spark):
     copies = [_text(1, 2, 100 + number) for number in range(30)] + [_text(3)] * 30
     boilerplate = [_text(200 + number, 4, 300 + number) for number in range(30)]
-    found = by_id(remove_aligned_blocks(frame(spark, copies + boilerplate), rare_documents=10))
-    left = [copies[0], *(_text(100 + n) for n in range(1, 30)), _text(3), *[""] * 29, *boilerplate]
+    found = by_id(remove_aligned_blocks(frame(spark, copies + boilerplate)))
+    left = [copies[0], *(_text(100 + n) for n in range(1, 30)), _text(3), *[""] * 29]
+    left += [boilerplate[0], *(_text(200 + n, 300 + n) for n in range(1, 30))]
     assert [found[number].text for number in range(90)] == left
 
 
+def test_a_one_line_passage_goes_however_many_hold_it_but_a_short_line_stays(spark):
+    passage = sentence(1, 60)
+    own = [(sentence(100 + number, 50), sentence(300 + number, 50)) for number in range(100)]
+    texts = [_text(head, passage, tail) for head, tail in own]
+    short = [_text(500 + number, "Back to top", 700 + number) for number in range(100)]
+    found = by_id(remove_aligned_blocks(frame(spark, texts + short)))
+    left = [texts[0], *(_text(*lines) for lines in own[1:]), *short]
+    assert [found[number].text for number in range(200)] == left
+    assert all(found[number].overlaps == [0] for number in range(1, 100))
+
+
+def test_a_block_of_common_short_lines_with_different_first_holders_goes(spark):
+    upper, lower = "u" * 30, "l" * 30
+    texts = [_text(1, upper), *(_text(100 + n, upper, lower, 300 + n) for n in range(100))]
+    found = by_id(remove_aligned_blocks(frame(spark, texts)))
+    left = [*texts[:2], *(_text(100 + n, 300 + n) for n in range(1, 100))]
+    assert [found[number].text for number in range(101)] == left
+
+
 def test_odd_rows(spark):
     long = _text(*(f"line {number}" for number in range(60_000)))
     rows = [*enumerate(ODD_TEXTS), (None, _text(1)), (50, _text(1, 2)), (50, _text(1, 3))]

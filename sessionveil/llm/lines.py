@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,7 @@ from sessionveil.llm.patience import common_blocks
 from sessionveil.storage import checkpoint, scratch_folder
 
 _EARLIER = ["earlier_id", "earlier_version"]
+_RUNS = "doc_id bigint, version int, runs array<binary>"
 _ALIGNED = "doc_id bigint, version int, earlier_id bigint, line int"
 _ARROW_ALIGNED = pa.schema(
     {"doc_id": pa.int64(), "version": pa.int32(), "earlier_id": pa.int64(), "line": pa.int32()}
@@ -34,8 +38,10 @@ _ARROW_ALIGNED = pa.schema(
 def remove_aligned_blocks(docs: DataFrame, *, min_block_chars: int = 50) -> DataFrame:
     """Cut from ``text`` the blocks of lines that align with a document of smaller id.
 
-    Each shared line pairs its document with the first one that has it, however many do, so the
-    pairs to align are linear in the lines.
+    A document is paired with the first holder of each of its lines, of each two neighbouring lines,
+    of each shortest run of lines that is long enough to cut, and of its whole text. So every shared
+    block finds a partner, and the pairs are linear in the lines however many documents share one.
+    Alignment keeps the order of lines: a block that has moved against all its partners stays.
 
     Pairs are aligned by patience diff on 128-bit line hashes, always as they are in the input.
     Aligned blocks with ``min_block_chars`` or more, blank lines not counted, leave the later
@@ -47,7 +53,7 @@ def remove_aligned_blocks(docs: DataFrame, *, min_block_chars: int = 50) -> Data
     """
     with scratch_folder(docs.sparkSession) as folder:
         profiles = stored(_profiles(texts_of(docs)), folder)
-        pairs = stored(_overlapping_pairs(profiles), folder)
+        pairs = stored(_overlapping_pairs(profiles, min_block_chars), folder)
         earlier = profiles.drop("chars").toDF(*_EARLIER, "earlier_hashes")
         with_earlier = join_spread(pairs, earlier, _EARLIER, DOCUMENT)
         both = with_earlier.join(profiles.hint("merge"), DOCUMENT)
@@ -85,16 +91,11 @@ def _profiles(texts: DataFrame) -> DataFrame:
     ).dropDuplicates(DOCUMENT)
 
 
-def _overlapping_pairs(profiles: DataFrame) -> DataFrame:
-    lines = (
-        profiles.select(*DOCUMENT, F.inline(F.arrays_zip("hashes", "chars")))
-        .where("chars > 0")
-        .select(*DOCUMENT, F.col("hashes").alias("line"))
-        .distinct()
-    )
+def _overlapping_pairs(profiles: DataFrame, min_chars: int) -> DataFrame:
+    runs = map_batches(profiles, partial(_hash_runs, min_chars=min_chars), _RUNS)
     shared = with_group_totals(
-        lines,
-        ["line"],
+        runs.select(*DOCUMENT, F.explode("runs").alias("run")),
+        ["run"],
         DOCUMENT,
         "holders > 1",
         holders=(F.sum, F.lit(1)),
@@ -107,6 +108,40 @@ def _overlapping_pairs(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _hash_runs(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
+    """Each document with the distinct 128-bit hashes of the runs by which it looks for partners."""
+    for bite in (bite for batch in batches for bite in bites(batch, "hashes")):
+        runs = [
+            {
+                xxhash.xxh3_128_digest(b"".join(profile["hashes"][start:stop]))
+                for start, stop in _runs(profile["chars"], max(min_chars, 1))
+            }
+            for number in range(len(bite))
+            for profile in bite[number : number + 1].to_pylist()
+        ]
+        listed = pa.array(map(list, runs), pa.list_(pa.binary()))
+        yield bite.select(DOCUMENT).append_column("runs", listed)
+
+
+def _runs(chars: list[int], min_chars: int) -> set[tuple[int, int]]:
+    """Start and stop of each line, of each two neighbours, of the text, and of the shortest runs.
+
+    These last have ``min_chars`` and begin or end at a line, so they cover any block of that
+    length. Blank lines count only within a run.
+    """
+    filled = [line for line, length in enumerate(chars) if length]
+    before = [0, *accumulate(chars)]
+    runs = {(0, len(chars))} if filled else set()
+    runs.update((upper, lower + 1) for upper, lower in pairwise(filled))
+    for line in filled:
+        runs.add((line, line + 1))
+        if (stop := bisect_left(before, before[line] + min_chars)) <= len(chars):
+            runs.add((line, stop))
+        if (start := bisect_right(before, before[line + 1] - min_chars) - 1) >= 0:
+            runs.add((start, line + 1))
+    return runs
+
+
 def _align(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
     """One row for each line of the later document that lies in a long enough common block."""
     for bite in (bite for batch in batches for bite in bites(batch, "earlier_hashes")):

@@ -74,6 +74,26 @@ def test_a_block_of_common_short_lines_with_different_first_holders_goes(spark):
     assert [found[number].text for number in range(101)] == left
 
 
+def test_a_copy_goes_whole_though_its_lines_came_earlier_in_another_order(spark):
+    texts = [_text(1, 2, 3), _text(2, 3, 1), _text(2, 3, 1)]
+    # Here each two neighbouring lines came earlier too, so only the whole text finds the original.
+    texts += [_text(6, 7, 5, 6, 4, 5), _text(4, 5, 6, 7), _text(4, 5, 6, 7)]
+    # And here the texts differ, so only the neighbouring lines do.
+    texts += [_text(11, 12, 13), _text(20, 12, 13, 11), _text(21, 12, 13, 11)]
+    found = by_id(remove_aligned_blocks(frame(spark, texts)))
+    assert [found[number].text for number in (1, 2, 5, 8)] == [_text(1), "", "", _text(21)]
+    assert found[2].overlaps == [0, 1]
+
+
+def test_a_block_of_short_lines_goes_though_its_parts_came_earlier_apart(spark):
+    a, b, c, d = (letter * 20 for letter in "abcd")
+    parts = [a, b, c, d, _text(a, b), _text(b, "", c), _text(c, d)]
+    texts = [*parts, *(_text(100 + n, a, b, "", c, d, 200 + n) for n in range(2))]
+    found = by_id(remove_aligned_blocks(frame(spark, texts)))
+    assert [found[number].text for number in range(9)] == [*texts[:8], _text(101, 201)]
+    assert found[8].overlaps == [7]
+
+
 def test_odd_rows(spark):
     long = _text(*(f"line {number}" for number in range(60_000)))
     rows = [*enumerate(ODD_TEXTS), (None, _text(1)), (50, _text(1, 2)), (50, _text(1, 3))]

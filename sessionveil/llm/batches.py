@@ -3,13 +3,9 @@
 from __future__ import annotations
 
 import gc
-import hashlib
-import io
 import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from pathlib import Path
 from typing import TypeVar
 
 import numpy as np
@@ -19,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionveil.storage import Location, shared_folder
+from sessionveil.workers import ship_package
 
 # Working arrays are a few dozen times the text they describe, so text is taken in small bites.
 BITE_BYTES = 2 * 2**20
@@ -46,28 +42,6 @@ def _begin_call(call: str) -> None:
     pa.system_memory_pool().release_unused()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors once, so that it need not be installed there."""
-    package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
-        return
-    sources = {
-        str(file.relative_to(package.parent)): file.read_bytes()
-        for file in sorted(package.rglob("*.py"))
-    }
-    name = f"{package.name}-{hashlib.sha256(b''.join(sources.values())).hexdigest()[:16]}.zip"
-    context = spark.sparkContext
-    if any(file.endswith(name) for file in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for path, source in sources.items():
-            archive.writestr(path, source)
-    target = Location(spark, shared_folder(spark)) / f"code-{context.applicationId}" / name
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.qualified())
-
-
 def map_batches(
     rows: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
@@ -100,15 +74,26 @@ def map_values(
 
 
 def bites(rows: Rows, column: str | None = None) -> Iterator[Rows]:
-    """Consecutive slices of about ``BITE_BYTES``, as measured by one text or list column."""
+    """Consecutive slices of about ``BITE_BYTES``, as measured by a text, list or struct column."""
     values = rows[column] if column else rows
     listed = pa.types.is_list(values.type)
-    sizes = (pc.list_value_length if listed else pc.binary_length)(values).fill_null(0).to_numpy()
+    sizes = pc.list_value_length(values).fill_null(0).to_numpy() if listed else _text_bytes(values)
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // BITE_BYTES)) + 1
     edges = [0, *cuts.tolist(), len(rows)]
     return (rows[start:stop] for start, stop in zip(edges, edges[1:]))
 
 
+def _text_bytes(values: pa.Array) -> np.ndarray:
+    """For each value, the bytes of all texts within it."""
+    if pa.types.is_struct(values.type):
+        return sum(map(_text_bytes, values.flatten()))
+    if pa.types.is_list(values.type):
+        return totals(_text_bytes(values.values), values.offsets.to_numpy())
+    if pa.types.is_primitive(values.type):
+        return np.zeros(len(values), np.int64)
+    return pc.binary_length(values).fill_null(0).to_numpy()
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by integer ``keys`` so that no group spans two of them."""
     held: list[pa.RecordBatch] = []

@@ -42,15 +42,17 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def identified(docs: DataFrame) -> DataFrame:
-    """The documents as ``doc_id``, ``version`` and ``row``, a struct of all their columns.
+def packed(rows: DataFrame) -> Column:
+    """All columns as the struct ``row``, where none can clash with one that an operator uses."""
+    return F.struct(*map(_quoted, rows.columns)).alias("row")
 
-    Within the struct, no input column can clash with one that an operator works with.
-    """
+
+def identified(docs: DataFrame) -> DataFrame:
+    """The documents as ``doc_id``, ``version`` and ``row``, a struct of all their columns."""
     return docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.hash("text").alias("version"),
-        F.struct(*map(_quoted, docs.columns)).alias("row"),
+        packed(docs),
     )
 
 
@@ -71,9 +73,9 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add each field of a struct as a column, in place of any column of that name."""
-    packed = rows.select(F.struct(*map(_quoted, rows.columns)).alias("row"), result.alias("result"))
-    fields = packed.schema["result"].dataType.names
-    return unpacked(packed, **{name: F.col("result")[name] for name in fields})
+    both = rows.select(packed(rows), result.alias("result"))
+    fields = both.schema["result"].dataType.names
+    return unpacked(both, **{name: F.col("result")[name] for name in fields})
 
 
 def attach(

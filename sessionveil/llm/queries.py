@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionveil.llm.chat import rotate_perspectives
+from sessionveil.llm.divergence import audit_sources
+from sessionveil.llm.frames import stored, utf8
+from sessionveil.llm.infilling import fill_in_middle, frame_documents
 from sessionveil.llm.lines import remove_aligned_blocks
 from sessionveil.llm.minhash import Similarity, group_near_duplicates
 from sessionveil.llm.packing import pack_examples
 from sessionveil.llm.pretokens import model_path
 from sessionveil.llm.quality import judge_repetition
 from sessionveil.llm.sentence_pieces import encode_pieces
+from sessionveil.llm.sharding import assign_shards, record_size
 from sessionveil.llm.substrings import remove_repeated_passages
 from sessionveil.llm.token_counts import count_tokens
 from sessionveil.llm.warc import page_records, read_chunks, write_archives
@@ -23,6 +27,7 @@ from sessionveil.storage import output_folder
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 1
+SHARDS = 24
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -85,6 +90,32 @@ def sentence_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return encode_pieces(docs, model_path(PIECE_MODEL), round_trip=True).drop("text")
 
 
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fill-in-the-middle cuts, with digests of its example and of the way back."""
+    framed = frame_documents(read_corpus(spark, folder).select("doc_id", "text"))
+    return fill_in_middle(framed, seed=1, digests=True).drop("framed")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source is from the others of its language, and its ten most telling terms."""
+    return audit_sources(read_corpus(spark, folder), min_documents=10, top_terms=10)
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 24 shards of near-equal bytes, with equal texts side by side."""
+    text = utf8("text")
+    measured = read_corpus(spark, folder).select(
+        "doc_id",
+        record_size().alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("content"),
+    )
+    records = stored(measured, output_folder(spark, None, "records"))
+    return assign_shards(records, SHARDS, group="content", size="size").selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) grown_shard"
+    )
+
+
 REPEATED_PASSAGE_REMOVAL_SQL = r"""
 WITH texts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^ \t-\r]+') AS words FROM documents
@@ -110,3 +141,66 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
 FROM texts LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
+
+INFILLING_EXAMPLES_SQL = """
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS text, length(coalesce(text, '')) AS n,
+           [('0x' || sha256('1:' || doc_id)[8 * i + 1 : 8 * i + 8])::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+), cuts AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           CASE WHEN n = 0 OR regexp_matches(text, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM texts
+), parts AS (
+    SELECT *, '<P>' || substr(text, 1, low) AS prefix, '<S>' || substr(text, high + 1) AS suffix,
+           '<M>' || substr(text, low + 1, high - low) AS middle
+    FROM cuts
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, low) AS prefix_chars,
+       if(form = 'plain', NULL, high - low) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN prefix || suffix || middle
+                        WHEN 'spm' THEN suffix || prefix || middle ELSE text END) AS output_sha256,
+       sha256(text) AS restored_sha256
+FROM parts
+"""
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang,
+           coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS text
+    FROM documents
+), occurrences AS (
+    SELECT document, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), kept AS (
+    SELECT lang, term, count(*)::HUGEINT AS in_lang FROM occurrences
+    GROUP BY lang, term HAVING count(DISTINCT document) >= 10
+), counts AS (
+    SELECT lang, source, term, in_lang, count(document)::HUGEINT AS in_source
+    FROM (SELECT DISTINCT lang, source FROM texts)
+    LEFT JOIN kept USING (lang) LEFT JOIN occurrences USING (lang, source, term)
+    GROUP BY ALL
+), shares AS (
+    SELECT lang, source, term, in_source,
+           1 + 1000000000 * (in_source + 2) // sum(in_source + 2) OVER same_source AS p,
+           1 + 1000000000 * (in_lang + 2) // sum(in_lang + 2) OVER same_source AS q
+    FROM counts WINDOW same_source AS (PARTITION BY lang, source)
+), items AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item,
+           sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    FROM shares a JOIN shares b
+      ON a.lang = b.lang AND a.term IS NOT DISTINCT FROM b.term AND a.source != b.source
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares WHERE in_source > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 10
+"""

@@ -62,9 +62,14 @@ class Words:
     def ids(self) -> np.ndarray:
         return self._encoded.indices.to_numpy()
 
+    @property
+    def vocabulary(self) -> pa.Array:
+        """The distinct words, in the order of their ids."""
+        return self._encoded.dictionary
+
     @cached_property
     def hashes(self) -> np.ndarray:
-        return hashes_of(as_bytes(self._encoded.dictionary))[self.ids]
+        return hashes_of(as_bytes(self.vocabulary))[self.ids]
 
 
 def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:

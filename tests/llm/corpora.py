@@ -3,6 +3,10 @@
 import random
 import re
 
+import duckdb
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 from sessionveil.llm.pretokens import model_path
 
 WORD_TOKENIZER = model_path("word_bpe_49k.json")
@@ -54,3 +58,18 @@ def by_id(result):
     found = {row.doc_id: row for row in rows}
     assert len(found) == len(rows)
     return found
+
+
+def with_clashing_columns(docs, *names):
+    """Add columns, all holding 'mine', whose names an operator might use for its own work."""
+    clashing = dict.fromkeys(["row", "result", "version", "_salt", "a.b", "with `tick`", *names])
+    return docs.select("*", *(F.lit("mine").alias(name) for name in clashing))
+
+
+def table_of(folder, name="documents"):
+    return pq.read_table(f"{folder}/{name}.parquet")
+
+
+def sql_result(folder, sql):
+    """What DuckDB returns for SQL over the documents of a data folder."""
+    return duckdb.connect().register("documents", table_of(folder)).sql(sql).to_arrow_table()

@@ -50,6 +50,7 @@ def _run(options: argparse.Namespace) -> None:
         run_id=options.run_id,
         include_exact=not options.private_only,
         budget=Budget(options.epsilon, options.delta),
+        honour_consent=options.honour_consent,
     ).show(truncate=False)
 
 
@@ -112,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "build Silver and Gold from all of Bronze", [layers])
     run.add_argument("--run-id", help="yyyyMMddHHmmss; default: now, in UTC")
+    run.add_argument("--honour-consent", action="store_true", help="leave out withdrawn visitors")
 
     refresh = command("refresh", _refresh, "refresh Silver and Gold as files arrive", [layers])
     refresh.add_argument("--state", required=True, metavar="URI", help="checkpoint and totals")

@@ -1,4 +1,4 @@
-"""Strict JSON: exactly one object, in which the last of a repeated key counts.
+"""Strict JSON: exactly one object, of any size, in which the last of a repeated key counts.
 
 Values of the wrong type read as follows. A number or boolean in a text field is its text as
 written. A number or numeric text in an integer field is its whole part. Any other misfit is null.
@@ -8,8 +8,11 @@ from a null.
 
 Spark's parsers ignore whatever follows the first value. So the text is parsed as the first entry
 of a list whose second entry is a token that no input can guess: the token lands in second place
-only if the text is exactly one value. A long text that the parser refuses gets a second try, with
-whatever exceeds the parser's limits rewritten.
+only if the text is exactly one value.
+
+They also refuse some valid JSON: over 1,000 levels or digits, keys of over 50,000 characters,
+strings of over 20 million, and repeated keys unless ``spark.sql.variant.allowDuplicateKeys`` is on.
+Only the texts that they refuse go to Python, where a tokenizer without limits has the last word.
 """
 
 from __future__ import annotations
@@ -18,45 +21,43 @@ import secrets
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
-from sessionveil.functions import with_computed_once
-from sessionveil.functions.large_json import NUMBER, SAFE_BYTES, STRING, within_limits_sql
+from sessionveil.functions import json_tokens, with_computed_once
 from sessionveil.functions.values import whole_number
+from sessionveil.workers import ship_package
 
 UNREADABLE = "unreadable"
 NOT_JSON = "not_json"
 NOT_OBJECT = "not_object"
 
 _BYTE_ORDER_MARK = "\ufeff"
-_WHITE_SPACE = " \t\r\n"
 _TOKEN = f"end_{secrets.token_hex(8)}"
 _ROOT = "$[0]"
+_NAMED_FIELDS = "map<string, struct<json_type: string, text: string, whole: bigint>>"
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # Group 2 is the next number or boolean that is the value of a key. Group 1 is the text up to it,
 # consumed one whole string at a time so that nothing inside a string can match.
 _NEXT_BARE_VALUE = (
-    rf'\G((?:[^":]++|{STRING}|:(?![ \t\r\n]*+[-0-9tf]))*+:[ \t\r\n]*+)({NUMBER}|true|false)'
+    rf'\G((?:[^":]++|{_STRING}|:(?![ \t\r\n]*+[-0-9tf]))*+:[ \t\r\n]*+)({_NUMBER}|true|false)'
 )
 
 
-def _allow_repeated_keys(rows: DataFrame) -> None:
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def _parse_sql(text: str, all_text: bool = False) -> str:
     """With ``all_text``, numbers and booleans become strings that keep their exact spelling."""
     bare = f"IF(startswith(`{text}`, '{_BYTE_ORDER_MARK}'), substr(`{text}`, 2), `{text}`)"
     if all_text:
         bare = f"""regexp_replace({bare}, r'{_NEXT_BARE_VALUE}', '$1"$2"')"""
-    direct, rewritten = (
-        f"""try_parse_json(concat('[', {form}, ',"{_TOKEN}"]'))"""
-        for form in (bare, within_limits_sql(bare))
-    )
-    return f"coalesce({direct}, IF(octet_length(`{text}`) > {SAFE_BYTES}, {rewritten}, NULL))"
+    return f"""try_parse_json(concat('[', {bare}, ',"{_TOKEN}"]'))"""
 
 
 def _field_sql(parsed: str, path: str, data_type: str) -> str:
@@ -76,73 +77,133 @@ def _struct_of(leaves: Mapping[str, str]) -> str:
 def _fault(text: str, parsed: Column | str) -> Column:
     text = F.col(text)
     one_value = F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_TOKEN)
-    is_object = F.ltrim(text, F.lit(_BYTE_ORDER_MARK + _WHITE_SPACE)).startswith("{")
+    is_object = F.ltrim(text, F.lit(_BYTE_ORDER_MARK + json_tokens.WHITE_SPACE)).startswith("{")
     return F.when(text.isNull(), UNREADABLE).when(~one_value, NOT_JSON).when(~is_object, NOT_OBJECT)
 
 
+def with_tokenized(
+    rows: DataFrame, name: str, text: Column, read: Callable[[dict], Any], schema: str
+) -> DataFrame:
+    """Add a struct of a text's ``fault`` or else of ``object``, what ``read`` makes of it.
+
+    ``read`` runs in Python and returns a value of ``schema``. A null text gives null at next to no
+    cost, so pass null for every row that Spark can read by itself.
+    """
+    ship_package(rows.sparkSession)
+    reading = StructType.fromDDL(f"fault string, object {schema}")
+    arrow_type = to_arrow_type(reading)
+
+    def tokenize(texts: pa.Array) -> pa.Array:
+        given = texts.is_valid()
+        readings = pa.array((_read(each.as_py(), read) for each in texts.filter(given)), arrow_type)
+        given = given.to_numpy(zero_copy_only=False)
+        return readings.take(pa.array(given.cumsum() - 1, mask=~given))
+
+    return with_computed_once(rows, name, F.arrow_udf(tokenize, reading)(text.cast("binary")))
+
+
+def _read(text: bytes, read: Callable[[dict], Any]) -> dict:
+    try:
+        value = json_tokens.parse(text.decode(errors="replace").removeprefix(_BYTE_ORDER_MARK))
+    except ValueError:
+        return {"fault": NOT_JSON}
+    return {"object": read(value)} if isinstance(value, dict) else {"fault": NOT_OBJECT}
+
+
+def _named_fields(document: dict, paths: Sequence[str]) -> list[tuple[str, tuple]]:
+    """The values that a document has on the way along each dotted path."""
+    found = {}
+    for keys in (path.split(".") for path in paths):
+        value = document
+        for depth, key in enumerate(keys, start=1):
+            if not isinstance(value, dict) or key not in value:
+                break
+            found[".".join(keys[:depth])] = value = value[key]
+    views = (json_tokens.json_type, json_tokens.as_text, json_tokens.whole_part)
+    return [(path, tuple(view(value) for view in views)) for path, value in found.items()]
+
+
 @dataclass(frozen=True)
 class JsonColumn:
     """A column of JSON text, parsed once by ``attach`` and then read field by field.
 
-    The fields are named in advance in ``texts`` and ``integers``, because fetching them together
-    in one walk over the value is faster than looking each of them up.
+    The fields are named in advance in ``texts``, ``integers`` and ``booleans``, because fetching
+    them together in one walk over the value is faster than looking each of them up.
     """
 
     text: str
     texts: Sequence[str] = ()
     integers: Sequence[str] = ()
+    booleans: Sequence[str] = ()
     parsed: str = "parsed_json"
+    tokenized: str = "tokenized_json"
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        _allow_repeated_keys(rows)
+    def parse(self, rows: DataFrame, read: Callable[[dict], Any], schema: str) -> DataFrame:
+        """Add ``parsed``, and ``tokenized`` with what ``read`` makes of a refused text."""
         rows = with_computed_once(rows, self.parsed, F.expr(_parse_sql(self.text)))
+        refused = F.when(F.col(self.parsed).isNull(), F.col(self.text))
+        return with_tokenized(rows, self.tokenized, refused, read, schema)
+
+    def attach(self, rows: DataFrame) -> DataFrame:
         # Only a JSON string converts to binary, whereas anything converts to a Spark string.
-        leaves = dict.fromkeys(self.texts, "binary") | dict.fromkeys(self.integers, "variant")
+        leaves = dict.fromkeys(self.texts, "binary")
+        leaves |= dict.fromkeys([*self.integers, *self.booleans], "variant")
+        rows = self.parse(rows, partial(_named_fields, paths=list(leaves)), _NAMED_FIELDS)
         if leaves:
             rows = with_computed_once(rows, "fetched_json", self.value(_struct_of(leaves)))
         if self.texts:
             # A variant respells numbers, so the rare row that lacks a string is parsed again.
-            lacks_string = F.expr(" OR ".join(f"fetched_json.{at} IS NULL" for at in self.texts))
-            again = F.when(lacks_string, F.expr(_parse_sql(self.text, all_text=True)))
+            lacks_string = " OR ".join(f"fetched_json.{at} IS NULL" for at in self.texts)
+            needed = f"{self.parsed} IS NOT NULL AND ({lacks_string})"
+            again = F.expr(f"IF({needed}, {_parse_sql(self.text, all_text=True)}, NULL)")
             rows = with_computed_once(rows, "written_json", again)
         return rows
 
     def fault(self) -> Column:
         """Why the text is not exactly one JSON object; null if it is."""
-        return _fault(self.text, self.parsed)
+        tokenized, own = F.col(self.tokenized), _fault(self.text, self.parsed)
+        return F.when(tokenized.isNull(), own).otherwise(tokenized["fault"])
 
     def value(self, data_type: str = "variant") -> Column:
-        """The whole value as ``data_type``, with null for every part that doesn't fit."""
+        """The value that Spark parsed as ``data_type``, with null for what doesn't fit."""
         return F.try_variant_get(self.parsed, _ROOT, data_type)
 
-    def value_at(self, path: str) -> Column:
-        """The variant at a dotted path; null if the key is missing or its parent is no object."""
-        return F.expr(_field_sql(self.parsed, path, "variant"))
-
-    def shape(self) -> Column:
-        """A text that is equal for values with the same keys and types."""
-        return F.schema_of_variant(self.value())
-
-    def text_at(self, path: str, absent: str | None = None, instead: str | None = None) -> Column:
-        """One of the ``texts``, or failing that the text at ``instead``.
+    def text_at(self, path: str, absent: str | None = None, or_parent: bool = False) -> Column:
+        """One of the ``texts``, or with ``or_parent`` a text in place of the object around it.
 
         Gives ``absent`` if the key is missing or its parent is not an object.
         """
-        written = [_field_sql("written_json", at, "binary") for at in (path, instead) if at]
-        text = F.expr(f"string(coalesce(fetched_json.{path}, {', '.join(written)}))")
-        is_absent = F.expr(f"{_field_sql('written_json', path, 'variant')} IS NULL")
+        sources = [f"string(fetched_json.{path})"]
+        for at in (path, path.rpartition(".")[0])[: 1 + or_parent]:
+            written = _field_sql("written_json", at, "binary")
+            sources += [f"string({written})", f"{self._token(at)}.text"]
+        text = F.expr(f"coalesce({', '.join(sources)})")
+        written = _field_sql("written_json", path, "variant")
+        is_absent = F.expr(f"{written} IS NULL AND {self._token(path)} IS NULL")
         return text if absent is None else F.coalesce(text, F.when(is_absent, absent))
 
     def integer_at(self, path: str, absent: int | None = None) -> Column:
         """One of the ``integers``; ``absent`` if the key is missing or its parent is no object."""
-        value = F.col(f"fetched_json.{path}")
+        value, token = F.col(f"fetched_json.{path}"), F.expr(self._token(path))
         is_text = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
         return (
-            F.when(value.isNull(), absent)
+            F.when(token.isNotNull(), F.coalesce(token["whole"], whole_number(token["text"])))
+            .when(value.isNull(), absent)
             .when(is_text, whole_number(value.try_cast("string")))
             .otherwise(value.try_cast("bigint"))
         )
 
+    def boolean_at(self, path: str) -> Column:
+        """One of the ``booleans``; null for a value of any other type."""
+        value, token = f"fetched_json.{path}", self._token(path)
+        return F.expr(
+            f"""CASE WHEN schema_of_variant({value}) = 'BOOLEAN' THEN boolean({value})
+                     WHEN {token}.json_type = 'boolean' THEN boolean({token}.text) END"""
+        )
+
+    def _token(self, path: str) -> str:
+        return f"{self.tokenized}.object['{path}']"
+
 
 def with_text_object(rows: DataFrame, text: str, schema: str) -> DataFrame:
     """Add the ``fault`` of the JSON in ``text``, and its ``object`` as a struct of strings.
@@ -150,15 +211,28 @@ def with_text_object(rows: DataFrame, text: str, schema: str) -> DataFrame:
     For whole nested objects ``from_json`` is three times as fast as a variant. So it goes first,
     and only the rows in which one of the rules may come into play are parsed again.
     """
-    _allow_repeated_keys(rows)
 
     def by_the_rules(parsed: Column) -> Column:
         strings = F.try_variant_get(parsed, _ROOT, schema.replace(": string", ": binary"))
-        return F.struct(_fault(text, parsed).alias("fault"), strings.cast(schema).alias("object"))
-
-    plain = _if_plain(text, StructType.fromDDL(schema))
-    reading = F.coalesce(plain, _once(F.expr(_parse_sql(text, all_text=True)), by_the_rules))
-    return with_computed_once(rows, "reading", reading).select(*rows.columns, "reading.*")
+        found = F.struct(_fault(text, parsed).alias("fault"), strings.cast(schema).alias("object"))
+        return F.when(parsed.isNotNull() | F.col(text).isNull(), found)
+
+    fields = StructType.fromDDL(schema)
+    ruled = _once(F.expr(_parse_sql(text, all_text=True)), by_the_rules)
+    read = with_computed_once(rows, "reading", F.coalesce(_if_plain(text, fields), ruled))
+    refused = F.when(F.col("reading").isNull(), F.col(text))
+    read = with_tokenized(read, "tokenized", refused, partial(_fitted, data_type=fields), schema)
+    either = F.coalesce("reading", "tokenized")
+    return read.withColumn("reading", either).select(*rows.columns, "reading.*")
+
+
+def _fitted(value: Any, data_type: DataType) -> Any:
+    """A tokenized value as a nested type of strings, with null for every part that doesn't fit."""
+    if isinstance(data_type, StructType) and isinstance(value, dict):
+        return {each.name: _fitted(value.get(each.name), each.dataType) for each in data_type}
+    if isinstance(data_type, ArrayType) and isinstance(value, list):
+        return [_fitted(entry, data_type.elementType) for entry in value]
+    return json_tokens.as_text(value) if isinstance(data_type, StringType) else None
 
 
 def _if_plain(text: str, fields: StructType) -> Column:

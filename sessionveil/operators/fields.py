@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionveil.operators.silver import DOCUMENT, usable_documents
+from sessionveil.functions.json_tokens import as_text, json_type
+from sessionveil.operators.silver import DOCUMENT
 from sessionveil.storage import checkpoint
 
 _OBJECT = "map<string, variant>"
+_TYPED_FIELDS = "array<struct<key_path: string, json_type: string>>"
 
 # The JSON type behind each type that a variant can take on when it is parsed from JSON.
 JSON_TYPES = {
@@ -39,26 +41,13 @@ def document_fields() -> Column:
     return F.flatten(F.transform(F.map_entries(DOCUMENT.value(_OBJECT)), with_children))
 
 
-def leaf_fields(depth: int) -> Column:
-    """A parsed document's innermost fields, as ``key_path`` and variant ``value``.
-
-    Objects that have keys are entered, down to ``depth`` levels. A path joins the keys with dots;
-    a dot or backslash within a key gets a backslash, so no two fields share a path.
-    """
-
-    def leaves(parent: Column, prefix: Column, levels: int) -> Column:
-        def expanded(entry: Column) -> Column:
-            key_path = F.concat(prefix, F.regexp_replace(entry.key, r"[.\\]", r"\\$0"))
-            itself = F.array(_field(key_path, entry.value))
-            if levels == 1:
-                return itself
-            children = entry.value.try_cast(_OBJECT)
-            below = leaves(children, F.concat(key_path, F.lit(".")), levels - 1)
-            return F.when(F.size(children) > 0, below).otherwise(itself)
-
-        return F.flatten(F.transform(F.map_entries(parent), expanded))
-
-    return leaves(DOCUMENT.value(_OBJECT), F.lit(""), depth)
+def _tokenized_fields(document: dict) -> list[tuple[bytes, str]]:
+    """The same fields, with their types, of a document that only the tokenizer could read."""
+    fields = list(document.items())
+    for parent, value in document.items():
+        if isinstance(value, dict):
+            fields += [(f"{parent}.{key}", child) for key, child in value.items()]
+    return [(as_text(key_path), json_type(value)) for key_path, value in fields]
 
 
 def _field(key_path: Column, value: Column) -> Column:
@@ -76,8 +65,12 @@ def field_profile(files: DataFrame) -> DataFrame:
     Documents come in few shapes, so they are counted by shape and only one of each is taken apart.
     """
     shapes = checkpoint(
-        usable_documents(files)
-        .groupBy(DOCUMENT.shape().alias("shape"))
+        DOCUMENT.parse(files, _tokenized_fields, _TYPED_FIELDS)
+        .where(DOCUMENT.fault().isNull())
+        .groupBy(
+            F.schema_of_variant(DOCUMENT.value()).alias("shape"),
+            F.col(DOCUMENT.tokenized)["object"].alias("listed"),
+        )
         .agg(
             F.any_value(DOCUMENT.parsed).alias(DOCUMENT.parsed),
             F.count("*").alias("documents"),
@@ -94,7 +87,7 @@ def field_profile(files: DataFrame) -> DataFrame:
         return F.struct(field.key_path.alias("key_path"), json_type.alias("json_type"))
 
     # A path can occur twice in one document, because a top-level key may itself contain a dot.
-    fields = F.array_distinct(F.transform(document_fields(), typed))
+    fields = F.array_distinct(F.coalesce("listed", F.transform(document_fields(), typed)))
     return (
         shapes.select(F.inline(fields), "documents", "first_seen", "last_seen")
         .groupBy("key_path", "json_type")

@@ -30,6 +30,7 @@ _INTEGERS = {
     "num_events": "summary.num_events",
     "total_time_on_page": "summary.total_time_on_page",
 }
+_BOOLEANS = {"consent": "consent.analytics"}
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
@@ -49,30 +50,27 @@ def _flat_value(document: JsonColumn, column: str) -> Column:
     """
     if column in _INTEGERS:
         return document.integer_at(_INTEGERS[column], absent=0)
+    if column in _BOOLEANS:
+        return document.boolean_at(_BOOLEANS[column])
     if column in ("date", "continent", "country"):
         return document.text_at(_TEXTS[column], absent=UNKNOWN)
     # Early senders wrote the category alone in place of the device object.
-    text = document.text_at(_TEXTS[column], instead="device" if column == "device" else None)
+    text = document.text_at(_TEXTS[column], or_parent=column == "device")
     return text if column == "visitor_id" else or_unknown(text)
 
 
-def flatten_documents(
-    files: DataFrame, columns: Sequence[str] = SILVER_COLUMNS, extra: Sequence[Column] = ()
-) -> DataFrame:
-    """Replace ``file_text`` with the ``reason`` to skip it, if any, and with flat ``columns``.
-
-    The ``extra`` columns may read ``DOCUMENT`` too, without another parse.
-    """
+def flatten_documents(files: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
+    """Replace ``file_text`` with the ``reason`` to skip it, if any, and with flat ``columns``."""
     document = replace(
         DOCUMENT,
         texts=[_TEXTS[column] for column in columns if column in _TEXTS],
         integers=[_INTEGERS[column] for column in columns if column in _INTEGERS],
+        booleans=[_BOOLEANS[column] for column in columns if column in _BOOLEANS],
     )
     return document.attach(files).select(
         *(column for column in files.columns if column != document.text),
         document.fault().alias("reason"),
         *(_flat_value(document, column).alias(column) for column in columns),
-        *extra,
     )
 
 

@@ -6,67 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionveil.functions.values import sum_or_zero
-from sessionveil.operators.fields import variant_type
-from sessionveil.operators.silver import DOCUMENT, flatten_documents, is_complete
-from sessionveil.runs import new_run_id, run_folder_name, stored_run_ids
-from sessionveil.schemas import SILVER, SILVER_COLUMNS
-from sessionveil.sinks.silver import SNAPSHOTS
+from sessionveil.operators.consent import with_withdrawal, withdrawn_visitors
+from sessionveil.operators.silver import flatten_documents, is_complete
+from sessionveil.runs import new_run_id
+from sessionveil.schemas import SILVER_COLUMNS
+from sessionveil.sinks.silver import silver_runs, write_snapshot
 from sessionveil.sources.bronze import read_bronze_table
-from sessionveil.storage import Location, checkpoint, empty_frame, output_folder, scratch_folder
+from sessionveil.storage import Location, checkpoint, output_folder, scratch_folder
 
 _GROUP = ["date", "continent"]
 
 
-def _with_choices(files: DataFrame) -> DataFrame:
-    """The usable documents as flat rows, with the visitor and any ``choice`` they state."""
-    stated = DOCUMENT.value_at("consent.analytics")
-    choice = F.when(variant_type(stated) == "BOOLEAN", stated.try_cast("boolean")).alias("choice")
-    flat = flatten_documents(files, ["visitor_id", *SILVER_COLUMNS], [choice])
-    return flat.where("reason IS NULL").drop("reason", "file_path")
-
-
-def withdrawn_visitors(documents: DataFrame) -> DataFrame:
-    """The visitors whose latest choice is against analytics. In a tie, against wins."""
-    latest = F.max(F.struct("modified_at", (~F.col("choice")).alias("against"))).alias("latest")
-    choices = documents.where("visitor_id IS NOT NULL AND choice IS NOT NULL")
-    return choices.groupBy("visitor_id").agg(latest).where("latest.against").select("visitor_id")
-
-
 def erase_withdrawn(files: DataFrame, silver: Location) -> DataFrame:
-    """Replace Silver's snapshots with one that lacks all rows of withdrawn visitors.
+    """Add a Silver snapshot that lacks all rows of withdrawn visitors, and withdraw the others.
 
-    Silver has no ids, so the rows are derived from Bronze again. The new snapshot appears whole
-    before the earlier ones, which hold the erased rows too, are emptied; a stopped run therefore
-    leaves a complete one, and running again finishes the job. Ids exist only in a scratch folder.
+    Silver has no ids, so the rows are derived from Bronze again, and no earlier snapshot can be
+    filtered. If any row is erased, they are marked as withdrawn and emptied, but only once the new
+    one is whole; running again finishes a run that stopped. If none is, they stay as they are.
+    Later runs keep the rows out only if they are told to ``honour_consent``.
 
     Returns per date and continent the sessions before, those erased and their visitors, and from
     the stored result the sessions and total time that remain.
     """
-    spark, snapshots = silver.spark, silver / SNAPSHOTS
-    earlier = stored_run_ids(snapshots)
-    name = run_folder_name(new_run_id(earlier[-1] if earlier else None))
-    with scratch_folder(spark) as scratch:
-        documents = (scratch / "documents").write(_with_choices(files))
-        # Stored, so that its size is known and Spark can split the join for a shared visitor id.
-        withdrawn = (scratch / "withdrawn").write(withdrawn_visitors(documents))
-        rows = documents.where(is_complete())
-        named = rows.where("visitor_id IS NOT NULL")
-        kept = named.join(withdrawn, "visitor_id", "left_anti").unionByName(
-            rows.where("visitor_id IS NULL")
+    snapshots = silver_runs(silver)
+    run_id = new_run_id(after=max(snapshots.all_run_ids(), default=None))
+    with scratch_folder(silver.spark) as scratch:
+        flat = flatten_documents(files, ["visitor_id", "consent", *SILVER_COLUMNS])
+        documents = scratch.write(flat.where("reason IS NULL").drop("reason"))
+        rows = with_withdrawal(documents.where(is_complete()), withdrawn_visitors(documents))
+        kept = write_snapshot(rows.where("NOT withdrawn"), silver, run_id)
+        counts = checkpoint(
+            rows.groupBy(*_GROUP).agg(
+                F.count("*").alias("sessions_before"),
+                F.count_if("withdrawn").alias("erased_sessions"),
+                F.expr("count(DISTINCT IF(withdrawn, visitor_id, NULL)) AS erased_visitors"),
+            )
         )
-        snapshots.republish(name, lambda folder: folder.save(kept.select(*SILVER_COLUMNS)))
-
-        erased = named.join(withdrawn, "visitor_id", "left_semi").groupBy(*_GROUP).agg(
-            F.count("*").alias("erased_sessions"),
-            F.count_distinct("visitor_id").alias("erased_visitors"),
-        )
-        before = rows.groupBy(*_GROUP).agg(F.count("*").alias("sessions_before"))
-        counts = checkpoint(before.join(erased, _GROUP, "left"))
-
-    # A job that was killed may have left a hidden snapshot behind as well.
-    for old in [*map(run_folder_name, earlier), *snapshots.names(".scratch-")]:
-        (snapshots / old).save(empty_frame(spark, SILVER))
-    after = (snapshots / name).read(SILVER).groupBy(*_GROUP).agg(
+    if not counts.where("erased_sessions > 0").isEmpty():
+        snapshots.withdraw_before(run_id)
+    after = kept.groupBy(*_GROUP).agg(
         F.count("*").alias("sessions_after"), sum_or_zero("total_time_on_page").alias("time_after")
     )
     return checkpoint(counts.join(after, _GROUP, "left").fillna(0))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionveil.functions.clock import utc_day
+from sessionveil.operators.consent import withdrawn_in
 from sessionveil.operators.exports import accept_summaries
 from sessionveil.operators.sessions import assign_visit_numbers
 from sessionveil.operators.silver import silver_from_events
@@ -43,12 +44,14 @@ def run_bronze_to_gold(
     run_id: str | None = None,
     include_exact: bool = True,
     budget: Budget = DEFAULT_BUDGET,
+    honour_consent: bool = False,
 ) -> DataFrame:
     """The main batch job: a Silver snapshot of Bronze, and both Gold analyses of that snapshot.
 
     ``bronze`` is the location of a store in the given ``layout``, or its files as a DataFrame.
     Both layers get the same run id, and other runs are left alone. Nothing is written if there is
-    no Silver row. Returns Gold as it was written.
+    no Silver row. With ``honour_consent``, visitors who have withdrawn are in neither layer.
+    Returns Gold as it was written.
 
     By default Gold sets exact values beside the private ones, to show their error, and must stay
     internal. Without ``include_exact`` it is safe to share, and repeating a finished run changes
@@ -62,7 +65,8 @@ def run_bronze_to_gold(
         return store.read(run_id)
     files = bronze if isinstance(bronze, DataFrame) else read_bronze(spark, bronze, layout)
 
-    run = write_silver(files, Location(spark, silver), run_id)
+    suppress = withdrawn_in(files) if honour_consent else None
+    run = write_silver(files, Location(spark, silver), run_id, suppress=suppress)
     if not run.silver_rows:
         log.warning("run %s has no Silver row, so nothing was written", run_id)
         nothing = empty_frame(spark, RESULTS)

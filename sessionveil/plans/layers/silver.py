@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sessionveil.functions.clock import utc_day, within_seconds
+from sessionveil.functions.clock import utc_day, week_start
+from sessionveil.operators.consent import withdrawn_in
 from sessionveil.operators.silver import (
     flatten_documents,
+    is_complete,
     silver_from_documents,
     silver_from_events,
 )
-from sessionveil.runs import checked_run_id, run_folder_name, run_id_at, run_second
+from sessionveil.runs import checked_run_id, day_of_run, run_id_of_day
 from sessionveil.schemas import SILVER_COLUMNS
-from sessionveil.sinks.evolving_silver import EvolvingSilver
+from sessionveil.sinks.evolving_silver import EvolvingSilver, widened_rows
 from sessionveil.sinks.session_table import SessionTable
-from sessionveil.sinks.silver import SNAPSHOTS, write_silver
-from sessionveil.sources.bronze import read_bronze_table
+from sessionveil.sinks.silver import silver_runs, write_silver, write_snapshot
+from sessionveil.sinks.silver_history import SilverHistory
+from sessionveil.sources.bronze import read_bronze_table, read_bronze_writes
 from sessionveil.sources.tables import read_table
-from sessionveil.storage import output_folder
+from sessionveil.storage import output_folder, scratch_folder
 
 
 def _usable_files_as(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
@@ -49,20 +53,29 @@ def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_to_silver_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    honour_consent: bool = False,
 ) -> DataFrame:
-    """Write one run's Silver snapshot of Bronze under ``silver/``, and return its rows."""
+    """Write one run's Silver snapshot of Bronze under ``silver/``, and return its rows.
+
+    With ``honour_consent``, visitors who have withdrawn are left out, so an erasure lasts.
+    """
     silver = output_folder(spark, output_dir, "layers") / "silver"
-    return write_silver(read_bronze_table(spark, data_dir), silver, checked_run_id(run_id)).rows
+    files = read_bronze_table(spark, data_dir)
+    suppress = withdrawn_in(files) if honour_consent else None
+    return write_silver(files, silver, checked_run_id(run_id), suppress=suppress).rows
 
 
 def write_silver_parquet(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Write a Silver snapshot straight from the broker's typed messages, and return its rows."""
-    snapshots = output_folder(spark, output_dir, "layers") / "silver" / SNAPSHOTS
+    silver = output_folder(spark, output_dir, "layers") / "silver"
     rows = silver_from_events(read_table(spark, data_dir, "session_events"))
-    return (snapshots / run_folder_name(checked_run_id(run_id))).write(rows)
+    return write_snapshot(rows, silver, checked_run_id(run_id))
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,20 +112,63 @@ def silver_session_upsert(
     return table.read()
 
 
+def _writes_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The writes of event files, with the Monday of the UTC ``week`` in which they arrived."""
+    return read_bronze_writes(spark, data_dir).withColumn("week", week_start(utc_day("arrived_at")))
+
+
 def silver_schema_evolution(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, redo: date | None = None
 ) -> DataFrame:
-    """Load Bronze month by month into a Silver that widens, and read all runs as one table.
+    """Load all writes week by week into a Silver that widens, and list its added values.
 
-    A later call loads every file that no run has taken, whatever its time. A run is named after
-    the second of its newest file, or else the second after the run before it.
+    Each comes with its column's type up to its run and over all runs. A later call redoes only the
+    weeks that have gained writes, and the one whose Monday is ``redo``.
     """
     table = EvolvingSilver(output_folder(spark, output_dir, "layers") / "evolving_silver")
-    second = F.unix_seconds("modified_at")
-    files = table.not_loaded(read_bronze_table(spark, data_dir))
-    month = F.trunc(utc_day("modified_at"), "month")
-    months = files.groupBy(month).agg(F.min(second), F.max(second))
-    for _, first, last in sorted(months.collect()):
-        begins = max([last, *(run_second(run_id) + 1 for run_id in table.run_ids()[-1:])])
-        table.append(files.where(within_seconds("modified_at", first, last + 1)), run_id_at(begins))
-    return table.read()
+    writes, loaded = _writes_by_week(spark, data_dir), table.sources()
+    sizes = {week: f"{count} writes" for week, count in writes.groupBy("week").count().collect()}
+    due = [week for week in sizes if week == redo or loaded.get(run_id_of_day(week)) != sizes[week]]
+    with scratch_folder(spark) as staging:
+        rows = widened_rows(writes.where(F.col("week").isin(due)))
+        parsed = staging.write_partitions(rows, "week")
+        for week in sorted(due):
+            table.write_run(run_id_of_day(week), parsed.where(F.col("week") == week), sizes[week])
+    run_week = day_of_run("run_id").alias("run_week")
+    values = table.values()
+    return values.select("write_id", "column_name", run_week, "run_type", "final_type", "value")
+
+
+def _weekly_versions(writes: DataFrame) -> DataFrame:
+    """The Silver row of each path's last write in a ``week``, and the week that ``replaced`` it."""
+    row = F.when(F.col("reason").isNull() & is_complete(), F.struct(*SILVER_COLUMNS))
+    last = F.max_by(row, F.struct("arrived_at", "write_id")).alias("row")
+    replaced = F.lead("week").over(Window.partitionBy("file_path").orderBy("week"))
+    versions = flatten_documents(writes).groupBy("file_path", "week").agg(last)
+    usable = versions.withColumn("replaced", replaced).where("row IS NOT NULL")
+    return usable.select("week", "replaced", "row.*")
+
+
+def silver_snapshot_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fold weekly Silver snapshots into one versioned table, so that old snapshots can go.
+
+    A run ends each week in which anything arrived, is named after its Sunday, and sees every file
+    as it was then. Returns each Silver row with the runs from ``first_run`` to ``last_run`` that
+    hold the same number of ``copies`` of it. A later call adds only the weeks after the last run.
+    """
+    silver = output_folder(spark, output_dir, "layers") / "weekly_silver"
+    history = SilverHistory(silver / "history")
+    sunday = F.date_add(week_start(utc_day("arrived_at")), 6)
+    sundays = read_table(spark, data_dir, "bronze_writes").select(sunday).distinct().collect()
+    newest = max(history.run_ids(), default="")
+    if due := sorted(day for (day,) in sundays if run_id_of_day(day) > newest):
+        with scratch_folder(spark) as staging:
+            versions = staging.write(_weekly_versions(_writes_by_week(spark, data_dir)))
+            for day in due:
+                gone = F.coalesce(F.col("replaced") <= day, F.lit(False))
+                seen = versions.where((F.col("week") <= day) & ~gone)
+                write_snapshot(seen, silver, run_id_of_day(day))
+    history.absorb(silver_runs(silver))
+    return history.versions().withColumns({n: day_of_run(n) for n in ("first_run", "last_run")})

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import time
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from sessionveil.functions.values import calendar_day
 from sessionveil.storage import Location
 
 _FORMAT = "%Y%m%d%H%M%S"
@@ -15,6 +19,16 @@ def run_id_at(epoch_second: int) -> str:
     return datetime.fromtimestamp(epoch_second, timezone.utc).strftime(_FORMAT)
 
 
+def run_id_of_day(day: date) -> str:
+    """The id of a run that is named after a day."""
+    return day.isoformat().replace("-", "") + "000000"
+
+
+def day_of_run(run_id: str) -> Column:
+    """The UTC day of the run ids in a column."""
+    return calendar_day(F.substring(run_id, 1, 8))
+
+
 def run_second(run_id: str) -> int:
     return int(datetime.strptime(run_id, _FORMAT).replace(tzinfo=timezone.utc).timestamp())
 

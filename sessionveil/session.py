@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when an aggregation on the same key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Otherwise JSON with a repeated key has to be parsed in Python.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Checkpoints hold session-level rows, so they should not outlive their DataFrames.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job has more generated classes than the 100 that Spark keeps, and a stream repeats them all.

@@ -3,209 +3,157 @@
 from __future__ import annotations
 
 import json
-import re
 from collections import defaultdict
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
-from itertools import chain, count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionveil.operators.fields import leaf_fields, variant_type
+from sessionveil.operators.new_fields import common_type, with_new_fields
 from sessionveil.operators.silver import flatten_documents, is_complete
-from sessionveil.runs import run_folder_name, stored_run_ids
 from sessionveil.schemas import SILVER, SILVER_COLUMNS
-from sessionveil.storage import Location, empty_frame, scratch_folder
-
-# Fields that Silver already has as columns, or leaves out on purpose, with all that they hold.
-KNOWN_FIELDS = (
-    "fullVisitorId",
-    "visitId",
-    "visitNumber",
-    "visitStartTime",
-    "date",
-    "geoNetwork.country",
-    "geoNetwork.continent",
-    "geoNetwork.city",
-    "geoNetwork.region",
-    "device.browser",
-    "device.operatingSystem",
-    "device.deviceCategory",
-    "summary.num_hits",
-    "summary.num_pageviews",
-    "summary.num_events",
-    "summary.total_time_on_page",
-    "purchases",
-)
-# Known too, but new keys inside them are welcome.
-KNOWN_OBJECTS = ("geoNetwork", "device", "summary")
-
-# Objects are entered to this depth. What lies deeper is kept as JSON text, as lists are.
-MAX_DEPTH = 6
+from sessionveil.sinks.run_table import Manifest, RunTable
+from sessionveil.storage import Location, empty_frame
+
 # So many keys mean that senders put data into key names. The load then fails rather than guess.
 MAX_COLUMNS = 5_000
 
-FRACTION = "decimal(38,18)"
-_FITS_FRACTION = r"^-?\d{1,20}(\.\d{1,18})?$"
-_SCHEMA_FILE = "_columns.json"
-_LOADED_FILES = "_loaded/files"
-
+_FIXED = f"write_id bigint, {SILVER}, spellings map<string, string>"
 
-@dataclass(frozen=True)
-class AddedColumn:
-    key_path: str
-    name: str
-    data_type: str
 
+def widened_rows(writes: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
+    """The writes that give a Silver row, each with that row and its new ``fields``.
 
-def wider_type(one: str, other: str) -> str:
-    """A type that holds every value of both without changing it."""
-    if one == other:
-        return one
-    return FRACTION if {one, other} == {"bigint", FRACTION} else "string"
+    A new field may be personal data. Name its column in ``exclude`` to keep it out, with everything
+    below it.
+    """
+    flat = flatten_documents(with_new_fields(writes, exclude))
+    return flat.where(F.col("reason").isNull() & is_complete()).drop("reason")
 
 
 class EvolvingSilver:
-    """Runs with the ten Silver columns, and one more for each new field that has a value.
+    """Runs with ``write_id``, the ten Silver columns, and a typed column for each new key path.
 
-    Columns are only ever added or widened, and no run is rewritten: each records its own columns,
-    and ``read`` casts them to the newest. Each also records the paths of the files it took, so a
-    file is loaded once however late it comes. A new field may be personal data; name its key path
-    in ``exclude`` to keep it out, with everything below it.
+    Columns are only ever added or widened, and no run is rewritten for that: each records its own
+    columns in its manifest, and ``read`` casts them to the final types. Where a number's type would
+    spell it differently or round it, ``spellings`` keeps it as written, so widening to a string
+    always gives back the text that was sent.
     """
 
-    def __init__(self, location: Location, exclude: Sequence[str] = ()):
-        if any(path.count(".") >= MAX_DEPTH for path in exclude):
-            raise ValueError(f"only fields in the top {MAX_DEPTH} levels can be excluded")
-        self._location = location
-        self._left_out = [*KNOWN_FIELDS, *exclude]
-
-    def not_loaded(self, files: DataFrame) -> DataFrame:
-        """Those of the files that no run has taken yet."""
-        runs = map(run_folder_name, self.run_ids())
-        lists = [f"{self._location}/{run}/{_LOADED_FILES}" for run in runs]
-        if not lists:
-            return files
-        loaded = self._location.spark.read.schema("file_path string").parquet(*lists)
-        return files.join(loaded, "file_path", "left_anti")
-
-    def append(self, files: DataFrame, run_id: str) -> bool:
-        """Add the files as a run, unless that run exists. True if it is new."""
-
-        def write(folder: Location) -> None:
-            with scratch_folder(folder.spark) as staging:
-                flat = flatten_documents(files, extra=[self._new_fields().alias("fields")])
-                staged = staging.write(flat)
-                rows = staged.where(F.col("reason").isNull() & is_complete())
-                columns = self._widened(rows)
-                folder.save(_with_typed_fields(rows, columns))
-                (folder / _LOADED_FILES).save(staged.select("file_path"))
-            (folder / _SCHEMA_FILE).write_text(json.dumps([asdict(each) for each in columns]))
-
-        return self._location.publish_once(run_folder_name(run_id), write)
-
-    def run_ids(self) -> list[str]:
-        return stored_run_ids(self._location)
-
-    def added_columns(self) -> list[AddedColumn]:
-        """Every column that any run has added, with its widest type."""
-        widest: dict[str, AddedColumn] = {}
-        for columns in self._runs_by_columns():
-            for column in columns:
-                _include(widest, column)
-        return list(widest.values())
+    def __init__(self, location: Location):
+        self._runs = RunTable(location, "runs")
+        self._spark = location.spark
+
+    def write_run(self, run_id: str, rows: DataFrame, source: str = "") -> None:
+        """Store ``widened_rows`` as a run, or replace that run alone and all at once.
+
+        Its types cover its own and all earlier runs. ``source`` is a note on what it was made
+        from. The rows are read twice, so store them first.
+        """
+        kinds = _kinds(each for run, each in self._runs.manifests().items() if run < run_id)
+        found = rows.select(F.inline("fields")).groupBy("name").agg(F.collect_set("kind"))
+        for name, own in found.take(MAX_COLUMNS + 1):
+            kinds[name].update(own)
+        if len(kinds) > MAX_COLUMNS:
+            raise ValueError(f"over {MAX_COLUMNS} new keys; exclude the object that holds them")
+        typed = _with_columns(rows, _types(kinds))
+        columns = {
+            name: {"type": data_type, "kinds": sorted(kinds[name])}
+            for name, data_type in _types(kinds).items()
+        }
+        details = {"source": source, "columns": columns}
+        self._runs.write(run_id, lambda folder: folder.save(typed), details)
+
+    def sources(self) -> dict[str, str]:
+        return {run_id: each.details["source"] for run_id, each in self._runs.manifests().items()}
+
+    def column_types(self) -> dict[str, str]:
+        """Every column that any run has added, with its final type."""
+        return _types(_kinds(self._runs.manifests().values()))
 
     def read(self) -> DataFrame:
-        """All runs as one table. A column is null in the runs before it appeared."""
-        spark, current = self._location.spark, self.added_columns()
-        table = empty_frame(spark, _schema(current))
+        """All runs as one table with ``run_id``. A column is null in runs before it appeared."""
+        final, alike = self.column_types(), defaultdict(dict)
+        for run_id, manifest in self._runs.manifests().items():
+            alike[tuple(_types(_kinds([manifest])).items())][run_id] = manifest
         parts = (
-            spark.read.schema(_schema(columns))
-            .option("basePath", self._location.uri)
-            .parquet(*folders)
-            .selectExpr(*SILVER_COLUMNS, *_as_current(current, columns), "run_id")
-            for columns, folders in self._runs_by_columns().items()
-        )
-        return reduce(DataFrame.unionByName, parts, table)
-
-    def _runs_by_columns(self) -> dict[tuple[AddedColumn, ...], list[str]]:
-        runs = defaultdict(list)
-        for run_id in self.run_ids():
-            folder = self._location / run_folder_name(run_id)
-            recorded = json.loads((folder / _SCHEMA_FILE).read_text())
-            runs[tuple(AddedColumn(**each) for each in recorded)].append(folder.uri)
-        return runs
-
-    def _new_fields(self) -> Column:
-        left_out = rf"^({'|'.join(map(re.escape, self._left_out))})(\.|\z)"
-
-        def is_new(field: Column) -> Column:
-            known = field.key_path.isin(*KNOWN_OBJECTS) | field.key_path.rlike(left_out)
-            return ~known & ~F.is_variant_null(field.value)
-
-        def described(field: Column) -> Column:
-            kind, text = variant_type(field.value), field.value.try_cast("string")
-            data_type = (
-                F.when(kind.isin("BOOLEAN", "BIGINT", "DOUBLE"), F.lower(kind))
-                .when((kind == "DECIMAL") & text.rlike(_FITS_FRACTION), FRACTION)
-                .otherwise("string")
-            )
-            return F.struct(
-                field.key_path.alias("key_path"), text.alias("text"), data_type.alias("data_type")
+            self._runs.read_all(_schema(dict(stored)), runs).selectExpr(
+                "write_id", *SILVER_COLUMNS, *_widened(dict(stored), final), "run_id"
             )
+            for stored, runs in alike.items()
+        )
+        nothing = empty_frame(self._spark, f"{_schema(final)}, run_id string")
+        return reduce(DataFrame.union, parts, nothing)
+
+    def values(self) -> DataFrame:
+        """Every value in the added columns of ``read``, as text, one to a row.
+
+        ``run_type`` is the column's type up to the value's run, and ``final_type`` that over all.
+        """
+        manifests, final = self._runs.manifests(), self.column_types()
+        so_far = {
+            run_id: _types(_kinds(each for run, each in manifests.items() if run <= run_id))
+            for run_id in manifests
+        }
+        described = {
+            run_id: [[name, types.get(name), final[name]] for name in final]
+            for run_id, types in so_far.items()
+        }
+        columns = F.from_json(F.lit(json.dumps(described)), "map<string, array<array<string>>>")
+        texts = ", ".join(_cast(name, data_type, "string") for name, data_type in final.items())
+        cells = self.read().selectExpr(
+            "write_id", "run_id", f"posexplode(CAST(array({texts}) AS array<string>)) AS (n, value)"
+        )
+        column = columns[F.col("run_id")][F.col("n")]
+        names = ("column_name", "run_type", "final_type")
+        return cells.where("value IS NOT NULL").select(
+            "write_id", "run_id", *(column[n].alias(name) for n, name in enumerate(names)), "value"
+        )
 
-        return F.transform(F.filter(leaf_fields(MAX_DEPTH), is_new), described)
-
-    def _widened(self, rows: DataFrame) -> list[AddedColumn]:
-        """The table's columns, widened and extended by the fields of ``rows``."""
-        columns = {column.key_path: column for column in self.added_columns()}
-        found = rows.select(F.inline("fields")).groupBy("key_path").agg(F.collect_set("data_type"))
-        taken = {*SILVER_COLUMNS, "run_id", *(column.name for column in columns.values())}
-        for key_path, data_types in found.orderBy("key_path").take(MAX_COLUMNS + 1):
-            name = columns[key_path].name if key_path in columns else _free_name(key_path, taken)
-            taken.add(name)
-            _include(columns, AddedColumn(key_path, name, reduce(wider_type, data_types)))
-        if len(columns) > MAX_COLUMNS:
-            raise ValueError(f"over {MAX_COLUMNS} new keys; exclude the object that holds them")
-        return list(columns.values())
 
+def _kinds(manifests: Iterable[Manifest]) -> dict[str, set[str]]:
+    """The kinds of value that these runs have met in each column."""
+    kinds = defaultdict(set)
+    for manifest in manifests:
+        for name, column in manifest.details["columns"].items():
+            kinds[name].update(column["kinds"])
+    return kinds
 
-def _include(columns: dict[str, AddedColumn], new: AddedColumn) -> None:
-    old = columns.get(new.key_path, new)
-    columns[new.key_path] = replace(old, data_type=wider_type(old.data_type, new.data_type))
 
+def _types(kinds: Mapping[str, set[str]]) -> dict[str, str]:
+    return {name: common_type(kinds[name]) for name in sorted(kinds)}
 
-def _free_name(key_path: str, taken: Collection[str]) -> str:
-    name = re.sub(r"[^a-z0-9]+", "_", key_path.lower()).strip("_")[:64] or "field"
-    options = chain([name], (f"{name}_{number}" for number in count(2)))
-    return next(option for option in options if option not in taken)
 
+def _schema(types: Mapping[str, str]) -> str:
+    return "".join([_FIXED, *(f", `{name}` {data_type}" for name, data_type in types.items())])
 
-def _with_typed_fields(rows: DataFrame, columns: Sequence[AddedColumn]) -> DataFrame:
-    """Paths are looked up by their hex digits, which need no quoting whatever a key holds."""
-    texts = F.map_from_arrays(F.transform("fields.key_path", F.hex), "fields.text")
-    keys = (each.key_path.encode().hex().upper() for each in columns)
-    typed = (
-        f"CAST(texts['{key}'] AS {each.data_type}) AS `{each.name}`"
-        for key, each in zip(keys, columns)
-    )
-    return rows.withColumn("texts", texts).selectExpr(*SILVER_COLUMNS, *typed)
 
+def _with_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    def of_type(wanted: str) -> str:
+        names = (f"'{name}'" for name, data_type in types.items() if data_type == wanted)
+        return f"name IN ({', '.join(names) or 'NULL'})"
 
-def _as_current(current: Sequence[AddedColumn], stored: Sequence[AddedColumn]) -> list[str]:
-    stored_types = {column.name: column.data_type for column in stored}
+    spellings = f"""map_filter(texts, (name, text) -> text != CASE
+        WHEN {of_type("double")} THEN string(double(text))
+        WHEN {of_type("bigint")} THEN string(bigint(text)) END) AS spellings"""
+    typed = (f"CAST(texts['{name}'] AS {kind}) AS `{name}`" for name, kind in types.items())
+    listed = rows.withColumn("texts", F.map_from_arrays("fields.name", "fields.text"))
+    return listed.selectExpr("write_id", *SILVER_COLUMNS, spellings, *typed)
 
-    def cast(column: AddedColumn) -> str:
-        stored_type = stored_types.get(column.name)
-        value = f"CAST({f'`{column.name}`' if stored_type else 'NULL'} AS {column.data_type})"
-        is_padded = (stored_type, column.data_type) == (FRACTION, "string")
-        return rf"regexp_replace({value}, r'\.?0+$', '')" if is_padded else value
 
-    return [f"{cast(column)} AS `{column.name}`" for column in current]
+def _cast(name: str, stored: str | None, wanted: str) -> str:
+    value = f"CAST({f'`{name}`' if stored else 'NULL'} AS {wanted})"
+    respelled = stored in ("bigint", "double") and wanted == "string"
+    return f"coalesce(spellings['{name}'], {value})" if respelled else value
 
 
-def _schema(columns: Sequence[AddedColumn]) -> str:
-    added = "".join(f"`{column.name}` {column.data_type}, " for column in columns)
-    return f"{SILVER}, {added}run_id string"
+def _widened(stored: Mapping[str, str], final: Mapping[str, str]) -> list[str]:
+    """``spellings`` and the final columns. A bigint that becomes a double keeps its spelling."""
+    changed = (name for name in stored if (stored[name], final[name]) == ("bigint", "double"))
+    texts = ", ".join(f"'{name}', string(`{name}`)" for name in changed)
+    more = f"map_filter(map({texts}), (name, text) -> isnotnull(text) AND isnull(spellings[name]))"
+    return [
+        f"map_concat(spellings, {more}) AS spellings" if texts else "spellings",
+        *(f"{_cast(name, stored.get(name), kind)} AS `{name}`" for name, kind in final.items()),
+    ]

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from sessionveil.operators.consent import with_withdrawal
 from sessionveil.operators.silver import flatten_documents, is_complete
 from sessionveil.reporting import log_names
 from sessionveil.runs import run_folder_name
 from sessionveil.schemas import SILVER, SILVER_COLUMNS
 from sessionveil.session import defaults
+from sessionveil.sinks.run_table import RunTable
 from sessionveil.storage import Location, empty_frame, output_folder, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -35,28 +38,49 @@ class SilverRun:
     rows: DataFrame
 
 
+def silver_runs(silver: Location, folder: str = SNAPSHOTS) -> RunTable:
+    return RunTable(silver, folder, adopts=True)
+
+
+def write_snapshot(rows: DataFrame, silver: Location, run_id: str) -> DataFrame:
+    """Create or replace a snapshot all at once from rows that are flat already, and read it."""
+    snapshots = silver_runs(silver)
+    snapshots.write(run_id, lambda folder: folder.save(rows.select(*SILVER_COLUMNS)))
+    return snapshots.read(run_id, SILVER)
+
+
 def write_silver(
-    files: DataFrame, silver: Location, run_id: str, folder: str = SNAPSHOTS
+    files: DataFrame,
+    silver: Location,
+    run_id: str,
+    folder: str = SNAPSHOTS,
+    suppress: DataFrame | None = None,
 ) -> SilverRun:
     """Replace ``<folder>/run_id=<id>/`` with the Silver rows of ``files``; other runs stay.
 
-    The files are parsed once and the rows written once, to a hidden folder that is then renamed.
+    The files are parsed once. A failure leaves an earlier version of the run readable. The rows of
+    the visitors in ``suppress`` are left out.
+
     Skipped files are logged and listed, with the reason, in ``skipped/run_id=<id>/``. Without any
     Silver row nothing is left in Silver, and that list goes to the shared folder.
     """
     spark, run = silver.spark, run_folder_name(run_id)
-    usable = F.col("reason").isNull()
+    usable, wanted = F.col("reason").isNull(), is_complete()
+    if suppress is None:
+        documents = flatten_documents(files)
+    else:
+        named = flatten_documents(files, ["visitor_id", *SILVER_COLUMNS])
+        documents, wanted = with_withdrawal(named, suppress), wanted & ~F.col("withdrawn")
     counts = Observation()
     # A skipped file's path and reason travel in the first two columns, to a folder of their own.
     flat = (
-        flatten_documents(files)
-        .observe(
+        documents.observe(
             counts,
             F.count("reason").alias("skipped"),
             F.count_if(usable).alias("bronze"),
-            F.count_if(usable & is_complete()).alias("silver"),
+            F.count_if(usable & wanted).alias("silver"),
         )
-        .where(~usable | is_complete())
+        .where(~usable | wanted)
         .withColumn("usable", usable)
         .withColumns(
             {
@@ -79,15 +103,20 @@ def write_silver(
             log_names(log, f"skipped files, all listed in {report}", listed.select("file_path"))
         if not silver_rows:
             return SilverRun(run_id, skipped, bronze_rows, 0, empty_frame(spark, SILVER))
-        written, target = staging / "usable=true", silver / folder / run
-        if target.exists():
-            target.save(written.read(SILVER))
-        else:
-            written.mark_complete()
-            written.move_to(target)
-    return SilverRun(run_id, skipped, bronze_rows, silver_rows, target.read(SILVER))
+        runs = silver_runs(silver, folder)
+        runs.write(run_id, partial(_hand_over, staging / "usable=true"))
+    return SilverRun(run_id, skipped, bronze_rows, silver_rows, runs.read(run_id, SILVER))
+
+
+def _hand_over(written: Location, target: Location) -> None:
+    """A rename only saves writing the rows again. It need not be atomic, as no reader looks yet."""
+    if target.exists():
+        target.save(written.read(SILVER))
+    else:
+        written.move_to(target)
+        target.mark_complete()
 
 
 def read_silver(silver: Location, folder: str = SNAPSHOTS) -> DataFrame:
-    """All runs as one table with a ``run_id`` column; a filter on it reads only that run."""
-    return (silver / folder).read(f"{SILVER}, run_id string")
+    """All live runs as one table with a ``run_id`` column; a filter on it reads only that run."""
+    return silver_runs(silver, folder).read_all(SILVER)

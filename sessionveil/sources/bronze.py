@@ -41,6 +41,11 @@ def read_bronze_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "bronze_files").where(is_event_file()), "file_path")
 
 
+def read_bronze_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The writes of event files in the ``bronze_writes`` table, ready to be parsed."""
+    return spread(read_table(spark, data_dir, "bronze_writes").where(is_event_file()), "write_id")
+
+
 def read_bronze(spark: SparkSession, location: str, layout: str = "files") -> DataFrame:
     """All documents of the store at ``location``. Content is only read if it is used."""
     store = Location(spark, location)

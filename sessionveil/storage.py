@@ -6,6 +6,7 @@ never loses them.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
@@ -39,6 +40,9 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri}/{name}", self)
 
+    def parent(self) -> Location:
+        return Location(self.spark, self.qualified().rpartition("/")[0], self)
+
     def __str__(self) -> str:
         return self.uri
 
@@ -63,6 +67,21 @@ class Location:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def sizes(self, prefix: str = "") -> dict[str, int]:
+        """The bytes of each file in this folder that starts with ``prefix``, sorted by name."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        named = sorted((entry.getPath().getName(), entry) for entry in entries)
+        return {name: entry.getLen() for name, entry in named if name.startswith(prefix)}
+
+    def modified_millis(self) -> int:
+        return self._files.getFileStatus(self._path).getModificationTime()
+
+    def move_over(self, target: Location) -> None:
+        """Rename a file in a local or mounted folder, replacing any file of that name at once."""
+        self._files.mkdirs(target._path.getParent())
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"cannot move {self} to {target}")
+
     def move_to(self, target: Location) -> None:
         """Rename to a place that is still free."""
         self._files.mkdirs(target._path.getParent())
@@ -78,8 +97,8 @@ class Location:
         """Create or replace a small control file."""
         self.write_bytes(text.encode())
 
-    def write_bytes(self, content: bytes) -> None:
-        with closing(self._files.create(self._path, True)) as target:
+    def write_bytes(self, content: bytes, *, replace: bool = True) -> None:
+        with closing(self._files.create(self._path, replace)) as target:
             target.write(content)
 
     def join_files(self, parts: Sequence[Location], head: str, tail: str, trim: int) -> None:
@@ -107,7 +126,7 @@ class Location:
         """Replace this folder with ``rows`` and mark it complete. Options are those of a writer."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         with defaults(rows.sparkSession, PARQUET_SETTINGS):
-            writer.save(self.uri, mode="overwrite", **{"format": "parquet", **options})
+            writer.save(self.uri, **{"mode": "overwrite", "format": "parquet", **options})
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace this folder with ``rows`` as Parquet, and return the written table."""
@@ -154,6 +173,11 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).parquet()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
@@ -163,7 +187,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = f"file://{SparkFiles.getRootDirectory()}/shared"
     if not context.getCheckpointDir():
@@ -183,8 +207,12 @@ def output_folder(spark: SparkSession, uri: str | None, purpose: str) -> Locatio
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, inside: Location | None = None) -> Iterator[Location]:
-    """A new folder that is removed when the block ends.
+def scratch_folder(
+    spark: SparkSession,
+    inside: Location | None = None,
+    in_use: Callable[[], bool] = lambda: False,
+) -> Iterator[Location]:
+    """A new folder that is removed when the block ends, unless it is still ``in_use`` then.
 
     It lies in the shared folder or, hidden, ``inside`` the one that its content will move to. If
     that one has to be made for it and nothing moves there, it is removed again too.
@@ -198,7 +226,8 @@ def scratch_folder(spark: SparkSession, inside: Location | None = None) -> Itera
     try:
         yield folder
     finally:
-        files.delete(folder._path, True)
+        if not in_use():
+            files.delete(folder._path, True)
         for parent in made:
             if files.exists(parent) and not files.listStatus(parent):
                 files.delete(parent, False)

@@ -29,6 +29,15 @@ def parse(text):
     return (value, None) if isinstance(value, dict) else (None, "not_object")
 
 
+def compact(value):
+    """A parsed value as JSON without white space, its numbers as they were written."""
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{compact(key)}:{compact(value[key])}" for key in value) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(compact, value)) + "]"
+    return str(value) if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
+
+
 def at(value, *keys):
     for key in keys:
         value = value.get(key, ABSENT) if isinstance(value, dict) else ABSENT

@@ -135,6 +135,12 @@ def bronze_file(name, text, seconds=0):
     return dict(file_path=path, modified_at=MONDAY + timedelta(seconds=seconds), file_text=text)
 
 
+def bronze_write(write_id, name, text, arrived=0, modified=None):
+    """A write that arrives that many seconds into the first Monday. Its stamp is unrelated."""
+    file = bronze_file(name, text, -write_id if modified is None else modified)
+    return file | {"write_id": write_id, "arrived_at": MONDAY + timedelta(seconds=arrived)}
+
+
 def export(**files):
     """The rows of ``export_lines`` for some files, each given as its lines."""
     lines = [(name, text) for name, texts in files.items() for text in texts]

@@ -1,12 +1,14 @@
 """Build data folders, and compare results."""
 
 import math
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -109,3 +111,18 @@ def file_contents(folder):
     """Every file under a folder with its bytes, to show that nothing in it changes."""
     files = sorted(path for path in Path(folder).rglob("*") if path.is_file())
     return {str(path.relative_to(folder)): path.read_bytes() for path in files}
+
+
+@contextmanager
+def failing(owner, method, when=lambda *arguments: True):
+    """Expect the block to end in a made-up failure, which a method raises for chosen arguments."""
+    original = getattr(owner, method)
+
+    def fail(*arguments, **options):
+        if when(*arguments):
+            raise OSError("made-up failure")
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
+        patch.setattr(owner, method, fail)
+        yield

@@ -97,5 +97,11 @@ def test_the_table_is_scanned_once(plan_of, name):
 def test_a_filter_does_not_parse_its_json_again(spark, awkward, plan_of):
     lines = parse_lines(read_table(spark, awkward.path, "export_lines")).where("kind = 'bad'")
     assert plan_of(lines).count("from_json(") == 1
-    first_parse = "coalesce(static_invoke(VariantExpressionEvalUtils.parseJson("
-    assert plan_of("skip_corrupt_documents").count(first_parse) == 1
+    assert plan_of("skip_corrupt_documents").count("parseJson(") == 1
+
+
+def test_only_texts_that_spark_refuses_go_to_python(plan_of):
+    plan = plan_of("build_silver")
+    (sent,) = re.findall(r"Arguments: \[tokenize\((.*)", plan)
+    assert re.match(r"(cast\()?CASE WHEN isnull\(parsed_json#\d+\) THEN (cast\()?file_text#", sent)
+    assert plan.count("ReadSchema") == 1

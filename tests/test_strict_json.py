@@ -5,10 +5,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from sessionveil.functions import json_tokens
 from sessionveil.operators.exports import parse_lines
 from sessionveil.operators.silver import flatten_documents
+from sessionveil.plans.ingest import bronze
 from sessionveil.schemas import SILVER_COLUMNS
 from tests import plain_python as plain
+from tests.samples import DAMAGED_JSON, ODD_OBJECTS, bronze_file
 from tests.support import keyed, rows
 
 TEXT, INTEGER = "text", "integer"
@@ -50,11 +53,27 @@ def damage(dice, text):
     return text[:at] + inserted + text[at + removed :]
 
 
-@pytest.fixture(scope="module")
-def texts():
+@pytest.fixture(scope="module", params=["", f'"long":{"7" * 1_100},'], ids=["plain", "refused"])
+def texts(request):
+    """As they are, and with a number that is too long for Spark, so that Python reads them."""
     dice = random.Random(0)
     written = (write_json(dice, SHAPE) for _ in range(6_000))
-    return [damage(dice, text) if dice.random() < 0.25 else text for text in written]
+    damaged = [damage(dice, text) if dice.random() < 0.25 else text for text in written]
+    everything = [*damaged, *ODD_OBJECTS, *DAMAGED_JSON]
+    return [text.replace('{"', f'{{{request.param}"', 1) for text in everything]
+
+
+def test_the_tokenizer_agrees_with_pythons_parser(texts):
+    for text in (text for text in texts if not text.startswith("\ufeff")):
+        document, reason = plain.parse(text)
+        if reason == "not_json":
+            with pytest.raises(ValueError):
+                json_tokens.parse_tokens(text)
+        elif reason:
+            assert not isinstance(json_tokens.parse_tokens(text), dict)
+        else:
+            written = json_tokens.serialise(json_tokens.parse_tokens(text))
+            assert written == plain.compact(document)
 
 
 def as_declared(value, shape):
@@ -104,3 +123,51 @@ def test_documents_beyond_the_parsers_limits(spark):
     assert [flat[n] for n in range(len(valid))] == [(None, "a", 2)] * len(valid)
     assert {flat[len(valid) + n][0] for n in range(len(invalid))} == {"not_json"}
     assert flat[len(texts) - 1] == (None, digits, 2)
+
+
+def test_depth_has_no_limit():
+    text = nested(150_000, '"core"')
+    assert json_tokens.serialise(json_tokens.parse(text)) == text
+    with pytest.raises(ValueError):
+        json_tokens.parse(text[:-1])
+
+
+def test_huge_documents_keep_their_keys_types_and_values(spark, tables):
+    word, digits, key = "é" + "w" * 20_100_000, "7" * 1_100, "k" * 60_000
+    texts = {
+        "string": f'{{"device":"{word}","consent":{{"analytics":false}}}}',
+        "number": f'{{"n":{digits},"in":{{"n":-{digits}e9}}}}',
+        "keys": f'{{"{key}a":1,"{key}b":{{"{key}":null}}}}',
+        "deep": f'{{"deep":{nested(100_000)}}}',
+        "list": f'["{word}"]',
+        "cut": f'{{"device":"{word}"',
+    }
+    tables.add(bronze_files=[bronze_file(name, text) for name, text in texts.items()])
+    rejects = bronze.bronze_rejects(spark, tables.path).drop("modified_at")
+    assert keyed(rows(rejects)) == {"events/list": "not_object", "events/cut": "not_json"}
+    assert keyed(rows(bronze.bronze_schema_drift(spark, tables.path)["key_path", "json_type"])) == {
+        "device": "string",
+        "consent": "object",
+        "consent.analytics": "boolean",
+        "n": "number",
+        "in": "object",
+        "in.n": "number",
+        f"{key}a": "number",
+        f"{key}b": "object",
+        f"{key}b.{key}": "null",
+        "deep": "array",
+    }
+    files = spark.read.parquet(f"{tables.path}/bronze_files.parquet")
+    flat = flatten_documents(files.where("file_path = 'events/string'"), ["device", "consent"])
+    assert rows(flat.select("reason", "device", "consent")) == [(None, word, False)]
+
+
+def test_repeated_keys_need_no_setting_of_the_session(spark):
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    session = spark.newSession()
+    session.conf.set(setting, "false")
+    texts = session.sql("""SELECT '{"date":1.50,"date":2.50}' AS file_text, 1 AS line_id""")
+    assert rows(flatten_documents(texts, ["date"]).drop("line_id")) == [(None, "2.50")]
+    lines = texts.selectExpr("line_id", "'a' AS file_name", "file_text AS line_text")
+    assert rows(parse_lines(lines).select("kind", "session.date")) == [("session", "2.50")]
+    assert session.conf.get(setting) == "false"

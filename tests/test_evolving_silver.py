@@ -88,7 +88,7 @@ def test_no_writes_give_no_values(spark, empty, output):
 
 def test_every_new_field_can_be_read_back(spark, tables, output):
     odd = {"tags": ["x", {"a": None}], "a": {"b": {"c": 1}, "e": {}}, "a/b": {"c": 2}, "no": None}
-    named = {"it's \\`": 3, "OS": "é", "os": [], "É": 1, "spellings": 1, "visitId": {"part": True}}
+    named = {"it's \\`": 3, "OS": "é", "os": [], "É": 1, "spellings": 1, "visitId": {"a": True}}
     many = {f"k{number}": number for number in range(150)}
     texts = [*ODD_OBJECTS, *DAMAGED_JSON, None, json.dumps(odd | named | many)]
     writes = [bronze_write(n, "same", text, n % 2 * WEEK) for n, text in enumerate(texts)]
@@ -139,9 +139,10 @@ def test_a_late_write_redoes_only_its_run_and_a_failure_leaves_the_old_one(spark
 def test_keys_and_values_stay_whole_whatever_their_length_or_depth(spark, tables):
     key, digits, word = "k" * 70_000, "7" * 1_100, "w" * 20_100_000
     deep_list = "[" * 30_000 + '"core",1.50' + "]" * 30_000
-    deep_object = '{"d":' * 30_000 + "true" + "}" * 30_000
-    text = f'{{"{key}a":{digits},"{key}b":0.{digits},"l":{deep_list},"o":{deep_object},"w":"{word}"}}'
-    found = silver_schema_evolution(spark, tables.add(bronze_writes=[bronze_write(1, "a", text)]).path)
+    deep = '{"d":' * 30_000 + "true" + "}" * 30_000
+    long = f'"{key}a":{digits},"{key}b":0.{digits},"w":"{word}"'
+    tables.add(bronze_writes=[bronze_write(1, "a", f'{{{long},"l":{deep_list},"o":{deep}}}')])
+    found = silver_schema_evolution(spark, tables.path)
     assert keyed(rows(found.select("column_name", "final_type", "value"))) == {
         f"/{key}a": ("string", digits),
         f"/{key}b": ("double", f"0.{digits}"),

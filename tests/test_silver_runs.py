@@ -124,7 +124,8 @@ def test_the_history_matches_a_plain_calculation(spark, request, name):
 
 def test_further_runs_need_no_earlier_snapshot_and_all_stay_readable(spark, tables, output):
     dice = random.Random(0)
-    texts = ["{}", "{}", '{"date":"a","visitNumber":null}', '{"date":"A"}', '{"date":null}', "{", None]
+    texts = ["{}", "{}", '{"date":"a","visitNumber":null}', '{"date":"A"}', '{"date":null}']
+    texts += ["{", None]
     seconds = [-1, 0, 0, WEEK - 1, 3 * WEEK]
     writes = [
         bronze_write(n, str(dice.randrange(9)), dice.choice(texts), dice.choice(seconds))

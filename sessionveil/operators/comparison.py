@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionveil.functions.values import round_half_even
 
 
-def join_private(exact: DataFrame, private: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every exact row with its twin in a stored release, null where the group was withheld."""
-    return exact.join(private, list(keys), "left")
-
-
 def with_errors(joined: DataFrame, exact: str, private: str) -> DataFrame:
     """Add ``diff_absolute``, the signed error, and ``diff_percent``, null for an exact zero."""
     error = F.col(private) - F.col(exact)

@@ -23,7 +23,8 @@ from sessionveil.privacy.analyses import (
     gold_totals,
 )
 from sessionveil.runs import checked_run_id, run_folder_name
-from sessionveil.sinks.gold import GoldStore, read_json_array, write_json_array
+from sessionveil.sinks.gold import GoldStore
+from sessionveil.sinks.json_array import read_json_array, write_json_array
 from sessionveil.sinks.messages import to_bronze_files
 from sessionveil.sinks.silver import write_silver
 from sessionveil.sources.bronze import EVENTS_FOLDER, read_bronze, read_bronze_table

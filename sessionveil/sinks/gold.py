@@ -11,11 +11,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sessionveil.privacy.analyses import ANALYSES, Analysis
 from sessionveil.privacy.budget import Budget
 from sessionveil.runs import run_folder_name, stored_run_ids
+from sessionveil.sinks.json_array import assemble_array, json_line, read_json_array
 from sessionveil.storage import Location, empty_frame, scratch_folder
 
 BUDGET_FILE = "budget.json"
@@ -23,32 +23,6 @@ SPENDING = "run_id string, analysis string, epsilon double, delta double"
 _MARKERS = {True: "_HOLDS_EXACT_VALUES", False: "_PRIVATE_VALUES_ONLY"}
 
 
-def write_json_array(records: DataFrame, key: str, target: Location) -> None:
-    """Write one file that holds a JSON array of the records in ``key`` order.
-
-    Executors sort and encode the records; their parts are then joined byte by byte, so no process
-    holds the table. Missing values are written as null.
-    """
-    lines = records.orderBy(key).select(_json_line("*"))
-    with scratch_folder(records.sparkSession) as parts:
-        lines.write.text(parts.uri, compression="none")
-        _join_lines(parts, target)
-
-
-def _json_line(*fields: Column | str) -> Column:
-    record = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    return F.concat(F.lit("  "), record, F.lit(","))
-
-
-def _join_lines(parts: Location, target: Location) -> None:
-    files = [parts / name for name in parts.names("part-")]
-    target.join_files(files, head="[\n", tail="\n]\n", trim=len(",\n"))
-
-
-def read_json_array(source: Location, schema: StructType | str) -> DataFrame:
-    return source.spark.read.schema(schema).json(source.uri, multiLine=True, mode="FAILFAST")
-
-
 def _fields(analysis: Analysis, include_exact: bool) -> dict[str, tuple[str, str]]:
     """The name and type in Gold of each result column, in Gold's order."""
     key = {"group_key": (analysis.key, "string")}
@@ -129,11 +103,11 @@ class GoldStore:
         lines = results.orderBy("analysis", "group_key").select("analysis", line)
         with scratch_folder(folder.spark) as parts:
             lines.write.partitionBy("analysis").text(parts.uri, compression="none")
-            for analysis in ANALYSES:
-                _join_lines(parts / f"analysis={analysis.name}", folder / f"{analysis.name}.json")
+            for name in (analysis.name for analysis in ANALYSES):
+                assemble_array(parts / f"analysis={name}", folder / f"{name}.json")
 
     def _line(self, analysis: Analysis) -> Column:
         """A result as a line of its analysis's file; null for the results of other analyses."""
         fields = _fields(analysis, self._include_exact).items()
         record = (F.col(column).cast(kind).alias(name) for column, (name, kind) in fields)
-        return F.when(F.col("analysis") == analysis.name, _json_line(*record))
+        return F.when(F.col("analysis") == analysis.name, json_line(*record))

@@ -116,7 +116,7 @@ class RunTable:
 
         with scratch_folder(home.spark, self._runs, in_use=stands_in) as stand_in:
             fill(stand_in)
-            self._commit(run_id, replace(at_home, folder=stand_in.uri.rpartition("/")[2]))
+            self._commit(run_id, replace(at_home, folder=stand_in.name))
             home.save(home.spark.read.parquet(f"{stand_in}/*"))
             self._commit(run_id, at_home)
 

@@ -40,6 +40,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri}/{name}", self)
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
     def parent(self) -> Location:
         return Location(self.spark, self.qualified().rpartition("/")[0], self)
 
@@ -76,12 +80,6 @@ class Location:
     def modified_millis(self) -> int:
         return self._files.getFileStatus(self._path).getModificationTime()
 
-    def move_over(self, target: Location) -> None:
-        """Rename a file in a local or mounted folder, replacing any file of that name at once."""
-        self._files.mkdirs(target._path.getParent())
-        if not self._files.rename(self._path, target._path):
-            raise OSError(f"cannot move {self} to {target}")
-
     def move_to(self, target: Location) -> None:
         """Rename to a place that is still free."""
         self._files.mkdirs(target._path.getParent())
@@ -133,13 +131,17 @@ class Location:
         self.save(rows)
         return self.spark.read.schema(rows.schema).parquet(self.uri)
 
-    def write_partitions(self, rows: DataFrame, column: str) -> DataFrame:
-        """Replace only the partitions that occur in ``rows``, and return the whole table.
+    def replace_partitions(self, rows: DataFrame, column: str) -> None:
+        """Replace only the partitions that occur in ``rows``.
 
         Small partitions become one file each, and a huge one is shared among several tasks.
         """
         gathered = rows.hint("rebalance", column)
         self.save(gathered, partitionBy=column, partitionOverwriteMode="dynamic")
+
+    def write_partitions(self, rows: DataFrame, column: str) -> DataFrame:
+        """Like ``replace_partitions``, but return the whole table."""
+        self.replace_partitions(rows, column)
         return self.read(rows.schema).select(*rows.columns)
 
     def publish_once(self, name: str, write: Callable[[Location], object]) -> bool:
@@ -157,9 +159,9 @@ class Location:
         return True
 
     def republish(self, name: str, write: Callable[[Location], object]) -> None:
-        """Create or replace the child folder ``name``, once ``write`` has filled its successor.
+        """Create or replace the folder or file ``name`` in here, once ``write`` has made it anew.
 
-        An earlier folder is not removed but kept beside it, hidden, as ``.replaced-<name>-...``.
+        An earlier one is not removed but kept beside it, hidden, as ``.replaced-<name>-...``.
         """
         target = self / name
         with scratch_folder(self.spark, inside=self) as pending:

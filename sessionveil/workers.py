@@ -1,20 +1,23 @@
-"""What Python code on the executors needs: this package, and a way to open files."""
+"""What Python code on the executors needs: this package, files, and Arrow batches."""
 
 from __future__ import annotations
 
 import hashlib
 import io
 import zipfile
+from collections.abc import Sequence
 from functools import cache
 from pathlib import Path
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 from sessionveil.storage import Location, shared_folder
 
 _PACKAGE = Path(__file__).resolve().parent
+_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "boolean": pa.bool_()}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -48,3 +51,9 @@ def file_system(uri: str) -> tuple[FileSystem, str]:
     Arrow reaches local and mounted folders, HDFS, S3, GCS and Azure storage.
     """
     return FileSystem.from_uri(quote(uri, safe=":/@"))
+
+
+def as_batch(rows: Sequence[tuple], schema: str) -> pa.RecordBatch:
+    """Tuples as an Arrow batch with some flat columns, such as ``"name string, size bigint"``."""
+    fields = [(name, _TYPES[kind]) for name, kind in map(str.split, schema.split(","))]
+    return pa.RecordBatch.from_struct_array(pa.array(map(tuple, rows), pa.struct(fields)))

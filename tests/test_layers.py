@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionveil.catalog import sql_definitions
-from sessionveil.operators.comparison import join_private, with_errors
+from sessionveil.operators.comparison import with_errors
 from sessionveil.operators.silver import silver_from_documents
 from sessionveil.plans.layers import gold, silver
 from sessionveil.privacy import DEFAULT_BUDGET
 from sessionveil.schemas import SILVER_COLUMNS
 from sessionveil.session import defaults
-from sessionveil.sinks.gold import GoldStore, write_json_array
+from sessionveil.sinks import json_array
+from sessionveil.sinks.gold import GoldStore
+from sessionveil.sinks.json_array import read_json_array, write_json_array
 from sessionveil.sinks.silver import read_silver
 from sessionveil.sources.bronze import read_bronze_table
 from sessionveil.storage import Location
@@ -221,10 +223,40 @@ def test_a_json_array_is_joined_from_many_parts_in_order(spark, tmp_path):
     assert written == [{"key": key} for key in range(-4_999, 1)]
 
 
+def test_a_million_keys_round_trip_in_order_without_the_driver(spark, output, monkeypatch):
+    target = Location(spark, output / "with space" / "array.json")
+    write_json_array(spark.range(3), "id", target)
+    monkeypatch.delattr(Location, "join_files")
+    records = spark.range(10**6).selectExpr("id * 7919 % 1000000 AS key", "'é\\n],' || id AS text")
+    settings = {"adaptive.coalescePartitions.enabled": "false", "files.maxPartitionBytes": "4m"}
+    with defaults(spark, {f"spark.sql.{name}": value for name, value in settings.items()}):
+        write_json_array(records, "key", target)
+        stored = read_json_array(target, records.schema)
+        assert stored.rdd.getNumPartitions() > 8
+        table = stored.toArrow()
+    assert table["key"].to_pylist() == list(range(10**6))
+    assert table["text"] == records.toArrow().sort_by("key")["text"]
+    assert json.loads((output / "with space" / "array.json").read_text())[-1]["key"] == 999_999
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+@pytest.mark.parametrize("count", [0, 1, 500])
+def test_executors_assemble_the_same_file_as_the_driver(spark, output, monkeypatch, mounted, count):
+    def written(name):
+        with defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            write_json_array(spark.range(count), "id", Location(spark, output / name))
+        return (output / name).read_bytes()
+
+    by_driver = written("driver.json")
+    monkeypatch.setattr(json_array, "DRIVER_BYTES", 0)
+    monkeypatch.setattr(json_array, "_is_mounted", lambda _: mounted)
+    assert written("executors.json") == by_driver and len(json.loads(by_driver)) == count
+
+
 def test_errors_are_signed_and_ties_go_to_even(spark):
     exact = spark.createDataFrame([(1, 200), (2, 800), (3, 2), (4, 0)], "key int, raw long")
     private = spark.createDataFrame([(1, 199.0), (2, 801.0), (4, 5.0)], "key int, dp double")
-    compared = with_errors(join_private(exact, private, ["key"]), "raw", "dp").drop("raw", "dp")
+    compared = with_errors(exact.join(private, "key", "left"), "raw", "dp").drop("raw", "dp")
     assert keyed(rows(compared)) == {1: (-1, -0.5), 2: (1, 0.12), 3: (None, None), 4: (5, None)}
 
 

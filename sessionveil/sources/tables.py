@@ -18,9 +18,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that takes a file however old it is; Spark's default is a week."""
-    return spark.readStream.option("maxFileAge", "36500d")
+def file_stream(spark: SparkSession, *, any_order: bool = False) -> DataStreamReader:
+    """A stream reader that takes a file however old it is; Spark's default is a week.
+
+    For a job that takes its rows in ``any_order``, a large backlog is cut into several batches, and
+    a failure then loses less work.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES) if any_order else reader
 
 
 def stream_table(
@@ -28,13 +33,11 @@ def stream_table(
 ) -> DataFrame:
     """A table as a stream of its files.
 
-    Each micro-batch takes all files that are new, so the rows of a table that is appended to in
-    order also arrive in order. For a job that takes its rows in ``any_order``, a large backlog is
-    cut into several batches instead, and a failure then loses less work.
+    Unless they may come in ``any_order``, each micro-batch takes all files that are new, so the
+    rows of a table that is appended to in order also arrive in order. For batches that are both
+    ordered and bounded, see ``OrderedBacklog``.
     """
-    reader = file_stream(spark).schema(TABLES[name])
-    if any_order:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    reader = file_stream(spark, any_order=any_order).schema(TABLES[name])
     # As a pattern, the name matches both a single file and a folder of files.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

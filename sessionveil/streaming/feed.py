@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionveil.operators.ordered import OrderedGroups
 from sessionveil.operators.sessions import summarise_sessions, summary_counts
+from sessionveil.schemas import TABLES
 from sessionveil.sinks.messages import from_messages, to_messages, write_messages
-from sessionveil.sources.tables import stream_table
+from sessionveil.sources.backlog import OrderedBacklog
 from sessionveil.storage import Location, output_folder, scratch_folder
-from sessionveil.streaming.runner import batch_folder, skip_batch, start, with_key_totals
+from sessionveil.streaming.runner import (
+    batch_folder,
+    key_totals,
+    skip_batch,
+    start,
+    with_key_totals,
+)
 
 
 def _count_back(batch: DataFrame, total: int) -> DataFrame:
@@ -25,10 +34,14 @@ def _count_back(batch: DataFrame, total: int) -> DataFrame:
     return visitors.running_sum(rows, visit_number=steps).where("rows_so_far IS NULL")
 
 
-def start_feed(
-    sessions: DataFrame, location: Location, every: str | None = None, file_format: str = "parquet"
+def _start_publishing(
+    stream: DataFrame,
+    numbered: Callable[[DataFrame, int, Location], DataFrame],
+    location: Location,
+    every: str | None,
+    file_format: str,
 ) -> StreamingQuery:
-    """Publish one message per session to ``messages/``. Visit counters never expire."""
+    """Publish the sessions that ``numbered`` makes of a batch, its id and a scratch folder."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         topic = batch_folder(location / "messages", batch_id)
@@ -36,13 +49,48 @@ def start_feed(
             skip_batch(batch)
             return
         with scratch_folder(location.spark) as staging:
-            size = Observation()
-            staged = staging.write(batch.observe(size, F.count("*").alias("rows")))
-            numbered = _count_back(staged, size.get["rows"])
-            write_messages(to_messages(numbered, ["arrival_seq"]), topic, file_format)
+            messages = to_messages(numbered(batch, batch_id, staging), ["arrival_seq"])
+            write_messages(messages, topic, file_format)
+
+    return start(stream.writeStream.outputMode("update").foreachBatch(publish), location, every)
+
+
+def start_feed(
+    sessions: DataFrame, location: Location, every: str | None = None, file_format: str = "parquet"
+) -> StreamingQuery:
+    """Publish one message per session to ``messages/``. Visit counters never expire.
+
+    The batches of the stream must follow each other in the order of ``arrival_seq``.
+    """
+
+    def numbered(batch: DataFrame, batch_id: int, staging: Location) -> DataFrame:
+        size = Observation()
+        staged = staging.write(batch.observe(size, F.count("*").alias("rows")))
+        return _count_back(staged, size.get["rows"])
 
     summarised = with_key_totals(summarise_sessions(sessions, ["arrival_seq"]), ["visitor_id"])
-    return start(summarised.writeStream.outputMode("update").foreachBatch(publish), location, every)
+    return _start_publishing(summarised, numbered, location, every, file_format)
+
+
+def start_backlog_feed(
+    backlog: OrderedBacklog,
+    location: Location,
+    every: str | None = None,
+    file_format: str = "parquet",
+) -> StreamingQuery:
+    """Like ``start_feed``, for the bounded batches of a table whose files are in any order.
+
+    Only visitor ids pass through the stream, to keep the counters. The sessions are read where they
+    lie, so none is staged.
+    """
+
+    def numbered(totals: DataFrame, batch_id: int, staging: Location) -> DataFrame:
+        sessions = summarise_sessions(backlog.rows(batch_id), ["arrival_seq"])
+        both = sessions.unionByName(staging.write(totals), allowMissingColumns=True)
+        return _count_back(both, backlog.most_rows(batch_id))
+
+    totals = key_totals(backlog.keys("visitor_id"), ["visitor_id"])
+    return _start_publishing(totals, numbered, location, every, file_format)
 
 
 def session_feed_stream(
@@ -50,7 +98,10 @@ def session_feed_stream(
 ) -> DataFrame:
     """Run the feed over the arriving sessions, and return what the published messages say."""
     location = output_folder(spark, output_dir, "feed") / "live_feed"
-    start_feed(stream_table(spark, data_dir, "raw_sessions"), location).awaitTermination()
+    table = Location(spark, data_dir) / "raw_sessions.parquet"
+    backlog = OrderedBacklog(table, TABLES["raw_sessions"], "arrival_seq", location / "backlog")
+    backlog.admit()
+    start_backlog_feed(backlog, location).awaitTermination()
     published = (location / "messages").read("arrival_seq bigint, value string", recursive=True)
     return from_messages(published).select(
         "arrival_seq",

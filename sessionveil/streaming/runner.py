@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sessionveil.operators.ordered import latest_per_key
 from sessionveil.session import defaults
 from sessionveil.sinks.versioned import VersionedTable
-from sessionveil.storage import PARQUET_SETTINGS, Location
+from sessionveil.storage import PARQUET_SETTINGS, Location, is_local, output_folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 STREAM_SETTINGS = {
@@ -29,7 +29,7 @@ def start(writer: DataStreamWriter, location: Location, every: str | None) -> St
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", (location / "checkpoint").uri).trigger(**trigger)
     context, settings = location.spark.sparkContext, STREAM_SETTINGS | PARQUET_SETTINGS
-    if context.master.startswith("local"):
+    if is_local(location.spark):
         # Each partition is a state store of its own, and 200 are too many for one machine.
         settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     # A stream copies the session's settings as it starts.
@@ -37,6 +37,16 @@ def start(writer: DataStreamWriter, location: Location, every: str | None) -> St
         return writer.start()
 
 
+def repeat(spark: SparkSession, action: Callable[[], object], every: str) -> StreamingQuery:
+    """Run an action that keeps its own progress, now and then at every multiple of an interval."""
+
+    def tick(_: DataFrame, batch_id: int) -> None:
+        action()
+
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(clock.writeStream.foreachBatch(tick), output_folder(spark, None, "clock"), every)
+
+
 def skip_batch(batch: DataFrame) -> None:
     """Pass over a batch whose output exists. It still has to run, so that its state is stored."""
     batch.write.format("noop").mode("overwrite").save()
@@ -53,8 +63,11 @@ def with_key_totals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     This lets a batch function see the history of its keys. Spark keeps one number per key as
     state and pre-aggregates it, so a hot key costs no more than another, and no Python runs.
     """
-    totals = stream.groupBy(*keys).agg(F.count("*").alias("rows_so_far"))
-    return stream.unionByName(totals, allowMissingColumns=True)
+    return stream.unionByName(key_totals(stream, keys), allowMissingColumns=True)
+
+
+def key_totals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return stream.groupBy(*keys).agg(F.count("*").alias("rows_so_far"))
 
 
 class LiveTable:

@@ -119,7 +119,10 @@ def dp_count_percentiles(
     """``dp_value`` for each public group and ``percentile`` of positive whole numbers of any size.
 
     Bins hold single values up to 32, and then grow by a tenth; a result is its bin's upper edge.
-    Nearly all of the wide bins are empty, so those that noise alone could explain count as empty.
+    Each percentile gets an equal share ``e`` of epsilon, and picks its bin by the exponential
+    mechanism on ranks, so every row counts however thin the tail is. Smaller bins are preferred in
+    advance, lest the many empty ones at the top win on little data. If the true bin is the
+    ``b``-th, the result misses by more than ``2 / e * ln(2 * b^2 / p)`` ranks with chance ``p``.
     """
     wide = math.ceil(math.log(2**63 / _SINGLE_VALUES, _BIN_GROWTH))
     steps = F.ceil(F.log(_BIN_GROWTH, F.col(value) / _SINGLE_VALUES))
@@ -127,16 +130,25 @@ def dp_count_percentiles(
     domains = {key: groups, "_bin": range(1, _SINGLE_VALUES + wide + 1)}
     counts = dense_counts(rows.select(key, number.alias("_bin")), domains)
 
-    is_wide = F.col("_bin") > _SINGLE_VALUES
-    noisy = F.col("count") + (noise or Noise()).geometric("cells", list(domains), 1 / epsilon)
-    is_noise = is_wide & (noisy < math.log(1_000 * wide) / epsilon)
-    histogram = counts.withColumn("dp_count", F.when(is_noise, 0).otherwise(noisy))
-    grown = _SINGLE_VALUES * F.pow(F.lit(_BIN_GROWTH), F.col("_bin") - _SINGLE_VALUES)
-    edge = F.when(is_wide, F.floor(grown)).otherwise(F.col("_bin"))
-    reached = F.coalesce(_first_reaching("_edge", F.col("percentile") / 100), F.lit(1))
-    cumulative = _with_cumulative(histogram.withColumn("_edge", edge), key, "_bin")
-    asked = with_each(cumulative, percentile=percentiles)
-    return asked.groupBy(key, "percentile").agg(reached.alias("dp_value"))
+    group, asked = Window.partitionBy(key), sorted(percentiles)
+    ranked = counts.withColumns(
+        {"_so_far": F.sum("count").over(group.orderBy("_bin")), "_all": F.sum("count").over(group)}
+    )
+    beyond = F.col("_so_far") - F.col("_all") * F.col("percentile") / 100
+    miss = F.greatest(beyond - F.col("count"), -beyond, F.lit(0))
+    # The bin with the best score after Gumbel noise is a draw from the mechanism.
+    gumbel = -F.log(-F.log((noise or Noise()).uniform("bins", [*domains, "percentile"])))
+    score = gumbel - epsilon / len(asked) / 2 * miss - 2 * F.log("_bin")
+    grown = F.floor(_SINGLE_VALUES * F.pow(F.lit(_BIN_GROWTH), F.col("_bin") - _SINGLE_VALUES))
+    edge = F.when(F.col("_bin") > _SINGLE_VALUES, grown).otherwise(F.col("_bin"))
+    return (
+        with_each(ranked, percentile=asked)
+        .groupBy(key, "percentile")
+        .agg(F.max_by(edge, score).alias("dp_value"))
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list("dp_value")).alias("dp_value"))
+        .select(key, F.inline(F.arrays_zip(F.lit(asked).alias("percentile"), "dp_value")))
+    )
 
 
 def dp_mean_with_found_bound(

@@ -16,10 +16,13 @@ from sessionveil.plans.layers.gold import run_bronze_to_gold
 from sessionveil.privacy import DEFAULT_BUDGET, Budget
 from sessionveil.runs import new_run_id, run_folder_name
 from sessionveil.session import create_session
+from sessionveil.sinks.change_log import ChangeLog
 from sessionveil.sinks.messages import FORMATS
-from sessionveil.sources.bronze import LAYOUTS, stream_bronze
+from sessionveil.sources.bronze import EVENTS_FOLDER, LAYOUTS, stream_bronze
 from sessionveil.sources.exports import read_export_files
 from sessionveil.storage import Location, output_folder
+from sessionveil.streaming.capture import watch_store
+from sessionveil.streaming.overwrites import OverwriteRefresh
 from sessionveil.streaming.refresh import POLL_INTERVAL, GoldRefresh
 
 
@@ -55,18 +58,42 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    spark = _session()
-    refresh = GoldRefresh(
-        *(Location(spark, uri) for uri in (options.silver, options.gold, options.state)),
+    spark, single_files = _session(), options.layout == "files"
+    places = (options.bronze, options.silver, options.gold, options.state)
+    bronze, silver, gold, state = (Location(spark, uri) for uri in places)
+    refresh = (OverwriteRefresh if single_files else GoldRefresh)(
+        silver,
+        gold,
+        state,
         include_exact=not options.private_only,
         budget=Budget(options.epsilon, options.delta),
         max_runs=options.max_runs,
     )
-    files = stream_bronze(spark, options.bronze, options.layout)
+    if single_files:
+        changes = ChangeLog(state / "changes")
+        arrivals = changes.stream()
+        _follow(bronze, changes, options)
+    else:
+        arrivals = stream_bronze(spark, options.bronze, options.layout)
+    if options.once:
+        refresh.drain(arrivals)
+    else:
+        refresh.start(arrivals, options.every)
+        spark.streams.awaitAnyTermination()
+
+
+def _capture(options: argparse.Namespace) -> None:
+    spark = _session()
+    _follow(Location(spark, options.bronze), ChangeLog(Location(spark, options.log)), options)
+    if not options.once:
+        spark.streams.awaitAnyTermination()
+
+
+def _follow(bronze: Location, changes: ChangeLog, options: argparse.Namespace) -> None:
     if options.once:
-        refresh.drain(files)
+        changes.poll(bronze, options.folders)
     else:
-        refresh.start(files, options.every).awaitTermination()
+        watch_store(bronze, changes, options.every, lambda: options.folders)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -102,6 +129,13 @@ def _parser() -> argparse.ArgumentParser:
     layers.add_argument("--epsilon", type=float, default=DEFAULT_BUDGET.epsilon)
     layers.add_argument("--delta", type=float, default=DEFAULT_BUDGET.delta)
 
+    polls = argparse.ArgumentParser(add_help=False)
+    polls.add_argument("--every", default=POLL_INTERVAL, help="how often to look for files")
+    polls.add_argument("--once", action="store_true", help="drain the backlog and stop")
+    polls.add_argument(
+        "--folders", nargs="+", default=[EVENTS_FOLDER], help="where to look for single files"
+    )
+
     feed = command("feed", _feed, "resample a session export and publish it as JSON messages")
     feed.add_argument("--export", required=True, metavar="URI", help="JSON Lines file or folder")
     feed.add_argument("--messages", required=True, metavar="URI", help="gets one folder per run")
@@ -115,12 +149,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-id", help="yyyyMMddHHmmss; default: now, in UTC")
     run.add_argument("--honour-consent", action="store_true", help="leave out withdrawn visitors")
 
-    refresh = command("refresh", _refresh, "refresh Silver and Gold as files arrive", [layers])
+    refresh = command("refresh", _refresh, "keep Silver and Gold up to date", [layers, polls])
     refresh.add_argument("--state", required=True, metavar="URI", help="checkpoint and totals")
-    refresh.add_argument("--every", default=POLL_INTERVAL, help="how often to look for files")
-    refresh.add_argument("--once", action="store_true", help="drain the backlog and stop")
     refresh.add_argument("--max-runs", type=int, help="the most Gold runs to spend budget on")
 
+    capture = command("capture", _capture, "log every new or overwritten Bronze file", [polls])
+    capture.add_argument("--bronze", required=True, metavar="URI", help="a store of single files")
+    capture.add_argument("--log", required=True, metavar="URI", help="the log and its index")
+
     query = command("query", _query, "run a named job or report on a data folder")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see 'list'")
     query.add_argument("--data", required=True, metavar="URI", help="folder of the input tables")

@@ -11,8 +11,9 @@ Every reader gives one row per document with ``file_path`` (relative to the stor
     Parquet files that hold the three columns. Use this at scale, where listing one file per
     session would cost more than reading it.
 
-In the ``files`` layout every file gets its row, with a null text if it cannot be read. Streams and
-the other layouts don't see empty files, or names that start with ``_`` or ``.``.
+In the ``files`` layout every file gets its row, with a null text if it cannot be read, and a
+``ChangeLog`` follows it as a stream. The other layouts hold what Spark wrote, so names that start
+with ``_`` or ``.`` are no data there.
 """
 
 from __future__ import annotations
@@ -22,15 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from sessionveil.schemas import TABLES
-from sessionveil.sources.listing import list_files
+from sessionveil.sources.listing import list_files, with_contents
 from sessionveil.sources.tables import file_stream, read_table, spread
 from sessionveil.storage import Location, empty_frame
 
 EVENTS_FOLDER = "events"
 LAYOUTS = ("files", "lines", "packed")
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def is_event_file() -> Column:
     return F.col("file_path").startswith(f"{EVENTS_FOLDER}/")
@@ -46,51 +45,41 @@ def read_bronze_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "bronze_writes").where(is_event_file()), "write_id")
 
 
-def read_bronze(spark: SparkSession, location: str, layout: str = "files") -> DataFrame:
-    """All documents of the store at ``location``. Content is only read if it is used."""
+def read_bronze(
+    spark: SparkSession, location: str, layout: str = "files", listing: DataFrame | None = None
+) -> DataFrame:
+    """All documents of the store at ``location``. Content is only read if it is used.
+
+    A store of ``files`` is listed once, or not at all if a ``listing`` says which files to read,
+    such as a ``FileIndex`` or a part of one.
+    """
     store = Location(spark, location)
     if not (store / EVENTS_FOLDER).exists():
         if not store.exists():
             raise FileNotFoundError(f"there is no Bronze store at {store}")
         return empty_frame(spark, TABLES["bronze_files"])
-    documents = _load(spark.read, store, layout)
     if layout != "files":
-        return documents
-    # Spark's reader passes over some files in silence, so an own listing says which there are.
-    listed = list_files(store / EVENTS_FOLDER).withColumn(
-        "file_path", F.concat(F.lit(f"{EVENTS_FOLDER}/"), "path")
-    )
-    hidden_text = F.try_validate_utf8(F.col("hidden_content").cast("string"))
-    return listed.join(documents.drop("modified_at"), "file_path", "left").select(
-        "file_path", "modified_at", F.coalesce("file_text", hidden_text).alias("file_text")
-    )
+        return _load(spark.read, store, layout)
+    files = list_files(store, [EVENTS_FOLDER]) if listing is None else listing
+    return with_contents(store, files.where(is_event_file()).select("file_path", "modified_at"))
 
 
-def stream_bronze(spark: SparkSession, location: str, layout: str = "files") -> DataFrame:
-    """The documents of the store at ``location``, as they arrive."""
-    return _load(file_stream(spark), Location(spark, location), layout)
+def stream_bronze(spark: SparkSession, location: str, layout: str) -> DataFrame:
+    """The documents of a ``lines`` or ``packed`` store, as they arrive."""
+    return _load(file_stream(spark, any_order=True), Location(spark, location), layout)
 
 
 def _load(reader: DataFrameReader | DataStreamReader, store: Location, layout: str) -> DataFrame:
-    if layout not in LAYOUTS:
-        raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
     events = (store / EVENTS_FOLDER).uri
     reader = reader.option("recursiveFileLookup", "true")
     if layout == "packed":
         return reader.schema(TABLES["bronze_files"]).parquet(events)
-
-    if layout == "files":
-        # A file that cannot be fetched doesn't stop the scan.
-        reader = reader.options(ignoreCorruptFiles="true", ignoreMissingFiles="true")
-        files = reader.format("binaryFile").schema(_BINARY_FILE).load(events)
-        path, modified_at = F.col("path"), F.col("modificationTime")
-        text = F.col("content").cast("string")
-    else:
-        files = reader.text(events, lineSep="\n").where(F.btrim("value", F.lit(" \t\r")) != "")
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        modified_at, text = F.col("_metadata.file_modification_time"), F.col("value")
-    return files.select(
+    if layout != "lines":
+        raise ValueError(f"expected the layout 'lines' or 'packed', not {layout!r}")
+    lines = reader.text(events, lineSep="\n").where(F.btrim("value", F.lit(" \t\r")) != "")
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return lines.select(
         F.substr(path, F.lit(len(store.qualified()) + 2)).alias("file_path"),
-        modified_at.alias("modified_at"),
-        F.try_validate_utf8(text).alias("file_text"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.try_validate_utf8("value").alias("file_text"),
     )

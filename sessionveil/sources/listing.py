@@ -1,67 +1,161 @@
-"""List every file under a folder on the executors, also those that Spark's own listing hides."""
+"""List and read every file of a store on the executors, also those that Spark's readers hide.
+
+Spark passes over empty files and names that start with ``_`` or ``.``, and keeps its list of files
+on the driver. Here the list is a table, which can be stored, compared and filtered like any other.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-from urllib.parse import quote
+import math
+import os
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileType, LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionveil.sources.tables import small_table
 from sessionveil.storage import Location, checkpoint
+from sessionveil.workers import as_batch, file_system, ship_package
+
+# After so many entries a task hands back what it has not looked at yet, for others to share.
+ENTRIES_PER_TASK = 10_000
+FILES_PER_TASK = 10_000
+
+_ENTRIES = "file_path string, modified_millis bigint, content_bytes bigint, pending boolean"
+_READERS_PER_TASK = 16
+
+
+class _Entry(NamedTuple):
+    file_path: str
+    modified_millis: int = 0
+    content_bytes: int | None = None
+    pending: bool = False
+
+
+class _Store:
+    """A store as a task sees it. Paths are relative to its root."""
+
+    def __init__(self, uri: str):
+        self._files, root = file_system(uri)
+        self._root = root.rstrip("/")
+
+    def walk(self, paths: Sequence[str], budget: int) -> Iterator[_Entry]:
+        """The files at and below the paths. Beyond the budget, what is found stays ``pending``."""
+        folders: list[str] = []
+        for path in paths:
+            yield from self._visit(path, None, folders)
+        given = set(folders)
+        while folders:
+            folder = folders.pop()
+            if budget <= 0 and folder not in given:
+                yield _Entry(folder, pending=True)
+                continue
+            for name, info in self._children(folder):
+                budget -= 1
+                if self._is_checksum(folder, name):
+                    continue
+                path = f"{folder}/{name}"
+                if (printable := path.encode(errors="backslashreplace").decode()) != path:
+                    yield _Entry(printable)
+                elif budget <= 0 and info is None:
+                    yield _Entry(path, pending=True)
+                else:
+                    yield from self._visit(path, info, folders)
+
+    def content(self, path: str) -> bytes | None:
+        try:
+            with self._files.open_input_stream(f"{self._root}/{path}", compression=None) as file:
+                return file.read()
+        except OSError:
+            return None
 
-_ENTRIES = "path string, is_folder boolean, modified_millis bigint, hidden_content binary"
-_ENTRIES_AT_ONCE = 1_000
+    def _visit(self, path: str, info: FileInfo | None, folders: list[str]) -> Iterator[_Entry]:
+        try:
+            info = info or self._files.get_file_info(f"{self._root}/{path}")
+        except OSError:
+            yield _Entry(path)
+            return
+        if info.type == FileType.Directory:
+            folders.append(path)
+        elif info.type == FileType.File:
+            yield _Entry(path, (info.mtime_ns or 0) // 10**6, info.size)
 
+    def _children(self, folder: str) -> Iterator[tuple[str, FileInfo | None]]:
+        """A remote listing brings times and sizes. A mounted one streams bare names far faster."""
+        folder = f"{self._root}/{folder}"
+        if not isinstance(self._files, LocalFileSystem):
+            found = self._files.get_file_info(FileSelector(folder, allow_not_found=True))
+            yield from ((info.base_name, info) for info in found)
+        elif os.path.isdir(folder):
+            with os.scandir(folder) as entries:
+                for entry in entries:
+                    is_broken = entry.is_symlink() and not os.path.exists(entry.path)
+                    yield entry.name, FileInfo("", FileType.File) if is_broken else None
 
-def list_files(folder: Location) -> DataFrame:
-    """Each file's ``path`` within the folder, its ``modified_at``, and its ``hidden_content``.
+    def _is_checksum(self, folder: str, name: str) -> bool:
+        """Whether this is the file that Hadoop keeps beside each one that it writes."""
+        if not (name.startswith(".") and name.endswith(".crc")):
+            return False
+        return self._files.get_file_info(f"{self._root}/{folder}/{name[1:-4]}").is_file
 
-    That is the content of a file that Spark doesn't see, because it is empty or a name in its path
-    starts with ``_`` or ``.``; it is null for the others, and if it cannot be read. Hadoop's own
-    checksum files are left out. The folders of each level are shared out among tasks, which reach
-    them through Arrow's file systems (local and mounted folders, HDFS, S3, GCS).
+
+def list_files(store: Location, folders: Sequence[str]) -> DataFrame:
+    """``file_path``, ``modified_at`` and ``content_bytes`` of all files below some folders.
+
+    Each folder is listed once, by a task that walks on until it has seen ``ENTRIES_PER_TASK``. What
+    is left is shared out for the next pass, so a small store takes one task and a large one all.
+    That includes the files of a huge mounted folder; a remote one is listed by a single task. A
+    file that can't be examined, or whose name isn't UTF-8, is listed with no size and at time 0.
     """
-    root = quote(folder.qualified(), safe=":/@")
-
-    # Nested, so that it is sent by value and the executors need not have this package.
-    def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = FileSystem.from_uri(root)
-
-        def content(entry, path: str) -> bytes | None:
-            hidden = any(name.startswith(("_", ".")) for name in path.split("/"))
-            if entry.type != FileType.File or not (hidden or entry.size == 0):
-                return None
-            try:
-                with files.open_input_stream(entry.path, compression=None) as file:
-                    return file.read()
-            except OSError:
-                return None
-
-        for parent in (path for batch in batches for path in batch["path"].to_pylist()):
-            found = files.get_file_info(FileSelector(f"{base}/{parent}", allow_not_found=True))
-            checksums = {f".{entry.base_name}.crc" for entry in found}
-            found = [entry for entry in found if entry.base_name not in checksums]
-            for start in range(0, len(found), _ENTRIES_AT_ONCE):
-                entries = found[start : start + _ENTRIES_AT_ONCE]
-                paths = [f"{parent}/{entry.base_name}".lstrip("/") for entry in entries]
-                columns = {
-                    "path": paths,
-                    "is_folder": [entry.type == FileType.Directory for entry in entries],
-                    "modified_millis": [(entry.mtime_ns or 0) // 10**6 for entry in entries],
-                    "hidden_content": pa.array(map(content, entries, paths), pa.binary()),
-                }
-                yield pa.record_batch(columns)
-
-    tasks = folder.spark.sparkContext.defaultParallelism
-    levels, parents = [], small_table(folder.spark, "path string", path=[""])
-    while not levels or not parents.isEmpty():
-        level = checkpoint(parents.repartition(tasks, "path").mapInArrow(list_children, _ENTRIES))
-        levels.append(level.where("NOT is_folder"))
-        parents = level.where("is_folder").select("path")
+    spark, uri, budget = store.spark, store.qualified(), ENTRIES_PER_TASK
+    ship_package(spark)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries = _Store(uri).walk(batch["file_path"].to_pylist(), budget)
+            while found := list(islice(entries, FILES_PER_TASK)):
+                yield as_batch(found, _ENTRIES)
+
+    named = {folder.strip("/") for folder in folders}
+    outermost = sorted(one for one in named if not any(one.startswith(f"{top}/") for top in named))
+    pending = small_table(spark, "file_path string", file_path=outermost)
+    waiting, passes = max(1, len(outermost)), []
+    while waiting:
+        tasks = min(waiting, spark.sparkContext.defaultParallelism)
+        passes.append(checkpoint(pending.repartition(tasks).mapInArrow(walk, _ENTRIES)))
+        pending = passes[-1].where("pending").select("file_path")
+        waiting = pending.count()
     modified_at = F.timestamp_millis("modified_millis").alias("modified_at")
-    return reduce(DataFrame.union, levels).select("path", modified_at, "hidden_content")
+    files = reduce(DataFrame.union, passes).where("NOT pending")
+    return files.select("file_path", modified_at, "content_bytes")
+
+
+def with_contents(store: Location, listing: DataFrame) -> DataFrame:
+    """Add the ``file_text`` at each ``file_path``; null if it can't be read or isn't UTF-8.
+
+    Only names are shuffled, and nothing is fetched unless the text is used. Each task has several
+    requests under way. The listing is counted first, so it should be a stored one.
+    """
+    uri = store.qualified()
+    ship_package(store.spark)
+
+    def fetch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with ThreadPoolExecutor(_READERS_PER_TASK) as pool:
+            read_all = partial(pool.map, _Store(uri).content)
+            for paths in batches:
+                for start in range(0, len(paths), 8 * _READERS_PER_TASK):
+                    some = paths[start : start + 8 * _READERS_PER_TASK].to_pylist()
+                    yield pa.array(read_all(some), pa.binary())
+
+    files, cores = listing.count(), store.spark.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, files // _READERS_PER_TASK), math.ceil(files / FILES_PER_TASK))
+    # A file may change, and the mark also keeps Spark from fetching it again for a filter.
+    content = F.arrow_udf(fetch, "binary").asNondeterministic()("file_path")
+    shared_out = listing.repartition(tasks, "file_path")
+    return shared_out.withColumn("file_text", F.try_validate_utf8(content.cast("string")))

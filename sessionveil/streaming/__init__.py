@@ -8,5 +8,6 @@ location resumes it without losing or doubling a row.
 The functions named ``*_stream`` drain a table of a data folder through such a job and return the
 result. Given the same ``output_dir`` again, they take up only the table's new files.
 
-Late rows and late copies always count, so no job has a watermark, and state is kept in RocksDB.
+Late rows and late copies always count, so only the private releases have a watermark. State is kept
+in RocksDB, or as bitmaps of the ids that were seen.
 """

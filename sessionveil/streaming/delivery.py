@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionveil.functions.clock import interval_number
-from sessionveil.functions.values import finite
+from sessionveil.functions.values import finite, sum_or_zero
 from sessionveil.operators.bursts import (
     BURSTS,
     PAUSE_SECONDS,
@@ -20,64 +20,95 @@ from sessionveil.operators.bursts import (
 from sessionveil.sinks.versioned import VersionedTable
 from sessionveil.sources.tables import stream_table
 from sessionveil.storage import Location, output_folder
-from sessionveil.streaming.runner import LiveTable, skip_batch, start
+from sessionveil.streaming.seen import SeenIds
 
 WINDOW_SECONDS = 10
-METRICS = (
-    "window_start timestamp, sends bigint, sends_per_second double,"
-    " avg_latency_ms double, min_latency_ms double, max_latency_ms double"
+_WINDOW_SUMS = (
+    "window_start timestamp, sends bigint, timed bigint, total_ms double,"
+    " min_latency_ms double, max_latency_ms double"
 )
 
 
-def delivery_metrics(sends: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Throughput and latency of the successful sends in each epoch-aligned window that has any."""
-    window_start = F.timestamp_seconds(interval_number("sent_at", seconds) * seconds)
-    return (
-        sends.where("ok")
-        .select("message_id", window_start.alias("window_start"), finite("latency_ms").alias("ms"))
-        .dropDuplicates(["message_id"])
-        .groupBy("window_start")
-        .agg(
-            F.count("*").alias("sends"),
-            (F.count("*") / seconds).alias("sends_per_second"),
-            F.avg("ms").alias("avg_latency_ms"),
-            F.min("ms").alias("min_latency_ms"),
-            F.max("ms").alias("max_latency_ms"),
-        )
+def _add_windows(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("window_start").agg(
+        *(F.sum(name).alias(name) for name in ("sends", "timed", "total_ms")),
+        F.min("min_latency_ms").alias("min_latency_ms"),
+        F.max("max_latency_ms").alias("max_latency_ms"),
     )
 
 
-def delivery_total(sends: DataFrame) -> DataFrame:
-    """The number of messages that were sent successfully."""
-    successes = sends.where("ok").select("message_id").dropDuplicates()
-    return successes.agg(F.count("*").alias("total_sent"))
+class DeliveryMetrics:
+    """Throughput and latency of the successful sends in each epoch-aligned window that has any.
+
+    A late send updates the window it belongs to.
+    """
+
+    def __init__(self, location: Location, seconds: int = WINDOW_SECONDS):
+        self._seen = SeenIds(location)
+        self._seconds = seconds
+        self._sums = VersionedTable(location, _WINDOW_SUMS, _add_windows)
+
+    def start(self, sends: DataFrame, every: str | None = None) -> StreamingQuery:
+        def add(new: DataFrame, batch_id: int) -> None:
+            each = new.selectExpr(
+                "window_start",
+                "1L AS sends",
+                "bigint(ms IS NOT NULL) AS timed",
+                *(f"ms AS {name}" for name in ("total_ms", "min_latency_ms", "max_latency_ms")),
+            )
+            self._sums.commit(batch_id, _add_windows(each))
+
+        begins = F.timestamp_seconds(interval_number("sent_at", self._seconds) * self._seconds)
+        successes = sends.where("ok").select(
+            "message_id", begins.alias("window_start"), finite("latency_ms").alias("ms")
+        )
+        return self._seen.start(successes, add, every)
+
+    def read(self) -> DataFrame:
+        return self._sums.read().select(
+            "window_start",
+            "sends",
+            (F.col("sends") / self._seconds).alias("sends_per_second"),
+            F.try_divide("total_ms", "timed").alias("avg_latency_ms"),
+            "min_latency_ms",
+            "max_latency_ms",
+        )
+
+
+def _add_totals(parts: DataFrame) -> DataFrame:
+    return parts.agg(sum_or_zero("total_sent").alias("total_sent"))
 
 
-def metrics_table(location: Location) -> LiveTable:
-    """Where ``delivery_metrics`` is kept. A late send updates the window it belongs to."""
-    return LiveTable(location, METRICS, ["window_start"])
+class DeliveryTotal:
+    """The number of messages that were sent successfully, as one row; 0 before the first batch."""
 
+    def __init__(self, location: Location):
+        self._seen = SeenIds(location)
+        self._total = VersionedTable(location, "total_sent bigint", _add_totals, snapshot_every=1)
 
-def total_table(location: Location) -> LiveTable:
-    """Where ``delivery_total`` is kept."""
-    return LiveTable(location, "total_sent bigint", [], snapshot_every=1)
+    def start(self, sends: DataFrame, every: str | None = None) -> StreamingQuery:
+        def add(new: DataFrame, batch_id: int) -> None:
+            self._total.commit(batch_id, new.agg(F.count("*").alias("total_sent")))
+
+        return self._seen.start(sends.where("ok").select("message_id"), add, every)
+
+    def read(self) -> DataFrame:
+        return _add_totals(self._total.read())
 
 
 class BurstTable:
     """Each producer's runs of sends without a longer pause. A late send may merge two of them."""
 
     def __init__(self, location: Location, pause: int = PAUSE_SECONDS):
-        self._location = location
+        self._seen = SeenIds(location)
         self._pause = pause
         self._parts = VersionedTable(location, BURSTS, partial(join_within_days, pause=pause))
 
     def start(self, sends: DataFrame, every: str | None = None) -> StreamingQuery:
-        def update(batch: DataFrame, batch_id: int) -> None:
-            if not self._parts.commit(batch_id, daily_bursts(batch, self._pause)):
-                skip_batch(batch)
+        def add(new: DataFrame, batch_id: int) -> None:
+            self._parts.commit(batch_id, daily_bursts(new, self._pause))
 
-        once = sends.drop("latency_ms").dropDuplicates(["message_id"])
-        return start(once.writeStream.foreachBatch(update), self._location, every)
+        return self._seen.start(sends.drop("latency_ms"), add, every)
 
     def read(self) -> DataFrame:
         """All bursts so far, those still open included."""
@@ -92,8 +123,8 @@ def delivery_metrics_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The feed's throughput and send latency for every ten seconds."""
-    table = metrics_table(output_folder(spark, output_dir, "delivery") / "metrics")
-    table.start(delivery_metrics(_arriving_sends(spark, data_dir))).awaitTermination()
+    table = DeliveryMetrics(output_folder(spark, output_dir, "delivery") / "metrics")
+    table.start(_arriving_sends(spark, data_dir)).awaitTermination()
     return table.read()
 
 
@@ -101,9 +132,9 @@ def delivery_total_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The running total of successful sends, as one row; 0 before the first batch."""
-    table = total_table(output_folder(spark, output_dir, "delivery") / "total")
-    table.start(delivery_total(_arriving_sends(spark, data_dir))).awaitTermination()
-    return table.read().agg(F.expr("coalesce(max(total_sent), 0) AS total_sent"))
+    table = DeliveryTotal(output_folder(spark, output_dir, "delivery") / "total")
+    table.start(_arriving_sends(spark, data_dir)).awaitTermination()
+    return table.read()
 
 
 def delivery_bursts_stream(

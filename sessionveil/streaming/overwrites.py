@@ -3,50 +3,48 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from sessionveil.functions.clock import utc_day
 from sessionveil.functions.strict_json import UNREADABLE
+from sessionveil.functions.values import clip, sum_or_zero
 from sessionveil.operators.ordered import latest_per_key
 from sessionveil.operators.silver import flatten_documents, is_complete
-from sessionveil.privacy import DEFAULT_BUDGET, Budget
-from sessionveil.privacy.analyses import gold_results, gold_totals
+from sessionveil.privacy.analyses import ANALYSES, Analysis
 from sessionveil.reporting import log_names
-from sessionveil.runs import batch_run_id, run_folder_name
+from sessionveil.runs import batch_run_id, run_folder_name, stored_run_ids
 from sessionveil.schemas import SILVER, SILVER_COLUMNS
-from sessionveil.sinks.gold import GoldStore
 from sessionveil.sinks.silver import SKIPPED
 from sessionveil.sinks.versioned import VersionedTable
-from sessionveil.sources.bronze import is_event_file
 from sessionveil.sources.tables import stream_table
-from sessionveil.storage import Location, empty_frame, output_folder
-from sessionveil.streaming.runner import skip_batch, start
+from sessionveil.storage import Location, empty_frame, output_folder, scratch_folder
+from sessionveil.streaming.refresh import Refresh
+from sessionveil.streaming.runner import skip_batch
 
 log = logging.getLogger(__name__)
 
-SHARDS = 256
 CURRENT = "current"
 _FILES = (
-    "shard int, file_path string, batch_id bigint, write_id bigint, writes bigint, status string, "
-    + SILVER
+    "file_path string, batch_id bigint, write_id bigint, writes bigint, status string,"
+    f" {SILVER}, shard string"
 )
-
-
-def _shard() -> Column:
-    """Files of one ``events/yyyy/MM/dd`` folder share a shard, so new writes touch only a few."""
-    folder = F.substring_index(F.regexp_replace("file_path", "[^/]*$", ""), "/", 4)
-    return F.pmod(F.xxhash64(folder), F.lit(SHARDS)).cast("int").alias("shard")
+# Sums are decimals, so that subtracting a huge value again leaves no rounding error behind.
+_EXACT = "decimal(38, 0)"
+_AMOUNTS = {"members": "bigint", "rows": "bigint", "total": _EXACT, "unclipped_total": _EXACT}
 
 
 def current_files(writes: DataFrame) -> DataFrame:
-    """Per event file: its number of ``writes``, and the ``status`` and Silver row of the last.
+    """Per file: its number of ``writes``, the ``status`` and Silver row of the last, its ``shard``.
 
     The last write is the one that arrived last, then the one with the greater id, in whatever
     order they are read. This is a partial aggregation, so a much rewritten path is no hot key.
+
+    A shard holds the files that one batch brought for the first time, from one day of arrival. So
+    a new file never touches what is stored, whatever its name.
     """
-    flat = flatten_documents(writes.where(is_event_file()))
     status = (
         F.when(F.col("reason") == UNREADABLE, "unreadable")
         .when(F.col("reason").isNotNull(), "corrupt")
@@ -55,89 +53,121 @@ def current_files(writes: DataFrame) -> DataFrame:
     )
     row = (F.when(status == "loaded", F.col(name)).alias(name) for name in SILVER_COLUMNS)
     content = F.struct("write_id", status.alias("status"), *row)
-    last = F.max_by(content, F.struct("arrived_at", "write_id")).alias("last")
-    files = flat.groupBy("file_path").agg(F.count("*").alias("writes"), last)
-    return files.select(_shard(), "file_path", "writes", "last.*")
+    # In a stream, the current time is that at which the batch began, also when it is replayed.
+    shard = F.concat_ws("_", F.unix_millis(F.current_timestamp()), utc_day("arrived_at"))
+    files = flatten_documents(writes).withColumn("shard", shard).groupBy("file_path").agg(
+        F.count("*").alias("writes"),
+        F.max_by(content, F.struct("arrived_at", "write_id")).alias("last"),
+        F.min("shard").alias("shard"),
+    )
+    return files.select("file_path", "writes", "last.*", "shard")
 
 
-class OverwriteRefresh:
-    """Each refresh withdraws what was replaced from Silver, and publishes a Gold run over it.
+def _signed_totals(files: DataFrame, sign: int) -> DataFrame:
+    """What each loaded file adds to Gold's totals, or with a ``sign`` of -1 takes from them."""
 
-    Silver has no file names, so the row of every path is kept under ``state``, which is as
-    sensitive as Silver. A refresh rewrites from there only the shards of ``current/`` that its
-    writes touch, and lists its unreadable and corrupt files in ``skipped/run_id=<id>/``.
-    """
+    def entry(analysis: Analysis) -> Column:
+        value = F.col(analysis.value) if analysis.value else F.lit(0)
+        clipped = clip(value, *analysis.bounds) if analysis.value else value
+        amounts = zip((F.lit(1), value.isNotNull(), clipped, value), _AMOUNTS.items())
+        signed = ((amount.cast(kind) * sign).alias(name) for amount, (name, kind) in amounts)
+        keys = F.lit(analysis.name).alias("analysis"), F.col(analysis.key).alias("group_key")
+        return F.struct(*keys, *signed)
+
+    return files.where("status = 'loaded'").select(F.inline(F.array(*map(entry, ANALYSES))))
+
+
+def _add_up(totals: DataFrame) -> DataFrame:
+    sums = (sum_or_zero(name).cast(kind).alias(name) for name, kind in _AMOUNTS.items())
+    return totals.groupBy("analysis", "group_key").agg(*sums)
 
-    def __init__(
-        self,
-        silver: Location,
-        gold: Location,
-        state: Location,
-        *,
-        include_exact: bool = True,
-        budget: Budget = DEFAULT_BUDGET,
-    ):
-        self._silver = silver
-        self._state = state
-        self._gold = GoldStore(gold.spark, gold.uri, include_exact=include_exact)
-        self._files = VersionedTable(
-            state / "files",
-            _FILES,
-            lambda rows: latest_per_key(rows, ["shard", "file_path"], "batch_id"),
-        )
-        self._budget = budget
-
-    def start(self, writes: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Spark advances the checkpoint only after a refresh has succeeded."""
-        writer = current_files(writes).writeStream.outputMode("update").foreachBatch(self.refresh)
-        return start(writer, self._state, every)
+
+class OverwriteRefresh(Refresh):
+    """For a table of writes. Each refresh withdraws from Silver what they have replaced.
+
+    Silver has no file names, so the row of every path is kept under ``state``. A batch reads and
+    rewrites only the shards of ``current/`` that its files lie in, and corrects Gold's totals by
+    the difference. It lists its unreadable and corrupt files in ``skipped/run_id=<id>/``.
+    """
 
     def files(self) -> DataFrame:
-        return self._files.read().drop("shard", "batch_id")
+        """Every file as ``current_files`` describes it."""
+        return _latest((self._state / "files").read(_FILES)).drop("batch_id")
 
-    def refresh(self, changed: DataFrame, batch_id: int) -> None:
-        """Take in the files that a batch changed. A replay redoes only what didn't finish."""
-        run_id = batch_run_id(self._state, batch_id)
-        stamped = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if not self._files.commit(batch_id, stamped):
-            skip_batch(changed)
-        if self._gold.has_run(run_id):
-            return
-        changed = self._files.read_commit(batch_id).where(F.col("batch_id") == batch_id)
-        shards = [row.shard for row in changed.select("shard").distinct().collect()]
-        if not shards:
-            return
+    def _prepared(self, arrivals: DataFrame) -> DataFrame:
+        return current_files(arrivals)
 
-        report = self._silver / SKIPPED / run_folder_name(run_id)
-        bad = changed.where("status IN ('unreadable', 'corrupt')")
-        listed = report.write(bad.select("file_path", F.col("status").alias("reason")))
-        log_names(log, f"skipped files, all listed in {report}", listed.select("file_path"))
-        silver = self._rewrite(shards)
-        self._gold.publish(run_id, gold_results(gold_totals(silver), self._budget), self._budget)
+    def _totals_table(self, location: Location) -> VersionedTable:
+        amounts = ", ".join(f"{name} {kind}" for name, kind in _AMOUNTS.items())
+        return VersionedTable(location, f"analysis string, group_key string, {amounts}", _add_up)
+
+    def _gold_totals(self) -> DataFrame:
+        sums = {name: F.col(name).cast("double") for name in ("total", "unclipped_total")}
+        return self._totals.read().where("members > 0").drop("members").withColumns(sums)
 
-    def _rewrite(self, shards: list[int]) -> DataFrame:
-        """Replace these shards of Silver, also those that are left empty, and return all of it."""
+    def _newest_run(self) -> str | None:
+        return max(stored_run_ids(self._silver / SKIPPED), default=None)
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        run_id = batch_run_id(self._state, batch_id)
+        if self._totals.next_version() > batch_id:
+            skip_batch(batch)
+            return
+        with scratch_folder(self._state.spark) as staging:
+            changed = staging.write(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            shards = [row.shard for row in changed.select("shard").distinct().collect()]
+            stored = _latest(self._ledger(shards).where(F.col("batch_id") < batch_id))
+            if shards:
+                # A replay appends the same rows again, which changes no file's latest.
+                gathered = changed.hint("rebalance", "shard")
+                (self._state / "files").save(gathered, mode="append", partitionBy="shard")
+                self._rewrite(_latest(stored.unionByName(changed)), shards)
+                self._report(changed, run_id)
+            replaced = stored.join(changed, "file_path", "left_semi")
+            difference = _signed_totals(changed, 1).union(_signed_totals(replaced, -1))
+            self._totals.commit(batch_id, _add_up(difference))
+
+    def _ledger(self, shards: Sequence[str]) -> DataFrame:
+        """All rows that were ever stored for the files of these shards."""
+        ledger = self._state / "files"
+        folders = (ledger / f"shard={shard}" for shard in shards)
+        found = [folder.uri for folder in folders if folder.exists()]
+        if not found:
+            return empty_frame(ledger.spark, _FILES)
+        return ledger.spark.read.schema(_FILES).option("basePath", ledger.uri).parquet(*found)
+
+    def _rewrite(self, files: DataFrame, shards: Sequence[str]) -> None:
+        """Replace these shards of Silver, also those that are left empty."""
         table = self._silver / CURRENT
-        files = self._files.read().where(F.col("shard").isin(shards))
         loaded = files.where("status = 'loaded'").select(*SILVER_COLUMNS, "shard")
         filled = {row.shard for row in loaded.select("shard").distinct().collect()}
         for shard in set(shards) - filled:
             if (folder := table / f"shard={shard}").exists():
                 folder.save(empty_frame(table.spark, SILVER))
-        return table.write_partitions(loaded, "shard")
+        table.replace_partitions(loaded, "shard")
+
+    def _report(self, changed: DataFrame, run_id: str) -> None:
+        report = self._silver / SKIPPED / run_folder_name(run_id)
+        bad = changed.where("status IN ('unreadable', 'corrupt')")
+        listed = report.write(bad.select("file_path", F.col("status").alias("reason")))
+        log_names(log, f"skipped files, all listed in {report}", listed.select("file_path"))
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["file_path"], "batch_id")
 
 
 def bronze_overwrite_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Drain the writes to Bronze into ``silver/`` and ``gold/``, and account for every file.
+    """Drain the writes to Bronze into ``silver/`` and one Gold run, and account for every file.
 
     A file is ``unreadable``, ``corrupt``, ``dropped`` for a null date or continent, or ``loaded``,
     by its last write alone: a bad overwrite withdraws a good file.
     """
     output = output_folder(spark, output_dir, "layers") / "overwrites"
     refresh = OverwriteRefresh(output / "silver", output / "gold", output / "state")
-    refresh.start(stream_table(spark, data_dir, "bronze_writes", any_order=True)).awaitTermination()
+    refresh.drain(stream_table(spark, data_dir, "bronze_writes", any_order=True))
     return refresh.files().select(
         "file_path", "write_id", "writes", "status", "continent", "device", "total_time_on_page"
     )

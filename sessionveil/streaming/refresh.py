@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionveil.privacy import DEFAULT_BUDGET, Budget
 from sessionveil.privacy.analyses import RESULTS, TOTALS, add_totals, gold_results, gold_totals
-from sessionveil.runs import batch_run_id, stored_run_ids
+from sessionveil.runs import batch_run_id
 from sessionveil.sinks.gold import GoldStore
-from sessionveil.sinks.silver import INCREMENTS, write_silver
+from sessionveil.sinks.silver import INCREMENTS, silver_runs, write_silver
 from sessionveil.sinks.versioned import VersionedTable
 from sessionveil.sources.bronze import is_event_file
 from sessionveil.sources.tables import spread, stream_table
@@ -23,14 +25,12 @@ log = logging.getLogger(__name__)
 POLL_INTERVAL = "30 seconds"
 
 
-class GoldRefresh:
-    """Each refresh adds the new files to Silver and publishes a Gold run over all history.
+class Refresh(ABC):
+    """Take batches into Silver, and publish Gold runs over all history from carried totals.
 
-    Only new files are parsed. Their Silver rows go to ``increments/run_id=<id>/``, and Gold comes
-    from exact totals that are carried forward under ``state``, which is as sensitive as Silver.
-
-    Every run spends ``budget`` per analysis on the same sessions again. After ``max_runs`` runs,
-    Silver still grows but Gold stays as it is.
+    The totals are exact and lie under ``state``, which is as sensitive as Silver. Every run spends
+    ``budget`` per analysis on the same sessions again. After ``max_runs`` runs, Silver still
+    changes but Gold stays as it is.
     """
 
     def __init__(
@@ -46,50 +46,82 @@ class GoldRefresh:
         self._silver = silver
         self._state = state
         self._gold = GoldStore(gold.spark, gold.uri, include_exact=include_exact)
-        self._totals = VersionedTable(state / "totals", TOTALS, add_totals)
+        self._totals = self._totals_table(state / "totals")
         self._budget = budget
         self._max_runs = max_runs
 
-    def start(self, files: DataFrame, every: str | None = POLL_INTERVAL) -> StreamingQuery:
-        """Spark advances the checkpoint only after a refresh has succeeded."""
-        writer = files.where(is_event_file()).writeStream.foreachBatch(self.refresh)
-        return start(writer, self._state, every)
+    def start(self, arrivals: DataFrame, every: str | None = POLL_INTERVAL) -> StreamingQuery:
+        """Publish after every batch. Spark advances the checkpoint only once that has succeeded."""
+        return self._start(arrivals, self.refresh, every)
 
-    def drain(self, files: DataFrame) -> None:
+    def drain(self, arrivals: DataFrame) -> None:
         """Take in a backlog batch by batch, and spend the budget on one Gold run at the end.
 
-        A failure loses one batch at most. Gold is up to date only once it has the run of the
-        newest Silver increment, so a run that is still owed is published by the next drain,
-        whether or not more files have arrived.
+        A failure loses one batch at most. The refresh is over only once Gold has the run of the
+        newest batch, so a run that is still owed is published by the next drain, whether or not
+        more has arrived.
         """
-        writer = files.where(is_event_file()).writeStream.foreachBatch(self._take_in)
-        start(writer, self._state, every=None).awaitTermination()
+        self._start(arrivals, self._take_in, every=None).awaitTermination()
         self._publish()
 
-    def refresh(self, files: DataFrame, batch_id: int) -> None:
+    def refresh(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. If it is replayed, only the steps that didn't finish are redone."""
-        self._take_in(files, batch_id)
+        self._take_in(batch, batch_id)
         self._publish()
 
-    def _take_in(self, files: DataFrame, batch_id: int) -> None:
-        run_id = batch_run_id(self._state, batch_id)
-        if self._totals.next_version() <= batch_id:
-            run = write_silver(spread(files, "file_path"), self._silver, run_id, INCREMENTS)
-            self._totals.commit(batch_id, gold_totals(run.rows))
+    def latest(self) -> DataFrame | None:
+        """The newest Gold run, if there is one."""
+        runs = self._gold.run_ids()
+        return self._gold.read(runs[-1]) if runs else None
+
+    def _start(
+        self, arrivals: DataFrame, handle: Callable[[DataFrame, int], None], every: str | None
+    ) -> StreamingQuery:
+        writer = self._prepared(arrivals.where(is_event_file())).writeStream.outputMode("update")
+        return start(writer.foreachBatch(handle), self._state, every)
 
     def _publish(self) -> None:
-        run_id = max(stored_run_ids(self._silver / INCREMENTS), default=None)
+        run_id = self._newest_run()
         if run_id is None or self._gold.has_run(run_id):
             return
         if self._max_runs is not None and len(self._gold.run_ids()) >= self._max_runs:
             log.warning("the budget of %d runs is spent, so Gold stays as it is", self._max_runs)
             return
-        self._gold.publish(run_id, gold_results(self._totals.read(), self._budget), self._budget)
+        self._gold.publish(run_id, gold_results(self._gold_totals(), self._budget), self._budget)
 
-    def latest(self) -> DataFrame | None:
-        """The newest Gold run, if there is one."""
-        runs = self._gold.run_ids()
-        return self._gold.read(runs[-1]) if runs else None
+    def _prepared(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals
+
+    def _gold_totals(self) -> DataFrame:
+        return self._totals.read()
+
+    @abstractmethod
+    def _totals_table(self, location: Location) -> VersionedTable:
+        """The table that carries the totals, with one version for each batch."""
+
+    @abstractmethod
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        """Update Silver, and last of all the totals."""
+
+    @abstractmethod
+    def _newest_run(self) -> str | None:
+        """The run id of the last batch that calls for a Gold run."""
+
+
+class GoldRefresh(Refresh):
+    """For a store whose files never change. New files go to ``increments/run_id=<id>/``."""
+
+    def _totals_table(self, location: Location) -> VersionedTable:
+        return VersionedTable(location, TOTALS, add_totals)
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        run_id = batch_run_id(self._state, batch_id)
+        if self._totals.next_version() <= batch_id:
+            run = write_silver(spread(batch, "file_path"), self._silver, run_id, INCREMENTS)
+            self._totals.commit(batch_id, gold_totals(run.rows))
+
+    def _newest_run(self) -> str | None:
+        return silver_runs(self._silver, INCREMENTS).newest()
 
 
 def gold_refresh_stream(
@@ -97,12 +129,10 @@ def gold_refresh_stream(
 ) -> DataFrame:
     """Drain the arriving Bronze files into ``silver/`` and ``gold/``, and return the last Gold.
 
-    A large backlog takes several refreshes, each with its own Gold run. ``GoldRefresh.drain``
-    spends the budget only once instead.
+    However many batches the backlog takes, it is one refresh and spends the budget once.
     """
     output = output_folder(spark, output_dir, "layers") / "refresh"
     refresh = GoldRefresh(output / "silver", output / "gold", output / "state")
-    files = stream_table(spark, data_dir, "bronze_files", any_order=True)
-    refresh.start(files, every=None).awaitTermination()
+    refresh.drain(stream_table(spark, data_dir, "bronze_files", any_order=True))
     gold = refresh.latest() or empty_frame(spark, RESULTS)
     return gold.select("analysis", "group_key", "raw_value", "dp_value")

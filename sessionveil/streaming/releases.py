@@ -19,7 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from sessionveil.functions.clock import (
     CALENDAR_START,
     CALENDAR_WEEKS,
+    DAY_SECONDS,
     HOUR_SECONDS,
+    interval_number,
     midnight_second,
     utc_day,
 )
@@ -34,15 +36,21 @@ _THROUGH = "through="
 _REMEMBERED_FOR = "1 day"
 
 
-def _counts_per_period(events: DataFrame, period: str) -> DataFrame:
-    """Distinct messages per continent and UTC period, named by the moment it ``begins``."""
+def _counts_per_period(events: DataFrame, seconds: int) -> DataFrame:
+    """Distinct messages per continent and UTC period, named by the moment it ``begins``.
+
+    Spark takes all times up to the epoch to be late from the start. So the watermark follows a
+    ``clock`` that is never that early, and the true period is a key of its own.
+    """
+    begins = F.timestamp_seconds(interval_number("enqueued_at", seconds) * seconds).alias("begins")
+    clock = F.greatest("enqueued_at", F.timestamp_seconds(F.lit(DAY_SECONDS))).alias("clock")
     return (
-        events.select("message_id", "enqueued_at", "geo.continent")
-        .withWatermark("enqueued_at", _REMEMBERED_FOR)
-        .dropDuplicates(["message_id", "enqueued_at"])
-        .groupBy(F.window("enqueued_at", period), "continent")
+        events.select("message_id", begins, clock, "geo.continent")
+        .withWatermark("clock", _REMEMBERED_FOR)
+        .dropDuplicates(["message_id", "clock"])
+        .groupBy(F.window("clock", f"{seconds} seconds"), "begins", "continent")
         .agg(F.count("*").alias("rows"))
-        .select(F.col("window.start").alias("begins"), "continent", "rows")
+        .drop("window")
     )
 
 
@@ -87,7 +95,7 @@ class DailyRelease:
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         usable = events.where("visit_date IS NOT NULL AND geo.continent IS NOT NULL")
-        counts = _counts_per_period(usable, "1 day").select(
+        counts = _counts_per_period(usable, DAY_SECONDS).select(
             utc_day("begins").alias("release_day"), "continent", "rows"
         )
         return self._counts.start(counts, every, lambda: self._release(open_days=1))
@@ -147,7 +155,7 @@ class RunningTotals:
         self._tree = CounterTree(hours, epsilon)
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
-        counts = _counts_per_period(events, "1 hour")
+        counts = _counts_per_period(events, HOUR_SECONDS)
         return self._counts.start(counts, every, self._release_finished_hours)
 
     def close(self) -> None:

@@ -168,12 +168,13 @@ def test_a_store_of_single_files_is_read_at_any_depth(spark, tmp_path):
 
 def test_every_file_of_a_real_store_is_accounted_for(spark, tmp_path):
     events = tmp_path / "bronze" / "events"
-    contents = {"plain": "{}", "_named": "{}", ".folder/in": "{}", "empty": "", "torn": "{}"}
+    contents = {"plain": "{}", "_named": "{}", ".folder/in": "{}", "empty": ""}
     for name, text in contents.items():
         (events / name).parent.mkdir(parents=True, exist_ok=True)
         (events / name).write_text(text)
-    # A made-up checksum that doesn't match makes its file unreadable.
-    (events / ".torn.crc").write_bytes(b"crc\0\0\0\2\0\1\2\3\4")
+    # Made up: a checksum such as Hadoop keeps, which is no document, and a link that can't be read.
+    (events / ".plain.crc").write_bytes(b"crc\0")
+    (events / "torn").symlink_to("torn")
 
     silver = Location(spark, tmp_path / "silver")
     run = write_silver(read_bronze(spark, str(events.parent)), silver, "20240401000000")

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from datetime import timedelta
 
 import pytest
@@ -19,6 +20,7 @@ from sessionveil.streaming.landing import bronze_landing_stream
 from sessionveil.streaming.refresh import GoldRefresh, gold_refresh_stream
 from sessionveil.streaming.releases import dp_daily_release_stream, dp_running_total_stream
 from sessionveil.streaming.runner import STREAM_SETTINGS
+from sessionveil.streaming.seen import SeenIds
 from sessionveil.streaming.sessions import ContributionGate
 from tests import plain_python as plain
 from tests.gold_checks import COUNTS, assert_gold
@@ -88,9 +90,8 @@ def test_the_contribution_gate_reads_no_history(spark, tables, output):
 
 def test_windows_are_emitted_while_the_stream_runs(spark, tables, output):
     tables.add(send_log=[send(1, 1, 10.0), send(2, 9, 30.0), send(3, 9, 99.0, ok=False)])
-    table = delivery.metrics_table(Location(spark, output))
-    metrics = delivery.delivery_metrics(stream_table(spark, tables.path, "send_log"))
-    query = table.start(metrics, every="100 milliseconds")
+    table = delivery.DeliveryMetrics(Location(spark, output))
+    query = table.start(stream_table(spark, tables.path, "send_log"), every="100 milliseconds")
     try:
         query.processAllAvailable()
         assert rows(table.read()) == [(MONDAY, 2, 0.2, 20.0, 10.0, 30.0)]
@@ -104,6 +105,25 @@ def test_windows_are_emitted_while_the_stream_runs(spark, tables, output):
     }
 
 
+def test_seen_ids_take_one_row_per_range_and_copies_combine_before_the_shuffle(
+    spark, tables, output
+):
+    def keep(new, batch_id):
+        batches.append(sorted(each for (each,) in rows(new)))
+        plans.append(new._jdf.queryExecution().executedPlan().toString())
+
+    dense, scattered = list(range(-6_400, 6_400)), [-(2**63), *(n << 40 for n in range(1, 99))]
+    seen, batches, plans = SeenIds(Location(spark, output)), [], []
+    for ids in (dense[::2] + [7] * 100_000, dense, [*scattered, 63], [2**63 - 1, *scattered], []):
+        tables.add(send_log=[send(number, 0) for number in ids])
+        stream = stream_table(spark, tables.path, "send_log").select("message_id")
+        seen.start(stream, keep).awaitTermination()
+    odd = [number for number in dense[1::2] if number != 7]
+    assert batches == [sorted([*dense[::2], 7]), odd, scattered, [2**63 - 1], []]
+    assert seen.bitmaps().count() == len(dense) // 64 + len(scattered) + 1
+    assert re.search(r"Exchange hashpartitioning\(message_id.*\n.*HashAggregate", plans[0])
+
+
 def test_a_late_send_merges_two_bursts_across_midnight(spark, tables, output):
     def bursts(*sends):
         tables.add(send_log=sends)
@@ -185,7 +205,8 @@ def test_a_backlog_is_refreshed_in_bounded_batches(spark, tables, output, monkey
     gold = keyed(rows(gold_refresh_stream(spark, tables.path, str(output))), 2)
     assert gold[COUNTS, "unknown"][0] == 2
     runs = GoldStore(spark, str(output / "refresh" / "gold"), include_exact=True).run_ids()
-    assert len(runs) == 2
+    increments = Location(spark, output / "refresh" / "silver" / INCREMENTS).names("run_id=")
+    assert (len(increments), len(runs)) == (2, 1)
 
 
 def test_a_drain_spends_once_and_makes_up_for_a_failure(spark, tables, output, monkeypatch):
@@ -275,6 +296,18 @@ def test_released_periods_leave_the_state(spark, tables, output, stream):
     assert sorted(sizes) == [1, 30]
 
 
+def test_messages_at_and_before_the_epoch_are_counted(spark, tables):
+    epoch = -int(MONDAY.timestamp())
+    events = [event(n, epoch - n % 2 * DAY) for n in range(800)]
+    tables.add(session_events=events + events[:100], geo_countries=COUNTRIES)
+    daily = keyed(rows(dp_daily_release_stream(spark, tables.path).drop("continent")))
+    assert {day.isoformat(): count for day, count in daily.items()} == {
+        "1969-12-31": pytest.approx(400, abs=12),
+        "1970-01-01": pytest.approx(400, abs=12),
+    }
+    assert_running_totals(keyed(rows(dp_running_total_stream(spark, tables.path)), 2), tables)
+
+
 def assert_running_totals(totals, tables):
     continents = {row["continent"] for row in tables.records("geo_countries")}
     hours = [MONDAY + timedelta(hours=hour) for hour in range(1, 1_345)]

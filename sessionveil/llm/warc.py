@@ -10,6 +10,7 @@ import base64
 import gzip
 import hashlib
 import io
+import sys
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -20,7 +21,6 @@ from typing import BinaryIO
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 from sessionveil.llm.batches import map_batches
 from sessionveil.llm.frames import utf8, with_group_totals
 from sessionveil.storage import Location, empty_frame
+from sessionveil.workers import file_system
 
 CHUNK_BYTES = 64 * 2**10
-MAX_HEADER_BYTES = 2**20
 _BATCH_BYTES = 4 * 2**20
+_VERSION_LINE_BYTES = 256
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_CHARACTERS = "!#$%&'()*+,/:;=?@[]~"
@@ -62,7 +63,8 @@ def write_archives(
     under its final name only when it is whole, so a retried task leaves no trace.
 
     A null ``html`` is an empty payload and a null ``url`` is ``about:blank``. A null id is the
-    smallest, and rows that tie for the largest are all responses. Other columns are ignored.
+    smallest, and rows that tie for the largest are all responses. Other columns are ignored, and no
+    rows give a complete folder without archives.
     """
     target = Location(pages.sparkSession, folder)
     if target.names():
@@ -99,15 +101,11 @@ def write_archives(
     target.mark_complete()
 
 
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(uri, safe=":/@"))
-
-
 def _write_file(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> list[pa.RecordBatch]:
     first = next(batches, None)
     if first is None:
         return []
-    files, path = _file_system(folder)
+    files, path = file_system(folder)
     files.create_dir(path)
     pending = f"{path}/.pending-{uuid.uuid4().hex}"
     records = 0
@@ -167,8 +165,9 @@ def read_chunks(spark: SparkSession, folder: str, *, chunk_bytes: int = CHUNK_BY
     ``declared_digest`` and ``declared_bytes`` (the HTTP content length). The payload of an HTTP
     record is its body as stored, of any other its block; an empty one is a single empty chunk.
 
-    Files are shared out among tasks, which hold a few megabytes however large a record is. A file
-    that is cut off or isn't WARC fails the job by name.
+    Files are shared out among tasks, which hold a record's headers, of any length, and a few
+    megabytes of payload. A file that is cut off or isn't WARC fails the job by name, and no files
+    give no rows.
     """
     if not Location(spark, folder).names():
         return empty_frame(spark, _CHUNKS)
@@ -182,13 +181,13 @@ def read_chunks(spark: SparkSession, folder: str, *, chunk_bytes: int = CHUNK_BY
 def _read_files(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for uri in (unquote(path) for batch in batches for path in batch[0].to_pylist()):
-        files, path = _file_system(uri)
+        files, path = file_system(uri)
         with files.open_input_stream(path, compression=None) as file:
             stream = gzip.GzipFile(fileobj=file) if uri.endswith(".gz") else io.BufferedReader(file)
             try:
                 for size, row in _chunks(stream, chunk_bytes):
                     rows.append((uri, *row))
-                    held += size + 512
+                    held += size
                     if held >= _BATCH_BYTES:
                         yield pa.record_batch(list(map(list, zip(*rows))), schema=_ARROW_CHUNKS)
                         rows, held = [], 0
@@ -199,15 +198,15 @@ def _read_files(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator
 
 
 def _chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple[int, tuple]]:
-    while line := stream.readline(MAX_HEADER_BYTES):
+    while line := stream.readline(_VERSION_LINE_BYTES):
         if line.isspace():
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError("expected the start of a record")
-        header, _ = _read_fields(stream, MAX_HEADER_BYTES)
+        header, header_bytes = _read_fields(stream, sys.maxsize)
         left, http = int(header.get("content-length", "")), {}
         if header.get("content-type", "").startswith("application/http"):
-            http, used = _read_fields(stream, min(left, MAX_HEADER_BYTES))
+            http, used = _read_fields(stream, left)
             left -= used
         declared = http.get("content-length", "")
         record = (
@@ -226,7 +225,8 @@ def _chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple[int, tuple]]:
                 raise EOFError("a record is cut off")
             digest.update(data)
             label = base64.b32encode(digest.digest()).decode()
-            yield wanted, (*record, number, offset, data, label, offset + wanted == left)
+            is_last = offset + wanted == left
+            yield header_bytes + wanted, (*record, number, offset, data, label, is_last)
 
 
 def _read_fields(stream: BinaryIO, most: int) -> tuple[dict[str, str], int]:

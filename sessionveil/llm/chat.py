@@ -7,10 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionveil.llm.frames import bound
+from sessionveil.llm.frames import attach, bound, join_spread, stored
 from sessionveil.operators.ordered import OrderedGroups
+from sessionveil.storage import output_folder
 
 UNKNOWN_SPEAKER = "unknown"
+ASSISTANT = "assistant"
+
+_PART = ["dialogue", "part"]
 
 
 @dataclass(frozen=True)
@@ -32,7 +36,7 @@ def rotate_perspectives(
     *,
     speaker: str = "role",
     system: str = "system",
-    max_turns: int = 512,
+    part_turns: int = 512,
     template: ChatTemplate = ChatTemplate(),
 ) -> DataFrame:
     """One training example for every participant of every conversation.
@@ -41,49 +45,72 @@ def rotate_perspectives(
     ``system`` is a participant. In the example for one of them, that speaker's turns are the
     assistant's, the others' are users' with their names, and system turns stay as they are.
 
-    Returns ``conv_id``, ``part``, ``participant``, ``n_turns``, the rendered ``text``,
+    An example always renders the whole dialogue, but is stored in parts of ``part_turns``, numbered
+    from 0, so that even a huge one never meets in one task. Every participant gets every part, and
+    their texts in a row are the example. A row has ``conv_id``, ``part``, ``participant``,
+    ``text_offset`` (the example's code points before it), ``n_turns``, the rendered ``text``,
     ``turn_mask`` (which turns bear a loss), ``loss_spans`` (their content and end marker, as
-    code-point ranges from 0, end excluded) and ``loss_chars``. Other input columns are dropped.
-
-    A conversation of more than ``max_turns`` is cut into parts, numbered from 0, each rendered for
-    those who speak in it. No turn is lost, and even a huge conversation never meets in one task.
+    code-point ranges from the start of the example, end excluded) and ``loss_chars``.
 
     Turns sort by ``turn``, nulls first, then by speaker and a hash of the text. Repeated rows are
     repeated turns. A null speaker is ``unknown`` and a null text is empty. Rows with a null
-    ``conv_id`` are one conversation. A part with only system turns gives no example.
+    ``conv_id`` are one conversation. One with only system turns gives no example, other input
+    columns are dropped, and no rows give no rows.
     """
-    rows = turns.select(
-        "conv_id",
-        "turn",
-        F.coalesce(F.col(speaker), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
-        template.defused(F.coalesce("text", F.lit(""))).alias("content"),
-    ).withColumn("tie", F.xxhash64("content"))
-    order = OrderedGroups.fit(rows, ["conv_id"], ["turn", "speaker", "tie"])
-    parts = (
-        order.row_number(rows, "position")
-        .groupBy("conv_id", F.expr(f"(position - 1) DIV {int(max_turns)}").alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("position", "speaker", "content"))).alias("said"))
-    )
-    participants = F.array_remove(F.array_distinct("said.speaker"), system)
-    views = parts.withColumn("participant", F.explode(participants))
+
+    def role_of(name: Column) -> Column:
+        user = F.concat(F.lit("user name="), F.regexp_replace(template.defused(name), r"\s+", "_"))
+        return F.when(name == system, "system").otherwise(user)
 
     def message(turn: Column) -> Column:
         own = turn["speaker"] == F.col("participant")
-        name = F.regexp_replace(template.defused(turn["speaker"]), r"\s+", "_")
-        role = (
-            F.when(own, "assistant")
-            .when(turn["speaker"] == system, "system")
-            .otherwise(F.concat(F.lit("user name="), name))
-        )
+        role = F.when(own, ASSISTANT).otherwise(role_of(turn["speaker"]))
         return F.struct(
             own.alias("own"),
             F.concat(F.lit(template.start), role, F.lit("\n")).alias("head"),
             F.concat(turn["content"], F.lit(template.end)).alias("body"),
         )
 
+    # Within a struct, a null id joins like any other.
+    rows = turns.select(
+        F.struct("conv_id").alias("dialogue"),
+        "turn",
+        F.coalesce(F.col(speaker), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
+        template.defused(F.coalesce("text", F.lit(""))).alias("content"),
+    ).withColumn("tie", F.xxhash64("content"))
+    order = OrderedGroups.fit(rows, ["dialogue"], ["turn", "speaker", "tie"])
+    markup = len(f"{template.start}\n{template.end}\n")
+    as_other = F.length(role_of(F.col("speaker"))) + F.length("content") + markup
+    parts = (
+        order.row_number(rows, "position")
+        .groupBy("dialogue", F.expr(f"(position - 1) DIV {int(part_turns)}").alias("part"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("position", "speaker", "content"))).alias("said"),
+            F.sum(as_other).alias("chars"),
+        )
+    )
+    folder = output_folder(turns.sparkSession, None, "dialogues")
+    parts = stored(parts, folder)
+
+    # A part's length in an example follows from how often the participant speaks in it.
+    outline = parts.select(*_PART, "chars", F.col("said.speaker").alias("speakers"))
+    speaking = F.explode(F.array_remove("speakers", system)).alias("participant")
+    participants = outline.select("dialogue", speaking).distinct()
+    own_turns = F.size(F.filter("speakers", lambda name: name == F.col("participant")))
+    renaming = len(ASSISTANT) - F.length(role_of(F.col("participant"))).cast("bigint")
+    views = join_spread(outline, participants, ["dialogue"], ["part"]).select(
+        *_PART, "participant", (F.col("chars") + own_turns * renaming).alias("length")
+    )
+    views = stored(views, folder)
+    examples = OrderedGroups.fit(views, ["dialogue", "participant"], ["part"])
+    placed = examples.running_sum(views, end="length").withColumn(
+        "text_offset", F.col("end") - F.col("length")
+    )
+
     example = bound(F.transform("said", message), _example).alias("example")
-    keys = ["conv_id", "part", "participant"]
-    return views.select(*keys, example).select(*keys, "example.*")
+    keys = ["part", "participant", "text_offset"]
+    rendered = attach(parts, placed, _PART).select("dialogue.conv_id", *keys, example)
+    return rendered.select("conv_id", *keys, "example.*")
 
 
 def _example(messages: Column) -> Column:
@@ -99,7 +126,8 @@ def _example(messages: Column) -> Column:
 
     zero = F.lit(0).cast("bigint")
     no_spans = F.array().cast("array<struct<start: bigint, end: bigint>>")
-    spans = F.aggregate(messages, F.struct(zero.alias("length"), no_spans.alias("spans")), advance)
+    before = F.struct(F.col("text_offset").alias("length"), no_spans.alias("spans"))
+    spans = F.aggregate(messages, before, advance)
     lines = F.transform(messages, lambda each: F.concat(each["head"], each["body"], F.lit("\n")))
     return F.struct(
         F.size(messages).cast("bigint").alias("n_turns"),

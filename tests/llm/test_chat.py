@@ -1,6 +1,11 @@
 """All chat turns here are made up."""
 
+import re
+from collections import defaultdict
+
+from sessionveil.llm import queries
 from sessionveil.llm.chat import rotate_perspectives
+from tests.llm.corpora import table_of, with_clashing_columns
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 
@@ -52,11 +57,49 @@ def test_odd_turns(spark):
     assert _examples(spark, []) == {}
 
 
-def test_a_huge_conversation_is_cut_into_parts_that_lose_no_turn(spark):
-    turns = spark.range(60_000).selectExpr(
-        "1L AS conv_id", "id AS turn", "'p' || id % 2 AS who", "string(id) AS text", "0 AS part"
-    )
-    found = rotate_perspectives(turns, speaker="who", max_turns=100).orderBy("part").collect()
-    assert len(found) == 1_200 and {row.n_turns for row in found} == {100}
-    said = [text for row in found if row.participant == "p1" for text in _trained(row)]
-    assert said == [f"{number}<|im_end|>" for number in range(1, 60_000, 2)]
+def _plain_examples(turns):
+    """Per conversation and participant: the whole rendering, its loss spans and its turn mask."""
+    dialogues, examples = defaultdict(list), {}
+    for conv_id, _, speaker, text in sorted(turns, key=lambda turn: turn[1]):
+        dialogues[conv_id].append(("unknown" if speaker is None else speaker, text or ""))
+    for conv_id, said in dialogues.items():
+        for participant in {speaker for speaker, _ in said} - {"system"}:
+            messages, spans, length = [], [], 0
+            for speaker, text in said:
+                user = "user name=" + re.sub(r"\s+", "_", speaker)
+                role = {participant: "assistant", "system": "system"}.get(speaker, user)
+                body = re.sub(r"<(\|im_(start|end)\|>)", r"< \1", text) + "<|im_end|>"
+                messages.append(f"<|im_start|>{role}\n{body}\n")
+                length += len(messages[-1])
+                if speaker == participant:
+                    spans.append((length - 1 - len(body), length - 1))
+            mask = [speaker == participant for speaker, _ in said]
+            examples[conv_id, participant] = "".join(messages), spans, mask
+    return examples
+
+
+def _joined(result):
+    examples = defaultdict(lambda: ("", [], []))
+    for row in sorted(result.collect(), key=lambda row: row.part):
+        text, spans, mask = examples[row.conv_id, row.participant]
+        assert row.text_offset == len(text)
+        spans += map(tuple, row.loss_spans)
+        examples[row.conv_id, row.participant] = text + row.text, spans, mask + row.turn_mask
+    return examples
+
+
+def test_the_parts_of_a_huge_dialogue_join_into_its_plain_rendering(spark):
+    turns = [(None, 0, "system", "Be brief"), (None, 1, "Quiet One", "Hello \U0001f600")]
+    turns += [(None, number, "pq"[number % 3 % 2], str(number)) for number in range(2, 60_000)]
+    turns += [(None, 60_000, "Late", None), (1, 0, "p", "elsewhere")]
+    table = spark.createDataFrame(turns, SCHEMA.replace("role", "who"))
+    table = with_clashing_columns(table, "speaker", "content", "tie", "position", "part")
+    result = rotate_perspectives(table, speaker="who", part_turns=500)
+    assert result.groupBy().max("n_turns", "part").first() == (500, 120)
+    assert _joined(result) == _plain_examples(turns)
+
+
+def test_the_query_matches_a_plain_rendering(spark, generated):
+    table = table_of(generated.path, "conversations").select(["conv_id", "turn", "role", "text"])
+    turns = [tuple(turn.values()) for turn in table.to_pylist()]
+    assert _joined(queries.rotated_conversations(spark, generated.path)) == _plain_examples(turns)

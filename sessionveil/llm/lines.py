@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate, pairwise
@@ -17,7 +18,6 @@ from sessionveil.llm.frames import (
     DOCUMENT,
     attach,
     identified,
-    join_spread,
     stored,
     texts_of,
     unpacked,
@@ -27,43 +27,34 @@ from sessionveil.llm.frames import (
 from sessionveil.llm.patience import common_blocks
 from sessionveil.storage import checkpoint, scratch_folder
 
-_EARLIER = ["earlier_id", "earlier_version"]
-_RUNS = "doc_id bigint, version int, runs array<binary>"
-_ALIGNED = "doc_id bigint, version int, earlier_id bigint, line int"
-_ARROW_ALIGNED = pa.schema(
-    {"doc_id": pa.int64(), "version": pa.int32(), "earlier_id": pa.int64(), "line": pa.int32()}
-)
+_RUNS = "doc_id bigint, version int, runs array<struct<run: binary, start: int, stop: int>>"
+_ARROW_RUNS = pa.list_(pa.struct({"run": pa.binary(), "start": pa.int32(), "stop": pa.int32()}))
+_REMOVALS = "doc_id bigint, version int, removed array<int>, overlaps array<bigint>"
 
 
 def remove_aligned_blocks(docs: DataFrame, *, min_block_chars: int = 50) -> DataFrame:
     """Cut from ``text`` the blocks of lines that align with a document of smaller id.
 
-    A document is paired with the first holder of each of its lines, of each two neighbouring lines,
-    of each shortest run of lines that is long enough to cut, and of its whole text. So every shared
-    block finds a partner, and the pairs are linear in the lines however many documents share one.
-    Alignment keeps the order of lines: a block that has moved against all its partners stays.
+    A document looks for partners by its runs of lines that are long enough to cut: the shortest
+    ones, two neighbours, and its whole text. Lines too short to tell, such as a lone brace, pair
+    nothing by themselves. Each run points to its first holder, so every shared block finds a
+    partner, and there are no more pairs than runs however many documents share one.
 
-    Pairs are aligned by patience diff on 128-bit line hashes, always as they are in the input.
-    Aligned blocks with ``min_block_chars`` or more, blank lines not counted, leave the later
-    document, so the first holder of a line always keeps it. Adds ``n_lines`` (before the cut),
-    ``removed_lines`` (numbers from 0) and ``overlaps``, the ids that these lines aligned with.
+    Each pair is aligned by patience diff on the 128-bit hashes of just the lines in its runs, so
+    the work is linear in the lines, too. Aligned blocks with ``min_block_chars`` or more, blank
+    lines not counted, leave the later document. Texts are compared as they are in the input, and
+    the first holder of a line keeps it. A block that has moved against all its partners stays.
+    Adds ``n_lines`` (before the cut), ``removed_lines`` (numbers from 0) and ``overlaps``, the ids
+    that these lines aligned with.
 
-    No row is dropped, and a null text stays null. Rows with a null id take no part. Rows that
-    share an id are not earlier than each other, and repeated rows get the same result.
+    No row is dropped, no rows give no rows, and a null text stays null. Rows with a null id take no
+    part. Rows that share an id are not earlier than each other, and repeated rows get one result.
     """
+    min_chars = max(min_block_chars, 1)
     with scratch_folder(docs.sparkSession) as folder:
         profiles = stored(_profiles(texts_of(docs)), folder)
-        pairs = stored(_overlapping_pairs(profiles, min_block_chars), folder)
-        earlier = profiles.drop("chars").toDF(*_EARLIER, "earlier_hashes")
-        with_earlier = join_spread(pairs, earlier, _EARLIER, DOCUMENT)
-        both = with_earlier.join(profiles.hint("merge"), DOCUMENT)
-        aligned = map_batches(both, partial(_align, min_chars=min_block_chars), _ALIGNED)
-        removals = checkpoint(
-            aligned.groupBy(*DOCUMENT).agg(
-                F.sort_array(F.collect_set("line")).alias("removed"),
-                F.sort_array(F.collect_set("earlier_id")).alias("overlaps"),
-            )
-        )
+        matched = profiles.join(_earlier_runs(profiles, min_chars).hint("merge"), DOCUMENT)
+        removals = checkpoint(map_batches(matched, partial(_align, min_chars=min_chars), _REMOVALS))
 
     text = F.col("row.text")
     shortened = F.array_join(without(F.split(text, "\n"), F.col("removed")), "\n")
@@ -91,67 +82,89 @@ def _profiles(texts: DataFrame) -> DataFrame:
     ).dropDuplicates(DOCUMENT)
 
 
-def _overlapping_pairs(profiles: DataFrame, min_chars: int) -> DataFrame:
+def _earlier_runs(profiles: DataFrame, min_chars: int) -> DataFrame:
+    """Per document, its runs that an earlier one has, and where. There are a few for each line."""
     runs = map_batches(profiles, partial(_hash_runs, min_chars=min_chars), _RUNS)
     shared = with_group_totals(
-        runs.select(*DOCUMENT, F.explode("runs").alias("run")),
+        runs.select(*DOCUMENT, F.inline("runs")),
         ["run"],
-        DOCUMENT,
+        [*DOCUMENT, "start"],
         "holders > 1",
         holders=(F.sum, F.lit(1)),
-        first=(F.min, F.struct(*DOCUMENT)),
-    )
-    return (
-        shared.where("first.doc_id < doc_id")
-        .select(*DOCUMENT, *(F.col("first")[key].alias(to) for key, to in zip(DOCUMENT, _EARLIER)))
-        .distinct()
+        first=(F.min, F.struct(*DOCUMENT, F.col("start").alias("there"))),
     )
+    match = F.struct("first.doc_id", "first.version", "first.there", "start", "stop")
+    later = shared.where("first.doc_id < doc_id")
+    return later.groupBy(*DOCUMENT).agg(F.collect_list(match).alias("matches"))
+
+
+def _rows(bite: pa.RecordBatch) -> Iterator[dict]:
+    return (row for number in range(len(bite)) for row in bite[number : number + 1].to_pylist())
 
 
 def _hash_runs(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
-    """Each document with the distinct 128-bit hashes of the runs by which it looks for partners."""
+    """Each document with the 128-bit hashes of the runs by which it looks for partners."""
     for bite in (bite for batch in batches for bite in bites(batch, "hashes")):
-        runs = [
-            {
-                xxhash.xxh3_128_digest(b"".join(profile["hashes"][start:stop]))
-                for start, stop in _runs(profile["chars"], max(min_chars, 1))
-            }
-            for number in range(len(bite))
-            for profile in bite[number : number + 1].to_pylist()
-        ]
-        listed = pa.array(map(list, runs), pa.list_(pa.binary()))
-        yield bite.select(DOCUMENT).append_column("runs", listed)
-
-
-def _runs(chars: list[int], min_chars: int) -> set[tuple[int, int]]:
-    """Start and stop of each line, of each two neighbours, of the text, and of the shortest runs.
-
-    These last have ``min_chars`` and begin or end at a line, so they cover any block of that
-    length. Blank lines count only within a run.
+        runs = (
+            [
+                (xxhash.xxh3_128_digest(b"".join(profile["hashes"][start:stop])), start, stop)
+                for start, stop in _runs(profile["chars"], min_chars)
+            ]
+            for profile in _rows(bite)
+        )
+        yield bite.select(DOCUMENT).append_column("runs", pa.array(runs, _ARROW_RUNS))
+
+
+def _runs(chars: list[int], min_chars: int) -> list[tuple[int, int]]:
+    """Start and stop of the text, of each two neighbours and of the shortest runs, if long enough.
+
+    The shortest runs begin or end at each line, so they cover any block of ``min_chars``. Blank
+    lines count only within a run.
     """
     filled = [line for line, length in enumerate(chars) if length]
     before = [0, *accumulate(chars)]
-    runs = {(0, len(chars))} if filled else set()
-    runs.update((upper, lower + 1) for upper, lower in pairwise(filled))
+    runs = {(0, len(chars)), *((upper, lower + 1) for upper, lower in pairwise(filled))}
     for line in filled:
-        runs.add((line, line + 1))
         if (stop := bisect_left(before, before[line] + min_chars)) <= len(chars):
             runs.add((line, stop))
         if (start := bisect_right(before, before[line + 1] - min_chars) - 1) >= 0:
             runs.add((start, line + 1))
-    return runs
+    return [(start, stop) for start, stop in runs if before[stop] - before[start] >= min_chars]
 
 
 def _align(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
-    """One row for each line of the later document that lies in a long enough common block."""
-    for bite in (bite for batch in batches for bite in bites(batch, "earlier_hashes")):
-        rows = [
-            (pair["doc_id"], pair["version"], pair["earlier_id"], line)
-            for number in range(len(bite))
-            for pair in bite[number : number + 1].to_pylist()
-            for block in common_blocks(pair["earlier_hashes"], pair["hashes"])
-            if sum(pair["chars"][block.start : block.stop]) >= max(min_chars, 1)
-            for line in block
-        ]
-        if rows:
-            yield pa.record_batch(list(map(list, zip(*rows))), schema=_ARROW_ALIGNED)
+    """For each document, its lines that lie in a long enough common block, and with whom."""
+    names = [*DOCUMENT, "removed", "overlaps"]
+    for bite in (bite for batch in batches for bite in bites(batch, "matches")):
+        removed, overlaps = [], []
+        for profile in _rows(bite):
+            blocks = [
+                (partner, block)
+                for partner, block in _blocks_with_partners(profile["hashes"], profile["matches"])
+                if sum(profile["chars"][block.start : block.stop]) >= min_chars
+            ]
+            removed.append(sorted({line for _, block in blocks for line in block}))
+            overlaps.append(sorted({partner for partner, _ in blocks}))
+        found = pa.array(removed, pa.list_(pa.int32())), pa.array(overlaps, pa.list_(pa.int64()))
+        yield pa.record_batch([*bite.select(DOCUMENT).columns, *found], names)
+
+
+def _blocks_with_partners(hashes: list[bytes], matches: list[dict]) -> Iterator[tuple[int, range]]:
+    """A partner's lines in a matched run are this document's, so they need not be fetched."""
+    pairs = defaultdict(lambda: ({}, {}))
+    for partner, version, there, start, stop in map(dict.values, matches):
+        theirs, ours = pairs[partner, version]
+        theirs.update(enumerate(hashes[start:stop], there))
+        ours.update(enumerate(hashes[start:stop], start))
+    for (partner, _), (theirs, ours) in pairs.items():
+        old, new = _with_gaps(theirs), _with_gaps(ours)
+        lines = list(new)
+        for block in common_blocks(list(old.values()), list(new.values())):
+            yield partner, range(lines[block.start], lines[block[-1]] + 1)
+
+
+def _with_gaps(known: dict[int, bytes]) -> dict[int, object]:
+    """Some lines of a document in order, with an item that matches nothing in each gap."""
+    lines = sorted(known)
+    gaps = {upper + 1: object() for upper, lower in pairwise(lines) if lower > upper + 1}
+    return dict(sorted((known | gaps).items()))

@@ -1,9 +1,12 @@
+from collections import defaultdict
+
 from hypothesis import given
 from hypothesis import strategies as st
 
+from sessionveil.llm import queries
 from sessionveil.llm.lines import remove_aligned_blocks
 from sessionveil.llm.patience import _matches, common_blocks
-from tests.llm.corpora import ODD_TEXTS, by_id, frame, sentence
+from tests.llm.corpora import ODD_TEXTS, by_id, frame, sentence, table_of, words_of
 
 
 def _text(*lines):
@@ -94,6 +97,38 @@ def test_a_block_of_short_lines_goes_though_its_parts_came_earlier_apart(spark):
     assert found[8].overlaps == [7]
 
 
+def test_a_long_document_with_very_many_partners_costs_no_more_than_its_lines(spark):
+    """Aligning whole texts for each partner would take a billion steps."""
+    lines = [f"{number} {'x' * 50}" for number in range(20_000)]
+    braces = [f"a{number}\n}}\nb{number}" for number in range(20_000)]
+    texts = [_text("}", *(f"{line}!" for line in lines)), *lines, _text("own", *lines), *braces]
+    found = by_id(remove_aligned_blocks(frame(spark, [*texts, *(f"{line}!" for line in lines)])))
+    assert [found[n].text for n in range(len(texts))] == [*texts[:20_001], "own", *braces]
+    assert found[20_001].overlaps == list(range(1, 20_001))
+    assert {found[number].text for number in range(len(texts), len(found))} == {""}
+
+
+def test_the_query_cuts_nearly_all_that_aligning_every_pair_would(spark, generated):
+    def lengths(lines, numbers):
+        return {number: len(lines[number]) for number in numbers if words_of(lines[number])}
+
+    found = by_id(queries.aligned_line_removal(spark, generated.path))
+    texts, holders, possible, cut = {}, defaultdict(set), set(), set()
+    for doc in sorted(table_of(generated.path).to_pylist(), key=lambda doc: doc["doc_id"]):
+        doc_id, lines = doc["doc_id"], (doc["text"] or "").split("\n")
+        for earlier in set().union(*(holders[line] for line in lines if words_of(line))):
+            for block in common_blocks(texts[earlier], lines):
+                if sum(lengths(lines, block).values()) >= 50:
+                    possible.update((doc_id, number) for number in lengths(lines, block))
+        removed = lengths(lines, found[doc_id].removed_lines)
+        assert all(holders[lines[number]] for number in removed)
+        cut.update((doc_id, number) for number in removed)
+        texts[doc_id] = lines
+        for line in lines:
+            holders[line].add(doc_id)
+    assert len(cut & possible) >= 0.96 * max(len(possible), len(cut)) > 0
+
+
 def test_odd_rows(spark):
     long = _text(*(f"line {number}" for number in range(60_000)))
     rows = [*enumerate(ODD_TEXTS), (None, _text(1)), (50, _text(1, 2)), (50, _text(1, 3))]

@@ -23,7 +23,12 @@ _CELL = ["group", "across", "down"]
 
 
 def spanning_links(
-    members: DataFrame, payloads: DataFrame, relation: Relation, cell_weight: int, folder: Location
+    members: DataFrame,
+    payloads: DataFrame,
+    relation: Relation,
+    cell_weight: int,
+    folder: Location,
+    regroup: Callable[[DataFrame], DataFrame] = lambda rows: rows.withColumn("leads", F.lit(True)),
 ) -> DataFrame:
     """Links that connect exactly what all related pairs within the groups would connect.
 
@@ -34,6 +39,10 @@ def spanning_links(
     A heavier group is cut into blocks, each of which first meets the group's smallest member. In
     a group of near copies that connects nearly all, in linear time. Only the strays are then
     compared with every block, which leaves no related pair out.
+
+    Before that, ``regroup`` may put the members of such groups into smaller ones, or none. Each
+    related pair must still share a group in which one of the two ``leads``. Where the leaders are
+    fewer than the strays, they are compared with the others instead.
     """
     sized = with_group_totals(
         members,
@@ -63,20 +72,34 @@ def spanning_links(
     labelled = attach(placed.where("blocks > 1"), links, ["group", "doc_id"], "left").withColumns(
         {"label": label, "stray": label != F.col("pivot")}
     )
-    stray_weight = F.when(F.col("stray"), F.col("weight")).otherwise(0)
-    unsettled = with_group_totals(
-        labelled, ["group"], ["doc_id"], "strays > 0", strays=(F.sum, stray_weight)
-    )
-    stray_blocks = F.ceil(F.col("strays") / cell_weight)
-    unsettled = stored(unsettled.withColumn("strays", stray_blocks), folder)
+    unsettled = with_group_totals(labelled, ["group"], ["doc_id"], "open", open=(F.max, "stray"))
+    unsettled = stored(unsettled.select("group", "doc_id", "weight", "label", "stray"), folder)
     if unsettled.isEmpty():
         return links.drop("group")
+    cells = _probing_cells(regroup(unsettled), cell_weight, folder)
+    return links.unionByName(_link_cells(cells, payloads, relation)).drop("group")
 
-    label = F.col("label")
-    strays = _cells(unsettled.where("stray"), _own("strays"), _every("blocks"), label, F.lit(True))
-    everyone = _cells(unsettled, _every("strays"), _own("blocks"), label, F.lit(False))
-    more = _link_cells(strays.unionByName(everyone), payloads, relation)
-    return links.unionByName(more).drop("group")
+
+def _probing_cells(members: DataFrame, cell_weight: int, folder: Location) -> DataFrame:
+    """Cells in which a group's strays or leaders, whichever weigh less, meet all its members."""
+    weighed = with_group_totals(
+        members,
+        ["group"],
+        ["doc_id"],
+        "strays > 0 AND leaders > 0",
+        load=(F.sum, "weight"),
+        strays=(F.sum, F.expr("IF(stray, weight, 0)")),
+        leaders=(F.sum, F.expr("IF(leads, weight, 0)")),
+    ).selectExpr(
+        *("group", "doc_id", "label"),
+        "IF(strays <= leaders, stray, leads) AS probes",
+        f"ceil(least(strays, leaders) / {cell_weight}) AS probing",
+        f"ceil(load / {cell_weight}) AS blocks",
+    )
+    placed, label = stored(weighed, folder), F.col("label")
+    probes = _cells(placed.where("probes"), _own("probing"), _every("blocks"), label, F.lit(True))
+    everyone = _cells(placed, _every("probing"), _own("blocks"), label, F.lit(False))
+    return probes.unionByName(everyone)
 
 
 def _every(count: str) -> Column:

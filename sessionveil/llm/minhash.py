@@ -33,7 +33,7 @@ from sessionveil.llm.frames import (
 )
 from sessionveil.llm.linking import connected_components, spanning_links
 from sessionveil.llm.words import Words, combine, window_hashes
-from sessionveil.storage import checkpoint, scratch_folder
+from sessionveil.storage import Location, checkpoint, scratch_folder
 
 SAMPLES = 256
 SKETCH_BITS = 512
@@ -41,10 +41,13 @@ SKETCH_BITS = 512
 BAND_MISS = 1e-6
 # How many standard errors an estimate may lie below the threshold and still be confirmed.
 SKETCH_MARGIN = 6
+# A shingle in the prefixes of up to so many documents gives them a group of their own.
+RARE_HOLDERS = 16
 
 _SAMPLE_SEEDS = combine(*np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64).reshape(2, -1))
 _MULTIPLIERS = (combine(_SAMPLE_SEEDS, _SAMPLE_SEEDS) >> np.uint64(32)).astype(np.uint32) | 1
 _SHINGLES_AT_ONCE = 512
+_SETS = "group bigint, doc_id bigint, set array<bigint>"
 _SIGNATURES = """
     doc_id bigint, version int, n_shingles bigint, digest binary, bands array<bigint>, sketch binary
 """
@@ -69,6 +72,10 @@ class Similarity:
         )
         return next((bands, rows) for bands, rows in options if bands * rows <= SAMPLES)
 
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a fraction, for exact comparisons."""
+        return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
+
     def lowest_estimate(self) -> float:
         error = 1.15 * math.sqrt(self.threshold * (1 - self.threshold) / SAMPLES)
         return self.threshold - SKETCH_MARGIN * max(error, 1 / SAMPLES)
@@ -88,12 +95,14 @@ def group_near_duplicates(
     the smallest id that links reach, and ``kept`` marks the row that has it.
 
     Equal sets are collapsed first. Documents that share a band are compared by odd sketch, and the
-    groups that this connects are then linked by their full sets. Neither step caps a group or
-    emits its pairs; the two cell sizes only bound what one task holds at a time.
+    groups that this connects are then linked by their full sets. In a large group that isn't one
+    cluster, such as the pages of a template, an exact filter on the rarest shingles first finds who
+    can be linked at all. No step caps a group or emits its pairs; the two cell sizes only bound
+    what one task holds at a time.
 
     A text without words is linked with nothing. Rows with a null id take no part: they are kept,
     with null results. Links name ids, so texts that share an id may join their components.
-    Repeated rows get the same result.
+    Repeated rows get the same result, and no rows give no rows.
     """
     with scratch_folder(docs.sparkSession) as folder:
         texts = texts_of(docs).withColumn("text", F.col("text").cast("binary"))
@@ -117,6 +126,7 @@ def group_near_duplicates(
             overlapping,
             cell_shingles,
             folder,
+            partial(_by_rare_shingles, suspects=suspects, similarity=similarity, folder=folder),
         )
         roots = connected_components(links, folder).toDF("first", "root")
         linked = join_spread(copies, roots, ["first"], DOCUMENT, "left")
@@ -150,6 +160,56 @@ def _suspects(components: DataFrame, distinct: DataFrame, texts: DataFrame) -> D
     return filled.dropDuplicates(DOCUMENT).drop("version")
 
 
+def _by_rare_shingles(
+    members: DataFrame, suspects: DataFrame, similarity: Similarity, folder: Location
+) -> DataFrame:
+    """Regroup documents by prefix filtering, which loses no link.
+
+    With a group's shingles ordered from rare to common, two sets overlap at most by what each has
+    from their first common shingle on. That gives each position a ``reach``: the largest set that
+    could be linked through it. The smaller of two linked sets reaches its own size there, and so
+    ``leads``. See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008.
+
+    Those who can be linked through a rare shingle form a group, named after its members so that a
+    whole shared passage gives only one. Those who need a common shingle stay in the old group.
+    """
+    texts = attach(suspects.select("doc_id", "payload"), members, ["doc_id"])
+    listed = partial(_listed_shingles, width=similarity.shingle_words)
+    sets = map_batches(texts.select("group", "doc_id", "payload"), listed, _SETS)
+    shingles = sets.selectExpr("group", "doc_id", "size(set) AS n", "explode(set) AS shingle")
+    keys, (part, whole) = ["group", "shingle"], similarity.ratio()
+    shared = with_group_totals(shingles, keys, ["doc_id"], "holders > 1", holders=(F.sum, F.lit(1)))
+    prefixes = (
+        shared.groupBy("group", "doc_id", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).shingle.alias("rest"))
+        .withColumn("size", F.size("rest"))
+        .selectExpr("group", "doc_id", "n", "size", "posexplode(rest) AS (at, shingle)")
+        .withColumn("reach", F.expr(f"bigint(size - at) * {part + whole} DIV {part} - n"))
+        .where(f"reach * {whole} >= bigint(n) * {part}")
+    )
+    candidates = with_group_totals(
+        stored(prefixes, folder),
+        keys,
+        ["doc_id"],
+        "holders > 1 AND led",
+        holders=(F.sum, F.lit(1)),
+        led=(F.max, F.expr("reach >= n")),
+        smallest=(F.min, "n"),
+        farthest=(F.max, "reach"),
+        name=(F.bit_xor, F.xxhash64("doc_id")),
+    ).where("reach >= smallest AND n <= farthest")
+    group = F.expr(f"IF(holders <= {RARE_HOLDERS}, name, group) AS group")
+    groups = candidates.groupBy(group, "doc_id").agg(F.expr("bool_or(reach >= n) AS leads"))
+    return stored(attach(groups, members.drop("group"), ["doc_id"]), folder)
+
+
+def _listed_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for bite in (bite for batch in batches for bite in bites(batch, "payload")):
+        sets = [shingles.view(np.int64) for shingles in shingle_sets(bite["payload"], width)]
+        listed = pa.array(sets, pa.list_(pa.int64()))
+        yield bite.drop_columns("payload").append_column("set", listed)
+
+
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes."""
     data, offsets = buffers(texts)
@@ -227,7 +287,7 @@ def _sets_overlap(payloads: pa.Array, similarity: Similarity) -> Callable:
     known, numbers = np.unique(np.concatenate(sets), return_inverse=True)
     members = np.split(numbers, np.cumsum(sizes)[:-1])
     marked = np.zeros(len(known), bool)
-    part, whole = Fraction(similarity.threshold).limit_denominator(10_000).as_integer_ratio()
+    part, whole = similarity.ratio()
 
     def related(row: int, others: np.ndarray) -> np.ndarray:
         marked[members[row]] = True

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sessionveil.llm import minhash
+from sessionveil.llm import linking, minhash
 from sessionveil.llm.linking import connected_components
 from sessionveil.llm.minhash import Similarity, group_near_duplicates
 from sessionveil.storage import Location
@@ -58,6 +58,32 @@ def test_groups_larger_than_a_cell_lose_no_link(spark):
     assert 10 < len(set(labels)) < 60
 
 
+@pytest.mark.parametrize("rare_holders", [2, 1_000])
+def test_the_prefix_filter_loses_no_link_within_a_template(spark, monkeypatch, rare_holders):
+    monkeypatch.setattr(minhash, "RARE_HOLDERS", rare_holders)
+    chance, template = random.Random(0), prose(0, 130)
+    texts = [
+        " ".join(template[chance.randrange(12) :] + prose(1 + n % 70, 30)[: chance.randint(6, 30)])
+        for n in range(160)
+    ]
+    assert 10 < len(set(_check(spark, texts, 85, cell_shingles=2_000))) < 120
+
+
+def test_pages_of_a_template_are_not_compared_across_blocks(spark, monkeypatch):
+    def counted(*arguments):
+        cells = probing_cells(*arguments)
+        compared.append(cells.count())
+        return cells
+
+    compared, probing_cells = [], linking._probing_cells
+    monkeypatch.setattr(linking, "_probing_cells", counted)
+    pages = [f"{sentence(0, 200)} {sentence(seed, 29)}" for seed in range(1, 1_501)]
+    docs = frame(spark, [*pages, *(f"{page} again" for page in pages[100:110])])
+    found = by_id(group_near_duplicates(docs, Similarity(0.85), cell_shingles=20_000))
+    assert [found[n].component_id for n in range(1_510)] == [*range(1_500), *range(100, 110)]
+    assert compared[-1] <= 4 * 10
+
+
 def test_null_and_repeated_ids(spark):
     text = sentence(1, 50)
     rows = [(None, text), (5, text), (5, text), (6, text), (6, sentence(2, 50)), (7, None)]

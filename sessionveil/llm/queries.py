@@ -14,7 +14,7 @@ from sessionveil.llm.frames import stored, utf8
 from sessionveil.llm.infilling import fill_in_middle, frame_documents
 from sessionveil.llm.lines import remove_aligned_blocks
 from sessionveil.llm.minhash import Similarity, group_near_duplicates
-from sessionveil.llm.packing import pack_examples
+from sessionveil.llm.packing import SequenceLimits, pack_examples
 from sessionveil.llm.pretokens import model_path
 from sessionveil.llm.quality import judge_repetition
 from sessionveil.llm.sentence_pieces import encode_pieces
@@ -28,6 +28,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 1
 SHARDS = 24
+# Room for enough segments that even documents of eight tokens fill a sequence.
+DOCUMENT_LIMITS = SequenceLimits(tokens=2_048, segments=256)
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -66,7 +68,8 @@ def aligned_line_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    pieces = pack_examples(read_corpus(spark, folder), model_path(WORD_TOKENIZER), end_id=END_ID)
+    docs, tokenizer = read_corpus(spark, folder), model_path(WORD_TOKENIZER)
+    pieces = pack_examples(docs, tokenizer, end_id=END_ID, limits=DOCUMENT_LIMITS)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "loss_tokens"

@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before it kept. All but the last return the columns of the documents.
+All stages take texts of any length whole, pass null languages and sources through, ignore other
+columns, and give no rows for no rows.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from sessionveil.llm.minhash import Similarity, group_near_duplicates
 from sessionveil.llm.packing import pack_examples
 from sessionveil.llm.pretokens import model_path
 from sessionveil.llm.quality import judge_repetition
-from sessionveil.llm.queries import END_ID, WORD_TOKENIZER, read_corpus
+from sessionveil.llm.queries import DOCUMENT_LIMITS, END_ID, WORD_TOKENIZER, read_corpus
 from sessionveil.llm.substrings import remove_repeated_passages
 from sessionveil.storage import output_folder
 
@@ -30,29 +32,46 @@ def _after_cuts(docs: DataFrame, was_cut: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short or repeat themselves, null and blank texts included."""
+    """Drop documents that are too short or repeat themselves, null and blank texts included.
+
+    Repeated rows all stay or all go.
+    """
     return judge_repetition(docs.select(COLUMNS)).where("kept").select(COLUMNS)
 
 
 def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the blocks of lines that an earlier document has. A document left empty goes."""
+    """Cut the blocks of lines that an earlier document has. A document left empty goes.
+
+    Repeated rows are cut alike, and a row with a null id or text stays as it is.
+    """
     return _after_cuts(remove_aligned_blocks(docs.select(COLUMNS)), "size(removed_lines) > 0")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and rows without id."""
+    """Keep the document with the smallest id of each group of near copies, and rows without id.
+
+    Of repeated rows one stays. Null and blank texts are nobody's copy.
+    """
     grouped = group_near_duplicates(docs.select(COLUMNS), Similarity(0.8, shingle_words=5))
-    return grouped.where("kept").select(COLUMNS)
+    kept = grouped.where("kept").select(COLUMNS)
+    # Unique ids prove that no row is repeated, which saves shuffling all texts again.
+    return kept if docs.groupBy("doc_id").count().where("count > 1").isEmpty() else kept.distinct()
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 35 words or more that recurs. A document left empty goes."""
+    """Cut every passage of 35 words or more that recurs. A document left empty goes.
+
+    Repeated rows recur in each other, and a row with a null id or text stays as it is.
+    """
     return _after_cuts(remove_repeated_passages(docs.select(COLUMNS), window=35), "n_removed > 0")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its ids and its place in a 2,048-token sequence."""
-    return pack_examples(docs, model_path(WORD_TOKENIZER), end_id=END_ID)
+    """One row per piece of a document, with its ids and its place in a 2,048-token sequence.
+
+    Every row is packed, repeated ones too. A null or empty text is the end token alone.
+    """
+    return pack_examples(docs, model_path(WORD_TOKENIZER), end_id=END_ID, limits=DOCUMENT_LIMITS)
 
 
 STAGES = [

@@ -106,6 +106,7 @@ def fingerprint_documents(docs: DataFrame, **versions: str) -> DataFrame:
     Each keyword names a column with another text to compare. ``draft="old_text"`` adds
     ``draft_fingerprint``, ``near_draft`` (see ``likeness``) and ``draft_first_edit``.
     Ids play no part, and repeated rows get the same result. Time is linear in a text's length.
+    A null text is the empty one, and no rows give no rows.
     """
     columns = {"text": "text", **{f"other_{name}": column for name, column in versions.items()}}
     trees = F.struct(*(merkle_tree(column).alias(name) for name, column in columns.items()))
@@ -132,7 +133,8 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
     branches that differ are ever expanded. Returns ``doc_id``, ``change`` (``removed`` or
     ``added``), ``section`` and ``paragraph`` (both from 0, in the snapshot that has it) and
     ``chars``. A paragraph that only moved is no edit. A document without a counterpart, as one
-    with a null id, is removed or added whole.
+    with a null id, is removed or added whole, so also all of them if the other snapshot has no
+    rows. A repeated row repeats its edits, and other columns are ignored.
     """
 
     def differing(sides: list[DataFrame]) -> list[DataFrame]:

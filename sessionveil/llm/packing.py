@@ -75,7 +75,7 @@ def pack_examples(
     examples share a sequence therefore depends on how the input is partitioned.
 
     A null or empty text is ``end_id`` alone. Rows with null or repeated ids are packed like any
-    other, once per row.
+    other, once per row, and no rows give no rows.
     """
     model = share_model(docs.sparkSession, tokenizer)
 

@@ -47,7 +47,8 @@ def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()
     - ``kept``: not ``base_failed``, and within the limits on the fraction and the longest repeat.
 
     Null and blank texts measure zero and are rejected. Rows are judged one by one, so ids play no
-    part and repeated rows get the same result. Memory is in proportion to the longest document.
+    part and repeated rows get the same result. No rows give no rows. Memory is in proportion to
+    the longest document.
     """
     measure = map_values(docs.sparkSession, partial(_measure, rules=rules), _RESULT)
     return with_fields(docs, measure(utf8("text")))

@@ -221,6 +221,7 @@ def encode_pieces(
     whether that gave the text back. Unlike ``decode_pieces``, this needs no second worker.
 
     Null and empty texts have no ids. Row ids play no part, and repeated rows get the same result.
+    No rows give no rows.
     """
     content = share_model(docs.sparkSession, model)
     encode = map_values(
@@ -235,7 +236,8 @@ def decode_pieces(rows: DataFrame, model: str, *, threads: int = 2) -> DataFrame
     """Add ``decoded``, the text of the column ``ids``, to every row, without a shuffle.
 
     Control tokens are left out, and bytes that form no character become U+FFFD. The text is null
-    if the list is null, or holds a null or an id that the model doesn't have.
+    if the list is null, or holds a null or an id that the model doesn't have. Repeated rows get the
+    same result, and no rows give no rows.
     """
     content = share_model(rows.sparkSession, model)
     decode = map_values(

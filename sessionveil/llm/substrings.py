@@ -53,7 +53,7 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 35) -> DataFrame:
     cut) and ``n_removed``. No row is dropped, and a text without repeats stays exactly as it is.
 
     A null text stays null. Rows with a null id take no part and come back whole. Rows that share
-    an id are separate documents, so a repeated row repeats all its windows.
+    an id are separate documents, so a repeated row repeats all its windows. No rows give no rows.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

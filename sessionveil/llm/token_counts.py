@@ -105,7 +105,8 @@ def count_tokens(
     others are encoded through each worker's cache. The table changes only the speed; pass one
     from ``frequent_lengths`` for the same tokenizer to save the pass that builds it.
 
-    Null and empty texts count zero. Ids play no part, and repeated rows get the same result.
+    Null and empty texts count zero. Ids play no part, and repeated rows get the same result. No
+    rows give no rows.
     """
     spark = docs.sparkSession
     model = share_model(spark, tokenizer)

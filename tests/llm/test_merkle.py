@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionveil.llm.merkle import fingerprint_documents, locate_edits
-from tests.llm.corpora import ODD_TEXTS, by_id, frame, sentence
+from tests.llm.corpora import ODD_TEXTS, by_id, frame, prose, sentence, with_clashing_columns
 
 PARAGRAPHS = [sentence(seed, 12) for seed in range(40)]
 
@@ -61,3 +61,25 @@ def test_differing_branches_locate_the_edits(spark):
         (0, "removed", 20),
         (2, "removed", 0),
     ]
+
+
+def test_likeness_matches_a_plain_computation(spark):
+    def weight(paragraphs):
+        return sum(len(paragraph) + 1 for paragraph in paragraphs)
+
+    texts = [*ODD_TEXTS, *("\n".join(prose(seed, seed, vocabulary=30)) for seed in range(60))]
+    rows = [(number, *pair) for number, pair in enumerate(zip(texts, texts[1:]))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, draft string")
+    found = by_id(fingerprint_documents(docs, draft="draft"))
+    for number, *pair in rows:
+        one, other = (set((text or "").split("\n")) for text in pair)
+        expected = 2 * weight(one & other) / (weight(one) + weight(other))
+        assert found[number].near_draft == pytest.approx(expected)
+
+
+def test_edits_of_repeated_rows_and_against_no_rows(spark):
+    twice = fingerprint_documents(frame(spark, [(1, "a"), (1, "a")]))
+    twice = with_clashing_columns(twice, "hash", "section", "change")
+    nothing = fingerprint_documents(frame(spark, []))
+    assert list(map(tuple, locate_edits(nothing, twice).collect())) == [(1, "added", 0, 0, 2)] * 2
+    assert locate_edits(twice, twice).isEmpty() and locate_edits(nothing, nothing).isEmpty()

@@ -61,10 +61,11 @@ def test_every_stage_takes_effect_and_a_run_resumes(spark, tmp_path, output):
         (1, "spam and eggs " * 30),
         (2, f"{sentence(11, 30)}\n{line}"),
         (3, f"{line}\n{sentence(10, 30)}"),
-        (4, body),
+        *[(4, body)] * 2,
         (5, f"{body} edited"),
         (6, f"{sentence(12, 90)} {passage}"),
         (7, f"{passage} {sentence(13, 90)}"),
+        (8, sentence(15, 150_000)),
         (None, sentence(14, 25)),
         *((100 + number, text) for number, text in enumerate(ODD_TEXTS)),
     ]
@@ -73,8 +74,8 @@ def test_every_stage_takes_effect_and_a_run_resumes(spark, tmp_path, output):
 
     tables = [spark.read.parquet(str(path)) for path in sorted(output.iterdir())]
     assert all(table.columns == corpus_pipeline.COLUMNS for table in tables[:-1])
-    clean = {None, 0, 2, 4, 6, 7}
-    kept = [set(by_id(table)) for table in tables[:-1]]
+    clean = {None, 0, 2, 4, 6, 7, 8}
+    kept = [{row.doc_id for row in table.collect()} for table in tables[:-1]]
     assert kept == [clean | {3, 5}, clean | {5}, clean, clean]
     left = by_id(tables[-2])
     assert [left[n].text.strip() for n in (2, 4, 7)] == [sentence(11, 30), body, sentence(13, 90)]

@@ -83,3 +83,12 @@ def test_odd_id_lists_decode_to_defined_texts(spark):
 def test_other_files_are_refused():
     with pytest.raises(ValueError):
         PieceModel.parse(b"")
+
+
+def test_decoding_repeated_rows_extra_columns_and_no_rows(spark):
+    ids = LIBRARY.encode("some text")
+    schema = "ids array<int>, row string, DECODED string"
+    table = spark.createDataFrame([(ids, "mine", "mine")] * 2, schema)
+    found = decode_pieces(table, PIECE_MODEL).collect()
+    assert list(map(tuple, found)) == [(ids, "mine", "some text")] * 2
+    assert decode_pieces(table.limit(0), PIECE_MODEL).collect() == []

@@ -12,7 +12,15 @@ from sessionveil.llm import pretokens
 from sessionveil.llm.batches import _begin_call, hashes_of
 from sessionveil.llm.packing import SequenceLimits, dot_product_bins, pack_examples
 from sessionveil.llm.token_counts import LengthTable, count_tokens, frequent_lengths
-from tests.llm.corpora import BYTE_TOKENIZER, ODD_TEXTS, WORD_TOKENIZER, by_id, frame, sentence
+from tests.llm.corpora import (
+    BYTE_TOKENIZER,
+    ODD_TEXTS,
+    WORD_TOKENIZER,
+    by_id,
+    frame,
+    sentence,
+    with_clashing_columns,
+)
 
 LIBRARY = {path: Tokenizer.from_file(path) for path in (WORD_TOKENIZER, BYTE_TOKENIZER)}
 ENCODERS = {path: pretokens.json_encoder(each.to_str().encode()) for path, each in LIBRARY.items()}
@@ -118,3 +126,30 @@ def test_dot_product_pairs_items_that_complement_each_other():
     demands = np.array([[6, 2], [3, 2], [2, 6], [4, 8], [5, 2]])
     bins = dot_product_bins(demands, np.array([10, 10]))
     assert [sorted(items) for _, items in bins] == [[0, 3], [1, 2, 4]]
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 16), st.just(1), st.integers(0, 8)), min_size=1))
+def test_bins_match_a_plain_packer(demands):
+    def score(item):
+        dimensions = zip(demands[item], room, map(sum, zip(*demands)), capacity)
+        return sum(demand * left * total / size**3 for demand, left, total, size in dimensions)
+
+    capacity, waiting, expected = (16, 4, 8), list(range(len(demands))), []
+    while waiting:
+        room = capacity
+        expected.append([])
+        while fitting := [n for n in waiting if all(a <= b for a, b in zip(demands[n], room))]:
+            expected[-1].append(best := max(fitting, key=score))
+            waiting.remove(best)
+            room = [left - demand for left, demand in zip(room, demands[best])]
+    bins = dot_product_bins(np.array(demands), np.array(capacity))
+    assert [items for _, items in bins] == expected
+
+
+def test_repeated_rows_are_packed_each_and_extra_columns_ignored(spark):
+    docs = frame(spark, [(1, "a b"), (1, "a b"), (None, None)])
+    docs = with_clashing_columns(docs, "prompt", "ids", "offset")
+    pieces = pack_examples(docs, WORD_TOKENIZER, end_id=1).orderBy("doc_id").collect()
+    found = [np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces]
+    assert found == [[1], *[[*_ids("a b"), 1]] * 2]

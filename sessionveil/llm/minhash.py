@@ -41,8 +41,10 @@ SKETCH_BITS = 512
 BAND_MISS = 1e-6
 # How many standard errors an estimate may lie below the threshold and still be confirmed.
 SKETCH_MARGIN = 6
-# A shingle in the prefixes of up to so many documents gives them a group of their own.
+# A shingle in the prefixes of up to so many documents gives them a group of their own, unless one
+# of them would be in more such groups than this, each with a copy of its text.
 RARE_HOLDERS = 16
+RARE_GROUPS = 8
 
 _SAMPLE_SEEDS = combine(*np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64).reshape(2, -1))
 _MULTIPLIERS = (combine(_SAMPLE_SEEDS, _SAMPLE_SEEDS) >> np.uint64(32)).astype(np.uint32) | 1
@@ -171,7 +173,7 @@ def _by_rare_shingles(
     ``leads``. See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008.
 
     Those who can be linked through a rare shingle form a group, named after its members so that a
-    whole shared passage gives only one. Those who need a common shingle stay in the old group.
+    whole shared passage gives only one. All other candidates stay in the old group.
     """
     texts = attach(suspects.select("doc_id", "payload"), members, ["doc_id"])
     listed = partial(_listed_shingles, width=similarity.shingle_words)
@@ -198,8 +200,16 @@ def _by_rare_shingles(
         farthest=(F.max, "reach"),
         name=(F.bit_xor, F.xxhash64("doc_id")),
     ).where("reach >= smallest AND n <= farthest")
-    group = F.expr(f"IF(holders <= {RARE_HOLDERS}, name, group) AS group")
-    groups = candidates.groupBy(group, "doc_id").agg(F.expr("bool_or(reach >= n) AS leads"))
+    rare = F.when(F.col("holders") <= RARE_HOLDERS, F.col("name")).alias("rare")
+    busiest = F.max("memberships").over(Window.partitionBy(F.coalesce("rare", "doc_id")))
+    groups = (
+        candidates.groupBy("group", rare, "doc_id")
+        .agg(F.expr("bool_or(reach >= n) AS leads"))
+        .withColumn("memberships", F.count("rare").over(Window.partitionBy("doc_id")))
+        .withColumn("group", F.coalesce(F.when(busiest <= RARE_GROUPS, F.col("rare")), "group"))
+        .groupBy("group", "doc_id")
+        .agg(F.bool_or("leads").alias("leads"))
+    )
     return stored(attach(groups, members.drop("group"), ["doc_id"]), folder)
 
 

@@ -53,7 +53,8 @@ def remove_aligned_blocks(docs: DataFrame, *, min_block_chars: int = 50) -> Data
     min_chars = max(min_block_chars, 1)
     with scratch_folder(docs.sparkSession) as folder:
         profiles = stored(_profiles(texts_of(docs)), folder)
-        matched = profiles.join(_earlier_runs(profiles, min_chars).hint("merge"), DOCUMENT)
+        matches = stored(_earlier_runs(profiles, min_chars), folder)
+        matched = profiles.join(matches.hint("merge"), DOCUMENT)
         removals = checkpoint(map_batches(matched, partial(_align, min_chars=min_chars), _REMOVALS))
 
     text = F.col("row.text")

@@ -1,8 +1,11 @@
-"""Column expressions. All of them run in the JVM and ignore the session's time zone."""
+"""Column expressions. None of them depends on the session's time zone."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Options of ``from_json`` for what this library wrote itself, which may hold strings of any length.
+OWN_JSON = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
+
 
 def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column

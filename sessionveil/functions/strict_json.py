@@ -41,6 +41,7 @@ NOT_OBJECT = "not_object"
 _BYTE_ORDER_MARK = "\ufeff"
 _TOKEN = f"end_{secrets.token_hex(8)}"
 _ROOT = "$[0]"
+_SHALLOW_BRACKETS = 100
 _NAMED_FIELDS = "map<string, struct<json_type: string, text: string, whole: bigint>>"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -138,9 +139,20 @@ class JsonColumn:
     parsed: str = "parsed_json"
     tokenized: str = "tokenized_json"
 
-    def parse(self, rows: DataFrame, read: Callable[[dict], Any], schema: str) -> DataFrame:
-        """Add ``parsed``, and ``tokenized`` with what ``read`` makes of a refused text."""
-        rows = with_computed_once(rows, self.parsed, F.expr(_parse_sql(self.text)))
+    def parse(
+        self, rows: DataFrame, read: Callable[[dict], Any], schema: str, shallow: bool = False
+    ) -> DataFrame:
+        """Add ``parsed``, and ``tokenized`` with what ``read`` makes of a refused text.
+
+        ``schema_of_variant`` overflows the stack on values that Spark still parses. To use it on
+        whole documents, ask for ``shallow`` ones; any that may be deep then count as refused.
+        """
+        parsed = _parse_sql(self.text)
+        if shallow:
+            without = f"replace(replace(`{self.text}`, '{{'), '[')"
+            brackets = f"octet_length(`{self.text}`) - octet_length({without})"
+            parsed = f"IF({brackets} <= {_SHALLOW_BRACKETS}, {parsed}, NULL)"
+        rows = with_computed_once(rows, self.parsed, F.expr(parsed))
         refused = F.when(F.col(self.parsed).isNull(), F.col(self.text))
         return with_tokenized(rows, self.tokenized, refused, read, schema)
 
@@ -185,20 +197,21 @@ class JsonColumn:
     def integer_at(self, path: str, absent: int | None = None) -> Column:
         """One of the ``integers``; ``absent`` if the key is missing or its parent is no object."""
         value, token = F.col(f"fetched_json.{path}"), F.expr(self._token(path))
-        is_text = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+        text, number = value.try_cast("binary").cast("string"), value.try_cast("bigint")
         return (
             F.when(token.isNotNull(), F.coalesce(token["whole"], whole_number(token["text"])))
             .when(value.isNull(), absent)
-            .when(is_text, whole_number(value.try_cast("string")))
-            .otherwise(value.try_cast("bigint"))
+            .when(text.isNotNull(), whole_number(text))
+            .when(number.isNotNull() & (F.schema_of_variant(value) != "BOOLEAN"), number)
         )
 
     def boolean_at(self, path: str) -> Column:
         """One of the ``booleans``; null for a value of any other type."""
         value, token = f"fetched_json.{path}", self._token(path)
         return F.expr(
-            f"""CASE WHEN schema_of_variant({value}) = 'BOOLEAN' THEN boolean({value})
-                     WHEN {token}.json_type = 'boolean' THEN boolean({token}.text) END"""
+            f"""CASE WHEN {token}.json_type = 'boolean' THEN boolean({token}.text)
+                     WHEN try_cast({value} AS boolean) IS NULL THEN NULL
+                     WHEN schema_of_variant({value}) = 'BOOLEAN' THEN boolean({value}) END"""
         )
 
     def _token(self, path: str) -> str:

@@ -42,7 +42,7 @@ def document_fields() -> Column:
 
 
 def _tokenized_fields(document: dict) -> list[tuple[bytes, str]]:
-    """The same fields, with their types, of a document that only the tokenizer could read."""
+    """The same fields, with their types, of a document that the tokenizer has read."""
     fields = list(document.items())
     for parent, value in document.items():
         if isinstance(value, dict):
@@ -65,7 +65,7 @@ def field_profile(files: DataFrame) -> DataFrame:
     Documents come in few shapes, so they are counted by shape and only one of each is taken apart.
     """
     shapes = checkpoint(
-        DOCUMENT.parse(files, _tokenized_fields, _TYPED_FIELDS)
+        DOCUMENT.parse(files, _tokenized_fields, _TYPED_FIELDS, shallow=True)
         .where(DOCUMENT.fault().isNull())
         .groupBy(
             F.schema_of_variant(DOCUMENT.value()).alias("shape"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionveil.functions import hits
+from sessionveil.functions import OWN_JSON, hits
 from sessionveil.operators.ordered import OrderedGroups
 from sessionveil.schemas import MESSAGE, SUMMARISED_SESSION
 
@@ -68,7 +68,7 @@ def message_text() -> Column:
 
 def message_fields(text: Column | str) -> Column:
     """The inverse of ``message_text``, for messages that this library wrote."""
-    return F.from_json(text, MESSAGE, {"mode": "FAILFAST"}).cast(SUMMARISED_SESSION)
+    return F.from_json(text, MESSAGE, OWN_JSON).cast(SUMMARISED_SESSION)
 
 
 def summary_counts() -> list[Column]:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sessionveil.functions import OWN_JSON
 from sessionveil.sources.tables import small_table
 from sessionveil.storage import Location, scratch_folder
 from sessionveil.workers import file_system, ship_package
@@ -27,7 +28,6 @@ DRIVER_BYTES = 2**20
 _HEAD, _SEPARATOR, _TAIL = "[\n", ",\n", "\n]\n"
 _PIECES = "offset bigint, head string, part string, length bigint, tail string"
 _COPY_BYTES = 8 * 2**20
-_READING = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
 
 
 def json_line(*fields: Column | str) -> Column:
@@ -110,5 +110,5 @@ def _bytes_of(piece: dict) -> Iterator[bytes]:
 def read_json_array(source: Location, schema: StructType | str) -> DataFrame:
     """The records of an array in this layout. A line that is no record fails the job."""
     lines = source.spark.read.text(source.uri, lineSep="\n").where("value NOT IN ('[', ']', '')")
-    record = F.from_json(F.rtrim("value", F.lit(",")), schema, _READING)
+    record = F.from_json(F.rtrim("value", F.lit(",")), schema, OWN_JSON)
     return lines.select(F.inline(F.array(record)))

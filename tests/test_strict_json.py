@@ -9,6 +9,7 @@ from sessionveil.functions import json_tokens
 from sessionveil.operators.exports import parse_lines
 from sessionveil.operators.silver import flatten_documents
 from sessionveil.plans.ingest import bronze
+from sessionveil.plans.layers.gold import bronze_to_gold_run
 from sessionveil.schemas import SILVER_COLUMNS
 from tests import plain_python as plain
 from tests.samples import DAMAGED_JSON, ODD_OBJECTS, bronze_file
@@ -132,6 +133,18 @@ def test_depth_has_no_limit():
         json_tokens.parse(text[:-1])
 
 
+def test_documents_just_within_the_parsers_depth_overflow_no_stack(spark, tables):
+    deep = '{"a":' * 995 + "1" + "}" * 995
+    text = f'{{"visitNumber":{deep},"consent":{{"analytics":{deep}}},"hits":[{{"type":{deep}}}]}}'
+    tables.add(bronze_files=[bronze_file("a", text)])
+    files = spark.read.parquet(f"{tables.path}/bronze_files.parquet")
+    flat = flatten_documents(files, ["visit_number", "consent"])
+    assert rows(flat.select("reason", "visit_number", "consent")) == [(None, None, None)]
+    assert bronze.bronze_schema_drift(spark, tables.path).count() == 5
+    lines = parse_lines(files.selectExpr("1 line_id", "file_path file_name", "file_text line_text"))
+    assert rows(lines.select("kind", "session.hits.type")) == [("session", [None])]
+
+
 def test_huge_documents_keep_their_keys_types_and_values(spark, tables):
     word, digits, key = "é" + "w" * 20_100_000, "7" * 1_100, "k" * 60_000
     texts = {
@@ -160,6 +173,7 @@ def test_huge_documents_keep_their_keys_types_and_values(spark, tables):
     files = spark.read.parquet(f"{tables.path}/bronze_files.parquet")
     flat = flatten_documents(files.where("file_path = 'events/string'"), ["device", "consent"])
     assert rows(flat.select("reason", "device", "consent")) == [(None, word, False)]
+    assert (word,) in rows(bronze_to_gold_run(spark, tables.path).select("group_key"))
 
 
 def test_repeated_keys_need_no_setting_of_the_session(spark):

@@ -22,6 +22,7 @@ POLL_SECONDS = 30
 
 _SIGHTINGS = f"{TABLES['bronze_writes']}, content_bytes bigint, poll bigint"
 _EARLIEST = "_earliest_poll"
+_BEFORE_ALL_POLLS = -(2**63)
 
 
 def watch_store(
@@ -91,12 +92,12 @@ class HistoryReplay:
         arrival = F.struct("arrived_at", "write_id").alias("arrival")
         narrow = sightings.select(*COLUMNS, "poll", "write_id", arrival)
         seen = latest_per_key(narrow, ["file_path", "poll"], "arrival")
-        # The index's row of a path has no poll, and so comes before all that the polls saw.
-        stamped = seen.drop("arrival").unionByName(self._changes.index().read(), True)
+        known = self._changes.index().read().withColumn("poll", F.lit(_BEFORE_ALL_POLLS))
+        stamped = seen.drop("arrival").unionByName(known, allowMissingColumns=True)
         paths = OrderedGroups.fit(sightings, ["file_path"], ["poll"])
         changes = (
             paths.previous(stamped.withColumn("stamp", stamp()), "stamp", "before")
-            .where(F.col("poll").isNotNull() & differs_from_before())
+            .where(F.col("write_id").isNotNull() & differs_from_before())
             .withColumn("polled_at", F.timestamp_seconds("poll"))
         )
         texts = sightings.select("write_id", "file_text")

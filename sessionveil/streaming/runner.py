@@ -12,6 +12,7 @@ from sessionveil.operators.ordered import latest_per_key
 from sessionveil.session import defaults
 from sessionveil.sinks.versioned import VersionedTable
 from sessionveil.storage import PARQUET_SETTINGS, Location, is_local, output_folder
+from sessionveil.workers import ship_package
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 STREAM_SETTINGS = {
@@ -32,6 +33,8 @@ def start(writer: DataStreamWriter, location: Location, every: str | None) -> St
     if is_local(location.spark):
         # Each partition is a state store of its own, and 200 are too many for one machine.
         settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    # What a batch adds to Spark's files belongs to its own session, and would go with it.
+    ship_package(location.spark)
     # A stream copies the session's settings as it starts.
     with defaults(location.spark, settings):
         return writer.start()

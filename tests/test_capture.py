@@ -94,6 +94,14 @@ def test_a_write_that_comes_after_its_poll_is_seen_by_the_next(spark, tables, ou
     assert polls == {"events/a": 60, "events/late": 90}
 
 
+def test_a_path_that_takes_most_writes_is_sliced_and_still_compared(spark, tables, output):
+    flood = [bronze_write(n, "hot", "{}", 40 + 30 * (n > 70_000)) for n in range(1, 80_000)]
+    for writes in ([bronze_write(0, "hot", "")], flood):
+        tables.add(bronze_writes=writes)
+        found = bronze_change_capture_stream(spark, tables.path, str(output))
+    assert_same_rows(rows(found), polled_changes(tables.records("bronze_writes")))
+
+
 def test_polls_of_a_real_folder_log_every_change_once(spark, store, output, caplog):
     def logged():
         writes = ChangeLog(Location(spark, output)).read().orderBy("arrived_at", "file_path")

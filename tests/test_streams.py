@@ -191,11 +191,13 @@ def test_a_failed_refresh_is_retried_without_counting_twice(spark, tables, outpu
         raise OSError("made-up failure")
 
     tables.add(bronze_files=[bronze_file("a", "{}"), bronze_file("b", "{}")])
+    refresh = GoldRefresh(*(Location(spark, output / name) for name in ("silver", "gold", "state")))
+    files = stream_table(spark, tables.path, "bronze_files")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(GoldStore, "publish", fail)
-        gold_refresh_stream(spark, tables.path, str(output))
-    gold = keyed(rows(gold_refresh_stream(spark, tables.path, str(output))), 2)
-    assert gold[COUNTS, "unknown"][0] == 2
+        refresh.start(files, every=None).awaitTermination()
+    refresh.start(files, every=None).awaitTermination()
+    assert keyed(rows(refresh.latest()), 2)[COUNTS, "unknown"][0] == 2
 
 
 def test_a_backlog_is_refreshed_in_bounded_batches(spark, tables, output, monkeypatch):

@@ -49,10 +49,12 @@ class ChangeLog:
         """
         if not store.exists():
             raise FileNotFoundError(f"there is no Bronze store at {store}")
-        fetched = with_contents(store, self.index().changed_in(store, folders))
+        changed = self.index().changed_in(store, folders)
+        if changed.isEmpty():
+            return 0
         now = F.lit(max(int(time.time()), (self.last_poll() or 0) + 1))
         seen = {"polled_at": F.timestamp_seconds(now), "content_bytes": content_bytes()}
-        return self.append(fetched.withColumns(seen).where(differs_from_before()))
+        return self.append(with_contents(store, changed).withColumns(seen).where(differs_from_before()))
 
     def append(self, changes: DataFrame) -> int:
         """Commit the files that later polls saw, with their stamp ``before``. Returns how many.

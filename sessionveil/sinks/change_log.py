@@ -54,7 +54,8 @@ class ChangeLog:
             return 0
         now = F.lit(max(int(time.time()), (self.last_poll() or 0) + 1))
         seen = {"polled_at": F.timestamp_seconds(now), "content_bytes": content_bytes()}
-        return self.append(with_contents(store, changed).withColumns(seen).where(differs_from_before()))
+        fetched = with_contents(store, changed).withColumns(seen)
+        return self.append(fetched.where(differs_from_before()))
 
     def append(self, changes: DataFrame) -> int:
         """Commit the files that later polls saw, with their stamp ``before``. Returns how many.

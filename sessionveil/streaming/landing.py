@@ -11,18 +11,25 @@ from sessionveil.sinks.messages import to_bronze_files
 from sessionveil.sources.bronze import EVENTS_FOLDER, read_bronze
 from sessionveil.sources.tables import stream_table
 from sessionveil.storage import Location, output_folder
-from sessionveil.streaming.runner import start
+from sessionveil.streaming.runner import batch_folder
+from sessionveil.streaming.seen import SeenIds
 
 
 def start_landing(events: DataFrame, bronze: Location, every: str | None = None) -> StreamingQuery:
     """Append each message once, uncleaned, to a store in the ``packed`` layout.
 
-    Spark's file sink never changes a file, and shows readers only the files of complete batches.
+    A batch appears as one new folder, all at once, and is never changed. Copies of a message are
+    combined before the shuffle, and landed ids are remembered as bitmaps.
     """
-    messages = events.dropDuplicates(["message_id"])
-    files = to_bronze_files(messages, "message_id", F.col("enqueued_at"))
-    writer = files.writeStream.format("parquet").option("path", (bronze / EVENTS_FOLDER).uri)
-    return start(writer, bronze, every)
+    store = bronze / EVENTS_FOLDER
+    if (store / "_spark_metadata").exists():
+        raise ValueError(f"{store} belongs to a file sink, whose log would hide what lands there")
+
+    def land(messages: DataFrame, batch_id: int) -> None:
+        files = to_bronze_files(messages, "message_id", F.col("enqueued_at"))
+        store.publish_once(batch_folder(store, batch_id).name, lambda folder: folder.save(files))
+
+    return SeenIds(bronze).start(events, land, every)
 
 
 def bronze_landing_stream(

@@ -18,6 +18,7 @@ from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, TimestampType
 
+from sessionveil.schemas import TABLES
 from sessionveil.sources.tables import file_stream, small_table
 from sessionveil.storage import Location
 from sessionveil.workers import as_batch, file_system, ship_package
@@ -53,7 +55,10 @@ class OrderedBacklog:
 
     Files may be written in any order. Files that come after an admission follow it, whatever their
     values. Nulls come first, and rows that tie share a batch. If the files overlap so much that
-    each batch would read far more than its own rows, they are sorted once, into ``state``.
+    each batch would read far more than its own rows, they are sorted once, into ``state``. So are
+    files that only Spark's readers can open; ``state`` must then be within Arrow's reach.
+
+    ``schema`` may leave out columns and fields, which are then neither read nor sorted.
     """
 
     def __init__(self, table: Location, schema: str, order: str, state: Location):
@@ -71,15 +76,17 @@ class OrderedBacklog:
         for name in set(earlier) - set(self._admitted):
             self._admitted[name] = json.loads((self._tickets / name / _ADMITTED).read_text())
         files = sorted(set(self._files_of(self._table)).difference(*self._admitted.values()))
-        groups = self._row_groups(files)
-        if not groups:
+        if not files:
             return 0
         first = int((self._tickets / earlier[-1]).names("0")[-1]) + 1 if earlier else 0
         name = f"from-{_numbered(first)}"
-        if _most_rows_read(groups) > 3 * max(BATCH_ROWS, *(group.rows for group in groups)):
+        groups = self._row_groups(files) if _can_open(files[0]) else None
+        if groups is None or _overlap_too_much(groups):
             rows = self._read(files).orderBy(self._order)
             (self._sorted / name).save(rows, maxRecordsPerFile=str(BATCH_ROWS // 2 + 1))
             groups = self._row_groups(self._files_of(self._sorted / name))
+        if not groups:
+            return 0
         tickets = _tickets(groups)
 
         def issue(folder: Location) -> None:
@@ -98,18 +105,26 @@ class OrderedBacklog:
         reader = file_stream(self._spark).options(maxFilesPerTrigger=1, recursiveFileLookup=True)
         return reader.schema(_TICKET).json(self._tickets.uri)
 
-    def keys(self, *columns: str) -> DataFrame:
-        """The same stream with a few flat columns of each batch's rows, to keep keyed state by."""
-        schema, order = StructType([self._schema[name] for name in columns]), self._order
-        wanted = to_arrow_schema(schema)
+    def keys(self, *columns: str, copies_by: str | None = None) -> DataFrame:
+        """The same stream with a few columns of each batch's rows, to keep keyed state by.
+
+        The default is all columns of the schema. Rows that agree in the bigint column ``copies_by``
+        are copies, and those that are read together go on as one. A stream that drops the remaining
+        copies then has no hot key.
+        """
+        columns, order = columns or self._schema.names, self._order
+        schema = StructType([self._schema[name] for name in columns])
+        wanted, names = to_arrow_schema(schema), sorted({*_leaves(schema), order})
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in (row for batch in batches for row in batch.to_pylist()):
                 with _open(part["file"]) as file:
-                    names = list({*columns, order})
                     for rows in file.iter_batches(row_groups=[part["number"]], columns=names):
                         places = _as_numbers(rows[order]).to_numpy()
                         own = rows.filter((places >= part["lower"]) & (places <= part["upper"]))
+                        if copies_by:
+                            ids = _as_numbers(own[copies_by]).to_numpy()
+                            own = own.take(np.unique(ids, return_index=True)[1])
                         yield own.select(columns).cast(wanted)
 
         ship_package(self._spark)
@@ -143,9 +158,12 @@ class OrderedBacklog:
         return list(map(unquote, self._read([table.uri]).inputFiles()))
 
     def _row_groups(self, files: Sequence[str]) -> list[_RowGroup]:
-        """One entry for each row group, as many as Spark itself plans splits."""
+        """One entry for each row group, as many as Spark itself plans splits.
+
+        Only executors read rows, so files without statistics go to them however few they are.
+        """
         order = self._order
-        if len(files) <= DRIVER_FOOTERS:
+        if len(files) <= DRIVER_FOOTERS and all(_has_statistics(file, order) for file in files):
             return [group for file in files for group in _footer(file, order)]
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,6 +176,24 @@ class OrderedBacklog:
         return [_RowGroup(*row) for row in shared_out.mapInArrow(read, _ROW_GROUPS).collect()]
 
 
+def admit_table(
+    data_dir: str, name: str, order: str, state: Location, schema: str | None = None
+) -> OrderedBacklog:
+    """A table of a data folder as a backlog under ``state``, with all its files admitted."""
+    table = Location(state.spark, data_dir) / f"{name}.parquet"
+    backlog = OrderedBacklog(table, schema or TABLES[name], order, state / "backlog")
+    backlog.admit()
+    return backlog
+
+
+def _leaves(schema: StructType) -> Iterator[str]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from (f"{field.name}.{path}" for path in _leaves(field.dataType))
+        else:
+            yield field.name
+
+
 def _numbered(ticket: int) -> str:
     return f"{ticket:012d}"
 
@@ -176,25 +212,46 @@ def _open(uri: str) -> pq.ParquetFile:
     return pq.ParquetFile(path, filesystem=files, coerce_int96_timestamp_unit="us")
 
 
+def _can_open(uri: str) -> bool:
+    try:
+        _open(uri).close()
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
 def _as_numbers(values: pa.Array) -> pa.Array:
     if pa.types.is_timestamp(values.type):
         values = values.cast(pa.timestamp("us", values.type.tz), safe=False)
     return values.cast(pa.int64()).fill_null(_FIRST)
 
 
+def _stated_ends(file: pq.ParquetFile, order: str) -> dict[int, pa.Array | None]:
+    """The extreme values of each row group that has rows, or None where the footer lacks them."""
+    column, ends = [each.path for each in file.schema].index(order), {}
+    kind = file.schema_arrow.field(order).type
+    for number in range(file.num_row_groups):
+        group = file.metadata.row_group(number)
+        known = group.column(column).statistics
+        if known and known.has_min_max and known.has_null_count:
+            least = None if known.null_count else known.min_raw
+            ends[number] = pa.array([least, known.max_raw], kind)
+        elif group.num_rows:
+            ends[number] = None
+    return ends
+
+
+def _has_statistics(uri: str, order: str) -> bool:
+    with _open(uri) as file:
+        return all(ends is not None for ends in _stated_ends(file, order).values())
+
+
 def _footer(uri: str, order: str) -> Iterator[_RowGroup]:
     """A file's row groups that have rows. Where statistics don't tell, the one column is read."""
     with _open(uri) as file:
-        column = [each.path for each in file.schema].index(order)
-        for number in range(file.num_row_groups):
+        for number, stated in _stated_ends(file, order).items():
             group = file.metadata.row_group(number)
-            if not group.num_rows:
-                continue
-            known = group.column(column).statistics
-            if known and known.has_min_max and known.null_count == 0:
-                values = pa.array([known.min, known.max])
-            else:
-                values = file.read_row_group(number, [order])[order]
+            values = file.read_row_group(number, [order])[order] if stated is None else stated
             ends = pc.min_max(_as_numbers(values)).as_py()
             yield _RowGroup(uri, number, group.num_rows, ends["min"], ends["max"])
 
@@ -220,6 +277,11 @@ def _most_rows_read(groups: Sequence[_RowGroup]) -> int:
     return max(accumulate(steps))
 
 
+def _overlap_too_much(groups: Sequence[_RowGroup]) -> bool:
+    sizes = [group.rows for group in groups]
+    return bool(sizes) and _most_rows_read(groups) > 3 * max(BATCH_ROWS, *sizes)
+
+
 def _tickets(groups: Sequence[_RowGroup]) -> list[str]:
     """For each batch, one line of JSON per row group that it overlaps."""
     uppers = _upper_ends(groups)

@@ -10,9 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sessionveil.operators.ordered import OrderedGroups
 from sessionveil.operators.sessions import summarise_sessions, summary_counts
-from sessionveil.schemas import TABLES
 from sessionveil.sinks.messages import from_messages, to_messages, write_messages
-from sessionveil.sources.backlog import OrderedBacklog
+from sessionveil.sources.backlog import OrderedBacklog, admit_table
 from sessionveil.storage import Location, output_folder, scratch_folder
 from sessionveil.streaming.runner import (
     batch_folder,
@@ -98,9 +97,7 @@ def session_feed_stream(
 ) -> DataFrame:
     """Run the feed over the arriving sessions, and return what the published messages say."""
     location = output_folder(spark, output_dir, "feed") / "live_feed"
-    table = Location(spark, data_dir) / "raw_sessions.parquet"
-    backlog = OrderedBacklog(table, TABLES["raw_sessions"], "arrival_seq", location / "backlog")
-    backlog.admit()
+    backlog = admit_table(data_dir, "raw_sessions", "arrival_seq", location)
     start_backlog_feed(backlog, location).awaitTermination()
     published = (location / "messages").read("arrival_seq bigint, value string", recursive=True)
     return from_messages(published).select(

@@ -27,13 +27,17 @@ from sessionveil.functions.clock import (
 )
 from sessionveil.privacy import DEFAULT_BUDGET, PURE_BUDGET, Budget, Noise, PrivateAggregation
 from sessionveil.privacy.continual import CounterTree
-from sessionveil.sources.tables import read_table, stream_table
+from sessionveil.sources.backlog import admit_table
+from sessionveil.sources.tables import read_table
 from sessionveil.storage import Location, empty_frame, output_folder
 from sessionveil.streaming.runner import LiveTable
 
 _THROUGH = "through="
 # At least as long as any period, so that nothing is forgotten before it is released.
 _REMEMBERED_FOR = "1 day"
+_MESSAGES = (
+    "message_id bigint, enqueued_at timestamp, visit_date string, geo struct<continent: string>"
+)
 
 
 def _counts_per_period(events: DataFrame, seconds: int) -> DataFrame:
@@ -190,6 +194,12 @@ class RunningTotals:
         )
 
 
+def _arriving_messages(data_dir: str, state: Location) -> DataFrame:
+    """The broker's backlog in bounded batches, ordered so that no period is released too early."""
+    backlog = admit_table(data_dir, "session_events", "enqueued_at", state, _MESSAGES)
+    return backlog.keys(copies_by="message_id")
+
+
 def dp_daily_release_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, ended: bool = True
 ) -> DataFrame:
@@ -198,8 +208,9 @@ def dp_daily_release_stream(
     Pass ``ended=False`` while more messages may come, to keep the last day open.
     """
     output = output_folder(spark, output_dir, "releases")
-    release = DailyRelease(output / "gold" / "daily_sessions", output / "state" / "daily_sessions")
-    release.start(stream_table(spark, data_dir, "session_events")).awaitTermination()
+    state = output / "state" / "daily_sessions"
+    release = DailyRelease(output / "gold" / "daily_sessions", state)
+    release.start(_arriving_messages(data_dir, state)).awaitTermination()
     if ended:
         release.close()
     return release.read()
@@ -213,12 +224,10 @@ def dp_running_total_stream(
     Pass ``ended=False`` while more messages may come, to keep the remaining hours open.
     """
     output = output_folder(spark, output_dir, "releases")
-    totals = RunningTotals(
-        output / "gold" / "running_totals",
-        output / "state" / "running_totals",
-        read_table(spark, data_dir, "geo_countries"),
-    )
-    totals.start(stream_table(spark, data_dir, "session_events")).awaitTermination()
+    state = output / "state" / "running_totals"
+    countries = read_table(spark, data_dir, "geo_countries")
+    totals = RunningTotals(output / "gold" / "running_totals", state, countries)
+    totals.start(_arriving_messages(data_dir, state)).awaitTermination()
     if ended:
         totals.close()
     return totals.read()

@@ -76,15 +76,12 @@ def key_totals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 class LiveTable:
     """The stored result of a streaming aggregation, updated after every batch."""
 
-    def __init__(
-        self, location: Location, schema: str, keys: Sequence[str], snapshot_every: int = 16
-    ):
+    def __init__(self, location: Location, schema: str, keys: Sequence[str]):
         self._location = location
         self._table = VersionedTable(
             location,
             f"{schema}, batch_id bigint",
             lambda rows: latest_per_key(rows, keys, "batch_id"),
-            snapshot_every,
         )
 
     def start(

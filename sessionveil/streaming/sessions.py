@@ -13,12 +13,23 @@ from sessionveil.functions.clock import DAY_SECONDS, HOUR_SECONDS, MICROS
 from sessionveil.functions.values import all_present, sum_or_zero, whole_number
 from sessionveil.operators.ordered import first_per_group
 from sessionveil.schemas import TABLES
+from sessionveil.sinks.versioned import VersionedTable
+from sessionveil.sources.backlog import OrderedBacklog, admit_table
 from sessionveil.sources.tables import file_stream, stream_table
 from sessionveil.storage import Location, output_folder, scratch_folder
-from sessionveil.streaming.runner import LiveTable, batch_folder, skip_batch, start, with_key_totals
+from sessionveil.streaming.runner import (
+    batch_folder,
+    key_totals,
+    skip_batch,
+    start,
+    with_key_totals,
+)
+from sessionveil.streaming.seen import SeenIds
 
-ADMITTED = "arrival_seq bigint, visitor_id string, visit_date string, group_no int, row_no int"
-_CANDIDATES = "arrival_seq bigint, visitor_id string, visit_date string, opened bigint, row_no int"
+ARRIVALS = "arrival_seq bigint, visitor_id string, visit_date string"
+ADMITTED = f"{ARRIVALS}, group_no int, row_no int"
+_CANDIDATES = f"{ARRIVALS}, opened bigint, row_no int"
+_SESSION = ["visitor_id", "visit_id", "own_session"]
 _DAY = ["visitor_id", "visit_date"]
 HOURLY_TRAFFIC = (
     "hour_start timestamp, continent string, sessions bigint, late_sessions bigint,"
@@ -28,32 +39,59 @@ HOURLY_TRAFFIC = (
 PLAUSIBLE_START = (0, 4_000_000_000)
 
 
-def start_deduplication(
-    events: DataFrame, location: Location, every: str | None = None
-) -> StreamingQuery:
-    """Append the first message of every session to ``sessions/``, however late its repeats come.
-
-    A message without a visitor or visit id is a session of its own. ``dropDuplicates`` would keep
-    an arbitrary message of a batch; here a session is new if the batch holds all its rows so far,
-    and its smallest ``message_id`` wins.
-    """
-    session = ["visitor_id", "visit_id", "own_session"]
+def _with_session(events: DataFrame) -> DataFrame:
     anonymous = F.col("visitor_id").isNull() | F.col("visit_id").isNull()
-    keyed = events.withColumn("own_session", F.when(anonymous, F.col("message_id")))
+    return events.withColumn("own_session", F.when(anonymous, F.col("message_id")))
+
 
+def _start_first_messages(
+    stream: DataFrame,
+    messages_and_totals: Callable[[DataFrame, int], DataFrame],
+    location: Location,
+    every: str | None,
+) -> StreamingQuery:
     def append(batch: DataFrame, batch_id: int) -> None:
         folder = batch_folder(location / "sessions", batch_id)
         if folder.is_complete():
             skip_batch(batch)
             return
-        sessions = batch.groupBy(*session).agg(
-            F.min_by(F.struct(*events.columns), "message_id").alias("first"),
+        rows = messages_and_totals(batch, batch_id)
+        message = F.struct(*rows.drop("own_session", "rows_so_far").columns)
+        sessions = rows.groupBy(*_SESSION).agg(
+            F.min_by(message, "message_id").alias("first"),
             (F.count("message_id") == F.max("rows_so_far")).alias("is_new"),
         )
         folder.save(sessions.where("is_new").select("first.*"))
 
-    writer = with_key_totals(keyed, session).writeStream.outputMode("update").foreachBatch(append)
-    return start(writer, location, every)
+    return start(stream.writeStream.outputMode("update").foreachBatch(append), location, every)
+
+
+def start_deduplication(
+    events: DataFrame, location: Location, every: str | None = None
+) -> StreamingQuery:
+    """Append the first message of every session to ``sessions/``, however late its repeats come.
+
+    A message without a visitor or visit id is a session of its own. ``dropDuplicates`` would keep
+    an arbitrary message of a batch; here a session is new if the batch holds all its rows so far,
+    and its smallest ``message_id`` wins.
+    """
+    both = with_key_totals(_with_session(events), _SESSION)
+    return _start_first_messages(both, lambda batch, _: batch, location, every)
+
+
+def start_backlog_deduplication(
+    backlog: OrderedBacklog, location: Location, every: str | None = None
+) -> StreamingQuery:
+    """Like ``start_deduplication``, for the bounded batches of a table in ``message_id`` order.
+
+    Only ids pass through the stream, to keep the counts. The messages are read where they lie.
+    """
+
+    def with_messages(totals: DataFrame, batch_id: int) -> DataFrame:
+        return _with_session(backlog.rows(batch_id)).unionByName(totals, allowMissingColumns=True)
+
+    ids = _with_session(backlog.keys("message_id", "visitor_id", "visit_id"))
+    return _start_first_messages(key_totals(ids, _SESSION), with_messages, location, every)
 
 
 def dedupe_sessions_stream(
@@ -61,8 +99,8 @@ def dedupe_sessions_stream(
 ) -> DataFrame:
     """Pass each session on once, although the feed repeats sessions and the broker messages."""
     location = output_folder(spark, output_dir, "sessions") / "deduplicated"
-    events = stream_table(spark, data_dir, "session_events")
-    start_deduplication(events, location).awaitTermination()
+    backlog = admit_table(data_dir, "session_events", "message_id", location)
+    start_backlog_deduplication(backlog, location).awaitTermination()
     kept = (location / "sessions").read(TABLES["session_events"], recursive=True)
     return kept.select(
         "message_id",
@@ -80,6 +118,8 @@ class ContributionGate:
     Two streams keep the used allowances as keyed state, so a batch reads nothing of the past but
     its own keys. The first passes each day's first rows on to ``candidates/``. The second, fed by
     those few rows, knows when each of a visitor's days began, and appends to ``admitted/``.
+
+    A location is fed either by ``start`` or by ``drain``, since their checkpoints differ.
     """
 
     def __init__(self, location: Location, max_groups: int = 3, max_rows: int = 2):
@@ -91,23 +131,39 @@ class ContributionGate:
 
     def start(self, sessions: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start both streams. Without ``every``, the first has drained when this returns."""
+        limiting = self._limit_rows(sessions, every)
+        if not every:
+            limiting.awaitTermination()
+        reader = file_stream(self._location.spark).schema(_CANDIDATES)
+        candidates = reader.parquet(self._candidates.uri, recursiveFileLookup=True)
+        return [limiting, self._limit_days(candidates, every)]
+
+    def drain(self, sessions: OrderedBacklog) -> None:
+        """Take a backlog in ``arrival_seq`` order through both streams, each in bounded batches.
+
+        The candidates may be cut anywhere, since a day's first row comes before its others.
+        """
+        self._limit_rows(sessions.keys("arrival_seq", *_DAY), None).awaitTermination()
+        state = self._location / "progress" / "backlog"
+        candidates = OrderedBacklog(self._candidates, _CANDIDATES, "arrival_seq", state)
+        candidates.admit()
+        self._limit_days(candidates.keys(), None).awaitTermination()
+
+    def read(self) -> DataFrame:
+        return self._admitted.read(ADMITTED, recursive=True)
+
+    def _limit_rows(self, sessions: DataFrame, every: str | None) -> StreamingQuery:
         arrivals = sessions.where(all_present(*_DAY)).select("arrival_seq", *_DAY)
         days = arrivals.groupBy(*_DAY).agg(
             F.count("*").alias("rows_so_far"), F.min("arrival_seq").alias("opened")
         )
         self._candidates.mark_complete()
-        limiting = self._start(arrivals, days, self._first_rows, "candidates", every)
-        if not every:
-            limiting.awaitTermination()
+        return self._start(arrivals, days, self._first_rows, "candidates", every)
 
-        reader = file_stream(self._location.spark).schema(_CANDIDATES)
-        candidates = reader.parquet(self._candidates.uri, recursiveFileLookup=True)
+    def _limit_days(self, candidates: DataFrame, every: str | None) -> StreamingQuery:
         first_days = F.slice(F.sort_array(F.collect_set("opened")), 1, self._max_groups)
         visitors = candidates.groupBy("visitor_id").agg(first_days.alias("first_days"))
-        return [limiting, self._start(candidates, visitors, _first_days, "admitted", every)]
-
-    def read(self) -> DataFrame:
-        return self._admitted.read(ADMITTED, recursive=True)
+        return self._start(candidates, visitors, _first_days, "admitted", every)
 
     def _start(
         self,
@@ -160,51 +216,60 @@ def bound_contributions_stream(
 
     Later private releases can use them without another look at history.
     """
-    gate = ContributionGate(output_folder(spark, output_dir, "sessions") / "contributions")
-    for stream in gate.start(stream_table(spark, data_dir, "raw_sessions")):
-        stream.awaitTermination()
+    location = output_folder(spark, output_dir, "sessions") / "contributions"
+    gate = ContributionGate(location)
+    gate.drain(admit_table(data_dir, "raw_sessions", "arrival_seq", location, ARRIVALS))
     return gate.read()
 
 
-def hourly_traffic(events: DataFrame, late_after_seconds: int = DAY_SECONDS) -> DataFrame:
+def _add_hours(parts: DataFrame) -> DataFrame:
+    sums = ("sessions", "late_sessions", "pageviews", "total_time")
+    by_hour = parts.groupBy("hour_start", "continent")
+    return by_hour.agg(*(sum_or_zero(name).alias(name) for name in sums))
+
+
+class HourlyTraffic:
     """Messages per continent and hour in which the session began, with late ones set apart.
 
-    Lateness is a property of the message, not of the order in which it is read.
+    Lateness is a property of the message, not of the order in which it is read. The table is small,
+    so every batch stores it whole.
     """
-    started = F.col("started")
-    delay = F.unix_micros("enqueued_at") - started * MICROS
-    messages = (
-        with_computed_once(events, "started", whole_number("visit_start_time"))
-        .where(started.between(*PLAUSIBLE_START) & F.col("geo.continent").isNotNull())
-        .select(
-            "message_id",
-            F.timestamp_seconds(started - started % HOUR_SECONDS).alias("hour_start"),
-            "geo.continent",
-            (delay <= late_after_seconds * MICROS).alias("on_time"),
-            "summary.num_pageviews",
-            "summary.total_time_on_page",
-        )
-        .dropDuplicates(["message_id"])
-    )
-    on_time = F.col("on_time")
-    return messages.groupBy("hour_start", "continent").agg(
-        F.count_if(on_time).alias("sessions"),
-        F.count_if(~on_time).alias("late_sessions"),
-        sum_or_zero(F.when(on_time, F.col("num_pageviews"))).alias("pageviews"),
-        sum_or_zero(F.when(on_time, F.col("total_time_on_page"))).alias("total_time"),
-    )
 
+    def __init__(self, location: Location, late_after_seconds: int = DAY_SECONDS):
+        self._seen = SeenIds(location)
+        self._late_after = late_after_seconds * MICROS
+        self._hours = VersionedTable(location, HOURLY_TRAFFIC, _add_hours, snapshot_every=1)
+
+    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
+        def add(new: DataFrame, batch_id: int) -> None:
+            self._hours.commit(batch_id, _add_hours(new))
+
+        started = F.col("started")
+        on_time = F.unix_micros("enqueued_at") - started * MICROS <= self._late_after
+        messages = (
+            with_computed_once(events, "started", whole_number("visit_start_time"))
+            .where(started.between(*PLAUSIBLE_START) & F.col("geo.continent").isNotNull())
+            .select(
+                "message_id",
+                F.timestamp_seconds(started - started % HOUR_SECONDS).alias("hour_start"),
+                "geo.continent",
+                on_time.cast("bigint").alias("sessions"),
+                (~on_time).cast("bigint").alias("late_sessions"),
+                F.when(on_time, F.col("summary.num_pageviews")).alias("pageviews"),
+                F.when(on_time, F.col("summary.total_time_on_page")).alias("total_time"),
+            )
+        )
+        return self._seen.start(messages, add, every)
 
-def hourly_table(location: Location) -> LiveTable:
-    """Where ``hourly_traffic`` is kept. It is small, so every batch stores it whole."""
-    return LiveTable(location, HOURLY_TRAFFIC, ["hour_start", "continent"], snapshot_every=1)
+    def read(self) -> DataFrame:
+        return self._hours.read()
 
 
 def hourly_traffic_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a stored table of hourly traffic per continent up to date, and return it."""
-    table = hourly_table(output_folder(spark, output_dir, "traffic") / "hourly")
+    table = HourlyTraffic(output_folder(spark, output_dir, "traffic") / "hourly")
     events = stream_table(spark, data_dir, "session_events", any_order=True)
-    table.start(hourly_traffic(events)).awaitTermination()
+    table.start(events).awaitTermination()
     return table.read()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionveil.operators.ordered import first_per_group
+from sessionveil.operators.skew import join_groups
 from sessionveil.storage import checkpoint
 
 
@@ -41,15 +42,15 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, block_items: int = 256)
     all_baskets = entries.select("basket").distinct().count()
 
     support = entries.groupBy("item").agg(F.count("*").alias("support"))
-    common = entries.join(support.where(F.col("support") >= min_baskets), "item")
+    frequent = support.where(F.col("support") >= min_baskets)
+    common = join_groups(entries, frequent, "item", size="support", spread_by="basket")
     sizes = common.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    common = checkpoint(common.join(sizes, "basket"))
+    common = checkpoint(join_groups(common, sizes, "basket", size="size", spread_by="item"))
 
     largest = first_per_group(common, ["item"], [F.desc("size"), "basket"], min_baskets - 1)
     items = largest.groupBy("item", "support").agg(F.collect_list("basket").alias("held_back"))
-    offered = common.join(items.drop("support"), "item").where(
-        ~F.array_contains("held_back", F.col("basket"))
-    )
+    listed = join_groups(common.drop("support"), items, "item", size="support", spread_by="basket")
+    offered = listed.where(~F.array_contains("held_back", F.col("basket")))
 
     def side(name: str) -> DataFrame:
         return items.toDF(f"item_{name}", f"baskets_{name}", f"held_back_{name}")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionveil.functions.values import all_present
+from sessionveil.operators.skew import join_groups
 from sessionveil.privacy.budget import DEFAULT_BUDGET, Budget
 from sessionveil.privacy.noise import Noise, gaussian_sigma, normal_tail_inverse
 from sessionveil.storage import checkpoint
@@ -63,7 +64,8 @@ def dp_set_union(
     def weighed(open_items: DataFrame, power: float) -> DataFrame:
         sizes = open_items.groupBy(unit).agg(F.count("*").alias("_items"))
         weight = F.sum(F.pow("_items", -power)).alias("_weight")
-        return open_items.join(sizes, unit).groupBy(item).agg(weight)
+        sized = join_groups(open_items, sizes, unit, size="_items", spread_by=item)
+        return sized.groupBy(item).agg(weight)
 
     # Half of the first pass's delta pays for its noise, and half for the items of a single unit.
     first = budget.part(first_share)

@@ -10,12 +10,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from sessionveil.operators import spending
+from sessionveil.operators import skew, spending
 from sessionveil.operators.ordered import MAX_SLICES, OrderedGroups
 from sessionveil.operators.purchases import frequent_pairs
 from sessionveil.operators.quantiles import exact_percentiles
 from sessionveil.operators.spending import Allowance, decide_requests
 from sessionveil.plans.governance.budgets import privacy_budget_gate, privacy_budget_ledger
+from sessionveil.session import defaults
 from sessionveil.sources.tables import read_table
 from tests.support import assert_same_rows, keyed, rows
 
@@ -44,6 +45,26 @@ def ordered(skewed, request):
     return groups
 
 
+@pytest.mark.parametrize("most_hot_keys", [1, 4_096])
+def test_a_join_to_groups_spreads_the_hot_key(spark, monkeypatch, most_hot_keys):
+    monkeypatch.setattr(skew, "SLICE_ROWS", 100)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", most_hot_keys)
+    keys = ["hot"] * 6_000 + ["warm"] * 300 + [None] * 200 + [str(n // 2) for n in range(500)]
+    frame = spark.createDataFrame(list(enumerate(keys)), "id long, key string")
+    shuffling = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with defaults(spark, shuffling):
+        sizes = frame.groupBy("key").count()
+        joined = skew.join_groups(frame, sizes, "key", size="count", spread_by="id")
+        found = rows(joined.withColumn("task", F.spark_partition_id()))
+    counts = Counter(keys)
+    expected = [(key, number, counts[key]) for number, key in enumerate(keys) if key]
+    assert_same_rows([row[:3] for row in found], expected)
+    assert max(Counter(row[3] for row in found).values()) < 3_000
+
+
 def test_row_numbers(skewed, ordered):
     frame, groups = skewed
     expected = {at: n for group in groups.values() for n, (at, _) in enumerate(group, start=1)}

@@ -4,19 +4,21 @@ The groups are put in order, and every shard is a contiguous run of them. A bina
 smallest capacity with which a greedy pass, filling one shard after the other, places them all.
 
 The search is exact, yet never sees the list of groups. It works on the sizes of stretches of that
-list, and has Spark break up only the stretches in which a cut falls that decides a check.
+list, and has Spark break up only those near the cuts that decide a check. It foresees where these
+cuts will fall, so one pass settles many of them, and it forgets detail that it no longer needs.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, islice
-from typing import NamedTuple
+from itertools import islice
+from math import isqrt
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionveil.llm.batches import offsets_of
 from sessionveil.llm.frames import packed, stored, unpacked, utf8
 from sessionveil.operators.ordered import OrderedGroups
 from sessionveil.sources.tables import small_table
@@ -26,11 +28,16 @@ from sessionveil.storage import scratch_folder
 RECORD_BYTES = 8
 # This bounds the cuts, and with them all that is collected or broadcast.
 MAX_SHARDS = 65_536
-STRETCHES_PER_PASS = 65_536
+STRETCHES_PER_PASS = 262_144
+# Beyond so many stretches, of 32 bytes each, those far from the cuts are merged again.
+STRETCHES_HELD = 2**21
 
 # Positions have 63 bits, of which the top ten name a sector. No stretch spans two sectors.
 _SECTOR_SHIFT = 53
 _SLICE_ROWS = 256
+_MIN_PARTS = 32
+# The groups from one position to another.
+_STRETCH = np.dtype([(name, np.int64) for name in ("first", "last", "size", "groups")])
 
 
 def record_size(text: Column | str = "text") -> Column:
@@ -129,101 +136,148 @@ def _shard_number(starts: Sequence[int]) -> Column:
     return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
-class _Stretch(NamedTuple):
-    """The groups from one position to another."""
-
-    first: int
-    last: int
-    size: int
-    groups: int
-
-
 class _Ruler:
     """The ordered groups as stretches, made finer only where the search needs it.
 
-    A place is the total size of what lies before it.
+    A place is the total size of what lies before it. A shard's waste is the room that it leaves
+    because the next group doesn't fit. The usual waste only says where to look first.
     """
 
     def __init__(self, groups: DataFrame):
-        self._groups = groups.withColumn("sector", F.shiftright("position", _SECTOR_SHIFT))
-        self._lay_out(_measure(self._groups, "sector"))
+        self._groups = groups
+        # A shard ends within a group in proportion to its size, and on average halfway through it.
+        waste = F.expr("bigint(sum(double(size) * size) / sum(size) / 2)")
+        self._usual_waste = groups.where("position >= 0").agg(waste).first()[0] or 1
+        self._lay_out(_measure(groups, F.shiftright("position", _SECTOR_SHIFT)))
 
     def shard_starts(self, shards: int) -> list[int]:
         """The position of each shard's first group."""
         starts, place, capacity = [], 0, self._total
         while place < self._total:
             capacity = self._smallest_capacity(place, shards - len(starts), capacity)
-            self._sharpen_cuts(place, shards - len(starts), capacity)
-            for cut in self._greedy_cuts(place, capacity):
-                starts.append(self._stretches[bisect_left(self._edges, place)].first)
+            while self._sharpen_cuts(place, shards - len(starts), capacity):
+                continue
+            for cut in self._greedy_cuts(place, capacity, waste=capacity):
+                starts.append(int(self._stretches["first"][self._stretch_at(place)]))
                 is_full, place = cut - place == capacity, cut
                 if is_full:
                     break
         return starts
 
     def _smallest_capacity(self, place: int, shards: int, enough: int) -> int:
+        """Bracket the answer in doubling steps from the likeliest one, and then bisect."""
         too_small = (self._total - place - 1) // shards
+        trial = min(too_small + self._usual_waste, enough - 1)
+        step = self._usual_waste // isqrt(shards) + 1
         while enough - too_small > 1:
-            middle = (too_small + enough) // 2
-            if self._suffices(place, shards, middle):
-                enough = middle
+            if not too_small < trial < enough:
+                trial = (too_small + enough) // 2
+            if self._suffices(place, shards, trial):
+                enough, trial = trial, trial - step
             else:
-                too_small = middle
+                too_small, trial = trial, trial + step
+            step *= 2
         return enough
 
     def _suffices(self, place: int, shards: int, capacity: int) -> bool:
         """The greedy check. Cutting only between stretches, and anywhere in them, brackets it."""
-        while self._total not in islice(self._greedy_cuts(place, capacity), shards):
-            hopeful = list(islice(self._greedy_cuts(place, capacity, anywhere=True), shards))
-            if self._total not in hopeful:
+
+        def places_all(waste: int) -> bool:
+            return self._total in islice(self._greedy_cuts(place, capacity, waste), shards)
+
+        while not places_all(waste=capacity):
+            if not places_all(waste=0):
                 return False
-            self._break_up(hopeful)
+            self._sharpen_cuts(place, shards, capacity)
         return True
 
-    def _sharpen_cuts(self, place: int, shards: int, capacity: int) -> None:
-        """Break up stretches until the greedy cuts are those of the single groups."""
-        while self._break_up(list(islice(self._greedy_cuts(place, capacity, True), shards))):
-            continue
-
-    def _greedy_cuts(self, place: int, capacity: int, anywhere: bool = False) -> Iterator[int]:
-        """Where each shard ends, as long as any more fits."""
+    def _greedy_cuts(self, place: int, capacity: int, waste: int) -> Iterator[int]:
+        """Where each shard ends, as long as any more fits, given the waste among unseen groups."""
         while place < self._total:
-            reach = min(place + capacity, self._total)
-            number = bisect_right(self._edges, reach) - 1
-            divisible = anywhere and reach < self._total and self._stretches[number].groups > 1
-            cut = reach if divisible else self._edges[number]
-            if cut == place:
+            cut = min(place + capacity, self._total)
+            if cut < self._total:
+                number = self._stretch_at(cut)
+                edge = int(self._edges[number])
+                cut = max(edge, cut - waste) if self._is_divisible[number] else edge
+            if cut <= place:
                 return
             yield (place := cut)
 
-    def _break_up(self, cuts: Sequence[int]) -> bool:
-        """Replace the stretches that the cuts fall within by their parts. False if none does."""
-        found = ((bisect_right(self._edges, cut) - 1, cut) for cut in cuts)
-        opened = {self._stretches[number] for number, cut in found if self._edges[number] < cut}
-        if not opened:
+    def _sharpen_cuts(self, place: int, shards: int, capacity: int) -> bool:
+        """Break up, in one pass, the stretches where cuts are likely. False if all cuts are known.
+
+        The errors of guessed cuts add up like a random walk, so later ones get wider margins.
+        """
+        waste = min(self._usual_waste, capacity // 2)
+        begins = np.array([place, *islice(self._greedy_cuts(place, capacity, waste), shards - 1)])
+        reaches = begins[begins + capacity < self._total] + capacity
+        reached = self._stretch_at(reaches)
+        guesses = np.cumsum(self._is_divisible[reached] & (self._edges[reached] < reaches))
+        if not guesses.any():
             return False
-        parts = max(4, STRETCHES_PER_PASS // len(opened))
+        unsure = reaches[guesses > 0]
+        margins = (3 * waste * np.sqrt(guesses[guesses > 0] - 1)).astype(np.int64)
+        near = self._covered(self._stretch_at(unsure - margins), self._stretch_at(unsure + margins))
+        near[: self._stretch_at(unsure[0])] = False
+        wanted = np.flatnonzero(near & self._is_divisible)
+
+        budget = max(STRETCHES_PER_PASS, _MIN_PARTS**2)
+        parts = max(_MIN_PARTS, budget // len(wanted))
+        opened = wanted[np.cumsum(self._stretches["groups"][wanted].clip(max=parts)) <= budget]
+        finer = self._parts_of(self._stretches[opened], parts)
+        self._lay_out(np.concatenate([np.delete(self._stretches, opened), finer]))
+        if len(self._stretches) > STRETCHES_HELD:
+            self._merge_far_from(np.append(reaches, place))
+        return True
+
+    def _parts_of(self, opened: np.ndarray, parts: int) -> np.ndarray:
         wanted = small_table(
             self._groups.sparkSession,
-            "sector bigint, first bigint, last bigint, groups bigint",
-            sector=[stretch.first >> _SECTOR_SHIFT for stretch in opened],
-            first=[stretch.first for stretch in opened],
-            last=[stretch.last for stretch in opened],
-            groups=[stretch.groups for stretch in opened],
+            "first bigint, last bigint, groups bigint",
+            **{name: opened[name].copy() for name in ("first", "last", "groups")},
+        )
+        # Cells as wide as the widest stretch give each group only a few stretches to be tried with.
+        shift = min(_SECTOR_SHIFT, int((opened["last"] - opened["first"]).max()).bit_length())
+        cells = F.sequence(F.shiftright("first", shift), F.shiftright("last", shift))
+        near = self._groups.withColumn("cell", F.shiftright("position", shift)).join(
+            F.broadcast(wanted.withColumn("cell", F.explode(cells))), "cell"
         )
-        near = self._groups.join(F.broadcast(wanted), "sector")
         width = f"IF(groups <= {parts}, 1, (last - first) DIV {parts} + 1)"
         part = F.expr(f"position - (position - first) % {width}")
-        finer = _measure(near.where("position BETWEEN first AND last"), part)
-        self._lay_out([*(each for each in self._stretches if each not in opened), *finer])
-        return True
-
-    def _lay_out(self, stretches: list[_Stretch]) -> None:
-        self._stretches = sorted(stretches)
-        self._edges = [0, *accumulate(stretch.size for stretch in self._stretches)]
-        self._total = self._edges[-1]
-
-
-def _measure(groups: DataFrame, stretch: Column | str) -> list[_Stretch]:
+        return _measure(near.where("position BETWEEN first AND last"), part)
+
+    def _merge_far_from(self, places: np.ndarray) -> None:
+        numbers, beside = self._stretch_at(places), STRETCHES_HELD // (4 * len(places))
+        apart = self._covered(numbers - beside, numbers + beside + 1)
+        apart[1:] |= np.diff(self._stretches["first"] >> _SECTOR_SHIFT) != 0
+        apart[0] = True
+        merged, heads = self._stretches[apart], np.flatnonzero(apart)
+        for name, merge in (("last", np.maximum), ("size", np.add), ("groups", np.add)):
+            merged[name] = merge.reduceat(self._stretches[name], heads)
+        self._lay_out(merged)
+
+    def _stretch_at(self, places: np.ndarray | int) -> np.ndarray:
+        return self._edges.searchsorted(places, "right") - 1
+
+    def _covered(self, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        """Whether each stretch's number lies in one of some closed ranges."""
+        count = len(self._stretches)
+        steps = np.zeros(count + 1, np.int32)
+        np.add.at(steps, lows.clip(0, count), 1)
+        np.add.at(steps, (highs + 1).clip(0, count), -1)
+        return steps.cumsum()[:count] > 0
+
+    def _lay_out(self, stretches: np.ndarray) -> None:
+        self._stretches = stretches.take(stretches["first"].argsort(kind="stable"))
+        self._is_divisible = self._stretches["groups"] > 1
+        self._edges = offsets_of(self._stretches["size"])
+        self._total = int(self._edges[-1])
+
+
+def _measure(groups: DataFrame, stretch: Column) -> np.ndarray:
     totals = F.min("position"), F.max("position"), F.sum("size"), F.count("*")
-    return [_Stretch(*row[1:]) for row in groups.groupBy(stretch).agg(*totals).collect()]
+    measured = groups.groupBy(stretch).agg(*totals).toArrow()
+    stretches = np.empty(len(measured), _STRETCH)
+    for name, column in zip(_STRETCH.names, measured.columns[1:]):
+        stretches[name] = column.to_numpy()
+    return stretches

@@ -77,6 +77,33 @@ def test_the_search_sees_only_a_small_part_of_the_groups(spark, monkeypatch):
     assert sum(map(len, seen)) < 10_000 and len(seen) < 12
 
 
+def _shards_needed(edges, capacity):
+    group, shards = 0, 0
+    while group < len(edges) - 1:
+        group, shards = edges.searchsorted(edges[group] + capacity, "right") - 1, shards + 1
+    return shards
+
+
+def test_hundreds_of_shards_take_few_passes_and_bounded_memory(spark, monkeypatch):
+    held, lay_out = [], sharding._Ruler._lay_out
+
+    def noted(ruler, stretches):
+        held.append(len(stretches))
+        lay_out(ruler, stretches)
+
+    monkeypatch.setattr(sharding._Ruler, "_lay_out", noted)
+    monkeypatch.setattr(sharding, "STRETCHES_PER_PASS", 40_000)
+    monkeypatch.setattr(sharding, "STRETCHES_HELD", 40_000)
+    size = "1 + bigint(pow(pmod(xxhash64(id, 1), 100), 3)) AS bytes"
+    docs = spark.range(1_000_000).selectExpr("id AS doc_id", size)
+    assigned = assign_shards(docs, 256, group="doc_id", size="bytes").toArrow()
+    ordered = assigned.sort_by([("shard", "ascending"), ("slot", "ascending")])
+    sizes = ordered["size"].to_numpy()
+    largest, edges = int(np.bincount(ordered["shard"], sizes).max()), np.cumsum([0, *sizes])
+    assert _shards_needed(edges, largest) <= 256 < _shards_needed(edges, largest - 1)
+    assert held != sorted(held) and max(held) <= 80_000 and len(held) < 25
+
+
 def test_odd_rows_and_fewer_groups_than_shards(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "one"), (5, "one"), (77, sentence(1, 300_000))]
     docs = with_clashing_columns(frame(spark, rows), "position", "number", "_slice", "SHARD")

@@ -26,12 +26,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionveil.llm.batches import map_batches
-from sessionveil.llm.frames import utf8, with_group_totals
-from sessionveil.storage import Location, empty_frame
+from sessionveil.llm.frames import attach, utf8
+from sessionveil.storage import Location, checkpoint, empty_frame
 from sessionveil.workers import file_system
 
 CHUNK_BYTES = 64 * 2**10
+# The most repeated payloads that are broadcast, each as a hash and an id of 40 bytes together.
+MAX_BROADCAST_PAYLOADS = 500_000
 _BATCH_BYTES = 4 * 2**20
+# About what a page takes in a shuffle besides its payload.
+_ROW_BYTES = 256
 _VERSION_LINE_BYTES = 256
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -74,26 +78,20 @@ def write_archives(
         F.col("page_id").cast("bigint").alias("page_id"),
         F.coalesce("url", F.lit("about:blank")).alias("url"),
         F.unhex(F.sha2(payload, 256)).alias("content"),
+        F.unhex(F.sha1(payload)).alias("digest"),
+        F.length(payload).alias("size"),
         payload.alias("payload"),
     )
-    # Pages with a null id would share a salt, so their URLs help to spread them.
-    grouped = with_group_totals(records, ["content"], ["page_id", "url"], last=(F.max, "page_id"))
-    size = F.length("payload")
-    is_revisit = ~F.col("page_id").eqNullSafe(F.col("last")) & (size >= min_revisit_bytes)
+    size, is_revisit = F.col("size"), F.col("original").isNotNull()
 
     def chunk(start: Column) -> Column:
         return F.substr("payload", start + 1, F.lit(chunk_bytes))
 
     starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(chunk_bytes))
     parts = F.when(is_revisit, F.array(F.lit(b""))).otherwise(F.transform(starts, chunk))
-    chunks = grouped.select(
-        "page_id",
-        "url",
-        F.when(is_revisit, F.col("last")).alias("original"),
-        size.alias("size"),
-        F.unhex(F.sha1("payload")).alias("digest"),
-        parts.alias("parts"),
-    ).select("page_id", "url", "original", "size", "digest", F.posexplode("parts"))
+    header = ["page_id", "url", "original", "size", "digest"]
+    marked = _with_originals(records, min_revisit_bytes)
+    chunks = marked.select(*header, parts.alias("parts")).select(*header, F.posexplode("parts"))
 
     moment = (date or datetime.now(timezone.utc)).astimezone(timezone.utc)
     write = partial(_write_file, folder=target.qualified(), date=f"{moment:%Y-%m-%dT%H:%M:%SZ}")
@@ -101,6 +99,41 @@ def write_archives(
     target.mark_complete()
 
 
+def _with_originals(records: DataFrame, min_bytes: int) -> DataFrame:
+    """Add the ``original`` that each record revisits, or null. A revisit loses its payload.
+
+    Repeats are found from hashes alone. If they are few enough to broadcast, no payload is
+    shuffled. Otherwise only the heaviest are broadcast, and their copies emptied where they are
+    read. The records are then shuffled to meet the other repeats, none of which is a hot key.
+    """
+    spared = (F.count("*") - 1) * (F.max("size").cast("bigint") + _ROW_BYTES)
+    repeats = checkpoint(
+        records.where(F.col("size") >= min_bytes)
+        .groupBy("content")
+        .agg(F.max("page_id").alias("last"), spared.alias("spared"))
+        .where("spared > 0 AND last IS NOT NULL")
+    )
+    count, total = repeats.agg(F.count("*"), F.sum("spared")).first()
+    all_fit = count <= MAX_BROADCAST_PAYLOADS
+    is_heavy = F.col("spared") > (0 if all_fit else total // MAX_BROADCAST_PAYLOADS)
+
+    def emptied(rows: DataFrame) -> DataFrame:
+        original = F.nullif("last", "page_id")
+        payload = F.when(original.isNull(), F.col("payload"))
+        return rows.withColumns({"original": original, "payload": payload})
+
+    heavy = F.broadcast(repeats.where(is_heavy).drop("spared"))
+    marked = emptied(records.join(heavy, "content", "left"))
+    if all_fit:
+        return marked
+    # Settled records scatter under keys of their own, which are too short to equal any hash.
+    own_key = F.xxhash64("page_id", "url").cast("string").cast("binary")
+    key = F.when(F.col("last").isNull(), F.col("content")).otherwise(own_key)
+    light = repeats.where(~is_heavy).selectExpr("content", "last AS light_last")
+    joined = attach(marked.withColumn("content", key), light, ["content"], "left")
+    return emptied(joined.withColumn("last", F.coalesce("last", "light_last")))
+
+
 def _write_file(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> list[pa.RecordBatch]:
     first = next(batches, None)
     if first is None:

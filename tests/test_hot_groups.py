@@ -131,8 +131,9 @@ def brute_force_pairs(baskets, least):
     ]
 
 
-@pytest.mark.parametrize("least", [2, 3, 5])
-def test_frequent_pairs_match_brute_force(spark, least):
+@pytest.mark.parametrize("least, slice_rows", [(2, 10**6), (3, 10**6), (5, 10**6), (3, 4)])
+def test_frequent_pairs_match_brute_force(spark, monkeypatch, least, slice_rows):
+    monkeypatch.setattr(skew, "SLICE_ROWS", slice_rows)
     dice = random.Random(least)
     sizes = [60, 55, 40, 40, *(dice.randint(1, 8) for _ in range(150))]
     baskets = [dice.sample(range(60), size) for size in sizes]

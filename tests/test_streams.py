@@ -159,6 +159,12 @@ def test_each_message_lands_once_and_unchanged(spark, filled, tables, output):
     assert_gold(rows(gold), plain.silver_rows(plain.parse(text)[0] for _, text in landed.values()))
 
 
+def test_nothing_lands_where_the_log_of_a_file_sink_would_hide_it(spark, awkward, output):
+    (output / "bronze" / "events" / "_spark_metadata").mkdir(parents=True)
+    with pytest.raises(ValueError, match="file sink"):
+        bronze_landing_stream(spark, awkward.path, str(output))
+
+
 def test_every_refresh_covers_all_files_so_far(spark, filled, tables, output):
     for number, batch in enumerate(in_batches(filled.records("bronze_files"))):
         tables.add(bronze_files=batch)

@@ -11,6 +11,7 @@ one micro-batch for each, so Spark's checkpoint keeps the progress, and a replay
 from __future__ import annotations
 
 import json
+import logging
 import time
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
@@ -30,7 +31,9 @@ from pyspark.sql.types import StructType, TimestampType
 from sessionveil.schemas import TABLES
 from sessionveil.sources.tables import file_stream, small_table
 from sessionveil.storage import Location
-from sessionveil.workers import as_batch, file_system, ship_package
+from sessionveil.workers import as_batch, file_system, ship_package, within_reach
+
+log = logging.getLogger(__name__)
 
 BATCH_ROWS = 200_000_000
 # The footers of more files than this are read on the executors.
@@ -178,9 +181,18 @@ class OrderedBacklog:
 
 def admit_table(
     data_dir: str, name: str, order: str, state: Location, schema: str | None = None
-) -> OrderedBacklog:
-    """A table of a data folder as a backlog under ``state``, with all its files admitted."""
+) -> OrderedBacklog | None:
+    """A table of a data folder as a backlog under a stream's ``state``, with all files admitted.
+
+    None if Arrow reaches neither of them. The caller then has to take all new files as one batch.
+    """
     table = Location(state.spark, data_dir) / f"{name}.parquet"
+    can_plan, earlier = within_reach(table) or within_reach(state), state.names()
+    if earlier and ("backlog" in earlier) != can_plan:
+        raise ValueError(f"{state} was fed in another way, so its rows would be counted again")
+    if not can_plan:
+        log.warning("Arrow reaches neither %s nor %s, so batches are not bounded", table, state)
+        return None
     backlog = OrderedBacklog(table, schema or TABLES[name], order, state / "backlog")
     backlog.admit()
     return backlog

@@ -12,6 +12,7 @@ from sessionveil.operators.ordered import OrderedGroups
 from sessionveil.operators.sessions import summarise_sessions, summary_counts
 from sessionveil.sinks.messages import from_messages, to_messages, write_messages
 from sessionveil.sources.backlog import OrderedBacklog, admit_table
+from sessionveil.sources.tables import stream_table
 from sessionveil.storage import Location, output_folder, scratch_folder
 from sessionveil.streaming.runner import (
     batch_folder,
@@ -97,8 +98,10 @@ def session_feed_stream(
 ) -> DataFrame:
     """Run the feed over the arriving sessions, and return what the published messages say."""
     location = output_folder(spark, output_dir, "feed") / "live_feed"
-    backlog = admit_table(data_dir, "raw_sessions", "arrival_seq", location)
-    start_backlog_feed(backlog, location).awaitTermination()
+    if backlog := admit_table(data_dir, "raw_sessions", "arrival_seq", location):
+        start_backlog_feed(backlog, location).awaitTermination()
+    else:
+        start_feed(stream_table(spark, data_dir, "raw_sessions"), location).awaitTermination()
     published = (location / "messages").read("arrival_seq bigint, value string", recursive=True)
     return from_messages(published).select(
         "arrival_seq",

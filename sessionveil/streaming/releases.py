@@ -28,7 +28,7 @@ from sessionveil.functions.clock import (
 from sessionveil.privacy import DEFAULT_BUDGET, PURE_BUDGET, Budget, Noise, PrivateAggregation
 from sessionveil.privacy.continual import CounterTree
 from sessionveil.sources.backlog import admit_table
-from sessionveil.sources.tables import read_table
+from sessionveil.sources.tables import read_table, stream_table
 from sessionveil.storage import Location, empty_frame, output_folder
 from sessionveil.streaming.runner import LiveTable
 
@@ -196,8 +196,9 @@ class RunningTotals:
 
 def _arriving_messages(data_dir: str, state: Location) -> DataFrame:
     """The broker's backlog in bounded batches, ordered so that no period is released too early."""
-    backlog = admit_table(data_dir, "session_events", "enqueued_at", state, _MESSAGES)
-    return backlog.keys(copies_by="message_id")
+    if backlog := admit_table(data_dir, "session_events", "enqueued_at", state, _MESSAGES):
+        return backlog.keys(copies_by="message_id")
+    return stream_table(state.spark, data_dir, "session_events")
 
 
 def dp_daily_release_stream(

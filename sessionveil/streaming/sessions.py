@@ -99,8 +99,11 @@ def dedupe_sessions_stream(
 ) -> DataFrame:
     """Pass each session on once, although the feed repeats sessions and the broker messages."""
     location = output_folder(spark, output_dir, "sessions") / "deduplicated"
-    backlog = admit_table(data_dir, "session_events", "message_id", location)
-    start_backlog_deduplication(backlog, location).awaitTermination()
+    if backlog := admit_table(data_dir, "session_events", "message_id", location):
+        start_backlog_deduplication(backlog, location).awaitTermination()
+    else:
+        events = stream_table(spark, data_dir, "session_events")
+        start_deduplication(events, location).awaitTermination()
     kept = (location / "sessions").read(TABLES["session_events"], recursive=True)
     return kept.select(
         "message_id",
@@ -218,7 +221,11 @@ def bound_contributions_stream(
     """
     location = output_folder(spark, output_dir, "sessions") / "contributions"
     gate = ContributionGate(location)
-    gate.drain(admit_table(data_dir, "raw_sessions", "arrival_seq", location, ARRIVALS))
+    if backlog := admit_table(data_dir, "raw_sessions", "arrival_seq", location, ARRIVALS):
+        gate.drain(backlog)
+    else:
+        for stream in gate.start(stream_table(spark, data_dir, "raw_sessions")):
+            stream.awaitTermination()
     return gate.read()
 
 

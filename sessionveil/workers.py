@@ -8,7 +8,7 @@ import zipfile
 from collections.abc import Sequence
 from functools import cache
 from pathlib import Path
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from sessionveil.storage import Location, shared_folder
 
 _PACKAGE = Path(__file__).resolve().parent
+_ARROW_SCHEMES = ("file", "hdfs", "s3", "gs", "abfs", "abfss")
 _TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "boolean": pa.bool_()}
 
 
@@ -53,6 +54,11 @@ def file_system(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(uri, safe=":/@"))
 
 
+def within_reach(location: Location) -> bool:
+    """Whether Arrow has a file system for a location. Only the scheme decides, never an outage."""
+    return urlsplit(location.qualified()).scheme in _ARROW_SCHEMES
+
+
 def as_batch(rows: Sequence[tuple], schema: str) -> pa.RecordBatch:
     """Tuples as an Arrow batch with some flat columns, such as ``"name string, size bigint"``."""
     fields = [(name, _TYPES[kind]) for name, kind in map(str.split, schema.split(","))]

@@ -1,6 +1,7 @@
 """Streams that depend on order drain a backlog in bounded batches, however its files lie."""
 
 import random
+import uuid
 from datetime import timedelta
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from sessionveil.sources.backlog import OrderedBacklog, admit_table
 from sessionveil.sources.tables import stream_table
 from sessionveil.storage import Location
 from sessionveil.streaming import releases
-from sessionveil.streaming.sessions import start_deduplication
+from sessionveil.streaming.sessions import dedupe_sessions_stream, start_deduplication
 from tests.samples import COUNTRIES, MONDAY, event
 from tests.support import assert_same_rows, assert_same_table, failing, file_contents, keyed, rows
 
@@ -121,9 +122,35 @@ def test_timestamps_are_ordered_in_every_encoding(spark, tmp_path, monkeypatch,
     assert [[at for (at,) in rows(batch)] for batch in batches] == [[None, -5], [0, 7], [8, 2**42]]
 
 
+def mounted(spark, folder):
+    """A local folder under a URI that only Spark's own file systems can open."""
+    table, mounts = f"t{uuid.uuid4().hex}", spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set(f"fs.viewfs.mounttable.{table}.link./folder", folder.as_uri())
+    return f"viewfs://{table}/folder"
+
+
 def test_a_table_that_only_spark_can_open_is_sorted_into_the_state(spark, awkward, output):
-    mounts = spark.sparkContext._jsc.hadoopConfiguration()
-    mounts.set("fs.viewfs.mounttable.shop.link./tables", awkward.folder.as_uri())
-    found = named_queries()["dedupe_sessions_stream"](spark, "viewfs://shop/tables", str(output))
+    found = dedupe_sessions_stream(spark, mounted(spark, awkward.folder), str(output))
     assert_same_table(found, awkward.query(sql_definitions()["dedupe_sessions_stream"]))
     assert (output / "deduplicated" / "backlog" / "sorted").exists()
+
+
+@pytest.mark.parametrize(
+    "name", ["session_feed_stream", "dedupe_sessions_stream", "bound_contributions_stream"]
+)
+def test_a_stream_runs_wholly_beyond_arrows_reach(spark, awkward, tmp_path, name):
+    found = named_queries()[name](spark, mounted(spark, awkward.folder), mounted(spark, tmp_path))
+    assert_same_table(found, awkward.query(sql_definitions()[name]))
+    assert not list(tmp_path.rglob("backlog"))
+
+
+def test_days_are_released_wholly_beyond_arrows_reach(spark, three_days, tmp_path):
+    folders = mounted(spark, three_days.folder), mounted(spark, tmp_path)
+    released = releases.dp_daily_release_stream(spark, *folders)
+    assert rows(released.select("dp_count")) == [(pytest.approx(480, abs=12),)] * 3
+
+
+def test_the_state_of_a_plain_stream_is_not_resumed_from_a_backlog(spark, awkward, output):
+    (output / "checkpoint").mkdir(parents=True)
+    with pytest.raises(ValueError, match="counted again"):
+        admit_table(awkward.path, "raw_sessions", "arrival_seq", Location(spark, output))

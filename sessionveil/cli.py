@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from sessionveil.catalog import named_queries
 from sessionveil.operators.resampling import CITY_SHARE
+from sessionveil.plans.governance.erasure import erase_withdrawn
 from sessionveil.plans.ingest.feed import run_feed
 from sessionveil.plans.layers.gold import run_bronze_to_gold
 from sessionveil.privacy import DEFAULT_BUDGET, Budget
@@ -18,7 +19,8 @@ from sessionveil.runs import new_run_id, run_folder_name
 from sessionveil.session import create_session
 from sessionveil.sinks.change_log import ChangeLog
 from sessionveil.sinks.messages import FORMATS
-from sessionveil.sources.bronze import EVENTS_FOLDER, LAYOUTS, stream_bronze
+from sessionveil.sinks.silver import silver_runs
+from sessionveil.sources.bronze import EVENTS_FOLDER, LAYOUTS, read_bronze, stream_bronze
 from sessionveil.sources.exports import read_export_files
 from sessionveil.storage import Location, output_folder
 from sessionveil.streaming.capture import watch_store
@@ -96,6 +98,17 @@ def _follow(bronze: Location, changes: ChangeLog, options: argparse.Namespace) -
         watch_store(bronze, changes, options.every, lambda: options.folders)
 
 
+def _erase(options: argparse.Namespace) -> None:
+    spark = _session()
+    files = read_bronze(spark, options.bronze, options.layout)
+    erase_withdrawn(files, Location(spark, options.silver)).show(truncate=False)
+
+
+def _removable(options: argparse.Namespace) -> None:
+    for folder in silver_runs(Location(_session(), options.silver)).removable():
+        print(folder)
+
+
 def _query(options: argparse.Namespace) -> None:
     query = named_queries()[options.name]
     writes = "output_dir" in inspect.signature(query).parameters
@@ -157,6 +170,14 @@ def _parser() -> argparse.ArgumentParser:
     capture.add_argument("--bronze", required=True, metavar="URI", help="a store of single files")
     capture.add_argument("--log", required=True, metavar="URI", help="the log and its index")
 
+    erase = command("erase", _erase, "erase the visitors who withdrew consent from Silver")
+    erase.add_argument("--bronze", required=True, metavar="URI")
+    erase.add_argument("--silver", required=True, metavar="URI")
+    erase.add_argument("--layout", choices=LAYOUTS, default="files", help="how Bronze is stored")
+
+    removable = command("removable", _removable, "list the snapshot folders that are not needed")
+    removable.add_argument("--silver", required=True, metavar="URI")
+
     query = command("query", _query, "run a named job or report on a data folder")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see 'list'")
     query.add_argument("--data", required=True, metavar="URI", help="folder of the input tables")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,27 +16,29 @@ from sessionveil.sinks.silver import silver_runs, write_snapshot
 from sessionveil.sources.bronze import read_bronze_table
 from sessionveil.storage import Location, checkpoint, output_folder, scratch_folder
 
+log = logging.getLogger(__name__)
+
 _GROUP = ["date", "continent"]
 
 
 def erase_withdrawn(files: DataFrame, silver: Location) -> DataFrame:
-    """Add a Silver snapshot that lacks all rows of withdrawn visitors, and withdraw the others.
+    """Replace the current Silver snapshot with one that lacks all rows of withdrawn visitors.
 
-    Silver has no ids, so the rows are derived from Bronze again, and no earlier snapshot can be
-    filtered. If any row is erased, they are marked as withdrawn and emptied, but only once the new
-    one is whole; running again finishes a run that stopped. If none is, they stay as they are.
-    Later runs keep the rows out only if they are told to ``honour_consent``.
+    Silver has no ids, so the rows are derived from Bronze again, and no stored snapshot can be
+    filtered. If any row is erased, the newest live run is rewritten all at once. All others are
+    then marked as withdrawn, and their folders are logged: **the erasure is complete only once the
+    table's owner has removed those**. Running again finishes a run that stopped. If no row is
+    erased, or no run is live, the result is a new run. Later runs keep the rows out only if they
+    are told to ``honour_consent``.
 
     Returns per date and continent the sessions before, those erased and their visitors, and from
     the stored result the sessions and total time that remain.
     """
     snapshots = silver_runs(silver)
-    run_id = new_run_id(after=max(snapshots.all_run_ids(), default=None))
     with scratch_folder(silver.spark) as scratch:
         flat = flatten_documents(files, ["visitor_id", "consent", *SILVER_COLUMNS])
         documents = scratch.write(flat.where("reason IS NULL").drop("reason"))
         rows = with_withdrawal(documents.where(is_complete()), withdrawn_visitors(documents))
-        kept = write_snapshot(rows.where("NOT withdrawn"), silver, run_id)
         counts = checkpoint(
             rows.groupBy(*_GROUP).agg(
                 F.count("*").alias("sessions_before"),
@@ -42,8 +46,14 @@ def erase_withdrawn(files: DataFrame, silver: Location) -> DataFrame:
                 F.expr("count(DISTINCT IF(withdrawn, visitor_id, NULL)) AS erased_visitors"),
             )
         )
-    if not counts.where("erased_sessions > 0").isEmpty():
-        snapshots.withdraw_before(run_id)
+        erases = not counts.where("erased_sessions > 0").isEmpty()
+        replaced = snapshots.newest() if erases else None
+        run_id = replaced or new_run_id(after=max(snapshots.all_run_ids(), default=None))
+        kept = write_snapshot(rows.where("NOT withdrawn"), silver, run_id)
+    if erases:
+        snapshots.withdraw_others(run_id)
+        for folder in snapshots.removable():
+            log.warning("%s may still hold erased rows; remove it to finish the erasure", folder)
     after = kept.groupBy(*_GROUP).agg(
         F.count("*").alias("sessions_after"), sum_or_zero("total_time_on_page").alias("time_after")
     )

@@ -16,17 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionveil.runs import run_folder_name, stored_run_ids
-from sessionveil.storage import Location, empty_frame, scratch_folder
+from sessionveil.storage import Location, scratch_folder
 
 LIVE = "live"
 # Kept elsewhere too, so the storage's retention rules may remove its folder.
 EXPIRED = "expired"
-# It held rows that had to go, and was emptied.
+# It holds rows that have to go. It can't be read any more, and its folder awaits removal.
 WITHDRAWN = "withdrawn"
 
-_EMPTIED = "_WITHDRAWN"
-_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-
 
 @dataclass(frozen=True)
 class Manifest:
@@ -124,21 +121,22 @@ class RunTable:
         """Mark a run as no longer needed. Its files stay until retention removes them."""
         self._commit(run_id, replace(self.manifest(run_id), state=EXPIRED))
 
-    def withdraw_before(self, run_id: str) -> None:
-        """Mark all earlier runs as withdrawn, and then overwrite their rows with none.
+    def withdraw_others(self, run_id: str) -> None:
+        """Mark all other runs as withdrawn, also expired and unfinished ones. Their files stay."""
+        for each in self.all_run_ids():
+            withdrawn = Manifest(run_folder_name(each), WITHDRAWN)
+            if each != run_id and self.manifest(each) != withdrawn:
+                self._commit(each, withdrawn)
+
+    def removable(self) -> list[Location]:
+        """The folders that no live run needs, for the table's owner to remove between writes.
 
-        The same goes for the hidden folders of rewrites that were stopped. No emptied folder is
-        marked complete, so none passes for a run without rows.
+        They are those of expired, withdrawn and unfinished runs, and of rewrites that were stopped.
         """
-        earlier = [each for each in self.all_run_ids() if each < run_id]
-        for each in earlier:
-            if self.manifest(each) != (withdrawn := Manifest(run_folder_name(each), WITHDRAWN)):
-                self._commit(each, withdrawn)
-        nothing = empty_frame(self._runs.spark, "run_id string, row string")
-        for name in [*map(run_folder_name, earlier), *self._runs.names(".scratch-")]:
-            if (folder := self._runs / name).names() not in ([], [_EMPTIED]):
-                folder.save(nothing, partitionBy="run_id", **_UNMARKED)
-                (folder / _EMPTIED).write_text("")
+        live = self.manifests()
+        needed = {*map(run_folder_name, live), *(manifest.folder for manifest in live.values())}
+        found = [*map(run_folder_name, stored_run_ids(self._runs)), *self._runs.names(".scratch-")]
+        return [self._runs / name for name in found if name not in needed]
 
     def _commit(self, run_id: str, manifest: Manifest) -> None:
         folder = self._manifests / run_folder_name(run_id)

@@ -3,6 +3,9 @@
 The leaves are the paragraphs (lines), their parents the sections, and the root covers the sections.
 A section ends after a blank paragraph or one whose hash says so, one in four. Since that depends on
 content and not on position, an edit changes only the branch that it falls in.
+
+Each leaf also lists short hashes of its phrases, which tell how much of an edited paragraph is left.
+They are counted from the last punctuation mark, so an edit changes them only up to the next one.
 """
 
 from __future__ import annotations
@@ -12,26 +15,43 @@ from pyspark.sql import functions as F
 
 from sessionveil.llm.frames import bound, with_fields
 
-_HASH_DIGITS = 64
 _SECTION_ENDING_DIGITS = ("0", "4", "8", "c")
 
+_GAPS = r"\s.,;:!?、。，；：！？"
+# Up to four words and the gap after them. Words and gaps are bounded, so a length fits in a byte.
+_PHRASE = rf"(?:[^{_GAPS}]{{1,32}} ?){{1,4}}[{_GAPS}]{{0,8}}|[{_GAPS}]{{1,8}}"
+_LENGTH_BITS = 0xFF
+
 
 def _digest(level: str, content: Column) -> Column:
     """The level's name keeps a paragraph from ever hashing like a section or a root."""
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
 
+def _phrases(paragraph: Column) -> Column:
+    """One number for each phrase: 56 bits of its hash, and its length in the lowest byte."""
+
+    def weighed(phrase: Column) -> Column:
+        return F.xxhash64(phrase).bitwiseAND(~_LENGTH_BITS).bitwiseOR(F.length(phrase))
+
+    ended = F.concat(paragraph, F.lit("\n"))
+    return F.transform(F.regexp_extract_all(ended, F.lit(_PHRASE), 0), weighed)
+
+
 def merkle_tree(text: Column | str) -> Column:
     """A text's ``root`` hash and ``sections``. Null is the empty text.
 
     A section has its ``hash``, the number of its ``first`` paragraph (from 0) and ``paragraphs``.
-    A paragraph has its ``hash`` and ``chars``, its code points with the line end. Roots are equal
-    exactly if the texts are.
+    A paragraph has its ``hash``, ``chars`` (its code points with the line end) and ``phrases``.
+    Roots are equal exactly if the texts are.
     """
 
     def leaf(paragraph: Column) -> Column:
-        chars = F.length(paragraph) + 1
-        return F.struct(_digest("paragraph", paragraph).alias("hash"), chars.alias("chars"))
+        return F.struct(
+            _digest("paragraph", paragraph).alias("hash"),
+            (F.length(paragraph) + 1).alias("chars"),
+            _phrases(paragraph).alias("phrases"),
+        )
 
     def sections(leaves: Column) -> Column:
         def ends_section(count: Column) -> Column:
@@ -59,25 +79,23 @@ def merkle_tree(text: Column | str) -> Column:
     return bound(bound(leaves, sections), rooted)
 
 
-def _leaves(tree: Column) -> Column:
-    return F.flatten(tree["sections"]["paragraphs"])
-
-
 def likeness(one: Column, other: Column) -> Column:
-    """The share of two trees' distinct paragraphs, by length, that both have: 0 to 1."""
+    """The share of two trees' distinct phrases, by length, that both have: 0 to 1.
+
+    Trees with equal roots are not opened.
+    """
 
-    def weighed(tree: Column) -> Column:
-        # Spark intersects arrays of strings by hashing, but arrays of structs pair by pair.
-        return F.transform(_leaves(tree), lambda leaf: F.concat(leaf["hash"], leaf["chars"]))
+    def phrases(tree: Column) -> Column:
+        return F.flatten(F.flatten(tree["sections"]["paragraphs"])["phrases"])
 
-    def weight(leaves: Column) -> Column:
-        def add(total: Column, leaf: Column) -> Column:
-            return total + F.substr(leaf, F.lit(_HASH_DIGITS + 1)).cast("bigint")
+    def weight(listed: Column) -> Column:
+        def add(total: Column, phrase: Column) -> Column:
+            return total + phrase.bitwiseAND(_LENGTH_BITS)
 
-        return F.aggregate(leaves, F.lit(0).cast("bigint"), add)
+        return F.aggregate(listed, F.lit(0).cast("bigint"), add)
 
-    shared = weight(F.array_intersect(weighed(one), weighed(other)))
-    both = weight(F.array_distinct(weighed(one))) + weight(F.array_distinct(weighed(other)))
+    shared = weight(F.array_intersect(phrases(one), phrases(other)))
+    both = weight(F.array_distinct(phrases(one))) + weight(F.array_distinct(phrases(other)))
     return F.when(one["root"] == other["root"], 1.0).otherwise(2 * shared / both)
 
 

@@ -63,20 +63,60 @@ def test_differing_branches_locate_the_edits(spark):
     ]
 
 
+def _phrases(text):
+    gaps, found = " \t\n\v\f\r.,;:!?、。，；：！？", set()
+
+    def after(line, start, most, in_gap):
+        end = start
+        while end < min(len(line), start + most) and (line[end] in gaps) == in_gap:
+            end += 1
+        return end
+
+    for paragraph in (text or "").split("\n"):
+        line, end = paragraph + "\n", 0
+        while (start := end) < len(line):
+            for _ in range(4):
+                if line[end] not in gaps:
+                    end = after(line, end, 32, in_gap=False)
+                    end += line[end] == " "
+            end = after(line, end, 8, in_gap=True)
+            found.add(line[start:end])
+    return found
+
+
 def test_likeness_matches_a_plain_computation(spark):
-    def weight(paragraphs):
-        return sum(len(paragraph) + 1 for paragraph in paragraphs)
+    def weight(phrases):
+        return sum(map(len, phrases))
 
     texts = [*ODD_TEXTS, *("\n".join(prose(seed, seed, vocabulary=30)) for seed in range(60))]
+    texts += ["😀" * 300, "😀" * 200 + "." * 30, "日本。語、 a  b\tc", "日本。a, b\tc", "." * 30]
     rows = [(number, *pair) for number, pair in enumerate(zip(texts, texts[1:]))]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, draft string")
     found = by_id(fingerprint_documents(docs, draft="draft"))
     for number, *pair in rows:
-        one, other = (set((text or "").split("\n")) for text in pair)
+        one, other = map(_phrases, pair)
         expected = 2 * weight(one & other) / (weight(one) + weight(other))
         assert found[number].near_draft == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("gap", [". ", " ", ""])
+def test_likeness_tells_how_much_of_one_long_paragraph_is_left(spark, gap):
+    def paragraph(kept):
+        return gap.join(f"é{number + 50_000 * (number >= kept):05d}" for number in range(40_000))
+
+    rows = [(kept, paragraph(40_000), paragraph(kept)) for kept in (0, 10_000, 20_000, 39_999)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, draft string")
+    found = fingerprint_documents(docs, draft="draft").select("doc_id", "near_draft")
+    for kept, near in found.collect():
+        assert near < 1 and near == pytest.approx(kept / 40_000, abs=0.01)
+
+
+def test_an_inserted_word_changes_phrases_only_up_to_the_next_stop(spark):
+    text = ". ".join(PARAGRAPHS)
+    docs = spark.createDataFrame([(text, f"inserted {text}")], "text string, draft string")
+    assert 0.95 < fingerprint_documents(docs, draft="draft").first().near_draft < 1
+
+
 def test_edits_of_repeated_rows_and_against_no_rows(spark):
     twice = fingerprint_documents(frame(spark, [(1, "a"), (1, "a")]))
     twice = with_clashing_columns(twice, "hash", "section", "change")

@@ -49,10 +49,14 @@ def share_model(spark: SparkSession, path: str) -> Broadcast[bytes]:
 
 
 def use_threads(threads: int | None = None) -> None:
-    """Size a worker's encoding pool, by default to its task's cores. The first call decides."""
+    """Say on how many threads a worker encodes from now on, by default its task's cores.
+
+    A process has a single pool, which keeps the size that it starts with. One thread needs no pool,
+    so it leaves that size open for a later job in the same worker.
+    """
     if task := TaskContext.get():
         threads = threads or task.cpus()
-        os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
+        os.environ["RAYON_NUM_THREADS"] = str(threads)
         os.environ["TOKENIZERS_PARALLELISM"] = str(threads > 1).lower()
 
 

@@ -1,4 +1,8 @@
+import os
 import struct
+import subprocess
+import sys
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -6,7 +10,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from sessionveil.llm.sentence_pieces import PieceModel, _Codec, decode_pieces, encode_pieces
-from tests.llm.corpora import ODD_TEXTS, PIECE_MODEL, by_id, frame, sentence
+from tests.llm.corpora import ODD_TEXTS, PIECE_MODEL, WORD_TOKENIZER, by_id, frame, sentence
 
 LIBRARY = SentencePieceProcessor(model_file=PIECE_MODEL)
 
@@ -92,3 +96,28 @@ def test_decoding_repeated_rows_extra_columns_and_no_rows(spark):
     found = decode_pieces(table, PIECE_MODEL).collect()
     assert list(map(tuple, found)) == [(ids, "mine", "some text")] * 2
     assert decode_pieces(table.limit(0), PIECE_MODEL).collect() == []
+
+
+# A pool can't be stopped again, so this needs a process of its own.
+WORKER_OF_TWO_JOBS = """
+import os, sys
+from pathlib import Path
+import pyarrow as pa
+from pyspark import TaskContext
+from sessionveil.llm.pretokens import json_encoder
+from sessionveil.llm.sentence_pieces import _codec
+
+TaskContext._getOrCreate()._cpus = 1
+words, pieces = (Path(path).read_bytes() for path in sys.argv[1:])
+texts = pa.array(["some words", "and some more"])
+json_encoder(words).encode(texts)
+before = set(os.listdir("/proc/self/task"))
+_codec(pieces, 5).encode(texts)
+print(len(set(os.listdir("/proc/self/task")) - before))
+"""
+
+
+@pytest.mark.skipif(not os.path.isdir("/proc/self/task"), reason="threads are counted in /proc")
+def test_a_worker_that_served_a_job_of_one_thread_still_gets_its_threads():
+    command = [sys.executable, "-c", WORKER_OF_TWO_JOBS, WORD_TOKENIZER, PIECE_MODEL]
+    assert int(subprocess.check_output(command, cwd=Path(__file__).parents[2], timeout=120)) >= 5

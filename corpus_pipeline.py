@@ -14,19 +14,21 @@ from sessionveil.llm.lines import remove_aligned_blocks
 from sessionveil.llm.minhash import Similarity, group_near_duplicates
 from sessionveil.llm.packing import pack_examples
 from sessionveil.llm.pretokens import model_path
-from sessionveil.llm.quality import judge_repetition
+from sessionveil.llm.quality import RepetitionRules, judge_repetition
 from sessionveil.llm.queries import DOCUMENT_LIMITS, END_ID, WORD_TOKENIZER, read_corpus
 from sessionveil.llm.substrings import remove_repeated_passages
 from sessionveil.storage import output_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+_ENOUGH_WORDS = rf"^(?:\s*+\S++){{{RepetitionRules().min_words}}}"
+
 
 def _after_cuts(docs: DataFrame, was_cut: str) -> DataFrame:
-    """The documents with their new lengths, less those that a cut has left without a word."""
+    """The documents with their new lengths, less those cut below the quality rules' minimum."""
     # Spark moves no filter below a generator, so the texts are not cut a second time to test them.
     cut = docs.select(F.inline(F.array(F.struct(*COLUMNS, F.expr(was_cut).alias("was_cut")))))
-    left = cut.where(~F.col("was_cut") | F.col("text").rlike(r"\S"))
+    left = cut.where(~F.col("was_cut") | F.col("text").rlike(_ENOUGH_WORDS))
     length = F.when(F.col("was_cut"), F.length("text")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", length).select(COLUMNS)
 
@@ -40,7 +42,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the blocks of lines that an earlier document has. A document left empty goes.
+    """Cut the blocks of lines that an earlier document has. A document cut below 20 words goes.
 
     Repeated rows are cut alike, and a row with a null id or text stays as it is.
     """
@@ -59,7 +61,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 35 words or more that recurs. A document left empty goes.
+    """Cut every passage of 35 words or more that recurs. A document cut below 20 words goes.
 
     Repeated rows recur in each other, and a row with a null id or text stays as it is.
     """

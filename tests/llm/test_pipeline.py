@@ -95,5 +95,15 @@ def test_a_stage_cuts_each_text_once(spark, tmp_path, stage):
     assert left._jdf.queryExecution().optimizedPlan().toString().count("array_join(") == 1
 
 
+@pytest.mark.parametrize("stage", ["line_dedup", "substring_dedup"])
+def test_a_document_goes_if_a_cut_leaves_it_too_short(spark, tmp_path, stage):
+    shared = sentence(1, 60)
+    texts = [f"{shared}\n\t{sentence(words, words)} " for words in (40, 19, 20)]
+    folder = _store(spark, [*texts, "short but not cut", None], tmp_path)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    left = by_id(dict(corpus_pipeline.STAGES)[stage](spark, docs, folder))
+    assert set(left) == {0, 2, 3, 4} and left[2].text.strip() == sentence(20, 20)
+
+
 def test_an_empty_corpus_packs_to_nothing(spark, tmp_path):
     assert corpus_pipeline.run(spark, _store(spark, [], tmp_path)).count() == 0

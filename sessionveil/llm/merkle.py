@@ -4,7 +4,7 @@ The leaves are the paragraphs (lines), their parents the sections, and the root
 A section ends after a blank paragraph or one whose hash says so, one in four. Since that depends on
 content and not on position, an edit changes only the branch that it falls in.
 
-Each leaf also lists short hashes of its phrases, which tell how much of an edited paragraph is left.
+A leaf also lists short hashes of its phrases, which tell how much of an edited paragraph is left.
 They are counted from the last punctuation mark, so an edit changes them only up to the next one.
 """
 
@@ -17,9 +17,10 @@ from sessionveil.llm.frames import bound, with_fields
 
 _SECTION_ENDING_DIGITS = ("0", "4", "8", "c")
 
-_GAPS = r"\s.,;:!?、。，；：！？"
+# Java looks up plain Latin-1 members of a class at once, but tests all others one by one.
+_GAPS = r" \t\n\r.,;:!?。"
 # Up to four words and the gap after them. Words and gaps are bounded, so a length fits in a byte.
-_PHRASE = rf"(?:[^{_GAPS}]{{1,32}} ?){{1,4}}[{_GAPS}]{{0,8}}|[{_GAPS}]{{1,8}}"
+_PHRASE = rf"(?:[^{_GAPS}]{{1,32}}+ ?+){{1,4}}+[{_GAPS}]{{0,8}}+|[{_GAPS}]{{1,8}}+"
 _LENGTH_BITS = 0xFF
 
 

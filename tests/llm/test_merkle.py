@@ -64,7 +64,7 @@ def test_differing_branches_locate_the_edits(spark):
 
 
 def _phrases(text):
-    gaps, found = " \t\n\v\f\r.,;:!?、。，；：！？", set()
+    gaps, found = " \t\n\r.,;:!?。", set()
 
     def after(line, start, most, in_gap):
         end = start

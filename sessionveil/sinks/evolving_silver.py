silver_schema_evolution: stop paying for empty cells

Symptom: The load used far more CPU than its few new values per document need.
Evidence: A write fills about 2 of 176 added columns, yet storing it searched its map once per column and listing it made a row per column; the listing alone took 17 of 44 JVM seconds.
Fix: Place a row's values in their columns with one variant cast (rows over 1 MiB keep the lookups, so values stay whole), and drop empty cells before they become rows.
Effect: at 1 GB of input CPU 695 -> 574 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2951 -> 2223 s, shuffle 2.19 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.16 GB, longest task 59 -> 62 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 887 -> 589 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionveil.operators.new_fields import common_type, with_new_fields
@@ -18,8 +18,11 @@ from sessionveil.storage import Location, empty_frame
 
 # So many keys mean that senders put data into key names. The load then fails rather than guess.
 MAX_COLUMNS = 5_000
+# Far below the size that a variant can hold, so that no large value is copied into one.
+_VARIANT_BYTES = 2**20
 
 _FIXED = f"write_id bigint, {SILVER}, spellings map<string, string>"
+_DESCRIPTION = "struct<n: int, column_name: string, run_type: string, final_type: string>"
 
 
 def widened_rows(writes: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
@@ -97,19 +100,26 @@ class EvolvingSilver:
             for run_id in manifests
         }
         described = {
-            run_id: [[name, types.get(name), final[name]] for name in final]
+            run_id: [
+                {"n": n, "column_name": name, "run_type": types[name], "final_type": final[name]}
+                for n, name in enumerate(final)
+                if name in types
+            ]
             for run_id, types in so_far.items()
         }
-        columns = F.from_json(F.lit(json.dumps(described)), "map<string, array<array<string>>>")
-        texts = ", ".join(_cast(name, data_type, "string") for name, data_type in final.items())
-        cells = self.read().selectExpr(
-            "write_id", "run_id", f"posexplode(CAST(array({texts}) AS array<string>)) AS (n, value)"
-        )
-        column = columns[F.col("run_id")][F.col("n")]
-        names = ("column_name", "run_type", "final_type")
-        return cells.where("value IS NOT NULL").select(
-            "write_id", "run_id", *(column[n].alias(name) for n, name in enumerate(names)), "value"
-        )
+        columns = F.from_json(F.lit(json.dumps(described)), f"map<string, array<{_DESCRIPTION}>>")
+        casts = ", ".join(f"string(`{name}`)" for name in final)
+        table = self.read().withColumn("texts", F.expr(f"CAST(array({casts}) AS array<string>)"))
+        texts, spellings = F.col("texts"), F.col("spellings")
+
+        def with_value(column: Column) -> Column:
+            value = F.coalesce(spellings[column["column_name"]], texts[column["n"]])
+            return column.withField("value", value)
+
+        # A write fills few of the columns, so its empty cells go before they become rows.
+        filled = F.filter(columns[F.col("run_id")], lambda column: texts[column["n"]].isNotNull())
+        cells = F.inline(F.transform(filled, with_value))
+        return table.select("write_id", "run_id", cells).drop("n")
 
 
 def _kinds(manifests: Iterable[Manifest]) -> dict[str, set[str]]:
@@ -136,10 +146,24 @@ def _with_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
     spellings = f"""map_filter(texts, (name, text) -> text != CASE
         WHEN {of_type("double")} THEN string(double(text))
-        WHEN {of_type("bigint")} THEN string(bigint(text)) END) AS spellings"""
-    typed = (f"CAST(texts['{name}'] AS {kind}) AS `{name}`" for name, kind in types.items())
+        WHEN {of_type("bigint")} THEN string(bigint(text)) END)"""
     listed = rows.withColumn("texts", F.map_from_arrays("fields.name", "fields.text"))
-    return listed.selectExpr("write_id", *SILVER_COLUMNS, spellings, *typed)
+    spelled = listed.withColumn("spellings", F.expr(spellings))
+    typed = [f"inline(array({_typed_struct(types)}))"] if types else []
+    return spelled.selectExpr("write_id", *SILVER_COLUMNS, "spellings", *typed)
+
+
+def _typed_struct(types: Mapping[str, str]) -> str:
+    """A row's ``texts`` as a struct with one typed field per column.
+
+    A lookup searches the map anew for every column, whereas the cast of a variant visits only the
+    few that the row has. A variant's size is limited, so a large row still takes the lookups.
+    """
+    schema = ", ".join(f"`{name}`: {kind}" for name, kind in types.items())
+    lookups = (f"CAST(texts['{name}'] AS {kind}) AS `{name}`" for name, kind in types.items())
+    size = "aggregate(fields, 0L, (n, f) -> n + octet_length(f.name) + octet_length(f.text))"
+    return f"""IF({size} <= {_VARIANT_BYTES},
+        CAST(to_variant_object(texts) AS struct<{schema}>), struct({", ".join(lookups)}))"""
 
 
 def _cast(name: str, stored: str | None, wanted: str) -> str:

@@ -107,6 +107,24 @@ def assert_same_table(frame, expected):
     assert_same_rows(rows(actual), rows(expected))
 
 
+def plan_metrics(frame, operator, metric):
+    """Run a frame, and give one metric for each such operator in its plan, the topmost first."""
+
+    def walk(node):
+        if node.nodeName() == operator:
+            yield node.metrics().apply(metric).value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            yield from walk(node.plan())
+        for n in range(node.children().size()):
+            yield from walk(node.children().apply(n))
+
+    fresh = frame.select("*")
+    fresh.collect()
+    return list(walk(fresh._jdf.queryExecution().executedPlan()))
+
+
 def file_contents(folder):
     """Every file under a folder with its bytes, to show that nothing in it changes."""
     files = sorted(path for path in Path(folder).rglob("*") if path.is_file())

@@ -15,7 +15,7 @@ from sessionveil.sinks.evolving_silver import EvolvingSilver, widened_rows
 from sessionveil.storage import Location
 from tests import plain_python as plain
 from tests.samples import DAMAGED_JSON, MONDAY, ODD_OBJECTS, bronze_write
-from tests.support import assert_same_rows, failing, file_contents, keyed, rows
+from tests.support import assert_same_rows, failing, file_contents, keyed, plan_metrics, rows
 
 WEEK = 7 * 86_400
 MESSAGE = plain.message({}, 1)
@@ -96,6 +96,27 @@ def test_every_new_field_can_be_read_back(spark, tables, output):
     assert_loaded(spark, tables.add(bronze_writes=writes), output)
 
 
+def test_empty_cells_never_become_rows(spark, tables):
+    writes = [bronze_write(n, "a", json.dumps({f"k{n}": n})) for n in range(20)]
+    found = silver_schema_evolution(spark, tables.add(bronze_writes=writes).path)
+    assert plan_metrics(found, "Generate", "numOutputRows") == [20]
+
+
+@pytest.mark.parametrize("size", [0, 2**21])
+def test_small_and_large_rows_are_typed_alike(spark, tables, output, size):
+    text = f'{{"n":-0,"x":1e2,"on":true,"word":"07","no":null,"pad":"{"p" * size}"}}'
+    texts = [text, '{"n":5}', "{}", "", None]
+    writes = [bronze_write(n, "a", each, WEEK) for n, each in enumerate(texts)]
+    writes += [writes[1], bronze_write(9, "b", "{}")]
+    table = assert_loaded(spark, tables.add(bronze_writes=writes), output)
+    assert sorted(rows(table.read().select("write_id", "/n", "/x", "/on", "/word"))) == [
+        (0, 0, 100.0, True, "07"),
+        *[(1, 5, None, None, None)] * 2,
+        (2, None, None, None, None),
+        (9, None, None, None, None),
+    ]
+
+
 def test_columns_appear_and_widen_without_rewriting_runs(spark, tables, output):
     weeks = [
         f'{{"score":{2**53},"trace":{2**53 + 1},"flag":true,"zero":-0,"low":{-(2**63)}}}',

traffic_cube: shuffle only what distinct visitors need

Symptom: The cube shuffled 101 MB for 0.04 GB of input.
Evidence: Every visitor row carried five sums through two shuffles (56 MB), and each visitor with more than one combination sent its id to all eight subsets (38 MB).
Fix: Keep the sums in one row per combination, count a visitor where its sorted combinations enter a cell, and send ids on only where a visitor could enter a cell twice.
Effect: at 1 GB of input CPU 236 -> 203 s, shuffle 1.04 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 172 -> 118 MB; at 6 GB of input CPU 652 -> 537 s, shuffle 6.29 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 940 -> 371 MB; with hot keys, at 1 GB of input CPU 218 -> 190 s, shuffle 0.87 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 155 -> 118 MB.

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionveil.operators.silver import silver_from_events
 from sessionveil.sources.tables import read_table
 
 CUBE_DIMENSIONS = ("continent", "device", "browser")
+_SUBSETS = [
+    subset
+    for size in range(len(CUBE_DIMENSIONS) + 1)
+    for subset in combinations(CUBE_DIMENSIONS, size)
+]
 
 
 def sessions_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,24 +43,29 @@ def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``grouped_by`` names the subset, and the other dimensions hold '(all)'.
 
-    The cube multiplies its input by eight, so that input is shrunk first. Most visitors are seen
-    in one combination only and can simply be added up; only the others keep their id.
+    The cube multiplies its input by eight, so that input is shrunk first. A visitor is counted
+    where its sorted combinations enter a cell. It takes three to enter a cell twice, so only
+    visitors with that many are ``roaming`` and keep their id; the others are simply added up.
     """
     silver = silver_from_events(read_table(spark, data_dir, "session_events"), ["visitor_id"])
-    per_visitor = silver.groupBy(*CUBE_DIMENSIONS, "visitor_id").agg(
-        F.count("*").alias("sessions"),
-        F.expr("sum(double(num_pageviews)) AS pages"),
-        F.expr("count(num_pageviews) AS with_pages"),
-        F.expr("sum(double(total_time_on_page)) AS time"),
-        F.expr("count(total_time_on_page) AS with_time"),
-    )
-    combinations = F.count("visitor_id").over(Window.partitionBy("visitor_id"))
+    # Rows without a visitor need not meet, so they are dealt over all tasks.
+    salt = F.when(F.col("visitor_id").isNull(), F.hash(*CUBE_DIMENSIONS))
+    in_order = Window.partitionBy("visitor_id", "salt").orderBy(*CUBE_DIMENSIONS)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marks = {
+        f"new_{name}": ~F.lag(name).over(in_order).eqNullSafe(F.col(name))
+        for name in ("visitor_id", *CUBE_DIMENSIONS)
+    }
+    marks["roaming"] = F.when(F.count("*").over(whole) >= 3, F.col("visitor_id"))
     sums = ("sessions", "pages", "with_pages", "time", "with_time")
-    cube = (
-        per_visitor.withColumn("combinations", combinations)
-        .groupBy(*CUBE_DIMENSIONS, F.expr("IF(combinations > 1, visitor_id, NULL) AS roaming"))
-        .agg(F.expr("count_if(combinations = 1) AS settled"), *(F.sum(n).alias(n) for n in sums))
-        .cube(*CUBE_DIMENSIONS)
+    return (
+        _visitors_and_sums(silver)
+        .withColumn("salt", salt)
+        .withColumns(marks)
+        .groupBy(*CUBE_DIMENSIONS, *marks)
+        .agg(F.count("visitor_id").alias("visitors"), *(F.sum(n).alias(n) for n in sums))
+        .select(F.inline(F.array(*map(_cell, _SUBSETS))), *sums)
+        .groupBy("grouped_by", *CUBE_DIMENSIONS)
         .agg(
             F.sum("sessions").alias("sessions"),
             F.expr("sum(settled) + count(DISTINCT roaming) AS visitors"),
@@ -61,13 +73,38 @@ def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
             F.try_divide(F.sum("time"), F.sum("with_time")).alias("avg_time"),
         )
     )
-    # Silver has no null in these dimensions, so a null always marks one that is rolled up.
-    names = ", ".join(f"nvl2({name}, '{name}', NULL)" for name in CUBE_DIMENSIONS)
-    return cube.selectExpr(
-        f"coalesce(nullif(concat_ws('+', {names}), ''), 'none') AS grouped_by",
-        *(f"coalesce({name}, '(all)') AS {name}" for name in CUBE_DIMENSIONS),
-        "sessions",
-        "visitors",
-        "avg_pages",
-        "avg_time",
+
+
+def _visitors_and_sums(silver: DataFrame) -> DataFrame:
+    """Each combination's distinct visitors, and one row without a visitor that holds its sums.
+
+    The many visitor rows are shuffled twice, and without sums they compress far better.
+    """
+    apart = """stack(2,
+        visitor_id, NULL, NULL, NULL,
+        NULL, 1, num_pageviews, total_time_on_page) AS (visitor_id, session, pages, time)"""
+    return (
+        silver.selectExpr(*CUBE_DIMENSIONS, apart)
+        .groupBy(*CUBE_DIMENSIONS, "visitor_id")
+        .agg(
+            F.expr("count(session) AS sessions"),
+            F.expr("sum(double(pages)) AS pages"),
+            F.expr("count(pages) AS with_pages"),
+            F.expr("sum(double(time)) AS time"),
+            F.expr("count(time) AS with_time"),
+        )
+    )
+
+
+def _cell(subset: tuple[str, ...]) -> Column:
+    """A row's cell in a subset, with the visitors who enter it: as a number, or else by id."""
+    enters = F.expr(" OR ".join(f"new_{name}" for name in ("visitor_id", *subset)))
+    # If the subset leads the sort order, nobody can come back to a cell.
+    leading = subset == CUBE_DIMENSIONS[: len(subset)]
+    only_once = F.lit(leading) | F.col("roaming").isNull()
+    return F.struct(
+        F.lit("+".join(subset) or "none").alias("grouped_by"),
+        *(name if name in subset else F.lit("(all)").alias(name) for name in CUBE_DIMENSIONS),
+        F.when(enters & only_once, F.col("visitors")).otherwise(0).alias("settled"),
+        F.when(enters & ~only_once, F.col("roaming")).alias("roaming"),
     )

silver_uniqueness_risk: thin out crowds before the first shuffle

Symptom: The report wrote 112 MB and read 161 MB of shuffle for 0.04 GB of input.
Evidence: Every member of every class was shuffled with six class columns (49 MB, read twice), which scattered each class so widely that the limit of ten still passed on 705,000 rows (32 MB).
Fix: Keep each class's first visitors within each input split, under one exact class name, before anything is shuffled; visitor totals come from a scan of three columns instead.
Effect: at 1 GB of input CPU 249 -> 232 s, shuffle 0.94 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.20 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 369 -> 168 MB; at 6 GB of input CPU 814 -> 647 s, shuffle 5.28 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.21 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 403 -> 419 MB; with hot keys, at 1 GB of input CPU 244 -> 224 s, shuffle 0.86 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.18 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionveil.functions.clock import interval_number, utc_day
@@ -28,16 +28,16 @@ def silver_uniqueness_risk(spark: SparkSession, data_dir: str, crowd: int = 10)
     visitor's rows start out in the crowd, and those of small classes are then moved out of it.
     """
     silver = silver_from_events(read_table(spark, data_dir, "session_events"), ["visitor_id"])
-    members = (
-        silver.where("visitor_id IS NOT NULL")
-        .groupBy(*QUASI_IDENTIFIERS, "visitor_id")
-        .agg(F.count("*").alias("sessions"))
+    sessions = silver.where("visitor_id IS NOT NULL").select(
+        _class_name().alias("class"), "visitor_id", F.lit(1).alias("sessions")
     )
-    first_members = first_per_group(members, QUASI_IDENTIFIERS, ["visitor_id"], crowd).withColumn(
-        "k", F.max("position").over(Window.partitionBy(*QUASI_IDENTIFIERS))
+    members = _leading_members(sessions, crowd)
+    first_members = first_per_group(members, ["class"], ["visitor_id"], crowd).withColumn(
+        "k", F.max("position").over(Window.partitionBy("class"))
     )
-    in_crowd = members.selectExpr("visitor_id", f"{crowd} AS k", "sessions", "0 AS classes")
-    moves = first_members.selectExpr(
+    in_crowd = sessions.selectExpr("visitor_id", f"{crowd} AS k", "sessions", "0 AS classes")
+    # One member of a large class stays, so that the class is counted.
+    moves = first_members.where(f"k < {crowd} OR position = 1").selectExpr(
         "visitor_id",
         f"""inline(array(
             struct(k, sessions, int(position = 1) AS classes),
@@ -58,6 +58,42 @@ def silver_uniqueness_risk(spark: SparkSession, data_dir: str, crowd: int = 10)
     )
 
 
+def _class_name() -> Column:
+    """The quasi-identifiers as one text, which is cheaper to sort and shuffle than six.
+
+    Each value follows its length, and a null is '-', so no two classes share a name.
+    """
+    parts = (F.concat(F.octet_length(name), F.lit(":"), name) for name in QUASI_IDENTIFIERS)
+    return F.concat(*(F.coalesce(part, F.lit("-")) for part in parts))
+
+
+def _leading_members(sessions: DataFrame, count: int) -> DataFrame:
+    """One row per class and visitor, complete for at least each class's first ``count`` visitors.
+
+    Whoever is among those is also among them in each split of the input, so Spark drops all others
+    before the first shuffle. No group there exceeds a split, even if one visitor floods one class.
+    """
+    in_split = Window.partitionBy("class", "split").orderBy("visitor_id")
+    leading = (
+        sessions.withColumn("split", F.spark_partition_id())
+        .withColumn("rank", F.dense_rank().over(in_split))
+        .where(F.col("rank") <= count)
+    )
+    per_split = _summed_per_visitor(leading, "class", "split")
+    return _summed_per_visitor(per_split, "class")
+
+
+def _summed_per_visitor(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each visitor's ``sessions`` in a group. Windows share the ranking's shuffle and sort."""
+    in_order = Window.partitionBy(*keys).orderBy("visitor_id")
+    sessions = F.sum("sessions").over(in_order.rangeBetween(Window.currentRow, Window.currentRow))
+    return (
+        rows.withColumns({"sessions": sessions, "previous": F.lag("visitor_id").over(in_order)})
+        .where("previous IS DISTINCT FROM visitor_id")
+        .select(*keys, "visitor_id", "sessions")
+    )
+
+
 def gold_differencing_exposure(
     spark: SparkSession, data_dir: str, refresh_seconds: int = 30
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from itertools import combinations, product
 
 from sessionveil.catalog import named_queries, sql_definitions
 from tests.samples import event
-from tests.support import assert_same_table, plan_metrics
+from tests.support import assert_same_table, plan_metrics, rows
 
 QUERIES = named_queries()
 DEFINITIONS = sql_definitions()
@@ -44,3 +44,35 @@ def test_the_cube_does_not_multiply_visitors_with_two_devices(spark, tables):
     visits = [visit(str(n), device=device) for n in range(500) for device in ("desktop", "mobile")]
     cube = exact_report(spark, add_visits(tables, visits), "traffic_cube")
     assert len(visits) <= sum(shuffled_rows(cube)) < 2.5 * len(visits)
+
+
+def test_classes_of_every_size_are_counted_across_files(spark, tables):
+    visits = [visit(str(n), country=str(size)) for size in range(1, 40) for n in range(size)]
+    visits += [visit(None, country="1"), visit("", country="9"), visit("0", None)]
+    visits += [visit(None, country="nobody's"), visit("0", visit_date=None), visit("alone")]
+    for n, part in enumerate([visits[::2], visits[1::2], visits[::3] * 2]):
+        add_visits(tables, part, first_id=n * len(visits))
+    exact_report(spark, tables, "silver_uniqueness_risk")
+
+
+def test_classes_that_read_alike_stay_apart(spark, tables):
+    texts = ["", "-", "1", ":", "1:", "0:", "1:-", "é", "null"]
+    places = list(product(texts, [None, *texts], texts))
+    visits = [visit("a", first, last, country=country) for first, country, last in places]
+    risk = exact_report(spark, add_visits(tables, visits), "silver_uniqueness_risk")
+    assert rows(risk) == [(1, len(places), len(places), 1, 1.0)]
+
+
+def test_only_the_first_members_of_a_crowd_are_shuffled_with_their_class(spark, tables):
+    add_visits(tables, [visit(str(n)) for n in range(1_000)])
+    risk = exact_report(spark, tables, "silver_uniqueness_risk")
+    *by_others, by_visitor = sorted(shuffled_rows(risk))
+    assert by_visitor >= 1_000 and sum(by_others) < 30
+
+
+def test_a_flood_is_summed_before_its_class_is_gathered(spark, tables):
+    for _ in range(3):
+        add_visits(tables, [visit("crawler")] * 1_000)
+    risk = exact_report(spark, tables, "silver_uniqueness_risk")
+    *_, by_class, _by_split = shuffled_rows(risk)
+    assert by_class <= 3
